@@ -10,22 +10,21 @@ from adlog.functions.numbers import Number, coercion_outcome
 from adlog.operators.aggregates import stack, summarize
 from adlog.operators.dedup import key_columns
 from adlog.operators.joins import join_lookup
-from adlog.operators.records import accepted, bind_fields, checked_records, typed_records
-from adlog.operators.routing import route
+from adlog.operators.records import accepted, bind_fields, checked_records
 from adlog.storage.scratch import checkpoint
 
 
 @query
 def feed_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read every Standard file by its own header into raw text fields, cleaning and rejecting nothing."""
-    return bind_fields(Dataset(spark, folder).files(STANDARD.name), STANDARD).drop("line", "header_width")
+    records = bind_fields(Dataset(spark, folder).files(STANDARD.name), STANDARD)
+    return records.selectExpr("file_name", "line_no", "field_count", *STANDARD.columns)
 
 
 @query
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the records that each new Standard file sends to each advertiser table, repeats included."""
-    data = Dataset(spark, folder)
-    events = route(accepted(typed_records(data.pending_files(STANDARD.name), STANDARD)), data.dictionary())
+    events = Dataset(spark, folder).pending_records(STANDARD)
     return summarize(
         events, ["file_name", "adv_table"], "count(*) AS records", "count_if(NOT listed) AS unknown_records"
     )
@@ -42,7 +41,7 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def conversion_resend_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Find re-sent conversions whose corrected revenue or quantity the next load would discard."""
     data = Dataset(spark, folder)
-    records = accepted(typed_records(data.pending_files(CONVERSION.name), CONVERSION))
+    records = data.pending_records(CONVERSION)
     sent = checkpoint(records.selectExpr("lower(conversion_id) AS key", "file_name", "line_no", "revenue", "quantity"))
     # A stored row comes before every record; among stored rows of one key, the smallest id is the one kept.
     stored = data.conversions.selectExpr(
@@ -137,11 +136,8 @@ def _valid(data: Dataset, feed: Feed) -> DataFrame:
 def _reconcile(data: Dataset, feed: Feed) -> DataFrame:
     """Copies of a key are counted per file before keys meet, so a much repeated key stays a few rows."""
     files = data.pending_files(feed.name)
-    records = typed_records(files, feed)
-    if feed.per_advertiser:
-        records = route(records, data.dictionary())
     key, key_projections = key_columns(feed.key)
-    copies = summarize(accepted(records), [*key_projections, "file_name"], "count(*) AS copies")
+    copies = summarize(data.pending_records(feed), [*key_projections, "file_name"], "count(*) AS copies")
     stored = data.facts(feed).selectExpr(*key_projections, "true AS is_stored").distinct()
     judged = copies.join(stored, key, "left").selectExpr(
         "*", f"is_stored IS NULL AND file_name = min(file_name) OVER (PARTITION BY {', '.join(key)}) AS wins"

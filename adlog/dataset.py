@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlog.feeds import EVENT_FEEDS, MATCH, Feed
 from adlog.operators.lookups import infer_layouts, lookup_rows, split_lines
-from adlog.operators.routing import current_advertisers
+from adlog.operators.records import accepted, typed_records
+from adlog.operators.routing import current_advertisers, route
 from adlog.sources.text_files import TextFiles
 from adlog.storage.folders import Folder
 from adlog.storage.scratch import new_folder
@@ -87,6 +88,11 @@ class Dataset:
         """The unpacked files that the next load of a feed would take."""
         return self.files(feed).loadable_as(feed).not_in(self.ledger)
 
+    def pending_records(self, feed: Feed) -> DataFrame:
+        """The usable records of the pending files, typed and, in the Standard feed, routed."""
+        records = accepted(typed_records(self.pending_files(feed.name), feed))
+        return route(records, self.dictionary()) if feed.per_advertiser else records
+
     def lookup_rows(self) -> DataFrame:
         """The rows of all lookups: those stored in a warehouse, or those waiting in a snapshot's files."""
         if self.warehouse:

@@ -29,14 +29,15 @@ def infer_layouts(files: TextFiles) -> DataFrame:
 
 def split_lines(files: TextFiles) -> DataFrame:
     """Every line of the files, headers included, as ``cells`` of cleaned text."""
-    index = files.index.selectExpr(*files.key, "header_line_no", f"{lookup_table_of('file_name')} AS table_name")
+    index = files.index.selectExpr("*", f"{lookup_table_of('file_name')} AS table_name")
+    text = f"if(line_no = header_line_no, header, {without_carriage_return('line')})"
     return files.lines.join(index, files.key).selectExpr(
         "table_name",
         "file_name",
         "line_no",
         "line",
         "line_no = header_line_no AS is_header",
-        f"{split_fields(clean_lookup_text(without_carriage_return('line')))} AS cells",
+        f"{split_fields(clean_lookup_text(text))} AS cells",
     )
 
 

@@ -30,6 +30,7 @@ def bind_fields(files: TextFiles, feed: Feed) -> DataFrame:
         "size(names) AS header_width",
         f"transform(array({wanted}), n -> int(size(names) - nullif(array_position(reverse(names), n), 0)))"
         " AS positions",
+        "if(exists(positions, p -> p IS NULL), NULL, array_max(positions) + 1) AS needed_width",
     )
     records = join_lookup(files.lines, layouts, files.key).where("line_no <> header_line_no")
     # Coming out of a generator, the split is done once instead of being copied into every later filter.
@@ -37,7 +38,8 @@ def bind_fields(files: TextFiles, feed: Feed) -> DataFrame:
     return split.selectExpr(
         *files.origin,
         "line",
-        "header_width",
+        "size(cells) > header_width AS too_many_fields",
+        "coalesce(size(cells) < needed_width, true) AS missing_column",
         "size(cells) AS field_count",
         *(f"get(cells, positions[{index}]) AS {name}" for index, name in enumerate(feed.columns)),
     )
@@ -48,8 +50,8 @@ def checked_records(files: TextFiles, feed: Feed) -> DataFrame:
     cleaned = bind_fields(files, feed).selectExpr(
         *files.origin,
         "line",
-        "field_count > header_width AS too_many_fields",
-        " OR ".join(f"{name} IS NULL" for name in feed.columns) + " AS missing_column",
+        "too_many_fields",
+        "missing_column",
         *(f"{_cleaned(field, feed)} AS {field.name}" for field in feed.fields),
     )
     bad_advertiser = f"NOT {is_integer('advertiser_id')}" if feed.per_advertiser else "false"

@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from adlog.feeds import EVENT_FEEDS, MATCH, Feed
-from adlog.functions.names import base_name, is_loadable
+from adlog.functions.names import is_loadable
 from adlog.functions.times import time_literal
 from adlog.operators.dedup import new_rows
 from adlog.operators.lookups import infer_layouts, latest_rows, lookup_rows, misfit_files, split_lines
@@ -20,13 +20,11 @@ from adlog.operators.routing import route
 from adlog.session import side_by_side
 from adlog.sources.archives import Unpacked
 from adlog.sources.landing import list_entries
-from adlog.sources.text_files import TextFiles, read_text_files, unhandled
+from adlog.sources.text_files import FILES_PER_READ, TextFiles, in_batches, read_text_files, unhandled
 from adlog.storage.scratch import Scratch, checkpoint
 from adlog.storage.tables import empty_frame
 from adlog.storage.warehouse import Warehouse
 
-FILES_PER_LOAD = 10_000
-
 
 def load_files(
     warehouse: Warehouse, files: Mapping[str, TextFiles], scratch: Scratch, handled: DataFrame | None = None
@@ -61,24 +59,19 @@ def load_and_record(warehouse: Warehouse, files: Mapping[str, TextFiles], run_ti
 
 
 def load_folder(
-    warehouse: Warehouse, feed: str, folder: str, run_time: datetime, files_per_load: int = FILES_PER_LOAD
+    warehouse: Warehouse, feed: str, folder: str, run_time: datetime, files_per_load: int = FILES_PER_READ
 ) -> None:
     """Load the new CSV files of one feed from a folder. Handled files are never opened.
 
     A backlog is taken in name order, ``files_per_load`` at a time, which gives the same tables as one load.
     """
     warehouse.create()
-    visible = list_entries(warehouse.spark, folder).where(f"NOT {base_name('path')} RLIKE '^[._]'")
-    candidates = visible if feed == MATCH else visible.where(is_loadable("file_name", feed))
-    while True:
-        waiting = unhandled(candidates, warehouse.ledger.read()).select("file_name", "path")
-        paths = dict(waiting.orderBy("file_name").take(files_per_load))
-        if paths:
-            with Scratch(warehouse.spark) as scratch:
-                loaded = load_files(warehouse, {feed: read_text_files(scratch, paths)}, scratch)
-                record_handled(warehouse, loaded, run_time)
-        if len(paths) < files_per_load:
-            return
+    entries = list_entries(warehouse.spark, folder)
+    candidates = entries if feed == MATCH else entries.where(is_loadable("file_name", feed))
+    for paths in in_batches(unhandled(candidates, warehouse.ledger.read()), files_per_load):
+        with Scratch(warehouse.spark) as scratch:
+            loaded = load_files(warehouse, {feed: read_text_files(scratch, paths)}, scratch)
+            record_handled(warehouse, loaded, run_time)
 
 
 def record_handled(warehouse: Warehouse, names: DataFrame, run_time: datetime) -> None:

@@ -1,7 +1,7 @@
 """Text files with a header each, held as numbered lines so that no task needs a whole file."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -10,11 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlog.functions.names import is_loadable, parent_folder
-from adlog.functions.text import header_text
+from adlog.functions.names import base_name, is_loadable, parent_folder
+from adlog.functions.text import header_text, literal
+from adlog.operators.aggregates import stack
 from adlog.operators.joins import join_lookup
+from adlog.sources.landing import list_entries
 from adlog.storage.scratch import Scratch, checkpoint
 
+FILES_PER_READ = 10_000
+
 
 @dataclass(frozen=True)
 class TextFiles:
@@ -69,6 +73,27 @@ def unhandled(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.join(ledger.select("file_name"), "file_name", "left_anti")
 
 
+def in_batches(entries: DataFrame, size: int = FILES_PER_READ) -> Iterator[dict[str, str]]:
+    """The names and paths of folder entries, in name order and at most ``size`` at a time.
+
+    As everywhere in Hadoop, a name that starts with a dot or an underscore marks a file that is not data.
+    """
+    remaining = visible = entries.where(f"NOT {base_name('path')} RLIKE '^[._]'").select("file_name", "path")
+    while batch := remaining.orderBy("file_name").take(size):
+        yield dict(batch)
+        if len(batch) < size:
+            return
+        remaining = visible.where(f"file_name > {literal(batch[-1].file_name)}")
+
+
+def read_folder(scratch: Scratch, folder: str) -> TextFiles:
+    """All text files in a folder."""
+    batches = [read_text_files(scratch, paths) for paths in in_batches(list_entries(scratch.spark, folder))]
+    if not batches:
+        raise FileNotFoundError(f"{folder} holds no files")
+    return TextFiles(stack(files.index for files in batches), stack(files.lines for files in batches))
+
+
 def read_text_files(scratch: Scratch, paths: Mapping[str, str]) -> TextFiles:
     """Read files, given as name and path. A path may be a folder of parts, which count in name order.
 

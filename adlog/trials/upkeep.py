@@ -32,6 +32,21 @@ def standard_partition_write(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@query
+def advertiser_fanout(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Spread the new Standard files over empty advertiser tables in one pass; tell what each table received."""
+    data = Dataset(spark, folder)
+    warehouse = data.trial_warehouse("handled_files", "advertisers")
+    load_and_record(warehouse, {STANDARD.name: data.files(STANDARD.name)}, run_time)
+    return summarize(
+        warehouse.standard.read(),
+        ["adv_table"],
+        "count(*) AS row_count",
+        "count(DISTINCT event_day) AS days",
+        "count(DISTINCT advertiser_id) AS advertisers",
+    )
+
+
 @query
 def partition_retention(
     spark: SparkSession, folder: str, run_date: date = RUN_DATE, keep_days: int = KEEP_DAYS

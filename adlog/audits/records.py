@@ -138,16 +138,15 @@ def _reconcile(data: Dataset, feed: Feed) -> DataFrame:
     files = data.pending_files(feed.name)
     key, key_projections = key_columns(feed.key)
     copies = summarize(data.pending_records(feed), [*key_projections, "file_name"], "count(*) AS copies")
-    stored = data.facts(feed).selectExpr(*key_projections, "true AS is_stored").distinct()
-    judged = copies.join(stored, key, "left").selectExpr(
-        "*", f"is_stored IS NULL AND file_name = min(file_name) OVER (PARTITION BY {', '.join(key)}) AS wins"
+    unstored = copies.join(data.facts(feed).selectExpr(*key_projections), key, "left_anti").selectExpr(
+        "file_name", "copies AS unstored", f"file_name = min(file_name) OVER (PARTITION BY {', '.join(key)}) AS wins"
     )
     counts = summarize(
-        stack([judged, files.index.selectExpr("file_name", "records")]),
+        stack([files.index.selectExpr("file_name", "records"), copies.selectExpr("file_name", "copies"), unstored]),
         ["file_name"],
         "sum(records) AS records",
         "coalesce(sum(copies), 0) AS valid",
-        "coalesce(sum(copies) FILTER (WHERE is_stored), 0) AS already_stored",
+        "coalesce(sum(unstored), 0) AS unstored",
         "count_if(wins) AS loaded",
     )
     return counts.selectExpr(
@@ -155,7 +154,7 @@ def _reconcile(data: Dataset, feed: Feed) -> DataFrame:
         "file_name",
         "records",
         "records - valid AS quarantined",
-        "already_stored",
-        "valid - already_stored - loaded AS repeated",
+        "valid - unstored AS already_stored",
+        "unstored - loaded AS repeated",
         "loaded",
     )

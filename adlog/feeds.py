@@ -102,7 +102,7 @@ STANDARD = Feed(
         Field("AdvertiserID", "advertiser_id", MEDIUMINT),
         Field("Referrer", "referrer", Text(255)),
     ),
-    key=("adv_table", "lower(event_id)", "event_date"),
+    key=("lower(event_id)", "event_date", "adv_table"),
     per_advertiser=True,
 )
 

@@ -1,6 +1,6 @@
 """What the names of delivered files say: feed, date and destination. All tests are case-sensitive."""
 
-from adlog.functions.text import literal
+from adlog.functions.text import let, literal
 
 # The words by which a file name announces its feed.
 FEED_WORDS = ("Rich", "Standard", "Conversion", "Match")
@@ -51,10 +51,10 @@ def file_date(name: str) -> str:
 
     Years 69 to 99 lie in the twentieth century.
     """
-    stem = f"replace(replace({name}, '.csv', ''), '.zip', '')"
-    digits = rf"regexp_extract({stem}, r'(?<=_)[0-9]{{6}}\z|[0-9]{{6}}(?=_[0-9]{{2}}\z)', 0)"
-    century = f"if({digits} >= '69', '19', '20')"
-    return f"try_cast({century} || regexp_replace(nullif({digits}, ''), '(..)(..)(..)', '$1-$2-$3') AS DATE)"
+    ending = f"right(replace(replace({name}, '.csv', ''), '.zip', ''), 9)"
+    digits = rf"regexp_extract({ending}, r'(?<=_)[0-9]{{6}}\z|^[0-9]{{6}}(?=_[0-9]{{2}}\z)', 0)"
+    year = "if(digits >= '69', '19', '20') || left(digits, 2)"
+    return let("digits", digits, f"try_cast(concat_ws('-', {year}, substring(digits, 3, 2), right(digits, 2)) AS DATE)")
 
 
 def lookup_table_of(name: str) -> str:
@@ -69,5 +69,5 @@ def advertiser_table_of(advertiser_name: str) -> str:
 
 def folder_name_of(name: str) -> str:
     """A short, recognisable folder name that is valid and distinct on every file system."""
-    readable = f"regexp_replace(substring({name}, 1, 64), '[^A-Za-z0-9]', '_')"
+    readable = f"substring(replace(replace(url_encode({name}), '%', ''), '*', ''), 1, 64)"
     return f"concat({readable}, '-', hex(xxhash64({name})))"

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from adlog.functions.text import let
+
 LEADING_NUMBER = r"^ *([+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 INTEGER = r"^ *[+-]?[0-9]+ *\z"
 
@@ -48,40 +50,48 @@ def lenient_number(text: str, kind: Number) -> str:
 
 def coercion_outcome(text: str, kind: Number) -> str:
     """What ``lenient_number`` does to the text, as a word."""
-    return f"""CASE
+    in_range = f"BETWEEN {kind.lowest} AND {kind.highest}"
+    general = f"""CASE
         WHEN {text} = '' THEN 'empty'
-        WHEN NOT {text} RLIKE r'{LEADING_NUMBER}' THEN 'no_number'
-        WHEN {_rounded(text, kind)} NOT BETWEEN {kind.lowest} AND {kind.highest} THEN 'clamped'
-        WHEN {is_integer(text)} THEN 'clean'
-        WHEN {_decimal_places(text)} > {kind.scale} THEN 'rounded'
-        WHEN NOT rtrim({text}) RLIKE r'{LEADING_NUMBER}\\z' THEN 'trailing_text'
+        WHEN number = '' THEN 'no_number'
+        WHEN {_to_scale("number", kind)} NOT {in_range} THEN 'clamped'
+        WHEN {_decimal_places("number")} > {kind.scale} THEN 'rounded'
+        WHEN trim({text}) <> number THEN 'trailing_text'
         ELSE 'clean' END"""
+    is_plain, plain = _plain(text, kind)
+    return f"if({is_plain} AND {plain} {in_range}, 'clean', {let('number', _leading_number(text), general)})"
 
 
 def _leading_number(text: str) -> str:
     return f"regexp_extract({text}, r'{LEADING_NUMBER}', 1)"
 
 
+def _plain(text: str, kind: Number) -> tuple[str, str]:
+    """A test for the well-formed numbers that make up nearly all input, and their value."""
+    if kind.scale:
+        pattern = rf"^-?[0-9]{{1,15}}(\.[0-9]{{1,{kind.scale}}})?\z"
+        return f"{text} RLIKE r'{pattern}'", f"try_cast({text} AS DECIMAL(28,{kind.scale}))"
+    return f"string(try_cast({text} AS BIGINT)) = {text}", f"try_cast({text} AS BIGINT)"
+
+
 def _rounded(text: str, kind: Number) -> str:
-    """The leading number at the scale of ``kind``, saturating far outside its range.
+    """The leading number at the scale of ``kind``."""
+    is_plain, plain = _plain(text, kind)
+    general = let("number", _leading_number(text), _to_scale("number", kind))
+    return f"CASE WHEN {text} = '' THEN 0 WHEN {is_plain} THEN {plain} ELSE {general} END"
+
 
-    A double only sorts out absurd exponents; rounding is done in decimal, so it is exact. Plain integers,
-    nearly all of the input, never reach the regular expression.
-    """
-    number = f"coalesce(try_cast({_leading_number(text)} AS DOUBLE), 0)"
+def _to_scale(number: str, kind: Number) -> str:
+    """A number's text rounded in decimal, so exactly. A double only sorts out absurd exponents."""
     decimal = f"DECIMAL(28,{kind.scale})"
-    general = f"""if(abs({number}) < {HUGE} AND abs({number}) > {TINY},
-        try_cast({_leading_number(text)} AS {decimal}),
-        CAST(greatest(least({number}, {HUGE}), -{HUGE}) AS {decimal}))"""
-    if kind.scale:
-        return general
-    plain = f"try_cast({text} AS BIGINT)"
-    return f"if(CAST({plain} AS STRING) = {text}, {plain}, CAST({general} AS BIGINT))"
+    rounded = f"""if(abs(roughly) < {HUGE} AND abs(roughly) > {TINY},
+        try_cast({number} AS {decimal}),
+        CAST(greatest(least(roughly, {HUGE}), -{HUGE}) AS {decimal}))"""
+    return let("roughly", f"coalesce(try_cast({number} AS DOUBLE), 0)", rounded if kind.scale else f"bigint({rounded})")
 
 
-def _decimal_places(text: str) -> str:
-    """How far behind the point the leading number's last non-zero digit stands; null for zero."""
-    number = _leading_number(text)
+def _decimal_places(number: str) -> str:
+    """How far behind the point a number's last non-zero digit stands; null for zero."""
     whole_digits = f"length(regexp_extract({number}, '^[+-]?([0-9]*)', 1))"
     up_to_last_non_zero = f"nullif(regexp_extract({number}, '^[+-]?([0-9.]*[1-9])', 1), '')"
     exponent = f"coalesce(try_cast(regexp_extract({number}, '[eE](.+)', 1) AS DOUBLE), 0)"

@@ -21,9 +21,18 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``, computed once.
+
+    Spark interprets such a body instead of generating code for it. That suits rare branches: inlined, they
+    make the generated method too long for the JVM to compile, which slows every row down.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def without_carriage_return(line: str) -> str:
-    """The line without one final carriage return."""
-    return f"if(endswith({line}, chr(13)), substring({line}, 1, length({line}) - 1), {line})"
+    """The line without one final carriage return. Cutting bytes spares counting its characters."""
+    return f"if(endswith({line}, chr(13)), string(substring(binary({line}), 1, octet_length({line}) - 1)), {line})"
 
 
 def without_byte_order_mark(line: str) -> str:

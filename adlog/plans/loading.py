@@ -124,7 +124,9 @@ def _store_events(warehouse: Warehouse, feed: Feed, records: DataFrame, order: l
     stored = _possible_repeats(warehouse, feed, events)
     if feed.per_advertiser:
         events = route(events, warehouse.dictionary())
-    warehouse.facts(feed).append(new_rows(events, stored, feed.key, order))
+    fresh = new_rows(events, stored, feed.key, order).selectExpr(*feed.stored_columns)
+    # The partitioned writer passes over its input twice, the first time to choose its ranges.
+    warehouse.facts(feed).append(checkpoint(fresh) if feed.per_advertiser else fresh)
 
 
 def _possible_repeats(warehouse: Warehouse, feed: Feed, events: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Spark session set-up, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,6 +31,19 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+@contextmanager
+def compact_listing(spark: SparkSession) -> Iterator[None]:
+    """While opening many paths, list them in one task per core instead of Spark's one task per path."""
+    if spark.conf.get(LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(LISTING_TASKS)
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
     """Run independent jobs at once, so that a small feed does not wait for a large one."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -14,6 +14,7 @@ from adlog.functions.names import base_name, is_loadable, parent_folder
 from adlog.functions.text import header_text, literal
 from adlog.operators.aggregates import stack
 from adlog.operators.joins import join_lookup
+from adlog.session import compact_listing
 from adlog.sources.landing import list_entries
 from adlog.storage.scratch import Scratch, checkpoint
 
@@ -102,7 +103,9 @@ def read_text_files(scratch: Scratch, paths: Mapping[str, str]) -> TextFiles:
     """
     spark = scratch.spark
     patterns = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths.values()]
-    scanned = spark.read.text(patterns, lineSep="\n").selectExpr(
+    with compact_listing(spark):
+        text = spark.read.text(patterns, lineSep="\n")
+    scanned = text.selectExpr(
         "_metadata.file_path AS part",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place",

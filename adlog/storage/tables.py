@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from adlog.functions.text import identifier
 from adlog.operators.dedup import keep_first
+from adlog.session import compact_listing
 from adlog.storage.folders import Folder
 
 MANIFESTS = "_manifests"
@@ -138,7 +139,8 @@ class Table:
         schema = f"{self.schema}, batch STRING"
         if manifest.batches:
             reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
-            rows = reader.parquet(*(self.folder / name for name in manifest.batches))
+            with compact_listing(self.spark):
+                rows = reader.parquet(*(self.folder / name for name in manifest.batches))
         else:
             rows = empty_frame(self.spark, schema)
         if manifest.adopted:

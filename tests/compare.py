@@ -1,8 +1,10 @@
 """Comparing Spark results with DuckDB results and with plain Python rows."""
 
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -58,3 +60,15 @@ def _same_row(left: tuple, right: tuple) -> bool:
         math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
         for a, b in zip(left, right, strict=True)
     )
+
+
+def files_under(folder: str | Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change, to tell whether anything was touched."""
+    root = Path(str(folder).removeprefix("file:"))
+    return {path: path.stat().st_mtime_ns for path in root.rglob("*") if path.is_file() and "_SUCCESS" not in path.name}
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()

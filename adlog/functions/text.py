@@ -1,5 +1,6 @@
 """Cleaning of raw text."""
 
+import re
 from collections.abc import Iterable
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -7,8 +8,8 @@ TRADEMARK_SIGN = "\N{TRADE MARK SIGN}"
 
 
 def literal(value: str) -> str:
-    """A Python string as a SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as a SQL literal, safe from Spark's substitution of ``${variables}`` too."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
 
 
 def literal_list(values: Iterable[str]) -> str:

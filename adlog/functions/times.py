@@ -1,5 +1,6 @@
 """Log times. They have no zone, so nothing here passes through the session's."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 MINUTE = 60
@@ -55,3 +56,11 @@ def on_days(time: str, first: date, last: date) -> str:
     """Whether a time lies on the days ``first`` to ``last``, in a form that Parquet scans can use."""
     end = datetime.combine(last, datetime.max.time())
     return f"({time} >= {time_literal(first)} AND {time} <= {time_literal(end)})"
+
+
+def on_listed_days(time: str, days: Sequence[date], day: str | None = None) -> str:
+    """Whether a time lies on one of ``days``. ``day`` names a partition column that holds its date."""
+    if not days:
+        return "false"
+    listed = ", ".join(map(date_literal, days))
+    return f"{day or f'to_date({time})'} IN ({listed}) AND {on_days(time, min(days), max(days))}"

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from adlog.catalog import query
 from adlog.dataset import Dataset
 from adlog.functions.events import IS_CLICK, IS_IMPRESSION
-from adlog.functions.times import MINUTE, time_literal
+from adlog.functions.times import MINUTE, period_number, time_literal
 from adlog.models.classifier import with_probability
 from adlog.operators.aggregates import summarize
-from adlog.operators.sequences import with_recent
+from adlog.operators.joins import join_lookup
 from adlog.operators.users import user_touches
 from adlog.storage.scratch import checkpoint
 
@@ -45,15 +45,20 @@ def click_prediction(spark: SparkSession, folder: str, first_scored_day: date =
 
 
 def labelled_impressions(standard: DataFrame) -> DataFrame:
-    """Impressions with ``clicked``: whether the user clicked that ad in that placement soon after."""
-    # With time running backwards, the next click is a recent one.
-    backwards = user_touches(standard).selectExpr("* EXCEPT (second)", "-second AS second")
-    followed = with_recent(
-        backwards,
-        key=["user_id", "placement_id", "entity_id"],
-        ties=["event_type_id DESC"],
-        lookback=CLICK_WINDOW_SECONDS,
-        click_second=f"max(if({IS_CLICK}, second, NULL))",
+    """Impressions with ``clicked``: whether the user clicked that ad in that placement soon after.
+
+    With periods as long as the click window, two clicks decide: the last of the impression's own period and
+    the first of the next.
+    """
+    cell = ["user_id", "placement_id", "entity_id", "period"]
+    touches = user_touches(standard).selectExpr("*", f"{period_number('second', CLICK_WINDOW_SECONDS)} AS period")
+    clicks = summarize(
+        touches.where(IS_CLICK).selectExpr("*", "explode(array(0, 1)) AS ahead"),
+        [*cell[:-1], "period - ahead AS period"],
+        "max(if(ahead = 0, second, NULL)) AS last_click",
+        "min(if(ahead = 1, second, NULL)) AS next_click",
     )
-    clicked = f"coalesce(second - click_second <= {CLICK_WINDOW_SECONDS}, false) AS clicked"
-    return followed.where(IS_IMPRESSION).selectExpr("adv_table", "event_id", "event_date", *FEATURES, clicked)
+    impression = ["adv_table", "event_id", "event_date", *FEATURES]
+    impressions = touches.where(IS_IMPRESSION).selectExpr(*impression, "user_id", "period", "second")
+    clicked = f"coalesce(last_click >= second OR next_click - second <= {CLICK_WINDOW_SECONDS}, false) AS clicked"
+    return join_lookup(impressions, clicks, cell, "left").selectExpr(*impression, clicked)

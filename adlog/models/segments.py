@@ -1,6 +1,7 @@
 """Segments of users who see ads on similar sites."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from adlog.operators.aggregates import summarize
 from adlog.operators.joins import join_lookup
 from adlog.operators.users import user_impressions
 from adlog.storage.scratch import checkpoint
+from adlog.storage.tables import empty_frame
 
 SEED = 1
 
@@ -24,14 +26,18 @@ def audience_segments(spark: SparkSession, folder: str, segments: int = 6) -> Da
     """
     impressions = user_impressions(Dataset(spark, folder).standard)
     visits = checkpoint(summarize(impressions, ["user_id", "site_id"], "count(*) AS seen"))
-    sites = checkpoint(visits.select("site_id").distinct().selectExpr("*", "rank() OVER (ORDER BY site_id) - 1 AS axis"))
+    if visits.isEmpty():
+        return empty_frame(spark, "user_id STRING, impressions BIGINT, segment INT, squared_distance DOUBLE")
+    sites = StringIndexer(inputCol="site_id", outputCol="axis", stringOrderType="alphabetAsc").fit(visits)
     profiles = summarize(
-        join_lookup(visits, sites, ["site_id"]),
+        sites.transform(visits),
         ["user_id"],
         "sum(seen) AS impressions",
-        "sort_array(collect_list(struct(axis, seen))) AS visits",
-    ).selectExpr("user_id", "impressions", "visits.axis AS axes", "transform(visits.seen, n -> n / impressions) AS shares")
-    assigned = _cluster(profiles, sites.count(), segments)
+        "sort_array(collect_list(struct(int(axis) AS axis, seen))) AS visits",
+    ).selectExpr(
+        "user_id", "impressions", "visits.axis AS axes", "transform(visits.seen, n -> n / impressions) AS shares"
+    )
+    assigned = _cluster(profiles, len(sites.labelsArray[0]), segments)
 
     shares = assigned.selectExpr(
         "user_id", "impressions", "segment", "inline(arrays_zip(axes, shares)) AS (axis, share)"
@@ -50,8 +56,6 @@ def audience_segments(spark: SparkSession, folder: str, segments: int = 6) -> Da
 
 
 def _cluster(profiles: DataFrame, dimensions: int, segments: int) -> DataFrame:
-    if dimensions == 0:
-        return profiles.selectExpr("*", "0 AS segment")
     # No SQL function makes a sparse vector, but its JSON form can be parsed without leaving the JVM.
     sparse = f"named_struct('type', 0, 'size', {dimensions}, 'indices', axes, 'values', shares)"
     holder = StructType().add("vector", VectorUDT())

@@ -1,32 +1,53 @@
-"""Joining many rows to a lookup that is usually, but not always, small."""
+"""Joins in which a few keys may dominate, and a filter that keeps hopeless rows out of a shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlog.operators.aggregates import summarize
 from adlog.storage.scratch import checkpoint
 
 # The planner's estimates count compressed bytes, so they are trusted up to a lower size than measured ones.
 MAX_ESTIMATED_BYTES = 8 << 20
 MAX_MEASURED_BYTES = 64 << 20
-SALTS = 16
+
+ROWS_PER_SALT = 250_000
+MAX_SALTED_KEYS = 100_000
+
+# The Bloom filter has at most this many 64-bit words, and stays selective up to about 16 keys per word.
+FILTER_WORDS = 1 << 21
+FILTER_CAPACITY = 16 * FILTER_WORDS
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a few keys may dominate, to ``lookup``, which holds each key once.
 
-    The lookup is broadcast only after a check of its size. A larger one is joined by shuffle on a salted key,
-    which spreads a dominant key and leaves adaptive execution free to split it further. ``how`` is an inner,
-    left, left semi or left anti join.
+    The lookup is broadcast only after a check of its size; a larger one is joined by shuffle, with the
+    dominant keys salted. ``how`` is an inner, left, left semi or left anti join.
     """
     if _estimated_bytes(lookup) > MAX_ESTIMATED_BYTES:
         lookup = checkpoint(lookup)
         if _measured_bytes(lookup) > MAX_MEASURED_BYTES:
-            return _salted_join(rows, lookup, key, how)
+            return _salted_join(rows, lookup, list(key), how)
     return rows.join(F.broadcast(lookup), list(key), how)
 
 
+def possibly_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key occurs in ``others``, and by chance some more; ``rows`` are not shuffled.
+
+    It goes in front of an exact step and never changes that step's result. The keys of ``others`` are folded
+    into a Bloom filter of bounded size, which simply lets more rows pass when it gets crowded. The key's SQL
+    expressions must have the same types on both sides.
+    """
+    hashed = f"xxhash64({', '.join(key)}) AS key_hash"
+    word = f"key_hash & {FILTER_WORDS - 1} AS filter_word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {shift}) & 63))" for shift in (40, 46, 52))
+    words = summarize(others.selectExpr(hashed), [word], f"bit_or({bits}) AS filter_bits")
+    probed = rows.selectExpr("*", hashed).selectExpr("*", word).join(F.broadcast(words), "filter_word")
+    return probed.where(f"({bits}) & ~filter_bits = 0").drop("key_hash", "filter_word", "filter_bits")
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -35,7 +56,14 @@ def _measured_bytes(rows: DataFrame) -> int:
     return rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    salted = rows.selectExpr("*", f"pmod(hash(*), {SALTS}) AS salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
+def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
+    """Each of the largest keys is cut into as many parts as it needs, and only its lookup row is copied."""
+    sizes = summarize(rows, key, f"int(count(*) DIV {ROWS_PER_SALT}) AS last_salt").where("last_salt > 0")
+    dominant = F.broadcast(checkpoint(sizes.orderBy(F.desc("last_salt")).limit(MAX_SALTED_KEYS)))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(dominant, key, "left").selectExpr("* EXCEPT (last_salt)", f"{salt} AS salt")
+
+    salted = with_salt(rows, "coalesce(pmod(hash(*), last_salt + 1), 0)")
+    copies = with_salt(lookup, "explode(sequence(0, coalesce(last_salt, 0)))")
     return salted.join(copies.hint("merge"), [*key, "salt"], how).drop("salt")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from adlog.functions.events import IS_IMPRESSION, IS_TOUCH
 from adlog.functions.times import to_seconds
 from adlog.operators.aggregates import stack
+from adlog.operators.joins import possibly_among
 
 # A user's dealings with one advertiser.
 PAIR = ("user_id", "advertiser_id")
@@ -43,3 +44,10 @@ def touches_and_conversions(standard: DataFrame, conversions: DataFrame) -> Data
             user_conversions(conversions).selectExpr(*PAIR, "second", "true AS is_conversion", *conversion),
         ]
     )
+
+
+def converting_histories(standard: DataFrame, conversions: DataFrame) -> DataFrame:
+    """As ``touches_and_conversions``, less most touches of the pairs that never convert."""
+    return touches_and_conversions(
+        possibly_among(standard, conversions, ["lower(user_id)", "advertiser_id"]), conversions
+    )

@@ -4,16 +4,20 @@ Rows are written first and file names are recorded in the ledger last. Every wri
 stored, so a load that died before reaching the ledger is simply run again.
 """
 
+from bisect import bisect_right
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from adlog.feeds import EVENT_FEEDS, MATCH, Feed
 from adlog.functions.names import is_loadable
-from adlog.functions.times import time_literal
+from adlog.functions.times import on_listed_days, time_literal
+from adlog.operators.aggregates import stack, summarize
 from adlog.operators.dedup import new_rows
+from adlog.operators.joins import FILTER_CAPACITY, possibly_among
 from adlog.operators.lookups import infer_layouts, latest_rows, lookup_rows, misfit_files, split_lines
 from adlog.operators.records import accepted, rejected, typed_records
 from adlog.operators.routing import route
@@ -48,7 +52,7 @@ def load_files(
         storing = [partial(_store_events, warehouse, feed, records[feed], pending[feed.name].origin) for feed in feeds]
         side_by_side(spark, [*storing, partial(quarantine, warehouse, records)])
     names = (new.index.select("file_name") for new in pending.values())
-    return reduce(DataFrame.union, names, empty_frame(spark, "file_name STRING"))
+    return stack([empty_frame(spark, "file_name STRING"), *names])
 
 
 def load_and_record(warehouse: Warehouse, files: Mapping[str, TextFiles], run_time: datetime) -> None:
@@ -82,7 +86,7 @@ def record_handled(warehouse: Warehouse, names: DataFrame, run_time: datetime) -
 
 def quarantine(warehouse: Warehouse, records: Mapping[Feed, DataFrame]) -> None:
     """Set the rejected records aside with their reasons, each once."""
-    rejects = reduce(DataFrame.union, (rejected(rows, feed) for feed, rows in records.items()))
+    rejects = stack(rejected(rows, feed) for feed, rows in records.items())
     warehouse.quarantine.append_missing(rejects.hint("rebalance"), ["feed", "archive_name", "file_name", "line_no"])
 
 
@@ -130,9 +134,19 @@ def _store_events(warehouse: Warehouse, feed: Feed, records: DataFrame, order: l
 
 
 def _possible_repeats(warehouse: Warehouse, feed: Feed, events: DataFrame) -> DataFrame:
-    """The stored rows that ``events`` could repeat: where the key holds the time, only those of their days."""
+    """The stored rows that ``events`` could repeat, narrowed down before they are shuffled.
+
+    Where the key holds the time, only the days of the events are read. Late records touch nearly every stored
+    day with a few rows each, so the thinnest days, as many as a Bloom filter can take, are filtered as well.
+    """
     table = warehouse.facts(feed)
-    if feed.time_column not in feed.key:
-        return table.read()
-    days = [day for (day,) in events.selectExpr(f"to_date({feed.time_column})").distinct().collect()]
-    return table.read_days(days)
+    key = [part for part in feed.key if part != "adv_table"]
+    if feed.time_column not in key:
+        return possibly_among(table.read(), events, key)
+
+    counted = summarize(events, [f"to_date({feed.time_column}) AS day"], "count(*) AS records").collect()
+    by_size = sorted(counted, key=lambda row: row.records)
+    fitting = bisect_right(list(accumulate(row.records for row in by_size)), FILTER_CAPACITY)
+    thin, thick = [row.day for row in by_size[:fitting]], [row.day for row in by_size[fitting:]]
+    late = events.where(f"NOT ({on_listed_days(feed.time_column, thick)})")
+    return possibly_among(table.read_days(thin), late, key).unionByName(table.read_days(thick))

@@ -13,7 +13,7 @@ from adlog.functions.times import DAY, WEEK, period_number
 from adlog.operators.aggregates import stack, summarize
 from adlog.operators.chains import TILE_STATES, reach_probabilities
 from adlog.operators.sequences import after, before, with_running
-from adlog.operators.users import PAIR, touches_and_conversions
+from adlog.operators.users import PAIR, converting_histories, touches_and_conversions
 from adlog.storage.scratch import checkpoint
 
 LOOKBACK_DAYS = 30
@@ -31,7 +31,7 @@ def last_touches(standard: DataFrame, conversions: DataFrame, lookback_days: int
     """
     touch = "struct(second, event_id, adv_table, campaign_id, site_id, entity_id)"
     rows = with_running(
-        touches_and_conversions(standard, conversions),
+        converting_histories(standard, conversions),
         key=PAIR,
         ties=["is_conversion"],
         click=before("max", f"if({IS_CLICK}, {touch}, NULL)"),
@@ -126,7 +126,7 @@ def multi_touch_attribution(spark: SparkSession, folder: str, lookback_days: int
     length = lookback_days * DAY
     own, conversion, lent = 0, 1, 2
     framed = (
-        touches_and_conversions(data.standard, data.conversions)
+        converting_histories(data.standard, data.conversions)
         .selectExpr("*", f"explode(if(is_conversion, array({conversion}), array({own}, {lent}))) AS role")
         .selectExpr(
             *PAIR,

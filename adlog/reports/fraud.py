@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from adlog.catalog import query
 from adlog.dataset import Dataset
 from adlog.functions.events import CLICKS, IMPRESSIONS, IS_CLICK, IS_IMPRESSION
-from adlog.functions.times import HOUR, MINUTE
+from adlog.functions.times import HOUR, MINUTE, period_number
 from adlog.operators.aggregates import stack, summarize
+from adlog.operators.joins import possibly_among
 from adlog.operators.sequences import with_recent
 from adlog.operators.users import of_known_users, user_touches
 
@@ -63,9 +64,12 @@ def double_fired_conversions(spark: SparkSession, folder: str, within_seconds: i
 def click_impression_match(spark: SparkSession, folder: str, within_seconds: int = HOUR) -> DataFrame:
     """Tie each click to the user's latest impression of that ad and placement, and expose clicks without one."""
     standard = Dataset(spark, folder).standard
+    key = ["user_id", "placement_id", "entity_id"]
+    touches = user_touches(standard).selectExpr("*", f"{period_number('second', within_seconds)} AS period")
+    near_clicks = touches.where(IS_CLICK).selectExpr(*key, "explode(array(period - 1, period)) AS period")
     followed = with_recent(
-        user_touches(standard),
-        key=["user_id", "placement_id", "entity_id"],
+        possibly_among(touches, near_clicks, [*key, "period"]),
+        key,
         ties=["event_type_id"],
         lookback=within_seconds,
         shown=f"max(if({IS_IMPRESSION}, struct(second, event_id), NULL))",

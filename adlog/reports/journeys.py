@@ -8,9 +8,17 @@ from adlog.feeds import CONVERSION, RICH, STANDARD
 from adlog.functions.events import CLICKS, IS_CLICK, IS_IMPRESSION, REVENUE
 from adlog.functions.times import DAY, MINUTE, from_seconds, period_number
 from adlog.operators.aggregates import stack, summarize
+from adlog.operators.joins import join_lookup
 from adlog.operators.sequences import after, before, with_run_start, with_running
-from adlog.operators.users import PAIR, of_known_users, touches_and_conversions
-from adlog.storage.scratch import new_folder
+from adlog.operators.users import (
+    PAIR,
+    converting_histories,
+    of_known_users,
+    user_conversions,
+    user_impressions,
+    user_touches,
+)
+from adlog.storage.scratch import checkpoint, new_folder
 from adlog.storage.tables import Table
 
 # Rows of the same second are told in this order of feeds, each with the id column named here.
@@ -84,7 +92,7 @@ def conversion_paths(spark: SparkSession, folder: str, lookback_days: int = 30,
     """Count the sequences of sites that lead to conversions. A touch serves only the next conversion."""
     data = Dataset(spark, folder)
     rows = with_running(
-        touches_and_conversions(data.standard, data.conversions),
+        converting_histories(data.standard, data.conversions),
         key=PAIR,
         ties=["is_conversion", "site_id"],
         goal=after("min", "if(is_conversion, struct(second, conversion_id), NULL)"),
@@ -109,20 +117,20 @@ def conversion_paths(spark: SparkSession, folder: str, lookback_days: int = 30,
 def advertiser_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Count per advertiser the users who go from impression to click to conversion, in that order."""
     data = Dataset(spark, folder)
-    # Of a pair's impressions only the first matters, and of its conversions only the last.
-    milestones = summarize(
-        touches_and_conversions(data.standard, data.conversions),
-        [*PAIR, "is_conversion", "event_type_id", f"if({IS_CLICK}, second, NULL) AS click_second"],
-        "if(is_conversion, max(second), min(second)) AS second",
+    touches = user_touches(data.standard)
+    reached = checkpoint(
+        summarize(
+            touches, PAIR, f"min(if({IS_IMPRESSION}, second, NULL)) AS shown", f"bool_or({IS_CLICK}) AS has_clicks"
+        ).where("shown IS NOT NULL")
     )
-    shown = f"if({IS_IMPRESSION}, second, NULL)"
-    ordered = with_running(milestones, PAIR, ["event_type_id"], shown_before=before("min", shown))
+    clicks = join_lookup(touches.where(IS_CLICK).selectExpr(*PAIR, "second"), reached.where("has_clicks"), PAIR)
+    milestones = [
+        reached,
+        clicks.where("second >= shown").selectExpr(*PAIR, "second AS clicked"),
+        user_conversions(data.conversions).selectExpr(*PAIR, "second AS converted"),
+    ]
     pairs = summarize(
-        ordered,
-        PAIR,
-        f"min({shown}) AS shown",
-        "min(if(shown_before IS NULL, NULL, click_second)) AS clicked",
-        "max(if(is_conversion, second, NULL)) AS converted",
+        stack(milestones), PAIR, "min(shown) AS shown", "min(clicked) AS clicked", "max(converted) AS converted"
     )
     return summarize(
         pairs.where("shown IS NOT NULL"),
@@ -138,17 +146,13 @@ def advertiser_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def frequency_to_conversion(spark: SparkSession, folder: str, top_frequency: int = 20) -> DataFrame:
     """Show after how many impressions users first convert, to choose a frequency cap."""
     data = Dataset(spark, folder)
-    rows = with_running(
-        touches_and_conversions(data.standard.where(IS_IMPRESSION), data.conversions),
-        key=PAIR,
-        ties=["is_conversion"],
-        converted_before=before("min", "if(is_conversion, second, NULL)"),
-    )
+    first_conversions = summarize(user_conversions(data.conversions), PAIR, "min(second) AS first_conversion")
+    impressions = user_impressions(data.standard).selectExpr(*PAIR, "second")
     pairs = summarize(
-        rows.where("converted_before IS NULL"),
+        join_lookup(impressions, first_conversions, PAIR, "left"),
         PAIR,
-        "count_if(NOT is_conversion) AS seen",
-        "bool_or(is_conversion) AS converted",
+        "count_if(first_conversion IS NULL OR second <= first_conversion) AS seen",
+        "count(first_conversion) > 0 AS converted",
     )
     classes = summarize(
         pairs.where("seen > 0"),

@@ -107,8 +107,9 @@ def approx_top_referrers(spark: SparkSession, folder: str) -> DataFrame:
         f"approx_top_k_accumulate(referrer, {TRACKED_REFERRERS}) AS sketch",
         "count(*) AS total",
     )
-    merged = summarize(shards, [], f"approx_top_k_combine(sketch, {TRACKED_REFERRERS}) AS sketch", "sum(total) AS total")
-    frequent = merged.where("total > 0").selectExpr(
+    # Grouping by a constant gives no row without input, where a global aggregate would fail on a missing sketch.
+    combine = f"approx_top_k_combine(sketch, {TRACKED_REFERRERS}) AS sketch"
+    frequent = summarize(shards, ["'all' AS scope"], combine, "sum(total) AS total").selectExpr(
         "total", f"inline(approx_top_k_estimate(sketch, {int(2 / NOTABLE_SHARE)})) AS (referrer, impressions)"
     )
     return frequent.where(f"impressions >= {NOTABLE_SHARE} * total").drop("total")

@@ -24,7 +24,7 @@ from adlog.operators.dedup import keep_first
 from adlog.operators.joins import join_lookup
 from adlog.session import task_count
 from adlog.sources.landing import open_file_system
-from adlog.sources.text_files import TextFiles
+from adlog.sources.text_files import TextFiles, unhandled
 from adlog.storage.scratch import Scratch
 
 # Ship the task functions with the job, so that executors need no copy of the package.
@@ -95,8 +95,7 @@ class Unpacked:
 
 def new_deliveries(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """The delivered files that are worth fetching and that no run has handled."""
-    wanted = files.where(is_wanted_delivery("file_name"))
-    return join_lookup(wanted, ledger.select("file_name"), ["file_name"], "left_anti")
+    return unhandled(files.where(is_wanted_delivery("file_name")), ledger)
 
 
 def classify(files: DataFrame) -> DataFrame:
@@ -216,7 +215,11 @@ def _open(archive: dict) -> IO[bytes]:
     if "content" in archive:
         return io.BytesIO(archive["content"])
     system, path = open_file_system(archive["path"])
-    return io.BufferedReader(system.open_input_file(path), CHUNK_BYTES)
+    file = system.open_input_file(path)
+    if file.size() > CHUNK_BYTES:
+        return io.BufferedReader(file, CHUNK_BYTES)
+    with file:
+        return io.BytesIO(file.read())
 
 
 def _rows(count: int, **values) -> pa.RecordBatch:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlog.feeds import STANDARD, Feed
 from adlog.functions.names import folder_name_of
 from adlog.functions.text import literal, literal_list
-from adlog.functions.times import date_literal, on_days
+from adlog.functions.times import date_literal, on_listed_days
 from adlog.session import task_count
 from adlog.storage.tables import Manifest, Table, version_label
 
@@ -90,7 +90,7 @@ class EventTable(Table):
         return f"advertiser IN ({folders})" if folders else "false"
 
     def read_days(self, days: Sequence[date]) -> DataFrame:
-        return self.read().where(_on_listed_days("event_day", "event_date", days))
+        return self.read().where(on_listed_days("event_date", days, day="event_day"))
 
     def replace_days(self, days: DayRange, rows: DataFrame) -> None:
         """In one step, drop what is stored for ``days`` and add ``rows``."""
@@ -163,18 +163,11 @@ class TimeOrderedTable(Table):
         self.feed = feed
 
     def read_days(self, days: Sequence[date]) -> DataFrame:
-        time = self.feed.time_column
-        return self.read().where(_on_listed_days(f"to_date({time})", time, days))
+        return self.read().where(on_listed_days(self.feed.time_column, days))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return super()._arrange(rows).sortWithinPartitions(self.feed.time_column)
 
 
-def _on_listed_days(day: str, time: str, days: Sequence[date]) -> str:
-    if not days:
-        return "false"
-    return f"{day} IN ({', '.join(map(date_literal, days))}) AND {on_days(time, min(days), max(days))}"
-
-
 def _drops(manifest: Manifest) -> list[Drop]:
     return [Drop.from_json(stored) for stored in manifest.drops]

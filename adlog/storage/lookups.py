@@ -88,10 +88,14 @@ class LookupStore:
 
 
 def distinct_names(header_names: list[str]) -> list[str]:
-    """Header names as column names: an empty, repeated or reserved one gets its position appended."""
+    """Header names as column names: an empty, repeated or reserved one gets its position appended.
+
+    Spark would read ``${...}`` in a name as a variable, so that is broken up.
+    """
     taken = {"", *RESERVED_NAMES}
     names = []
     for position, name in enumerate(header_names, start=1):
+        name = name.replace("${", "$_{")
         while name.lower() in taken:
             name = f"{name}_{position}"
         taken.add(name.lower())

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adlog.functions.events import IS_IMPRESSION
 from adlog.functions.times import DAY, HOUR, period_number, to_seconds
+from adlog.operators.joins import possibly_among
 from adlog.session import task_count
 from adlog.storage.tables import Table
 from adlog.streaming.sinks import Progress, append_once
@@ -82,5 +83,7 @@ def _pair(with_impressions: DataFrame, with_interactions: DataFrame) -> DataFram
         "interaction_date",
         "interaction_type",
     )
-    pairs = impressions.join(interactions, ["event_key", "period"]).selectExpr("*", "second - shown AS delay_seconds")
-    return pairs.where(f"delay_seconds BETWEEN 0 AND {MAX_DELAY_SECONDS}")
+    key = ["event_key", "period"]
+    pairs = possibly_among(impressions, interactions, key).join(interactions, key)
+    delayed = pairs.selectExpr("*", "second - shown AS delay_seconds")
+    return delayed.where(f"delay_seconds BETWEEN 0 AND {MAX_DELAY_SECONDS}")

@@ -28,7 +28,7 @@ EXAMPLES = {
         "?x": "",
     },
     text.without_apostrophes: {"u'1'": "u1"},
-    text.header_text: {"﻿a,é\r": "a,é", "a\r\r": "a\r", "\r": "", "﻿﻿a": "﻿a"},
+    text.header_text: {"\ufeffa,é\r": "a,é", "a\r\r": "a\r", "\r": "", "\ufeff\ufeffa": "\ufeffa"},
     text.clean_lookup_text: {'"7","Acme™ Toys"': "7,Acme Toys"},
     text.referrer_host: {"HTTPS://A.example:80/x": "a.example", "http://": None, " http://a": None, "httpſ://a": None},
     times.parse_log_time: {

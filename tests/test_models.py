@@ -26,19 +26,27 @@ def area_under_curve(rows: list[tuple]) -> float:
     return (ranks[happened].sum() - positives * (positives + 1) / 2) / (positives * (~happened).sum())
 
 
-@pytest.mark.parametrize(("snapshot", "least_area"), [("awkward", 0), ("medium", 0.65), ("large", 0.7)])
-def test_click_prediction(spark, request, snapshot, least_area):
+@pytest.mark.parametrize("snapshot", ["awkward", "medium"])
+def test_click_prediction_labels_exactly_and_reflects_what_it_learned_from(spark, request, snapshot):
     folder = request.getfixturevalue(snapshot)
-    labels = connect(folder).execute(
-        """SELECT adv_table, event_id, event_date, EXISTS (
-               FROM standard_store c
-               WHERE c.event_type_id = 2 AND lower(c.user_id) = lower(i.user_id) AND c.placement_id = i.placement_id
-                 AND c.entity_id = i.entity_id AND date_diff('second', i.event_date, c.event_date) BETWEEN 0 AND 600)
-           FROM standard_store i WHERE event_type_id = 1 AND user_id <> '' AND event_date >= '2024-05-01'"""
-    )
+    labels = """
+        WITH period AS (FROM standard_store WHERE event_date {} '2024-05-01')
+        SELECT adv_table, event_id, event_date, EXISTS (
+            FROM period c
+            WHERE c.event_type_id = 2 AND lower(c.user_id) = lower(i.user_id) AND c.placement_id = i.placement_id
+              AND c.entity_id = i.entity_id AND date_diff('second', i.event_date, c.event_date) BETWEEN 0 AND 600)
+        FROM period i WHERE event_type_id = 1 AND user_id <> ''
+    """
+    earlier, later = (connect(folder).execute(labels.format(side)).fetchall() for side in ("<", ">="))
     rows = rows_of(click_prediction(spark, folder))
-    assert_same_rows([row[:-1] for row in rows], labels.fetchall())
+    assert_same_rows([row[:-1] for row in rows], later)
     assert all(0 < row[-1] < 1 for row in rows)
+    assert np.mean([row[-1] for row in rows]) == pytest.approx(np.mean([row[-1] for row in earlier]), rel=0.1)
+
+
+@pytest.mark.parametrize(("snapshot", "least_area"), [("medium", 0.65), ("large", 0.7)])
+def test_click_prediction_holds_on_later_impressions(spark, request, snapshot, least_area):
+    rows = rows_of(click_prediction(spark, request.getfixturevalue(snapshot)))
     assert area_under_curve(rows) >= least_area
     assert 0.5 < sum(row[-1] for row in rows) / sum(row[-2] for row in rows) < 2
 

@@ -56,11 +56,20 @@ def test_a_lookup_too_large_to_broadcast_is_joined_salted(spark, sequence, monke
 
     monkeypatch.setattr(joins, "MAX_ESTIMATED_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_MEASURED_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 60)
     salted = joins.join_lookup(frame, lookup, ["key"], how)
-    assert "Broadcast" not in physical_plan(salted)
+    assert "SortMergeJoin" in physical_plan(salted)
     assert_same_rows(salted, frame.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(("words", "most_passed"), [(joins.FILTER_WORDS, 1010), (64, 3000), (1, 10_000)])
+def test_the_bloom_filter_never_loses_a_match_however_crowded(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    passed = joins.possibly_among(spark.range(10_000), spark.range(0, 10_000, 10), ["string(id)"]).collect()
+    assert {row.id for row in passed} >= set(range(0, 10_000, 10))
+    assert len(set(passed)) == len(passed) <= most_passed
+
+
 def groups_of(nodes, edges) -> set[frozenset]:
     group = {node: {node} for node in nodes}
     for a, b in edges:

@@ -13,7 +13,6 @@ from adlog.functions.names import (
     advertiser_table_of,
     base_name,
     file_date,
-    is_loadable,
     is_wanted_delivery,
     lookup_table_of,
     parent_folder,

@@ -17,10 +17,12 @@ from adlog.plans.loading import load_folder, refresh_current_lookups
 from adlog.plans.retention import run_cleanup
 from adlog.plans.upkeep import compact_days, merge_advertiser_tables, refresh_daily_counts, reload_days
 from adlog.session import build_session
-from adlog.sources.landing import all_files, list_entries
+from adlog.sources.landing import all_files, list_entries, watch_archives
 from adlog.sources.text_files import read_folder
 from adlog.storage.scratch import Scratch
 from adlog.storage.warehouse import Warehouse
+from adlog.streaming.ingest import ingest_deliveries
+from adlog.streaming.sinks import Progress
 
 OPTIONS = {
     "warehouse": {"required": True, "help": "the warehouse folder"},
@@ -32,6 +34,7 @@ OPTIONS = {
     "first": {"required": True, "type": date.fromisoformat, "help": "the first day of the range"},
     "last": {"required": True, "type": date.fromisoformat, "help": "the last day of the range"},
     "keep-days": {"type": int, "default": KEEP_DAYS, "help": "the length of the retention period"},
+    "interval": {"help": "keep running and look again this often, such as '5 minutes'"},
     "adopt": {"action": "append", "default": [], "metavar": "TABLE=PATH", "help": "start from a Parquet table"},
     "name": {"required": True, "help": "one of the names that the list command shows"},
     "data": {"required": True, "help": "a snapshot or warehouse folder"},
@@ -57,6 +60,15 @@ def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     run_daily(spark, args.landing, args.warehouse, args.date, args.keep_days)
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load event archives as they appear in the landing folder."""
+    warehouse = Warehouse(spark, args.warehouse).create()
+    progress = Progress(f"{warehouse.root}/stream_progress", args.interval)
+    arrivals = watch_archives(spark, args.landing)
+    run_time = datetime.combine(args.date, time())
+    ingest_deliveries(arrivals, warehouse, warehouse.ledger.read(), run_time, progress).awaitTermination()
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one feed's new CSV files from a folder."""
     load_folder(Warehouse(spark, args.warehouse), args.feed, args.folder, datetime.combine(args.date, time()))
@@ -111,6 +123,7 @@ COMMANDS = {
     create: ("warehouse", "adopt"),
     sync: ("deliveries", "landing", "warehouse"),
     daily: ("landing", "warehouse", "date", "keep-days"),
+    stream: ("landing", "warehouse", "date", "interval"),
     load: ("feed", "folder", "warehouse", "date"),
     cleanup: ("landing", "warehouse", "date", "keep-days"),
     reload: ("folder", "warehouse", "first", "last"),

@@ -5,15 +5,18 @@ holds the raw input: delivered files, unpacked lines and a listing of the landin
 the stored tables, which is all that the reports and models need.
 """
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adlog.feeds import EVENT_FEEDS, MATCH, Feed
+from adlog.functions.times import on_days
 from adlog.operators.lookups import infer_layouts, lookup_rows, split_lines
 from adlog.operators.records import accepted, typed_records
 from adlog.operators.routing import current_advertisers, route
 from adlog.sources.text_files import TextFiles
+from adlog.storage.events import PARTITION_COLUMNS, DayRange
 from adlog.storage.folders import Folder
 from adlog.storage.scratch import new_folder
 from adlog.storage.tables import MANIFESTS
@@ -46,7 +49,7 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         if self.warehouse and name in self.warehouse.core_tables:
-            return self.warehouse.core_tables[name].read().drop("event_day", "advertiser")
+            return self.warehouse.core_tables[name].read().drop(*PARTITION_COLUMNS)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     @cached_property
@@ -65,6 +68,14 @@ class Dataset:
     def ledger(self) -> DataFrame:
         return self.table("handled_files")
 
+    def standard_on(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The impressions and clicks of the days ``first`` to ``last``. In a warehouse no other day is opened."""
+        if self.warehouse:
+            on_disk = self.warehouse.standard.read().where(DayRange(first, last).condition).drop(*PARTITION_COLUMNS)
+        else:
+            on_disk = self.standard
+        return on_disk.where(on_days("event_date", first, last))
+
     def facts(self, feed: Feed) -> DataFrame:
         return self.table(feed.store_table)
 

@@ -71,6 +71,11 @@ def cut_to_width(text: str, width: int) -> str:
     return f"substring({text}, 1, {width})"
 
 
+def percent_decoded(text: str) -> str:
+    """A path with its ``%XX`` escapes undone; null if one is malformed. Unlike in a form, a plus stays a plus."""
+    return f"try_url_decode(replace({text}, '+', '%2B'))"
+
+
 def referrer_host(referrer: str) -> str:
     """The lower-cased host of a web address; null for anything else."""
     return f"lower(nullif(regexp_extract({referrer}, '^(?i)https?://([^/:#?]*)', 1), ''))"

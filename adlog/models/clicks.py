@@ -1,6 +1,6 @@
 """The chance that an impression is clicked."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlog.catalog import query
 from adlog.dataset import Dataset
 from adlog.functions.events import IS_CLICK, IS_IMPRESSION
-from adlog.functions.times import MINUTE, period_number, time_literal
+from adlog.functions.times import MINUTE, period_number
 from adlog.models.classifier import with_probability
 from adlog.operators.aggregates import summarize
 from adlog.operators.joins import join_lookup
@@ -29,17 +29,16 @@ def click_prediction(spark: SparkSession, folder: str, first_scored_day: date =
     are counted up first, so training iterates over a small table however long the log is. An unseen id simply
     adds nothing to the prediction.
     """
-    split = time_literal(first_scored_day)
-    standard = Dataset(spark, folder).standard
+    data = Dataset(spark, folder)
     outcomes = summarize(
-        labelled_impressions(standard.where(f"event_date < {split}")),
+        labelled_impressions(data.standard_on(last=first_scored_day - timedelta(days=1))),
         [*FEATURES, "double(clicked) AS label"],
         "double(count(*)) AS weight",
     )
     hasher = FeatureHasher(
         inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES
     )
-    later = hasher.transform(labelled_impressions(standard.where(f"event_date >= {split}")))
+    later = hasher.transform(labelled_impressions(data.standard_on(first=first_scored_day)))
     scored = with_probability(later, hasher.transform(checkpoint(outcomes)), PRIOR_WEIGHT, standardize=False)
     return scored.selectExpr("adv_table", "event_id", "event_date", "clicked", "probability")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlog.catalog import query
 from adlog.dataset import Dataset
 from adlog.functions.events import IS_IMPRESSION
-from adlog.functions.times import date_literal, time_literal
+from adlog.functions.times import date_literal
 from adlog.operators.aggregates import summarize
 from adlog.storage.scratch import checkpoint
 
@@ -24,16 +24,13 @@ def delivery_forecast(spark: SparkSession, folder: str, as_of: date = date(2024,
     is forecast, and each advertiser gets its recent share of that.
     """
     start = date_literal(as_of)
-    impressions = Dataset(spark, folder).standard.where(
-        f"{IS_IMPRESSION} AND event_date < {time_literal(as_of + timedelta(days=days))}"
-    )
-    daily = checkpoint(
-        summarize(impressions, ["advertiser_id", f"datediff(to_date(event_date), {start}) AS day"], "count(*) AS actual")
-    )
+    impressions = Dataset(spark, folder).standard_on(last=as_of + timedelta(days=days - 1)).where(IS_IMPRESSION)
+    day = f"datediff(to_date(event_date), {start}) AS day"
+    daily = checkpoint(summarize(impressions, ["advertiser_id", day], "count(*) AS actual"))
     past = daily.where("day < 0")
     history = np.zeros(7 * HISTORY_WEEKS)
-    for day, total in summarize(past.where(f"day >= -{len(history)}"), ["day"], "sum(actual)").collect():
-        history[day] = total
+    for offset, total in summarize(past.where(f"day >= -{len(history)}"), ["day"], "sum(actual)").collect():
+        history[offset] = total
 
     weights = 0.5 ** (np.arange(len(history), 0, -1) / SHARE_HALF_LIFE_DAYS)
     per_weighted_impression = project_totals(history, days) / (weights @ history or 1)

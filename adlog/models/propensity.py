@@ -41,19 +41,18 @@ def conversion_propensity(spark: SparkSession, folder: str, as_of: date = date(2
     The same question is put at several earlier dates, whose answers were known by ``as_of``, and a logistic
     regression learns from those. ``converted`` tells what really happened and plays no part in the score.
     """
-    data = Dataset(spark, folder)
-    described = checkpoint(_histories(data.standard, data.conversions, as_of))
+    described = checkpoint(_histories(Dataset(spark, folder), as_of))
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(described)
     examples = rows.where("periods_ago > 0").selectExpr("features", "double(converted) AS label", "1D AS weight")
     scored = with_probability(rows.where("periods_ago = 0"), examples, PRIOR_WEIGHT)
     return scored.selectExpr(*PAIR, "converted", "probability AS score")
 
 
-def _histories(standard: DataFrame, conversions: DataFrame, as_of: date) -> DataFrame:
+def _histories(data: Dataset, as_of: date) -> DataFrame:
     """Features and outcome of every pair that was reached, at ``as_of`` and at each earlier date."""
     first = as_of - timedelta(days=HISTORY_DAYS + LEARNING_PERIODS * HORIZON_DAYS)
-    touches = standard.where(on_days("event_date", first, as_of - timedelta(days=1)))
-    conversions = conversions.where(on_days("conversion_date", first, as_of + timedelta(days=HORIZON_DAYS - 1)))
+    touches = data.standard_on(first, as_of - timedelta(days=1))
+    conversions = data.conversions.where(on_days("conversion_date", first, as_of + timedelta(days=HORIZON_DAYS - 1)))
     activity = [
         user_touches(touches).selectExpr(*PAIR, "event_day", "event_type_id"),
         user_conversions(conversions).selectExpr(*PAIR, "event_day", "true AS is_conversion"),

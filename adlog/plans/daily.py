@@ -45,7 +45,7 @@ def run_daily(
     warehouse = Warehouse.open(spark, warehouse).create()
     run_time = datetime.combine(run_date, time())
     landing_folder = Folder(spark, landing)
-    for feed in filter(landing_folder.exists, FEED_NAMES):
+    for feed in filter(landing_folder.has_folder, FEED_NAMES):
         load_folder(warehouse, feed, landing_folder / feed, run_time)
 
     entries = list_entries(spark, landing)

@@ -129,7 +129,7 @@ def _store_events(warehouse: Warehouse, feed: Feed, records: DataFrame, order: l
     if feed.per_advertiser:
         events = route(events, warehouse.dictionary())
     fresh = new_rows(events, stored, feed.key, order).selectExpr(*feed.stored_columns)
-    # The partitioned writer passes over its input twice, the first time to choose its ranges.
+    # The partitioned writer passes over its input twice, the first time to count its partitions.
     warehouse.facts(feed).append(checkpoint(fresh) if feed.per_advertiser else fresh)
 
 

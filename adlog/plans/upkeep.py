@@ -4,11 +4,12 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adlog.feeds import STANDARD
 from adlog.functions.times import on_days
+from adlog.operators.aggregates import stack, summarize
 from adlog.operators.dedup import keep_first, key_columns
+from adlog.operators.joins import possibly_among
 from adlog.operators.records import accepted, typed_records
 from adlog.operators.routing import route
 from adlog.sources.text_files import TextFiles
@@ -25,14 +26,15 @@ def reload_days(warehouse: Warehouse, files: TextFiles, first: date, last: date)
     """
     files = files.loadable_as(STANDARD.name)
     events = accepted(typed_records(files, STANDARD)).where(on_days("event_date", first, last))
-    routed = route(events, warehouse.dictionary())
-    warehouse.standard.replace_days(DayRange(first, last), keep_first(routed, STANDARD.key, files.origin))
+    rebuilt = keep_first(route(events, warehouse.dictionary()), STANDARD.key, files.origin)
+    warehouse.standard.replace_days(DayRange(first, last), checkpoint(rebuilt))
 
 
 def compact_days(warehouse: Warehouse, first: date, last: date) -> None:
-    """Rewrite days that late records have scattered over many small files."""
+    """Rewrite days that late records have scattered over many small files, and the ledger along with them."""
     days = DayRange(first, last)
     warehouse.standard.replace_days(days, warehouse.standard.read().where(days.condition))
+    warehouse.ledger.compact()
 
 
 def merge_advertiser_tables(warehouse: Warehouse) -> DataFrame:
@@ -50,7 +52,8 @@ def merge_advertiser_tables(warehouse: Warehouse) -> DataFrame:
     ).first()
 
     staying = routed.where("old_table = adv_table")
-    taken = staying.where(warehouse.standard.in_tables(gaining)).selectExpr(*key, "true AS taken").distinct()
+    rivals = possibly_among(staying.where(warehouse.standard.in_tables(gaining)), misplaced, key)
+    taken = summarize(rivals, key, "count(*) AS taken")
     rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY old_table, event_id)"
     outcome = f"if(taken IS NULL AND {rank} = 1, 'moved', 'dropped') AS outcome"
     judged = checkpoint(misplaced.join(taken, key, "left").selectExpr("*", outcome))
@@ -66,25 +69,24 @@ def merge_advertiser_tables(warehouse: Warehouse) -> DataFrame:
 def refresh_daily_counts(warehouse: Warehouse) -> None:
     """Bring the count of events per advertiser table, day and type up to date."""
     counts = warehouse.daily_counts
-    refresh_totals(counts, warehouse.standard, lambda rows: rows.groupBy(*counts.key).agg(F.expr("count(*) AS events")))
+    refresh_totals(counts, warehouse.standard, lambda rows: summarize(rows, counts.key, "count(*) AS events"))
 
 
 def refresh_totals(summary: KeyedTable, source: Table, totals: Callable[[DataFrame], DataFrame]) -> None:
     """Let a table of additive ``totals`` catch up with ``source``, reading only the rows it has not seen.
 
-    The new totals and the source version they reach are committed together, so no row is counted twice. If
-    rows have left the source in the meantime, the totals are counted afresh.
+    The new totals and the source version they reach are committed together, so no row is counted twice. Days
+    that were dropped or replaced in the meantime are counted afresh.
     """
-    seen, now = summary.manifest.follows, source.manifest
-    if seen == now.version:
+    seen, version = summary.manifest.follows, source.version
+    if seen == version:
         return
-    if seen is None or now.rewritten_at > seen:
-        summary.replace(totals(source.read()), follows=now.version)
-        return
-    added = totals(source.added_since(seen))
-    measures = [name for name in added.columns if name not in summary.key]
-    before = summary.read().withColumnsRenamed({name: f"{name}_before" for name in measures})
-    merged = added.join(before, summary.key, "left").selectExpr(
-        *summary.key, *(f"{name} + coalesce({name}_before, 0) AS {name}" for name in measures)
-    )
-    summary.upsert(merged, follows=now.version)
+    added = totals(source.added_since(seen or 0))
+    sums = [f"sum({name}) AS {name}" for name in added.columns if name not in summary.key]
+    stale = "true" if seen is None else source.rewritten_since(seen)
+    if stale:
+        parts = [summary.read().unionByName(added).where(f"NOT ({stale})"), totals(source.read().where(stale))]
+        summary.replace(summarize(stack(parts), summary.key, *sums), follows=version)
+    else:
+        touched = summary.read().join(added, summary.key, "left_semi")
+        summary.upsert(summarize(stack([touched, added]), summary.key, *sums), follows=version)

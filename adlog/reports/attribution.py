@@ -12,6 +12,7 @@ from adlog.functions.numbers import plain_digits
 from adlog.functions.times import DAY, WEEK, period_number
 from adlog.operators.aggregates import stack, summarize
 from adlog.operators.chains import TILE_STATES, reach_probabilities
+from adlog.operators.joins import possibly_among
 from adlog.operators.sequences import after, before, with_running
 from adlog.operators.users import PAIR, converting_histories, touches_and_conversions
 from adlog.storage.scratch import checkpoint
@@ -126,13 +127,14 @@ def multi_touch_attribution(spark: SparkSession, folder: str, lookback_days: int
     length = lookback_days * DAY
     own, conversion, lent = 0, 1, 2
     framed = (
-        converting_histories(data.standard, data.conversions)
+        touches_and_conversions(data.standard, data.conversions)
         .selectExpr("*", f"explode(if(is_conversion, array({conversion}), array({own}, {lent}))) AS role")
         .selectExpr(
             *PAIR,
             f"{period_number('second', length)} + int(role = {lent}) AS frame",
             f"pmod(second, {length}) AS second",
             "role",
+            "is_conversion",
             "site_id",
             "revenue",
         )
@@ -141,7 +143,7 @@ def multi_touch_attribution(spark: SparkSession, folder: str, lookback_days: int
     # A touch's weight doubles with every week, counted from the start of the frame it stands in.
     weight = f"pow(2, (second - if(role = {lent}, {length}, 0)) / {WEEK})"
     measured = with_running(
-        framed,
+        possibly_among(framed, framed.where("is_conversion"), key),
         key,
         ["role"],
         own_count=before("sum", f"if(role = {own}, 1, NULL)"),
@@ -163,7 +165,11 @@ def multi_touch_attribution(spark: SparkSession, folder: str, lookback_days: int
     }
     offered = checkpoint(
         involved.selectExpr(
-            *framed.columns, *(f"if(role = {conversion}, {share}, NULL) AS {name}" for name, share in shares.items())
+            *key,
+            "second",
+            "role",
+            "site_id",
+            *(f"if(role = {conversion}, {share}, NULL) AS {name}" for name, share in shares.items()),
         )
     )
     credited = with_running(

@@ -33,15 +33,16 @@ def retargeting_audience_export(
     A new export to the same ``output`` replaces the previous one, also for advertisers it no longer has.
     """
     data = Dataset(spark, folder)
+    first_day = last_day - timedelta(days=days - 1)
 
     def recent(facts: DataFrame, time: str, is_conversion: bool) -> DataFrame:
-        in_window = facts.where(on_days(time, last_day - timedelta(days=days - 1), last_day))
-        return of_known_users(in_window.where("advertiser_id IS NOT NULL"), time).selectExpr(
+        in_window = facts.where(f"{on_days(time, first_day, last_day)} AND advertiser_id IS NOT NULL")
+        return of_known_users(in_window, time).selectExpr(
             "advertiser_id", "user_id", f"{time} AS time", f"{is_conversion} AS is_conversion"
         )
 
     activity = [
-        recent(data.standard.where(IS_CLICK), "event_date", is_conversion=False),
+        recent(data.standard_on(first_day, last_day).where(IS_CLICK), "event_date", is_conversion=False),
         recent(data.rich, "interaction_date", is_conversion=False),
         recent(data.conversions, "conversion_date", is_conversion=True),
     ]

@@ -15,6 +15,8 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from adlog.functions.names import base_name
+from adlog.functions.text import percent_decoded
 from adlog.storage.folders import Folder
 from adlog.storage.scratch import checkpoint
 
@@ -33,8 +35,20 @@ ENTRY_SCHEMA = "path STRING, file_name STRING, size_bytes BIGINT, is_folder BOOL
 
 def list_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The files and folders directly in ``folder`` at this moment, empty files included."""
-    root = spark.sql("SELECT :path AS path", {"path": Folder(spark, folder).uri})
-    return checkpoint(_entries_under(root, recursive=False))
+    root = Folder(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(f"there is no folder {root.uri}")
+    return checkpoint(_entries_under(spark.sql("SELECT :path AS path", {"path": root.uri}), recursive=False))
+
+
+def watch_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the ``file_name`` and ``content`` of the archives that appear in ``folder``, up to 2 GB each."""
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    # By default Spark ignores files that are a week older than the newest one.
+    options = {"pathGlobFilter": "*zip", "maxFileAge": "36500d"}
+    files = spark.readStream.load(str(folder), "binaryFile", schema, **options)
+    name = base_name("path")
+    return files.selectExpr(f"coalesce({percent_decoded(name)}, {name}) AS file_name", "content")
 
 
 def all_files(entries: DataFrame) -> DataFrame:

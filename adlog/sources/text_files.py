@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlog.functions.names import base_name, is_loadable, parent_folder
-from adlog.functions.text import header_text, literal
+from adlog.functions.text import header_text, literal, percent_decoded
 from adlog.operators.aggregates import stack
 from adlog.operators.joins import join_lookup
 from adlog.session import compact_listing
@@ -114,7 +114,7 @@ def read_text_files(scratch: Scratch, paths: Mapping[str, str]) -> TextFiles:
     scanned = scratch.stage(scanned, "text")
 
     names = spark.createDataFrame(pa.table({"file_name": list(paths), "path": list(paths.values())}))
-    part_path = "url_decode(replace(part, '+', '%2B'))"
+    part_path = percent_decoded("part")
     lines_so_far = "sum(lines) OVER (PARTITION BY file_name ORDER BY part, split_start)"
     splits = (
         scanned.groupBy("part", "split_start")

@@ -8,15 +8,17 @@ it may be longer than a folder name and hold any character.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlog.feeds import STANDARD, Feed
 from adlog.functions.names import folder_name_of
 from adlog.functions.text import literal, literal_list
 from adlog.functions.times import date_literal, on_listed_days
-from adlog.session import task_count
+from adlog.storage.spreading import spread_by_day
 from adlog.storage.tables import Manifest, Table, version_label
 
 PARTITION_COLUMNS = ("event_day", "advertiser")
@@ -104,13 +106,16 @@ class EventTable(Table):
                 return
         self._drop(days, [])
 
+    def rewritten_since(self, version: int) -> str | None:
+        dropped = (drop.days for drop in _drops(self.manifest) if drop.version > version)
+        days = " OR ".join(DayRange(days.first, days.last).condition for days in dropped)
+        return super().rewritten_since(version) or days or None
+
     def _drop(self, days: DayRange, written: list[str]) -> None:
         manifest = self.manifest
-        version = manifest.version + 1
-        drops = [drop for drop in _drops(manifest) if not days.covers(drop.days)] + [Drop(version, days)]
-        self._commit(
-            batches=manifest.batches + written, drops=[drop.to_json() for drop in drops], rewritten_at=version
-        )
+        drops = [drop for drop in _drops(manifest) if not days.covers(drop.days)] + [Drop(manifest.version + 1, days)]
+        remaining = [batch for batch in manifest.batches if self._dropped_folders(batch, drops) != [batch]]
+        self._commit(batches=remaining + written, drops=[drop.to_json() for drop in drops])
         self._remove_own_obsolete()
 
     def _scan(self, manifest: Manifest) -> DataFrame:
@@ -123,36 +128,50 @@ class EventTable(Table):
         return with_partition_columns(self.spark.read.schema(STANDARD.schema).parquet(manifest.adopted))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Ranges keep small partitions in one file each and spread a dominant advertiser over many tasks.
-
-        The order within a file lets Parquet skip row groups when one user's events are looked up.
-        """
-        order = [*PARTITION_COLUMNS, "user_id", "event_date", "event_id"]
-        spread = with_partition_columns(rows).repartitionByRange(task_count(self.spark), *order)
-        return spread.sortWithinPartitions(*order)
+        """The order within a file lets Parquet skip most of it when one user's events are looked up."""
+        dated = rows.selectExpr(*STANDARD.stored_columns, "to_date(event_date) AS event_day")
+        spread = with_partition_columns(spread_by_day(dated, ["adv_table"]))
+        return spread.sortWithinPartitions(*PARTITION_COLUMNS, "user_id", "event_date")
 
     def _obsolete(self) -> list[str]:
         manifest = self.manifest
-        names = super()._obsolete()
-        for batch in manifest.batches:
-            ranges = [drop.days for drop in _drops(manifest) if drop.applies_to(batch)]
-            if ranges:
-                names += self._dropped_folders(batch, ranges)
-        return names
-
-    def _dropped_folders(self, batch: str, ranges: list[DayRange]) -> list[str]:
-        names = []
-        for child in self.folder.children(batch):
-            if not child.startswith("event_day="):
-                continue
-            day = date.fromisoformat(child.removeprefix("event_day="))
-            hits = [days.advertisers for days in ranges if days.first <= day <= days.last]
+        dropped = (self._dropped_folders(batch, _drops(manifest)) for batch in manifest.batches)
+        return list(chain(super()._obsolete(), *dropped))
+
+    def _dropped_folders(self, batch: str, drops: list[Drop]) -> list[str]:
+        """The topmost folders of a batch in which nothing counts any more; the batch itself if that is all of it."""
+        ranges = [drop.days for drop in drops if drop.applies_to(batch)]
+        if not ranges:
+            return []
+        day_folders = self._partitions(batch)
+        dropped = []
+        for value, day_folder in day_folders.items():
+            hits = [days.advertisers for days in ranges if days.first <= date.fromisoformat(value) <= days.last]
             if None in hits:
-                names.append(f"{batch}/{child}")
-            else:
-                folders = (f"{batch}/{child}/advertiser={name}" for name in sorted(frozenset().union(*hits)))
-                names += filter(self.folder.exists, folders)
-        return names
+                dropped.append(day_folder)
+            elif hits:
+                folders = self._partitions(day_folder)
+                gone = [folder for name, folder in folders.items() if any(name in names for names in hits)]
+                dropped += gone if len(gone) < len(folders) else [day_folder]
+        return [batch] if dropped == list(day_folders.values()) else dropped
+
+    def _partitions(self, name: str) -> dict[str, str]:
+        """The partition folders directly in a folder, by their value."""
+        return {child.partition("=")[2]: f"{name}/{child}" for child in self.folder.children(name) if "=" in child}
+
+
+class DayTable(Table):
+    """Any rows, stored by the day of one of their time columns."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
+        super().__init__(spark, path, f"{schema}, event_day DATE", ["event_day"])
+        self.time_column = time_column
+
+    def read_days(self, days: Sequence[date]) -> DataFrame:
+        return self.read().where(on_listed_days(self.time_column, days, day="event_day"))
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return spread_by_day(super()._arrange(rows.withColumn("event_day", F.to_date(self.time_column))))
 
 
 class TimeOrderedTable(Table):

@@ -24,6 +24,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
+    def has_folder(self, name: str) -> bool:
+        return self.exists(name) and self._fs.getFileStatus(self._at(name)).isDirectory()
+
     def children(self, name: str = "") -> list[str]:
         if not self.exists(name):
             return []

@@ -29,7 +29,7 @@ class Manifest:
     """What a table consists of at one version.
 
     ``adopted`` is an outside Parquet table that counts as the oldest batch, ``drops`` are the day ranges that
-    no longer count, ``rewritten_at`` is the last version that did more than add rows, and ``follows`` is the
+    no longer count, ``replaced_at`` is the last version that replaced all rows, and ``follows`` is the
     version of another table that a summary has caught up with.
     """
 
@@ -38,7 +38,7 @@ class Manifest:
     adopted: str | None = None
     batches: list[str] = field(default_factory=list)
     drops: list[dict] = field(default_factory=list)
-    rewritten_at: int = 0
+    replaced_at: int = 0
     follows: int | None = None
 
 
@@ -112,6 +112,10 @@ class Table:
         newer = [name for name in manifest.batches if name > f"batch={version_label(version + 1)}"]
         return self._scan(dataclasses.replace(manifest, adopted=None, batches=newer)).selectExpr(*self.columns)
 
+    def rewritten_since(self, version: int) -> str | None:
+        """A SQL condition that holds for all rows that have left the table after ``version``; None if none have."""
+        return "true" if self.manifest.replaced_at > version else None
+
     def append(self, rows: DataFrame, **notes) -> None:
         written = self._write(rows)
         if written or notes:
@@ -124,9 +128,14 @@ class Table:
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole content."""
         written = self._write(rows)
-        self._commit(adopted=None, batches=written, drops=[], rewritten_at=self.version + 1, **notes)
+        self._commit(adopted=None, batches=written, drops=[], replaced_at=self.version + 1, **notes)
         self._remove_own_obsolete()
 
+    def compact(self) -> None:
+        """Rewrite many small batches as one."""
+        if len(self.manifest.batches) > 1:
+            self.replace(self.read())
+
     def current_folders(self) -> list[str]:
         """The batch folders that count, for handing an export to another system."""
         return [self.folder / name for name in self.manifest.batches]
@@ -199,7 +208,7 @@ class KeyedTable(Table):
         """Insert or replace ``rows``, which hold each key once. Now and then, shed the replaced rows."""
         self.append(rows, **notes)
         if len(self.manifest.batches) > self.MAX_BATCHES:
-            self.replace(self.read())
+            self.compact()
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

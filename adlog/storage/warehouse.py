@@ -4,7 +4,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlog.feeds import CONVERSION, EVENT_FEEDS, RICH, STANDARD, Feed
+from adlog.feeds import CONVERSION, EVENT_FEEDS, RICH, Feed
 from adlog.operators.routing import current_advertisers
 from adlog.storage.events import EventTable, TimeOrderedTable
 from adlog.storage.lookups import LookupStore

@@ -4,13 +4,16 @@ Without a limit on lateness, Spark's own stream join would keep every impression
 rows seen so far lie in a table by day instead, and a batch reads only the days next to its own.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adlog.functions.events import IS_IMPRESSION
-from adlog.functions.times import DAY, HOUR, period_number, to_seconds
+from adlog.functions.times import HOUR, date_literal, period_number, to_seconds
+from adlog.operators.aggregates import stack
 from adlog.operators.joins import possibly_among
-from adlog.session import task_count
+from adlog.storage.events import DayTable
 from adlog.storage.tables import Table
 from adlog.streaming.sinks import Progress, append_once
 
@@ -21,69 +24,64 @@ class InteractionPairs:
     """The stored pairs, and the rows that may yet find a partner."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self.pairs = Table(
             spark,
             f"{folder}/pairs",
             "event_id STRING, user_id STRING, interaction_date TIMESTAMP_NTZ, interaction_type TINYINT, "
             "adv_table STRING, site_id INT, referrer STRING, delay_seconds BIGINT",
         )
-        self.seen = Table(
+        self.seen = DayTable(
             spark,
             f"{folder}/seen",
-            "is_impression BOOLEAN, event_id STRING, second BIGINT, adv_table STRING, site_id INT, referrer STRING, "
-            "user_id STRING, interaction_date TIMESTAMP_NTZ, interaction_type TINYINT, day_no BIGINT",
-            partition_by=["day_no"],
+            "is_impression BOOLEAN, event_id STRING, time TIMESTAMP_NTZ, adv_table STRING, site_id INT, "
+            "referrer STRING, user_id STRING, interaction_type TINYINT",
+            time_column="time",
         )
 
     def track(self, events: DataFrame, interactions: DataFrame, progress: Progress) -> StreamingQuery:
         impressions = events.where(IS_IMPRESSION).selectExpr(
-            "true AS is_impression",
-            "event_id",
-            f"{to_seconds('event_date')} AS second",
-            "adv_table",
-            "site_id",
-            "referrer",
+            "true AS is_impression", "event_id", "event_date AS time", "adv_table", "site_id", "referrer"
         )
         interactions = interactions.selectExpr(
             "false AS is_impression",
             "event_id",
-            f"{to_seconds('interaction_date')} AS second",
+            "interaction_date AS time",
             "user_id",
-            "interaction_date",
             "event_type_id AS interaction_type",
         )
-        arrivals = impressions.unionByName(interactions, allowMissingColumns=True).where("event_id <> ''")
-        return progress.start(arrivals.selectExpr("*", f"{period_number('second', DAY)} AS day_no"), self._update)
+        return progress.start(stack([impressions, interactions]).where("event_id <> ''"), self._update)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         """Pairs are stored first, so that a replayed batch never meets its own rows among the seen ones."""
-        by_time = batch.repartitionByRange(task_count(self.spark), "second", "event_id")
         append_once(self.pairs, lambda: self._new_pairs(batch), batch_id)
-        append_once(self.seen, lambda: by_time, batch_id)
+        append_once(self.seen, lambda: batch, batch_id)
 
     def _new_pairs(self, batch: DataFrame) -> DataFrame:
-        days = batch.selectExpr("explode(sequence(day_no - 1, day_no + 1))").distinct().collect()
-        earlier = self.seen.read().where(f"day_no IN ({', '.join(str(day) for (day,) in days) or 'NULL'})")
-        return _pair(batch, earlier.unionByName(batch)).union(_pair(earlier, batch))
+        partner_time = f"time + CAST(if(is_impression, 1, -1) * {MAX_DELAY_SECONDS} AS INTERVAL SECOND)"
+        partner_day = f"least(greatest(to_date({partner_time}), {date_literal(date.min)}), {date_literal(date.max)})"
+        days = batch.selectExpr(f"explode(array(to_date(time), {partner_day}))").distinct().collect()
+        earlier = self.seen.read_days([day for (day,) in days])
+        return _pair(batch, stack([earlier, batch])).union(_pair(earlier, batch))
 
 
 def _pair(with_impressions: DataFrame, with_interactions: DataFrame) -> DataFrame:
     """The hour is part of the join key, so an id that is used over and over meets only its neighbours in time."""
-    period = period_number("second", MAX_DELAY_SECONDS)
+    period = period_number(to_seconds("time"), MAX_DELAY_SECONDS)
+    key = ["event_key", "period"]
     impressions = with_impressions.where("is_impression").selectExpr(
-        "lower(event_id) AS event_key", f"{period} AS period", "second AS shown", "adv_table", "site_id", "referrer"
+        "lower(event_id) AS event_key", f"{period} AS period", "time AS shown", "adv_table", "site_id", "referrer"
     )
     interactions = with_interactions.where("NOT is_impression").selectExpr(
         "lower(event_id) AS event_key",
         f"explode(array({period} - 1, {period})) AS period",
-        "second",
         "event_id",
         "user_id",
-        "interaction_date",
+        "time AS interaction_date",
         "interaction_type",
     )
-    key = ["event_key", "period"]
-    pairs = possibly_among(impressions, interactions, key).join(interactions, key)
-    delayed = pairs.selectExpr("*", "second - shown AS delay_seconds")
-    return delayed.where(f"delay_seconds BETWEEN 0 AND {MAX_DELAY_SECONDS}")
+    return (
+        possibly_among(impressions, interactions, key)
+        .join(interactions, key)
+        .selectExpr("*", "bigint(interaction_date - shown) AS delay_seconds")
+        .where(f"delay_seconds BETWEEN 0 AND {MAX_DELAY_SECONDS}")
+    )

@@ -1,7 +1,7 @@
 """Trial runs of the jobs that fetch, unpack and load files."""
 
 from contextlib import suppress
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from adlog.defaults import RUN_DATE, RUN_TIME
 from adlog.feeds import CONVERSION, EVENT_FEEDS, FEED_NAMES, MATCH, RICH, STANDARD, Feed
 from adlog.functions.names import is_loadable
 from adlog.functions.text import known_user
+from adlog.functions.times import date_literal, time_literal
 from adlog.operators.aggregates import stack, summarize
 from adlog.operators.records import checked_records
 from adlog.plans.daily import ROWS_STORED, extract_archives, run_daily, sync_deliveries
@@ -64,6 +65,21 @@ def daily_run_restart(spark: SparkSession, folder: str, run_date: date = RUN_DAT
         return table_sizes(run_daily(spark, landing, root, run_date))
 
 
+@query
+def incremental_run(spark: SparkSession, folder: str, run_date: date = RUN_DATE, days_between: int = 5) -> DataFrame:
+    """Do an earlier daily run on what had been posted by then, and a later one; count the rows after each."""
+    data = Dataset(spark, folder)
+    warehouse = data.trial_warehouse(*STORED_TABLES)
+    sizes = []
+    with Scratch(spark) as scratch:
+        landing = scratch.folder("landing")
+        for day, deliveries in two_postings(data, run_date, days_between).items():
+            sync_deliveries(deliveries, warehouse.ledger.read(), landing)
+            after_run = table_sizes(run_daily(spark, landing, warehouse.root, day))
+            sizes.append(after_run.selectExpr(f"{date_literal(day)} AS run_date", "*"))
+    return stack(sizes)
+
+
 @query
 def first_run_bootstrap(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build a warehouse from nothing out of all unpacked files; give each table's size and time span."""
@@ -158,6 +174,13 @@ def standard_union_view(spark: SparkSession, folder: str, run_time: datetime = R
     return spark.table(STANDARD.view_name)
 
 
+def two_postings(data: Dataset, run_date: date, days_between: int) -> dict[date, DataFrame]:
+    """The delivery server as a run found it ``days_between`` days before ``run_date``, and as it is now."""
+    deliveries = data.table("deliveries")
+    earlier = run_date - timedelta(days=days_between)
+    return {earlier: deliveries.where(f"posted_at < {time_literal(earlier)}"), run_date: deliveries}
+
+
 def fact_rows(warehouse: Warehouse) -> DataFrame:
     """All stored facts as ``table_name``, ``time``, ``user_id`` and, for conversions, ``revenue``."""
     return stack(

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from adlog.catalog import query
 from adlog.dataset import Dataset
 from adlog.defaults import RUN_TIME
-from adlog.feeds import EVENT_FEEDS, STANDARD
+from adlog.feeds import EVENT_FEEDS, STANDARD, Feed
 from adlog.operators.aggregates import stack, summarize
+from adlog.plans.daily import sync_deliveries
+from adlog.sources.landing import watch_archives
 from adlog.storage.scratch import Scratch, new_folder
+from adlog.storage.warehouse import Warehouse
 from adlog.streaming.ingest import ingest_deliveries, ingest_lines, revenue_table, track_revenue
 from adlog.streaming.monitors import (
     BurstAlerts,
@@ -21,7 +24,8 @@ from adlog.streaming.monitors import (
 )
 from adlog.streaming.pairing import InteractionPairs
 from adlog.streaming.replay import Replay
-from adlog.trials.loads import ADDED_EVENT_COLUMNS, STORED_TABLES
+from adlog.streaming.sinks import Progress
+from adlog.trials.loads import ADDED_EVENT_COLUMNS, STORED_TABLES, two_postings
 
 
 @query
@@ -31,16 +35,27 @@ def stream_delivery_ingest(
     """Load zipped deliveries as they arrive; count each fact table's rows and those the stream added."""
     data = Dataset(spark, folder)
     warehouse = data.trial_warehouse(*STORED_TABLES)
-    before = {feed: warehouse.facts(feed).version for feed in EVENT_FEEDS}
+    before = _versions(warehouse)
     with Scratch(spark) as scratch:
         replay = Replay(scratch, waves)
         deliveries = replay.shuffled(data.table("deliveries"), "file_name")
         replay.run(partial(ingest_deliveries, deliveries, warehouse, data.ledger, run_time))
-    rows = stack(
-        warehouse.facts(feed).read_marking_new(version).selectExpr(f"{feed.table_name} AS table_name", "is_new")
-        for feed, version in before.items()
-    )
-    return summarize(rows, ["table_name"], "count(*) AS row_count", "count_if(is_new) AS added_rows")
+    return _growth(warehouse, before)
+
+
+@query
+def stream_ingest(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME, days_between: int = 5) -> DataFrame:
+    """Let a stream watch a landing folder that is synced twice; count each fact table's rows and the added ones."""
+    data = Dataset(spark, folder)
+    warehouse = data.trial_warehouse(*STORED_TABLES)
+    before = _versions(warehouse)
+    with Scratch(spark) as scratch:
+        landing, progress = scratch.folder("landing"), Progress(scratch.folder("progress"))
+        for deliveries in two_postings(data, run_time.date(), days_between).values():
+            sync_deliveries(deliveries, warehouse.ledger.read(), landing)
+            arrivals = watch_archives(spark, landing)
+            ingest_deliveries(arrivals, warehouse, data.ledger, run_time, progress).awaitTermination()
+    return _growth(warehouse, before)
 
 
 @query
@@ -117,6 +132,18 @@ def stream_rich_impression_join(spark: SparkSession, folder: str, waves: int = 2
     return pairing.pairs.read()
 
 
+def _versions(warehouse: Warehouse) -> dict[Feed, int]:
+    return {feed: warehouse.facts(feed).version for feed in EVENT_FEEDS}
+
+
+def _growth(warehouse: Warehouse, before: dict[Feed, int]) -> DataFrame:
+    rows = stack(
+        warehouse.facts(feed).read_marking_new(version).selectExpr(f"{feed.table_name} AS table_name", "is_new")
+        for feed, version in before.items()
+    )
+    return summarize(rows, ["table_name"], "count(*) AS row_count", "count_if(is_new) AS added_rows")
+
+
 def _events(replay: Replay, folder: str, *columns: str) -> DataFrame:
     """All stored impressions and clicks as a stream of their time, their type and ``columns``."""
     events = Dataset(replay.scratch.spark, folder).standard.selectExpr("event_date", "event_type_id", *columns)

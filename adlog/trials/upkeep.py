@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from adlog.catalog import query
 from adlog.dataset import Dataset
 from adlog.defaults import KEEP_DAYS, RUN_DATE, RUN_TIME
-from adlog.feeds import EVENT_FEEDS, STANDARD
+from adlog.feeds import CONVERSION, EVENT_FEEDS, RICH, STANDARD
 from adlog.functions.names import parent_folder
 from adlog.operators.aggregates import stack, summarize
 from adlog.plans.loading import load_and_record
 from adlog.plans.retention import expired_days, run_cleanup
 from adlog.plans.upkeep import merge_advertiser_tables, refresh_daily_counts, reload_days
+from adlog.storage.events import DayTable
 from adlog.storage.scratch import new_folder
 from adlog.storage.warehouse import Warehouse
 from adlog.trials.loads import fact_rows
@@ -22,14 +23,25 @@ from adlog.trials.loads import fact_rows
 def standard_partition_write(spark: SparkSession, folder: str) -> DataFrame:
     """Store all impressions and clicks by advertiser table and day; describe each partition."""
     warehouse = _partitioned(Dataset(spark, folder))
-    return summarize(
-        warehouse.standard.read(),
-        ["adv_table", "event_day"],
-        "concat('p', date_add(event_day, 1)) AS partition_name",
-        "count(*) AS row_count",
-        "min(event_date) AS first_time",
-        "max(event_date) AS last_time",
-    )
+    return _describe_partitions(warehouse.standard.read(), ["adv_table", "event_day"], STANDARD.time_column)
+
+
+@query
+def day_partition_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the rich-media interactions by the day of their own time column; describe each partition."""
+    table = DayTable(spark, new_folder(spark, "days"), RICH.schema, RICH.time_column)
+    table.append(Dataset(spark, folder).rich)
+    return _describe_partitions(table.read(), ["event_day"], RICH.time_column)
+
+
+@query
+def table_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the Conversion and Rich tables and copy the stored rows in, as when moving a warehouse; count them."""
+    data = Dataset(spark, folder)
+    warehouse = data.trial_warehouse()
+    for feed in (CONVERSION, RICH):
+        warehouse.facts(feed).append(data.facts(feed))
+    return summarize(fact_rows(warehouse), ["table_name", "to_date(time) AS event_day"], "count(*) AS row_count")
 
 
 @query
@@ -130,6 +142,18 @@ def _partitioned(data: Dataset, *adopted: str) -> Warehouse:
     return warehouse
 
 
+def _describe_partitions(rows: DataFrame, partition: list[str], time: str) -> DataFrame:
+    """A partition is named after its exclusive upper bound, the following day."""
+    return summarize(
+        rows,
+        partition,
+        "concat('p', date_add(event_day, 1)) AS partition_name",
+        "count(*) AS row_count",
+        f"min({time}) AS first_time",
+        f"max({time}) AS last_time",
+    )
+
+
 def _before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
     marked = [
         before.selectExpr("adv_table", "to_date(event_date) AS event_day", "true AS is_before"),

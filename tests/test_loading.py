@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-import pytest
-
 from adlog.dataset import Dataset
 from adlog.defaults import RUN_TIME
 from adlog.feeds import CONVERSION, FEED_NAMES, MATCH, STANDARD

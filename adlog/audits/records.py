@@ -1,10 +1,12 @@
 """Checks on raw event records: what a load would keep, drop or silently change."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adlog.catalog import query
 from adlog.dataset import Dataset
-from adlog.feeds import CONVERSION, EVENT_FEEDS, STANDARD, Feed, Text
+from adlog.feeds import CONVERSION, EVENT_FEEDS, STANDARD, Feed, Field, Text
 from adlog.functions.names import file_date
 from adlog.functions.numbers import Number, coercion_outcome
 from adlog.operators.aggregates import stack, summarize
@@ -74,15 +76,10 @@ def conversion_resend_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def text_truncation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Show how much text the stored widths cut off, and how many different values they merge."""
     data = Dataset(spark, folder)
-
-    def texts(feed: Feed) -> DataFrame:
-        fields = feed.fields_of(Text)
-        cells = ", ".join(f"'{field.header}', {field.kind.width}, {field.name}" for field in fields)
-        return _valid(data, feed).selectExpr("feed", f"stack({len(fields)}, {cells}) AS (column_name, width, value)")
-
+    texts = field_values(data, Text, value=lambda field: field.name, width=lambda field: str(field.kind.width))
     column = ["feed", "column_name"]
     variants = summarize(
-        stack(map(texts, EVENT_FEEDS)),
+        texts,
         [*column, "substring(value, 1, width) AS stored", "substring(value, width + 1) AS lost"],
         "count(*) AS times",
     )
@@ -100,16 +97,8 @@ def text_truncation_audit(spark: SparkSession, folder: str) -> DataFrame:
 def number_coercion_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Show how often loading turns unreadable, fractional or oversized numbers into other values."""
     data = Dataset(spark, folder)
-
-    def outcomes(feed: Feed) -> DataFrame:
-        fields = feed.fields_of(Number)
-        judged = _valid(data, feed).selectExpr(
-            "feed", *(f"{coercion_outcome(field.name, field.kind)} AS {field.name}" for field in fields)
-        )
-        cells = ", ".join(f"'{field.header}', {field.name}" for field in fields)
-        return judged.selectExpr("feed", f"stack({len(fields)}, {cells}) AS (column_name, outcome)")
-
-    return summarize(stack(map(outcomes, EVENT_FEEDS)), ["feed", "column_name", "outcome"], "count(*) AS value_count")
+    outcomes = field_values(data, Number, outcome=lambda field: coercion_outcome(field.name, field.kind))
+    return summarize(outcomes, outcomes.columns, "count(*) AS value_count")
 
 
 @query
@@ -128,6 +117,20 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def field_values(data: Dataset, kind: type, **values: Callable[[Field], str]) -> DataFrame:
+    """One row per usable record and field of one kind: ``feed``, ``column_name`` and a SQL expression per value."""
+
+    def described(field: Field) -> str:
+        members = ", ".join(f"{value(field)} AS {name}" for name, value in values.items())
+        return f"struct('{field.header}' AS column_name, {members})"
+
+    records = (
+        _valid(data, feed).selectExpr("feed", f"array({', '.join(map(described, feed.fields_of(kind)))}) AS fields")
+        for feed in EVENT_FEEDS
+    )
+    return stack(records).selectExpr("feed", "inline_outer(fields)")
+
+
 def _valid(data: Dataset, feed: Feed) -> DataFrame:
     """The usable records of all of a feed's files, cleaned but not yet converted."""
     return accepted(checked_records(data.files(feed.name), feed)).selectExpr("*", f"'{feed.name}' AS feed")

@@ -3,11 +3,14 @@
 When a row did not end up where or how it was expected, these show what each step made of it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from adlog.audits.records import field_values
 from adlog.catalog import query
 from adlog.dataset import Dataset
-from adlog.feeds import CONVERSION, EVENT_FEEDS, FEED_NAMES, MATCH, RICH, STANDARD, Feed, Text
+from adlog.feeds import CONVERSION, EVENT_FEEDS, FEED_NAMES, MATCH, RICH, STANDARD, Feed, Field, Text
 from adlog.functions import numbers
 from adlog.functions.names import (
     advertiser_table_of,
@@ -146,26 +149,18 @@ def event_time_parse(spark: SparkSession, folder: str) -> DataFrame:
 @query
 def lenient_number(spark: SparkSession, folder: str) -> DataFrame:
     """List the different texts in the numeric columns of usable records, with the number each is stored as."""
-    data = Dataset(spark, folder)
-    texts = _distinct_values(data, numbers.Number)
-    stored = " ".join(
-        f"WHEN feed = '{feed.name}' AND column_name = '{field.header}' THEN {numbers.lenient_number('sent', field.kind)}"
-        for feed in EVENT_FEEDS
-        for field in feed.fields_of(numbers.Number)
+    return _conversions(
+        Dataset(spark, folder),
+        numbers.Number,
+        lambda field: f"CAST({numbers.lenient_number(field.name, field.kind)} AS DECIMAL(19,4))",
     )
-    return texts.selectExpr("*", f"CAST(CASE {stored} END AS DECIMAL(19,4)) AS stored")
 
 
 @query
 def width_truncate(spark: SparkSession, folder: str) -> DataFrame:
     """List the different texts of usable records that are too long for their column, with what is kept."""
-    data = Dataset(spark, folder)
-    kept = " ".join(
-        f"WHEN feed = '{feed.name}' AND column_name = '{field.header}' THEN {cut_to_width('sent', field.kind.width)}"
-        for feed in EVENT_FEEDS
-        for field in feed.fields_of(Text)
-    )
-    return _distinct_values(data, Text).selectExpr("*", f"CASE {kept} END AS kept").where("kept <> sent")
+    cut = _conversions(Dataset(spark, folder), Text, lambda field: cut_to_width(field.name, field.kind.width))
+    return cut.where("stored <> sent")
 
 
 @query
@@ -234,12 +229,7 @@ def _waiting(data: Dataset, feed: Feed) -> DataFrame:
     return data.pending_records(feed).selectExpr("*", f"'{feed.name}' AS feed")
 
 
-def _distinct_values(data: Dataset, kind: type) -> DataFrame:
-    def values(feed: Feed) -> DataFrame:
-        fields = feed.fields_of(kind)
-        cells = ", ".join(f"'{field.header}', {field.name}" for field in fields)
-        return accepted(checked_records(data.files(feed.name), feed)).selectExpr(
-            f"'{feed.name}' AS feed", f"stack({len(fields)}, {cells}) AS (column_name, sent)"
-        )
-
-    return summarize(stack(map(values, EVENT_FEEDS)), ["feed", "column_name", "sent"], "count(*) AS records")
+def _conversions(data: Dataset, kind: type, convert: Callable[[Field], str]) -> DataFrame:
+    """Each different text ``sent`` in the columns of one kind, with what is ``stored`` for it."""
+    values = field_values(data, kind, sent=lambda field: field.name, stored=convert)
+    return summarize(values, values.columns, "count(*) AS records")

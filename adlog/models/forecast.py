@@ -36,7 +36,8 @@ def delivery_forecast(spark: SparkSession, folder: str, as_of: date = date(2024,
     per_weighted_impression = project_totals(history, days) / (weights @ history or 1)
     weighted = f"sum(if(day >= -{len(history)}, actual * pow(0.5, -day / {SHARE_HALF_LIFE_DAYS}), 0)) AS weighted"
     outlook = ", ".join(f"double({factor:.17e})" for factor in per_weighted_impression)
-    ahead = summarize(past, ["advertiser_id"], weighted).selectExpr("*", f"posexplode(array({outlook})) AS (day, factor)")
+    advertisers = summarize(past, ["advertiser_id"], weighted)
+    ahead = advertisers.selectExpr("*", f"posexplode(array({outlook})) AS (day, factor)")
     return ahead.join(daily, ["advertiser_id", "day"], "left").selectExpr(
         "advertiser_id", f"{start} + day AS event_day", "coalesce(actual, 0) AS actual", "weighted * factor AS forecast"
     )

@@ -38,9 +38,8 @@ def lookalike_audience(spark: SparkSession, folder: str, audience_size: int = 10
         ]
     )
     only_with = "if(min(advertiser_id) = max(advertiser_id), min(advertiser_id), NULL) AS only_with"
-    traits = checkpoint(
-        summarize(deeds, ["user_id", "trait"], only_with).selectExpr("*", "count(*) OVER (PARTITION BY user_id) AS traits")
-    )
+    traits = summarize(deeds, ["user_id", "trait"], only_with)
+    traits = checkpoint(traits.selectExpr("*", "count(*) OVER (PARTITION BY user_id) AS traits"))
 
     signatures = summarize(
         _signatures(traits, converters.distinct()), ["trait"], "collect_list(struct(advertiser_id, weight)) AS takers"
@@ -75,4 +74,5 @@ def _signatures(traits: DataFrame, converters: DataFrame) -> DataFrame:
         " AS lift",
     ).where(f"lift >= {MIN_LIFT}")
     place = "row_number() OVER (PARTITION BY advertiser_id ORDER BY observed * ln(lift) DESC, trait) AS place"
-    return lifted.selectExpr("advertiser_id", "trait", "ln(lift) AS weight", place).where(f"place <= {SIGNATURE_TRAITS}")
+    ranked = lifted.selectExpr("advertiser_id", "trait", "ln(lift) AS weight", place)
+    return ranked.where(f"place <= {SIGNATURE_TRAITS}")

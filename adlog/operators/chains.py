@@ -1,18 +1,18 @@
-"""Absorbing Markov chains, one per advertiser, of any number of states.
+"""Absorbing Markov chains, many at once and of any number of states.
 
-Everything asked of a chain is read off its fundamental matrix N = (I - Q)^-1, whose entry (i, j) is the
-expected number of visits to state j from state i (Kemeny and Snell, "Finite Markov Chains"). N is found by
-block Gauss-Jordan elimination on square tiles, so no task holds more than three tiles. I - Q is a nonsingular
-M-matrix, which needs no pivoting.
+Everything is read off a chain's fundamental matrix N = (I - Q)^-1, whose entry (i, j) is the expected number
+of visits to state j from state i (Kemeny and Snell, "Finite Markov Chains"). The chance of reaching the goal
+is N[start, goal], and the part of it that leads through a state s is N[start, s] / N[s, s] * N[s, goal].
 """
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adlog.operators.aggregates import stack, summarize
 from adlog.storage.scratch import checkpoint
@@ -20,129 +20,114 @@ from adlog.storage.scratch import checkpoint
 # Ship the task functions with the job, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# All other states must be greater than these two.
+START = -(2**33)
+GOAL = -(2**32)
+
 TILE_STATES = 1024
-TILE_SCHEMA = "chain INT, tiles INT, i INT, j INT, height INT, cells BINARY"
 
 
-def reach_probabilities(moves: DataFrame, start: int, goal: int, tile_states: int = TILE_STATES) -> DataFrame:
-    """The chance of getting from ``start`` to ``goal``: overall, and without ever entering each other state.
+def goal_chances(moves: DataFrame, tile_states: int = TILE_STATES) -> DataFrame:
+    """The chance of getting from START to GOAL: ``overall``, and ``avoiding`` each other ``state``.
 
     ``moves`` has ``chain``, ``source``, ``target`` and ``chance``; what a state's chances lack of 1 is lost.
-    ``start`` and ``goal`` must be the two smallest states, in this order. Returns ``chain``, ``state``,
-    ``overall`` and ``avoiding``.
+    A chain of up to ``tile_states`` states is solved by one task, a larger one in tiles of that size.
     """
-    moves = checkpoint(moves)
-    states = moves.selectExpr("chain", f"explode(array({start}L, {goal}L, target)) AS state").distinct()
+    moves = checkpoint(moves.select("chain", "source", "target", "chance"))
+    large = summarize(moves, ["chain"], "count(DISTINCT target) + 2 AS states").where(f"states > {tile_states}")
+    schema = "chain INT, state BIGINT, overall DOUBLE, through DOUBLE"
+    solved = moves.join(large, "chain", "left_anti").groupBy("chain").applyInPandas(_solve_whole, schema)
+    if not large.isEmpty():
+        solved = solved.unionByName(_solve_in_tiles(moves.join(large, "chain", "left_semi"), tile_states))
+    return solved.selectExpr("chain", "state", "overall", "greatest(overall - through, 0) AS avoiding")
+
+
+def _solve_whole(moves: pd.DataFrame) -> pd.DataFrame:
+    states = np.union1d([START, GOAL], moves["target"])
+    matrix = np.eye(len(states))
+    matrix[states.searchsorted(moves["source"]), states.searchsorted(moves["target"])] -= moves["chance"]
+    visits = np.linalg.inv(matrix)
+    through = visits[0] / visits.diagonal() * visits[:, 1]
+    return pd.DataFrame(
+        {"chain": moves["chain"].iloc[0], "state": states[2:], "overall": visits[0, 1], "through": through[2:]}
+    )
+
+
+def _solve_in_tiles(moves: DataFrame, side: int) -> DataFrame:
     states = checkpoint(
-        states.selectExpr(
+        moves.selectExpr("chain", f"explode(array({START}, {GOAL}, target)) AS state")
+        .distinct()
+        .selectExpr(
             "*",
             "row_number() OVER (PARTITION BY chain ORDER BY state) - 1 AS position",
-            "count(*) OVER (PARTITION BY chain) AS size",
+            f"int(ceil(count(*) OVER (PARTITION BY chain) / {side})) AS blocks",
         )
     )
-    entries = (
-        moves.join(states.selectExpr("chain", "state AS source", "position AS row", "size"), ["chain", "source"])
-        .join(states.selectExpr("chain", "state AS target", "position AS col"), ["chain", "target"])
-        .select("chain", "size", "row", "col", "chance")
-    )
-    largest = states.selectExpr("max(size)").first()[0] or 0
-    tiles = _first_tiles(entries, states, tile_states)
-    if largest > tile_states:
-        tiles = _eliminate(tiles, steps=-(-largest // tile_states))
-
-    visits = summarize(
-        _map_rows(tiles, _borders(tile_states), "chain INT, position INT, arrivals DOUBLE, onward DOUBLE, stays DOUBLE"),
-        ["chain", "position"],
-        "max(arrivals) AS arrivals",
-        "max(arrivals) / max(stays) * max(onward) AS through",
-    )
-    overall = "max(if(position = 1, arrivals, NULL)) OVER (PARTITION BY chain)"
+    tiles = _inverted(_tiles(moves, states, side), states.selectExpr("max(blocks)").first()[0], side)
+
+    def line(name: str, which: str, block: str, first: int, step: int) -> DataFrame:
+        values = f"transform(sequence(0, {side - 1}), n -> cells[{first} + n * {step}])"
+        spread = tiles.where(which).selectExpr("chain", block, f"posexplode({values}) AS (n, {name})")
+        return spread.selectExpr("chain", f"{block} * {side} + n AS position", name)
+
+    place = ["chain", "position"]
     return (
-        visits.join(states, ["chain", "position"])
-        .selectExpr("chain", "state", "position", f"{overall} AS overall", f"greatest({overall} - through, 0) AS avoiding")
-        .where("position > 1")
-        .drop("position")
+        states.join(line("from_start", "i = 0", "j", first=0, step=1), place)
+        .join(line("to_goal", "j = 0", "i", first=1, step=side), place)
+        .join(line("to_itself", "i = j", "i", first=0, step=side + 1), place)
+        .selectExpr(
+            "chain",
+            "state",
+            f"max(if(state = {GOAL}, from_start, NULL)) OVER (PARTITION BY chain) AS overall",
+            "from_start / to_itself * to_goal AS through",
+        )
+        .where(f"state > {GOAL}")
     )
 
 
-def _first_tiles(entries: DataFrame, states: DataFrame, side: int) -> DataFrame:
-    """The tiles of I - Q. A chain that fits into one tile is inverted on the spot."""
+def _tiles(moves: DataFrame, states: DataFrame, side: int) -> DataFrame:
+    """I - Q as square tiles ``(i, j)``, padded with states that nothing leads to."""
+    entries = moves
+    for end, index in (("source", "row"), ("target", "col")):
+        entries = entries.join(states.selectExpr("chain", f"state AS {end}", f"position AS {index}"), ["chain", end])
     corners = states.where(f"position % {side} = 0").selectExpr(
-        "chain", "size", "position AS row", f"explode(sequence(0, int(size) - 1, {side})) AS col", "0D AS chance"
+        "chain", "blocks", "position AS row", f"explode(sequence(0, (blocks - 1) * {side}, {side})) AS col", "0D chance"
     )
 
-    def build(group: pa.Table) -> pa.Table:
-        chain, size, i, j = (group[name][0].as_py() for name in ("chain", "size", "i", "j"))
-        shape = (min(side, size - i * side), min(side, size - j * side))
-        tile = np.eye(*shape) if i == j else np.zeros(shape)
-        np.subtract.at(tile, (group["row"].to_numpy() % side, group["col"].to_numpy() % side), group["chance"].to_numpy())
-        label = {"chain": chain, "tiles": -(-size // side), "i": i, "j": j}
-        return pa.table(_tile(label, np.linalg.inv(tile) if size <= side else tile))
-
-    placed = stack([entries, corners]).selectExpr("*", f"row DIV {side} AS i", f"col DIV {side} AS j")
-    return placed.groupBy("chain", "i", "j").applyInArrow(build, TILE_SCHEMA)
-
-
-def _eliminate(tiles: DataFrame, steps: int) -> DataFrame:
-    """Invert the chains of several tiles in place, one block row per step."""
-    tiles = checkpoint(tiles)
-    finished = [tiles.where("tiles = 1")]
-    tiles = tiles.where("tiles > 1")
-    for k in range(steps):
-        pivot = tiles.where(f"i = {k} AND j = {k}").selectExpr("chain", "cells AS pivot")
-        scaled = checkpoint(_map_rows(tiles.where(f"i = {k}").join(pivot.hint("merge"), "chain"), _scale, TILE_SCHEMA))
-        above = scaled.selectExpr("chain", "j", "j = i AS in_pivot_column", "height AS depth", "cells AS above")
-        beside = tiles.where(f"j = {k}").selectExpr("chain", "i", "cells AS beside")
-        others = tiles.where(f"i <> {k}").join(above.hint("merge"), ["chain", "j"]).join(beside.hint("merge"), ["chain", "i"])
-        tiles = checkpoint(_map_rows(others, _reduce, TILE_SCHEMA).union(scaled))
-        finished.append(tiles.where(f"tiles = {k + 1}"))
-        tiles = tiles.where(f"tiles > {k + 1}")
+    def build(key: tuple, entries: pd.DataFrame) -> pd.DataFrame:
+        _, i, j = key
+        tile = np.eye(side) * (i == j)
+        np.subtract.at(tile, (entries["row"] % side, entries["col"] % side), entries["chance"])
+        return pd.DataFrame([(*key, int(entries["blocks"].max()), tile.ravel())])
+
+    placed = stack([entries, corners]).selectExpr("*", f"int(row / {side}) AS i", f"int(col / {side}) AS j")
+    schema = "chain INT, i INT, j INT, blocks INT, cells ARRAY<DOUBLE>"
+    return placed.groupBy("chain", "i", "j").applyInPandas(build, schema)
+
+
+def _inverted(tiles: DataFrame, most_blocks: int, side: int) -> DataFrame:
+    """Block Gauss-Jordan elimination in place. I - Q is a nonsingular M-matrix, so it needs no pivoting."""
+
+    def computed(rows: DataFrame, operation: Callable[..., np.ndarray], *operands: str) -> DataFrame:
+        @F.pandas_udf("ARRAY<DOUBLE>")
+        def apply(batch: pd.DataFrame) -> pd.Series:
+            matrices = ([cells.reshape(side, side) for cells in row] for row in batch.itertuples(index=False))
+            return pd.Series([operation(*row).ravel() for row in matrices])
+
+        return rows.select("chain", "i", "j", "blocks", apply(F.struct(*operands)).alias("cells"))
+
+    def beside(rows: DataFrame, other: DataFrame, name: str, *key: str) -> DataFrame:
+        return rows.join(other.selectExpr("chain", *key, f"cells AS {name}").hint("merge"), ["chain", *key])
+
+    tiles, finished = checkpoint(tiles), []
+    for k in range(most_blocks):
+        pivot = checkpoint(computed(tiles.where(f"i = {k} AND j = {k}"), np.linalg.inv, "cells"))
+        old_row, old_column = tiles.where(f"i = {k} AND j <> {k}"), tiles.where(f"i <> {k} AND j = {k}")
+        row = checkpoint(computed(beside(old_row, pivot, "inverse"), np.matmul, "inverse", "cells"))
+        column = computed(beside(old_column, pivot, "inverse"), lambda a, b: -a @ b, "cells", "inverse")
+        rest = beside(beside(tiles.where(f"i <> {k} AND j <> {k}"), old_column, "across", "i"), row, "down", "j")
+        rest = computed(rest, lambda a, b, c: a - b @ c, "cells", "across", "down")
+        tiles = checkpoint(stack([pivot, row, column, rest]))
+        finished.append(tiles.where(f"blocks = {k + 1}"))
+        tiles = tiles.where(f"blocks > {k + 1}")
     return stack(finished)
-
-
-def _scale(row: dict) -> pa.RecordBatch:
-    inverse = np.linalg.inv(_matrix(row["pivot"], row["height"]))
-    return _tile(row, inverse if row["i"] == row["j"] else inverse @ _matrix(row["cells"], row["height"]))
-
-
-def _reduce(row: dict) -> pa.RecordBatch:
-    correction = _matrix(row["beside"], row["height"]) @ _matrix(row["above"], row["depth"])
-    return _tile(row, -correction if row["in_pivot_column"] else _matrix(row["cells"], row["height"]) - correction)
-
-
-def _borders(side: int) -> Callable[[dict], pa.RecordBatch]:
-    """Extracts from a tile of N its part of the start's row, the goal's column and the diagonal."""
-    schema = pa.schema([("chain", "int32"), ("position", "int32"), *((name, "double") for name in ("arrivals", "onward", "stays"))])
-
-    def extract(row: dict) -> pa.RecordBatch:
-        tile, i, j = _matrix(row["cells"], row["height"]), row["i"], row["j"]
-        parts = [
-            ("arrivals", j, tile[0] if i == 0 else ()),
-            ("onward", i, tile[:, 1] if j == 0 else ()),
-            ("stays", i, tile.diagonal() if i == j else ()),
-        ]
-        found = [
-            {"chain": row["chain"], "position": block * side + offset, name: value}
-            for name, block, values in parts
-            for offset, value in enumerate(values)
-        ]
-        return pa.RecordBatch.from_pylist(found, schema)
-
-    return extract
-
-
-def _map_rows(rows: DataFrame, function: Callable[[dict], pa.RecordBatch], schema: str) -> DataFrame:
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (function(row) for batch in batches for row in batch.to_pylist())
-
-    return rows.mapInArrow(apply, schema)
-
-
-def _matrix(cells: bytes, height: int) -> np.ndarray:
-    return np.frombuffer(cells).reshape(height, -1)
-
-
-def _tile(label: dict, matrix: np.ndarray) -> pa.RecordBatch:
-    numbers = {name: label[name] for name in ("chain", "tiles", "i", "j")} | {"height": len(matrix)}
-    columns = {name: pa.array([value], pa.int32()) for name, value in numbers.items()}
-    return pa.record_batch(columns | {"cells": pa.array([matrix.tobytes()])})

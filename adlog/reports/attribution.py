@@ -11,7 +11,7 @@ from adlog.functions.events import IS_CLICK, IS_IMPRESSION, REVENUE
 from adlog.functions.numbers import plain_digits
 from adlog.functions.times import DAY, WEEK, period_number
 from adlog.operators.aggregates import stack, summarize
-from adlog.operators.chains import TILE_STATES, reach_probabilities
+from adlog.operators.chains import GOAL, START, TILE_STATES, goal_chances
 from adlog.operators.joins import possibly_among
 from adlog.operators.sequences import after, before, with_running
 from adlog.operators.users import PAIR, converting_histories, touches_and_conversions
@@ -19,10 +19,6 @@ from adlog.storage.scratch import checkpoint
 
 LOOKBACK_DAYS = 30
 
-# Journey states besides the sites, whose ids are 32-bit.
-START = -(2**33)
-WON = -(2**32)
-
 
 def last_touches(standard: DataFrame, conversions: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Every conversion with its ``touch_type``, its ``winner`` and the ``lag_seconds`` between the two.
@@ -209,18 +205,15 @@ def markov_attribution(spark: SparkSession, folder: str, tile_states: int = TILE
         [
             "advertiser_id AS chain",
             f"coalesce(previous.site_id, {START}) AS source",
-            f"coalesce(site_id, {WON}) AS target",
+            f"coalesce(site_id, {GOAL}) AS target",
         ],
         "count(*) AS times",
     )
     # A site is left as often as it is entered; the journeys that end there unconverted need no move of their own.
-    departures = summarize(
-        moves.selectExpr("chain", "times", f"explode(if(source = {START}, array(source, target), array(target))) AS state"),
-        ["chain", "state AS source"],
-        "sum(times) AS departures",
-    )
+    visited = f"explode(if(source = {START}, array(source, target), array(target))) AS state"
+    departures = summarize(moves.selectExpr("*", visited), ["chain", "state AS source"], "sum(times) AS departures")
     chances = moves.join(departures, ["chain", "source"]).selectExpr("*", "times / departures AS chance")
-    return reach_probabilities(chances, START, WON, tile_states).selectExpr(
+    return goal_chances(chances, tile_states).selectExpr(
         "chain AS advertiser_id",
         "int(state) AS site_id",
         "overall AS base_probability",

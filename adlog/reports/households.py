@@ -25,10 +25,10 @@ def household_components(spark: SparkSession, folder: str, gateway_users: int =
         sightings.where("ip <> ''")
         .selectExpr("*", place)
         .where(f"place <= {gateway_users + 1}")
-        .selectExpr("user_id AS a", "min(user_id) OVER (PARTITION BY ip) AS b", "max(place) OVER (PARTITION BY ip) AS users")
+        .selectExpr("*", "min(user_id) OVER (PARTITION BY ip) AS first", "max(place) OVER (PARTITION BY ip) AS users")
         .where(f"users <= {gateway_users}")
     )
-    labels = connected_components(links.selectExpr("a", "b"))
+    labels = connected_components(links.selectExpr("user_id AS a", "first AS b"))
     households = summarize(labels, ["label"], "min(node) AS household_id", "count(*) AS household_size")
     members = join_lookup(labels, households, ["label"]).withColumnRenamed("node", "user_id")
     return (
@@ -36,6 +36,8 @@ def household_components(spark: SparkSession, folder: str, gateway_users: int =
         .distinct()
         .join(members, "user_id", "left")
         .selectExpr(
-            "user_id", "coalesce(household_id, user_id) AS household_id", "coalesce(household_size, 1) AS household_size"
+            "user_id",
+            "coalesce(household_id, user_id) AS household_id",
+            "coalesce(household_size, 1) AS household_size",
         )
     )

@@ -42,9 +42,9 @@ def user_sessions(spark: SparkSession, folder: str, gap_seconds: int = 30 * MINU
         "collect_set(site_id) AS sites",
         "min(struct(second, site_id)).site_id AS entry_site_id",
     )
-    spread = with_run_start(periods, ["user_id"], gap_seconds).selectExpr("*", "posexplode(sites) AS (position, site_id)")
+    in_sessions = with_run_start(periods, ["user_id"], gap_seconds)
     sessions = summarize(
-        spread,
+        in_sessions.selectExpr("*", "posexplode(sites) AS (position, site_id)"),
         ["user_id", "run_start"],
         f"{from_seconds('run_start')} AS session_start",
         f"{from_seconds('max(last_second)')} AS session_end",
@@ -110,7 +110,8 @@ def conversion_paths(spark: SparkSession, folder: str, lookback_days: int = 30,
         "sort_array(collect_list(struct(recency, string(site_id) AS site)), false).site AS sites",
         "max(revenue) AS revenue",
     )
-    return summarize(paths, ["advertiser_id", "array_join(sites, '>') AS site_path"], "count(*) AS conversions", REVENUE)
+    site_path = "array_join(sites, '>') AS site_path"
+    return summarize(paths, ["advertiser_id", site_path], "count(*) AS conversions", REVENUE)
 
 
 @query

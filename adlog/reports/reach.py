@@ -21,7 +21,8 @@ def reach_frequency(spark: SparkSession, folder: str, top_frequency: int = 10) -
         "count(*) AS users",
         "sum(seen) AS impressions",
     )
-    return classes.selectExpr("*", "sum(users) OVER (PARTITION BY campaign_id ORDER BY frequency DESC) AS users_at_least")
+    at_least = "sum(users) OVER (PARTITION BY campaign_id ORDER BY frequency DESC)"
+    return classes.selectExpr("*", f"{at_least} AS users_at_least")
 
 
 @query

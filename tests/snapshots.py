@@ -97,10 +97,13 @@ NUMBERS = ["", " ", "x", " 2", "2 ", "+3", "-0", "007", "1.5", "-1.5", ".5", "5.
 NUMBERS += ["127.5", "-128.5", "8388608", "2147483647.5", "9" * 45, "-1e400", "1e-400", "0e999", "1.23455", "\t4", "４"]
 NUMBERS += ["999999999999999.99995", "2.0", "25e-1", "--1", "1'2", "0.49999999999999999"]
 TIMES = ["", "soon", "2/30/2024 1:00:00 AM", "2/29/1500 1:00:00 AM", "1/2/24 1:00:00 AM", "1/2/0999 1:00:00 AM"]
-TIMES += ["1/2/2024 0:00:00 AM", "1/2/2024 13:00:00 PM", "1/2/2024 1:60:00 AM", "1/2/2024  1:00:00 AM", "0/2/2024 1:0:0 AM"]
+TIMES += ["1/2/2024 0:00:00 AM", "1/2/2024 13:00:00 PM", "1/2/2024 1:60:00 AM"]
+TIMES += ["1/2/2024  1:00:00 AM", "0/2/2024 1:0:0 AM"]
 TIMES += ["6/1/2024 1:00:00 AM ", "06/01/2024 01:5:9 pm", "6/1/2024 12:00:00 aM", "6/1/2024 12:12:12 PM", "6/1/2024"]
-TEXTS = ["", " ", "o'k", '"q"', "back\\slash", "naïve😀", "x" * 300, "😀" * 40, "y" * 35 + "  z", "a?b;c", "a;b?c", "in\rside"]
-NAME_ENDINGS = ["_240115", "_240116", "240114_03", "_690101", "_681231", "_241399", "_20240115", "_240229", "", "_240713"]
+TEXTS = ["", " ", "o'k", '"q"', "back\\slash", "naïve😀", "x" * 300, "😀" * 40, "y" * 35 + "  z"]
+TEXTS += ["a?b;c", "a;b?c", "in\rside"]
+NAME_ENDINGS = ["_240115", "_240116", "240114_03", "_690101", "_681231", "_241399", "_20240115", "_240229"]
+NAME_ENDINGS += ["", "_240713"]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -143,7 +146,8 @@ class _Maker:
         return self.pick(["", "copy"]) if self.rng.random() < 0.1 else f"{self.pick('eeeE')}{self.rng.randrange(among)}"
 
     def standard_store(self) -> list[dict]:
-        referrers = ["", "http://a.example/x", "HTTPS://A.example:80", "http://", "ftp://b.example", "http://c.example#x"]
+        referrers = ["", "http://a.example/x", "HTTPS://A.example:80", "http://", "ftp://b.example"]
+        referrers += ["http://c.example#x"]
         rows = [
             event(
                 self.record_id(40),
@@ -166,7 +170,7 @@ class _Maker:
         return _unique(rows, "adv_table", "event_id", "event_date")
 
     def conversion_store(self) -> list[dict]:
-        amounts = [None, Decimal(0), Decimal("1.5"), Decimal("1.5"), Decimal("-0.0001"), Decimal("999999999999999.9999")]
+        amounts = [None, *map(Decimal, ["0", "1.5", "1.5", "-0.0001", "999999999999999.9999"])]
         rows = [
             conversion(
                 self.record_id(400),
@@ -202,8 +206,9 @@ class _Maker:
         return _unique(rows, "event_id", "user_id", "interaction_date")
 
     def advertisers(self) -> list[dict]:
-        listed = [("1", "Old"), (" 1", "One"), ("01", "Old"), ("+1 ", "One"), ("1", "One"), ("1", None), ("2", "Two Words")]
-        listed += [("3", "Two_Words"), ("4", ""), ("8388608", "Big"), ("9" * 25, "Huge"), ("x", "X"), (None, "N"), ("", "E")]
+        listed = [("1", "Old"), (" 1", "One"), ("01", "Old"), ("+1 ", "One"), ("1", "One"), ("1", None)]
+        listed += [("2", "Two Words"), ("3", "Two_Words"), ("4", ""), ("8388608", "Big")]
+        listed += [("9" * 25, "Huge"), ("x", "X"), (None, "N"), ("", "E")]
         listed += self.pick([[], [("-0", "a/b=c%20:*?'é\\")]])
         return [
             {"row_no": 10 * place, "advertiser_id": advertiser_id, "advertiser_name": name, "source_file": "f"}
@@ -225,7 +230,8 @@ class _Maker:
     def file_text(self, feed: Feed, records: int) -> str:
         fields = self.rng.sample(feed.fields, len(feed.fields))
         extra = Field("Extra", "extra", Text(9))
-        fields = self.pick([fields, fields, [*fields, extra], [extra, *fields], [*fields, fields[0]], fields, fields[1:]])
+        widened = [[*fields, extra], [extra, *fields], [*fields, fields[0]]]
+        fields = self.pick([fields, fields, *widened, fields, fields[1:]])
         header = ",".join(field.header for field in fields)
         lines = [self.pick(["", "\ufeff"]) + header]
         for _ in range(records):
@@ -245,8 +251,8 @@ class _Maker:
 
     def match_files(self) -> dict[str, str]:
         return {
-            "MM_CLD_Match_AdvertisersMatchFile_1.csv": '\ufeff"AdvertiserID","AdvertiserName"\r\n"1","One™"\r\n2,Two\r\n',
-            "MM_CLD_Match_AdvertisersMatchfile_2.csv": "AdvertiserID,AdvertiserName\n02,Two Words\n4,Four\n4,Vier\nx,X\n",
+            "MM_CLD_Match_AdvertisersMatchFile_1.csv": '\ufeff"AdvertiserID","Name"\r\n"1","One™"\r\n2,Two\r\n',
+            "MM_CLD_Match_AdvertisersMatchfile_2.csv": "AdvertiserID,Name\n02,Two Words\n4,Four\n4,Vier\nx,X\n",
             "MM_CLD_Match_AdvertisersMatchFile_3.csv": 'AdvertiserID,AdvertiserName\n1,Lost\n2,"A, Inc"\n',
             "MM_CLD_Match_SitesMatchFile_0.csv": "Handled\n1\n",
             "MM_CLD_Match_SitesMatchFile_1.csv": "ID,SiteName,IDGenre\n1,Rejected,1\n\n",
@@ -285,15 +291,20 @@ class _Maker:
                 ]
             ),
             "B_Standard é%20.csv.zip": zipped([member("both_Standard.csv", STANDARD), member("b_Standard", STANDARD)]),
-            "_Conversion_230101.zip": zipped([member("c1.csv", CONVERSION), member("c2.csv", CONVERSION), ("c.txt", "\n\n")]),
-            "Rich.zip": zipped([member("r1.csv", RICH), ("bytes.csv", not_utf8), member("c2.csv", RICH)], zipfile.ZIP_BZIP2),
+            "_Conversion_230101.zip": zipped(
+                [member("c1.csv", CONVERSION), member("c2.csv", CONVERSION), ("c.txt", "\n\n")]
+            ),
+            "Rich.zip": zipped(
+                [member("r1.csv", RICH), ("bytes.csv", not_utf8), member("c2.csv", RICH)], zipfile.ZIP_BZIP2
+            ),
             "MM_Match.zip": zipped(self.match_files().items()),
             "nothing_Rich.zip": zipped([]),
             "checksum_Rich.zip": stored.replace(b"checksummed", b"checksummeD"),
             "cut_Standard.zip": sound[:-30],
             "junk_Standard.zip": b"not an archive",
             "empty_Standard.zip": b"",
-            **dict.fromkeys(["seen_Rich.zip", "latest_Standard.zip", "Rich_Standard.zip", "none.zip", "Standard.ZIP"], sound),
+            **dict.fromkeys(["seen_Rich.zip", "latest_Standard.zip"], sound),
+            **dict.fromkeys(["Rich_Standard.zip", "none.zip", "Standard.ZIP"], sound),
             "Test_Standard.zip": zipped([member("t_Standard.csv", STANDARD)]),
             "A_Standard_240704.done": b"",
             "info": b"server notes",

@@ -35,8 +35,11 @@ def test_a_warehouse_through_its_life(spark, small, tmp_path):
     assert_same_rows(advertiser_daily_delivery(spark, root), advertiser_daily_delivery(spark, small))
 
     run("sync", f"--deliveries={small}/deliveries.parquet", f"--landing={landing}")
+    run("stream", f"--landing={landing}", "--date=2024-07-14")
+    streamed = warehouse.conversions.read().count()
     run("daily", f"--landing={landing}", "--date=2024-07-14")
     assert warehouse.standard.read().where("event_day BETWEEN '2024-07-04' AND '2024-07-13'").count() > 0
+    assert warehouse.conversions.read().count() == streamed
 
     unpacked.mkdir()
     (unpacked / "Standard.csv").write_text(csv_text(STANDARD, {"EventID": "only"}))

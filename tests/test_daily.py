@@ -21,7 +21,7 @@ from adlog.sources.landing import list_entries
 from adlog.storage.scratch import Scratch
 from adlog.storage.warehouse import Warehouse
 from adlog.trials import loads
-from adlog.trials.streams import stream_delivery_ingest
+from adlog.trials.streams import stream_delivery_ingest, stream_ingest
 from tests.compare import assert_same_rows, connect, expected_rows, files_under, rows_of
 from tests.snapshots import as_lines, csv_text, read_snapshot, write_snapshot, zipped
 
@@ -74,7 +74,7 @@ def loaded_database(folder: Path, tables: dict):
     """A database whose ``facts`` are the stored and the loaded rows together."""
     database = connect(write_snapshot(folder, **tables))
     parts = [
-        f"SELECT {table} AS table_name, {time} AS moment, user_id, {revenue} AS revenue, {added} AS added FROM ({source})"
+        f"SELECT {table} table_name, {time} moment, user_id, {revenue} revenue, {added} added FROM ({source})"
         for feed, table, time, revenue in [
             ("standard", "adv_table", "event_date", "NULL"),
             ("conversion", "'MM_Conversion'", "conversion_date", "coalesce(revenue, 0)"),
@@ -91,10 +91,9 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(scope="module")
-def after_daily_run(folder, tmp_path_factory):
-    """The model of the warehouse after one daily run, and the names that its ledger should hold."""
-    tables = read_snapshot(folder) | {f"{feed.lower()}_lines": [] for feed in FEED_NAMES}
+def model_daily_run(root: Path, tables: dict, run_date: date):
+    """The warehouse after one daily run, and the names that its ledger should hold."""
+    tables = tables | {f"{feed.lower()}_lines": [] for feed in FEED_NAMES}
     ledger = {row["file_name"] for row in tables["handled_files"]}
     taken = set()
     for archive in new_archives(tables):
@@ -105,9 +104,8 @@ def after_daily_run(folder, tmp_path_factory):
             is_event_file = name.endswith("csv") and "Standard" not in name
             if {"Match": True, "Standard": "Standard" in name}.get(archive.feed, is_event_file):
                 ledger.add(name)
-    root = tmp_path_factory.mktemp("model")
     database = loaded_database(root / "loaded", with_loaded_advertisers(root / "unpacked", tables))
-    database.execute("DELETE FROM facts WHERE table_name NOT LIKE 'MM%' AND moment < '2024-01-15'")
+    database.execute("DELETE FROM facts WHERE table_name NOT LIKE 'MM%' AND moment::DATE + 1 < ? - 180", [run_date])
     return database, ledger
 
 
@@ -115,6 +113,16 @@ def lookup_sizes(database) -> Counter:
     return Counter(f"match:{table}" for _, _, table, _ in expected_rows(database, "match_load"))
 
 
+def model_table_sizes(root: Path, tables: dict, run_date: date) -> list[tuple]:
+    database, ledger = model_daily_run(root, tables, run_date)
+    sizes = lookup_sizes(database)
+    sizes.update(dict(database.execute("SELECT table_name, count(*) FROM facts GROUP BY ALL").fetchall()))
+    sizes["match:Advertisers"] += len(tables["advertisers"])
+    sizes["quarantine"] = sum(row[3] for row in expected_rows(database, "load_reconciliation"))
+    sizes["ledger"] = len(ledger)
+    return list((+sizes).items())
+
+
 def test_archive_status(spark, folder):
     expected = [
         (a.name, a.feed, a.status)
@@ -140,8 +148,8 @@ def test_archive_extract(spark, folder):
     assert_same_rows(loads.archive_extract(spark, folder), expected)
 
 
-def test_daily_run(spark, folder, after_daily_run):
-    database, _ = after_daily_run
+def test_daily_run(spark, folder, tmp_path):
+    database, _ = model_daily_run(tmp_path, read_snapshot(folder), RUN_DATE)
     expected = database.execute(
         "SELECT table_name, moment::DATE, count(*), count(DISTINCT nullif(lower(user_id), '')), sum(revenue) "
         "FROM facts GROUP BY ALL"
@@ -149,14 +157,22 @@ def test_daily_run(spark, folder, after_daily_run):
     assert_same_rows(loads.daily_run(spark, folder), expected.fetchall())
 
 
-def test_daily_run_restart(spark, folder, after_daily_run):
-    database, ledger = after_daily_run
-    sizes = lookup_sizes(database)
-    sizes.update(dict(database.execute("SELECT table_name, count(*) FROM facts GROUP BY ALL").fetchall()))
-    sizes["match:Advertisers"] += len(read_snapshot(folder)["advertisers"])
-    sizes["quarantine"] = sum(row[3] for row in expected_rows(database, "load_reconciliation"))
-    sizes["ledger"] = len(ledger)
-    assert_same_rows(loads.daily_run_restart(spark, folder), (+sizes).items())
+def test_daily_run_restart(spark, folder, tmp_path):
+    expected = model_table_sizes(tmp_path, read_snapshot(folder), RUN_DATE)
+    assert_same_rows(loads.daily_run_restart(spark, folder), expected)
+
+
+def test_two_runs_in_order_end_where_one_run_does(spark, awkward, tmp_path):
+    tables = read_snapshot(awkward)
+    early = [row for row in tables["deliveries"] if row["file_name"].startswith(("A_", "MM_Match", "Rich", "cut"))]
+    for row in early:
+        row["posted_at"] = datetime(2024, 7, 8, 23, 59, 59)
+
+    result = loads.incremental_run(spark, write_snapshot(tmp_path / "posted", **tables))
+
+    for day, posted in [(date(2024, 7, 9), early), (RUN_DATE, tables["deliveries"])]:
+        expected = model_table_sizes(tmp_path / str(day), tables | {"deliveries": posted}, day)
+        assert_same_rows(result.where(f"run_date = '{day}'").drop("run_date"), expected)
 
 
 def test_first_run_bootstrap(spark, folder, tmp_path):
@@ -167,7 +183,8 @@ def test_first_run_bootstrap(spark, folder, tmp_path):
     assert_same_rows(loads.first_run_bootstrap(spark, folder), facts + lookups)
 
 
-def test_stream_delivery_ingest(spark, folder, tmp_path):
+@pytest.mark.parametrize("ingest", [stream_delivery_ingest, stream_ingest])
+def test_streamed_deliveries(spark, folder, tmp_path, ingest):
     tables = read_snapshot(folder) | {f"{feed.lower()}_lines": [] for feed in FEED_NAMES}
     handled = {row["file_name"] for row in tables["handled_files"]}
     for number, archive in enumerate(new_archives(tables)):
@@ -176,7 +193,7 @@ def test_stream_delivery_ingest(spark, folder, tmp_path):
     expected = loaded_database(tmp_path, tables).execute(
         "SELECT table_name, count(*), count(*) FILTER (added) FROM facts GROUP BY ALL"
     )
-    assert_same_rows(stream_delivery_ingest(spark, folder, waves=3), expected.fetchall())
+    assert_same_rows(ingest(spark, folder), expected.fetchall())
 
 
 def test_sync_copies_bytes_and_leaves_landed_files_alone(spark, tmp_path):
@@ -241,7 +258,8 @@ def test_two_days_with_a_crash_and_a_refetched_archive(spark, tmp_path, last_ste
     warehouse = run_daily(spark, landing, root, RUN_DATE)
     stored = warehouse.standard.read().select("event_id", "adv_table")
     assert rows_of(stored) == [("a", "Std_Acme_Toys"), ("old", "Std_Unknown")]
-    assert rows_of(warehouse.to_delete.read().select("path", "reason")) == [(f"file:{landing}/Standard_2.zip", "corrupt")]
+    listed = rows_of(warehouse.to_delete.read().select("path", "reason"))
+    assert listed == [(f"file:{landing}/Standard_2.zip", "corrupt")]
 
     (landing / "Standard_2.zip").write_bytes(zipped([("b_Standard.csv", csv_text(STANDARD, {"EventID": "b"}))]))
     before = files_under(tmp_path)

@@ -5,12 +5,13 @@ from datetime import datetime
 from adlog.dataset import Dataset
 from adlog.defaults import RUN_TIME
 from adlog.feeds import CONVERSION, FEED_NAMES, MATCH, STANDARD
+from adlog.plans import loading
 from adlog.plans.loading import load_and_record, load_files, load_folder, refresh_current_lookups
 from adlog.sources.landing import land_lines
 from adlog.sources.text_files import read_folder
 from adlog.storage.scratch import Scratch
 from adlog.storage.warehouse import Warehouse
-from adlog.trials.loads import table_sizes
+from adlog.trials.loads import standard_load, table_sizes
 from tests.compare import assert_same_rows, connect, expected_rows, files_under, rows_of
 from tests.snapshots import as_lines, csv_text
 
@@ -54,8 +55,14 @@ def test_a_backlog_loaded_in_pieces_equals_one_load(spark, awkward, tmp_path):
     assert warehouse.quarantine.read().count() == sum(row[3] for row in accounts)
 
 
+def test_days_too_thick_for_the_bloom_filter_are_checked_in_full(spark, awkward, monkeypatch):
+    monkeypatch.setattr(loading, "FILTER_CAPACITY", 20)
+    assert_same_rows(standard_load(spark, awkward), expected_rows(connect(awkward), "standard_load"))
+
+
 def test_lines_are_numbered_across_splits(spark, tmp_path):
-    files = {"long [1].csv": "".join(f"line {n}\rx\r\n" for n in range(2000)), "a+b.csv": "head\n\nlast", "empty.csv": ""}
+    long_text = "".join(f"line {n}\rx\r\n" for n in range(2000))
+    files = {"long [1].csv": long_text, "a+b.csv": "head\n\nlast", "empty.csv": ""}
     spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
     try:
         with Scratch(spark) as scratch:

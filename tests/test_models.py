@@ -73,7 +73,8 @@ def test_delivery_forecast_beats_the_recent_mean(spark, request, snapshot, most_
     expected = connect(folder).execute(
         """SELECT advertiser_id, day, count(*) FILTER (event_date::DATE = day),
                   count(*) FILTER (event_date::DATE BETWEEN '2024-04-20' AND '2024-05-17') / 28
-           FROM (SELECT *, DATE '2024-05-18' + unnest(range(14))::INT AS day FROM standard_store WHERE event_type_id = 1)
+           FROM (SELECT *, DATE '2024-05-18' + unnest(range(14))::INT AS day FROM standard_store)
+           WHERE event_type_id = 1
            GROUP BY ALL HAVING min(event_date) < '2024-05-18'"""
     )
     baseline = expected.fetchall()

@@ -20,7 +20,7 @@ from tests.snapshots import read_snapshot
 def sequence(spark):
     rng = random.Random(5)
     seconds = [rng.randrange(-6, 6) * SLICE_SECONDS + rng.choice([-1, 0, 1, 40]) for _ in range(400)]
-    rows = [(rng.choice("aaaabcdefgh"), second, tie, rng.choice([None, 1, 2, 30])) for tie, second in enumerate(seconds)]
+    rows = [(rng.choice("aaaabcdefgh"), time, tie, rng.choice([None, 1, 2, 30])) for tie, time in enumerate(seconds)]
     return rows, spark.createDataFrame(rows, "key STRING, second BIGINT, tie INT, value INT")
 
 
@@ -28,7 +28,8 @@ def test_running_aggregates_cross_slices(sequence):
     rows, frame = sequence
 
     def values(row, earlier):
-        return [other[3] for other in rows if other[0] == row[0] and other[3] and other != row and (other < row) == earlier]
+        side = [other for other in rows if other != row and (other < row) == earlier]
+        return [value for key, _, _, value in side if key == row[0] and value]
 
     result = with_running(
         frame, ["key"], ["tie"], total=before("sum", "value"), high=before("max", "value"), low=after("min", "value")
@@ -91,7 +92,9 @@ def test_components_of_a_long_chain_a_hub_and_scraps(spark):
     assert set(map(frozenset, found.values())) == groups_of({node for edge in edges for node in edge}, edges)
 
 
-@pytest.mark.parametrize(("snapshot", "gateway_users"), [("medium", 10), ("small", 2), ("awkward", 10), ("awkward", 60)])
+@pytest.mark.parametrize(
+    ("snapshot", "gateway_users"), [("medium", 10), ("small", 2), ("awkward", 10), ("awkward", 60)]
+)
 def test_households(spark, request, snapshot, gateway_users):
     folder = request.getfixturevalue(snapshot)
     users_at = defaultdict(set)
@@ -127,7 +130,9 @@ def winning_chance(moves: Counter, removed=None) -> float:
     return float(np.linalg.matrix_power(matrix, 2**20)[place["START"], place["WON"]])
 
 
-@pytest.mark.parametrize(("snapshot", "tile_states"), [("medium", 1024), ("awkward", 1024), ("awkward", 3), ("small", 8)])
+@pytest.mark.parametrize(
+    ("snapshot", "tile_states"), [("medium", 1024), ("awkward", 1024), ("awkward", 3), ("small", 8)]
+)
 def test_markov_attribution_equals_playing_out_the_chain(spark, request, snapshot, tile_states):
     folder = request.getfixturevalue(snapshot)
     expected = []

@@ -122,5 +122,6 @@ def test_panel_holds_a_tenth_of_the_users_with_all_their_rows(spark, folder, exa
 def test_panel_choice_depends_on_the_id_alone(spark, medium, tmp_path):
     users = connect(medium).execute("SELECT DISTINCT upper(user_id) FROM standard_store").fetchall()
     other = write_snapshot(tmp_path, standard_store=[event(user, user, datetime(2020, 1, 1)) for (user,) in users])
-    chosen = [user_panel_sample(spark, folder).where("standard_rows > 0").select("user_id") for folder in (medium, other)]
+    panels = [user_panel_sample(spark, folder) for folder in (medium, other)]
+    chosen = [panel.where("standard_rows > 0").select("user_id") for panel in panels]
     assert rows_of(chosen[0]) == rows_of(chosen[1])

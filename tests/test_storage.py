@@ -1,16 +1,19 @@
 """Tables change atomically, and nothing is deleted that the same run did not write."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from adlog.dataset import Dataset
 from adlog.storage.events import DayRange, EventTable
 from adlog.storage.folders import Folder
 from adlog.storage.scratch import Scratch, shared_folder
+from adlog.storage.spreading import spread_by_day
 from adlog.storage.tables import KeyedTable, Table
 from tests.compare import files_under, rows_of
 from tests.snapshots import event, write_snapshot
@@ -94,6 +97,31 @@ def test_days_written_by_an_earlier_run_are_only_listed(spark, tmp_path, events)
     assert [Path(path).name for path in table.obsolete_folders()] == ["event_day=2024-01-01", "event_day=2024-01-02"]
 
 
+def test_the_table_stays_readable_once_its_obsolete_folders_are_gone(spark, tmp_path, events):
+    earlier_run = EventTable(spark, tmp_path / "t")
+    earlier_run.append(events.where("event_id IN ('A1', 'B1')"))
+    earlier_run.append(events.where("event_id NOT IN ('A1', 'B1')"))
+    (folder_of_a,) = earlier_run.read().where("adv_table = 'A'").select("advertiser").first()
+
+    table = EventTable(spark, tmp_path / "t")
+    table.drop_days(DayRange(last=date(2024, 1, 1)))
+    table.drop_days(DayRange(last=date(2024, 1, 2), advertisers=frozenset([folder_of_a])))
+
+    obsolete = {Path(path.removeprefix("file:")) for path in table.obsolete_folders()}
+    assert sorted(path.name.partition("=")[0] for path in obsolete) == ["advertiser", "batch"]
+    shutil.copytree(
+        table.path, tmp_path / "copy", ignore=lambda parent, names: [n for n in names if Path(parent, n) in obsolete]
+    )
+    assert ids(EventTable(spark, tmp_path / "copy")) == ids(table) == "A3 B2 B3"
+
+
+def test_a_dominant_partition_is_shared_among_tasks_and_small_ones_are_not(spark):
+    rows = spark.range(300_000).selectExpr("id", "DATE '2024-01-01' + int(if(id < 200, id % 20, 20)) AS event_day")
+    tasks = spread_by_day(rows).groupBy("event_day", F.spark_partition_id()).count()
+    assert tasks.where("event_day < '2024-01-21'").count() == 20
+    assert tasks.selectExpr("max(count) < 60000 AND sum(count) = 300000").first()[0]
+
+
 def test_an_adopted_table_is_never_touched(spark, tmp_path, events):
     before = files_under(tmp_path / "snapshot")
     table = EventTable(spark, tmp_path / "t")

@@ -88,6 +88,7 @@ def test_a_new_export_replaces_the_previous_one(spark, awkward, tmp_path):
     later = rows_of(retargeting_audience_export(spark, awkward, tmp_path, last_day=date(2999, 1, 1), days=1))
 
     (current,) = audience_table(spark, tmp_path).current_folders()
-    folders = {path.name: rows_of(spark.read.parquet(str(path))) for path in Path(current.removeprefix("file:")).iterdir()}
+    paths = Path(current.removeprefix("file:")).iterdir()
+    folders = {path.name: rows_of(spark.read.parquet(str(path))) for path in paths}
     assert later and all(row[3].year == 2999 for row in later)
     assert folders == {f"advertiser_id={row[0]}": [other[1:] for other in later if other[0] == row[0]] for row in later}

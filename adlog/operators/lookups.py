@@ -1,11 +1,12 @@
 """Reading lookup ("Match") files: the name says which table a file feeds, the header which columns it has."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adlog.functions.names import lookup_table_of
 from adlog.functions.numbers import INT, lenient_number
 from adlog.functions.text import clean_lookup_text, cut_to_width, split_fields, without_carriage_return
+from adlog.operators.aggregates import summarize
+from adlog.operators.joins import join_lookup
 from adlog.sources.text_files import TextFiles
 
 # A lookup column is an integer if its name starts with this prefix, and text of this width otherwise.
@@ -15,15 +16,11 @@ TEXT_WIDTH = 255
 
 def infer_layouts(files: TextFiles) -> DataFrame:
     """Per ``table_name``, the ``column_names`` in the header of its first file, the ``source_file``."""
-    return (
-        files.index.where("header IS NOT NULL")
-        .groupBy(F.expr(f"{lookup_table_of('file_name')} AS table_name"))
-        .agg(F.expr("min(struct(file_name, header)) AS earliest"))
-        .selectExpr(
-            "table_name",
-            "earliest.file_name AS source_file",
-            f"{split_fields(clean_lookup_text('earliest.header'))} AS column_names",
-        )
+    return summarize(
+        files.index.where("header IS NOT NULL"),
+        [f"{lookup_table_of('file_name')} AS table_name"],
+        "min(file_name) AS source_file",
+        f"{split_fields(clean_lookup_text('min_by(header, file_name)'))} AS column_names",
     )
 
 
@@ -31,7 +28,7 @@ def split_lines(files: TextFiles) -> DataFrame:
     """Every line of the files, headers included, as ``cells`` of cleaned text."""
     index = files.index.selectExpr("*", f"{lookup_table_of('file_name')} AS table_name")
     text = f"if(line_no = header_line_no, header, {without_carriage_return('line')})"
-    return files.lines.join(index, files.key).selectExpr(
+    return join_lookup(files.lines, index, files.key).selectExpr(
         "table_name",
         "file_name",
         "line_no",
@@ -43,15 +40,9 @@ def split_lines(files: TextFiles) -> DataFrame:
 
 def misfit_files(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The files with a line that is wider or narrower than their table, with the ``first_bad_line``."""
-    widths = lines.groupBy("table_name", "file_name", F.expr("size(cells) AS width")).agg(
-        F.expr("min(line_no) AS line_no")
-    )
-    return (
-        widths.join(layouts, "table_name")
-        .where("width <> size(column_names)")
-        .groupBy("file_name")
-        .agg(F.expr("min(line_no) AS first_bad_line"))
-    )
+    widths = summarize(lines, ["table_name", "file_name", "size(cells) AS width"], "min(line_no) AS line_no")
+    misfits = widths.join(layouts, "table_name").where("width <> size(column_names)")
+    return summarize(misfits, ["file_name"], "min(line_no) AS first_bad_line")
 
 
 def lookup_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -79,12 +70,11 @@ def lookup_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 def latest_rows(rows: DataFrame) -> DataFrame:
     """One row per table and id, the first cell: the last one loaded, and how many it stands for."""
     order = ", ".join(name for name in ("batch", "file_name", "line_no") if name in rows.columns)
-    return (
-        rows.groupBy("table_name", F.expr("cells[0] AS lookup_id"))
-        .agg(
-            F.expr(f"max(struct({order}, cells)) AS latest"),
-            F.expr("count(*) AS versions"),
-            F.expr("min(cells) <> max(cells) AS changed"),
-        )
-        .selectExpr("table_name", "lookup_id", "latest.cells", "latest.file_name", "versions", "changed")
+    versions = summarize(
+        rows,
+        ["table_name", "cells[0] AS lookup_id"],
+        f"max(struct({order}, cells)) AS latest",
+        "count(*) AS versions",
+        "min(cells) <> max(cells) AS changed",
     )
+    return versions.selectExpr("table_name", "lookup_id", "latest.cells", "latest.file_name", "versions", "changed")

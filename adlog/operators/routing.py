@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from adlog.functions.names import advertiser_table_of
 from adlog.functions.numbers import strict_integer
+from adlog.operators.aggregates import summarize
 from adlog.operators.joins import join_lookup
 
 # Events of unlisted advertisers go to the table of this id or, if it is unlisted too, to this table.
@@ -20,11 +21,12 @@ def usable_advertisers(advertisers: DataFrame) -> DataFrame:
 
 def current_advertisers(advertisers: DataFrame, order: str = "row_no") -> DataFrame:
     """Each advertiser id with its latest name and the table of that name."""
-    return (
-        usable_advertisers(advertisers)
-        .groupBy("advertiser_id")
-        .agg(F.expr(f"max_by(advertiser_name, {order}) AS advertiser_name"))
-        .selectExpr("*", f"{advertiser_table_of('advertiser_name')} AS adv_table")
+    latest_name = f"max_by(advertiser_name, {order})"
+    return summarize(
+        usable_advertisers(advertisers),
+        ["advertiser_id"],
+        f"{latest_name} AS advertiser_name",
+        f"{advertiser_table_of(latest_name)} AS adv_table",
     )
 
 

@@ -120,7 +120,8 @@ def _store_lookups(warehouse: Warehouse, files: TextFiles) -> None:
     rows = checkpoint(lookup_rows(lines, layouts))
     misfits = lines.join(misfit_files(lines, layouts), "file_name")
     set_aside = partial(store.rejected.append_missing, misfits, ["file_name", "line_no"])
-    side_by_side(warehouse.spark, [set_aside, *(partial(table.add, rows) for table in store.tables().values())])
+    fed = [store.tables()[name] for (name,) in rows.select("table_name").distinct().collect()]
+    side_by_side(warehouse.spark, [set_aside, *(partial(table.add, rows) for table in fed)])
 
 
 def _store_events(warehouse: Warehouse, feed: Feed, records: DataFrame, order: list[str]) -> None:

@@ -1,5 +1,7 @@
 """Estimates from sketches: summaries of bounded size that merge, so events are read once and never shuffled."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adlog.catalog import query
@@ -14,7 +16,6 @@ from adlog.storage.tables import Table
 # Sketch sizes as powers of two. Standard errors: about 0.8% for reach and 0.3% of the union for overlaps.
 REACH_PRECISION = 14
 OVERLAP_PRECISION = 17
-OVERLAP_BLOCKS = 8
 
 # A frequent-items sketch of this size miscounts by less than 0.015% of all rows.
 TRACKED_REFERRERS = 20_000
@@ -79,14 +80,15 @@ def approx_advertiser_overlap(spark: SparkSession, folder: str) -> DataFrame:
             f"theta_sketch_agg(user_id, {OVERLAP_PRECISION}) AS users",
         )
     )
+    blocks = math.isqrt(task_count(spark)) + 1
 
     def side(own: str, other: str) -> DataFrame:
         return audiences.selectExpr(
             f"advertiser_id AS advertiser_{own}",
             f"users AS users_{own}",
-            f"pmod(hash(advertiser_id), {OVERLAP_BLOCKS}) AS block_{own}",
-            f"explode(sequence(0, {OVERLAP_BLOCKS - 1})) AS block_{other}",
-        ).repartition(min(task_count(spark), OVERLAP_BLOCKS**2), "block_a", "block_b")
+            f"pmod(hash(advertiser_id), {blocks}) AS block_{own}",
+            f"explode(sequence(0, {blocks - 1})) AS block_{other}",
+        ).repartition(task_count(spark), "block_a", "block_b")
 
     met = side("a", "b").join(side("b", "a").hint("merge"), ["block_a", "block_b"])
     estimates = met.where("advertiser_a < advertiser_b").selectExpr(

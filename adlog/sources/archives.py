@@ -15,11 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from adlog.functions.names import feed_of, feed_word_count, is_archive, is_wanted_delivery
 from adlog.functions.text import header_text
+from adlog.operators.aggregates import summarize
 from adlog.operators.dedup import keep_first
 from adlog.operators.joins import join_lookup
 from adlog.session import task_count
@@ -140,21 +140,20 @@ def unpack(files: DataFrame, scratch: Scratch) -> Unpacked:
 
 
 def _verdicts(inflated: DataFrame) -> DataFrame:
-    return (
-        inflated.groupBy("archive_name", "feed")
-        .agg(
-            F.expr("min(error) AS error"),
-            F.expr("count_if(kind = 'member') AS members"),
-            F.expr("coalesce(sum(size_bytes), 0) AS unpacked_bytes"),
-        )
-        .selectExpr(
-            "archive_name AS file_name",
-            "feed",
-            "if(error IS NULL, 'ok', 'corrupt') AS status",
-            "if(error IS NULL, members, NULL) AS members",
-            "if(error IS NULL, unpacked_bytes, NULL) AS unpacked_bytes",
-            "error",
-        )
+    totals = summarize(
+        inflated,
+        ["archive_name AS file_name", "feed"],
+        "min(error) AS error",
+        "count_if(kind = 'member') AS members",
+        "coalesce(sum(size_bytes), 0) AS unpacked_bytes",
+    )
+    return totals.selectExpr(
+        "file_name",
+        "feed",
+        "if(error IS NULL, 'ok', 'corrupt') AS status",
+        "if(error IS NULL, members, NULL) AS members",
+        "if(error IS NULL, unpacked_bytes, NULL) AS unpacked_bytes",
+        "error",
     )
 
 
@@ -164,17 +163,15 @@ def _inflate(files: DataFrame, keep_lines: bool) -> DataFrame:
         shares = archives.selectExpr("file_name", "feed", "content", "0 AS share", "1 AS shares")
     else:
         # Several tasks open a large archive, and each inflates its share of the members.
-        shares = (
-            archives.selectExpr("*", f"size_bytes DIV {ARCHIVE_BYTES_PER_TASK} + 1 AS shares")
-            .selectExpr("file_name", "feed", "path", "explode(sequence(0, shares - 1)) AS share", "shares")
-            .repartition(task_count(files.sparkSession), "file_name", "share")
-        )
+        sized = archives.selectExpr("*", f"size_bytes DIV {ARCHIVE_BYTES_PER_TASK} + 1 AS shares")
+        shares = sized.selectExpr("file_name", "feed", "path", "shares", "explode(sequence(0, shares - 1)) AS share")
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
         return _coalesced(chunk for row in rows for chunk in _read_archive(row, keep_lines))
 
-    return shares.mapInArrow(inflate, from_arrow_schema(INFLATED))
+    spread = shares.repartition(task_count(files.sparkSession), "file_name", "share")
+    return spread.mapInArrow(inflate, from_arrow_schema(INFLATED))
 
 
 def _read_archive(archive: dict, keep_lines: bool) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlog.functions.names import base_name
 from adlog.functions.text import percent_decoded
+from adlog.session import task_count
 from adlog.storage.folders import Folder
 from adlog.storage.scratch import checkpoint
 
@@ -53,7 +54,7 @@ def watch_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_files(entries: DataFrame) -> DataFrame:
     """The files among ``entries`` and all those below its folders, which are walked in parallel."""
-    folders = entries.where("is_folder").repartition(entries.sparkSession.sparkContext.defaultParallelism)
+    folders = entries.where("is_folder").repartition(entries.sparkSession.sparkContext.defaultParallelism, "path")
     return entries.unionByName(_entries_under(folders, recursive=True)).where("NOT is_folder")
 
 
@@ -71,7 +72,8 @@ def land_files(files: DataFrame, folder: str) -> DataFrame:
                 sizes.append(system.get_file_info(path).size)
             yield pa.record_batch({"file_name": batch["file_name"], "size_bytes": pa.array(sizes, pa.int64())})
 
-    return checkpoint(files.select("file_name", "content").mapInArrow(land, "file_name STRING, size_bytes BIGINT"))
+    spread = files.select("file_name", "content").repartition(task_count(files.sparkSession), "file_name")
+    return checkpoint(spread.mapInArrow(land, "file_name STRING, size_bytes BIGINT"))
 
 
 def land_lines(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:

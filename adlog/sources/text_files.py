@@ -8,11 +8,10 @@ from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adlog.functions.names import base_name, is_loadable, parent_folder
 from adlog.functions.text import header_text, literal, percent_decoded
-from adlog.operators.aggregates import stack
+from adlog.operators.aggregates import stack, summarize
 from adlog.operators.joins import join_lookup
 from adlog.session import compact_listing
 from adlog.sources.landing import list_entries
@@ -36,15 +35,12 @@ class TextFiles:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Self:
         """Index a table of lines. A file's header is its lowest-numbered line."""
-        index = (
-            lines.groupBy("file_name")
-            .agg(F.expr("min(struct(line_no, line)) AS first"), F.expr("count(*) - 1 AS records"))
-            .selectExpr(
-                "file_name",
-                "first.line_no AS header_line_no",
-                f"{header_text('first.line')} AS header",
-                "records",
-            )
+        index = summarize(
+            lines,
+            ["file_name"],
+            "min(line_no) AS header_line_no",
+            f"{header_text('min_by(line, line_no)')} AS header",
+            "count(*) - 1 AS records",
         )
         return cls(index, lines)
 
@@ -104,38 +100,40 @@ def read_text_files(scratch: Scratch, paths: Mapping[str, str]) -> TextFiles:
     spark = scratch.spark
     patterns = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths.values()]
     with compact_listing(spark):
-        text = spark.read.text(patterns, lineSep="\n")
-    scanned = text.selectExpr(
-        "_metadata.file_path AS part",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS place",
-        "value AS line",
+        text = spark.read.text(patterns, lineSep="\n").selectExpr(
+            "_metadata.file_path AS part",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS place",
+            "make_valid_utf8(value) AS line",
+        )
+    scanned = scratch.stage(text, "text")
+    names = spark.createDataFrame(pa.table({"file_name": list(paths), "path": list(paths.values())}))
+    splits = scratch.stage(_numbered_splits(scanned, names), "splits")
+
+    shifts = splits.selectExpr("part", "split_start", "file_name", "first_line_no - first.place AS shift")
+    lines = join_lookup(scanned, shifts, ["part", "split_start"])
+    index = summarize(
+        stack([splits, names]),
+        ["file_name"],
+        "1L AS header_line_no",
+        f"{header_text('min_by(first.line, first_line_no)')} AS header",
+        "coalesce(sum(lines) - 1, 0) AS records",
     )
-    scanned = scratch.stage(scanned, "text")
+    return TextFiles(index, lines.selectExpr("file_name", "place + shift AS line_no", "line"))
 
-    names = spark.createDataFrame(pa.table({"file_name": list(paths), "path": list(paths.values())}))
-    part_path = percent_decoded("part")
+
+def _numbered_splits(scanned: DataFrame, names: DataFrame) -> DataFrame:
+    """Each split with its file, its ``first`` line and that line's number. A split of no file is an error."""
+    splits = summarize(scanned, ["part", "split_start"], "min(struct(place, line)) AS first", "count(*) AS lines")
+    path = percent_decoded("part")
+    as_file = names.selectExpr("path", "file_name AS own_name")
+    as_folder = names.selectExpr("path AS parent", "file_name AS parent_name")
+    name = "coalesce(own_name, parent_name, raise_error('cannot tell which file this is: ' || part)) AS file_name"
     lines_so_far = "sum(lines) OVER (PARTITION BY file_name ORDER BY part, split_start)"
-    splits = (
-        scanned.groupBy("part", "split_start")
-        .agg(F.expr("min(struct(place, line)) AS first"), F.expr("count(*) AS lines"))
-        .selectExpr("*", f"explode(array({part_path}, {parent_folder(part_path)})) AS path")
-        .join(names, "path")
+    return (
+        splits.selectExpr("*", f"{path} AS path", f"{parent_folder(path)} AS parent")
+        .join(as_file, "path", "left")
+        .join(as_folder, "parent", "left")
+        .selectExpr(*splits.columns, name)
         .selectExpr("*", f"{lines_so_far} - lines + 1 AS first_line_no")
     )
-    splits = scratch.stage(splits, "splits")
-
-    offsets = splits.selectExpr("part", "split_start", "file_name", "first_line_no - first.place AS shift")
-    lines = join_lookup(scanned, offsets, ["part", "split_start"]).selectExpr(
-        "file_name", "place + shift AS line_no", "make_valid_utf8(line) AS line"
-    )
-    headers = splits.groupBy("file_name").agg(
-        F.expr("make_valid_utf8(min_by(first.line, first_line_no)) AS line"), F.expr("sum(lines) AS lines")
-    )
-    index = names.join(headers, "file_name", "left").selectExpr(
-        "file_name",
-        "1L AS header_line_no",
-        f"{header_text('line')} AS header",
-        "coalesce(lines - 1, 0) AS records",
-    )
-    return TextFiles(index, lines)

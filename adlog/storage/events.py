@@ -96,7 +96,8 @@ class EventTable(Table):
 
     def replace_days(self, days: DayRange, rows: DataFrame) -> None:
         """In one step, drop what is stored for ``days`` and add ``rows``."""
-        self._drop(days, self._write(rows))
+        base = self.manifest
+        self._drop(base, days, self._write(base, rows))
 
     def drop_days(self, days: DayRange) -> None:
         """Drop what is stored for ``days``, without reading it."""
@@ -104,18 +105,17 @@ class EventTable(Table):
         for drop in _drops(manifest):
             if drop.days.covers(days) and all(map(drop.applies_to, manifest.batches)):
                 return
-        self._drop(days, [])
+        self._drop(manifest, days, [])
 
     def rewritten_since(self, version: int) -> str | None:
         dropped = (drop.days for drop in _drops(self.manifest) if drop.version > version)
         days = " OR ".join(DayRange(days.first, days.last).condition for days in dropped)
         return super().rewritten_since(version) or days or None
 
-    def _drop(self, days: DayRange, written: list[str]) -> None:
-        manifest = self.manifest
-        drops = [drop for drop in _drops(manifest) if not days.covers(drop.days)] + [Drop(manifest.version + 1, days)]
-        remaining = [batch for batch in manifest.batches if self._dropped_folders(batch, drops) != [batch]]
-        self._commit(batches=remaining + written, drops=[drop.to_json() for drop in drops])
+    def _drop(self, base: Manifest, days: DayRange, written: list[str]) -> None:
+        drops = [drop for drop in _drops(base) if not days.covers(drop.days)] + [Drop(base.version + 1, days)]
+        remaining = [batch for batch in base.batches if self._dropped_folders(batch, drops) != [batch]]
+        self._commit(base, batches=remaining + written, drops=[drop.to_json() for drop in drops])
         self._remove_own_obsolete()
 
     def _scan(self, manifest: Manifest) -> DataFrame:

@@ -1,11 +1,10 @@
 """Stored lookups: one typed, append-only table per lookup, with the columns of its first file."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from adlog.functions.names import folder_name_of
 from adlog.functions.text import identifier, literal
+from adlog.operators.aggregates import stack
 from adlog.operators.lookups import INTEGER_PREFIX
 from adlog.storage.tables import KeyedTable, Table, empty_frame
 
@@ -82,9 +81,7 @@ class LookupStore:
     def rows(self, *names: str) -> DataFrame:
         """The rows of the named lookups, or of all, as arrays of text."""
         chosen = [table for name, table in self.tables().items() if not names or name in names]
-        return reduce(
-            DataFrame.unionByName, (table.as_cells() for table in chosen), empty_frame(self.spark, ROW_SCHEMA)
-        )
+        return stack([empty_frame(self.spark, ROW_SCHEMA), *(table.as_cells() for table in chosen)])
 
 
 def distinct_names(header_names: list[str]) -> list[str]:

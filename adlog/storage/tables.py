@@ -3,7 +3,7 @@
 Every write goes to a new ``batch=...`` folder and counts once a small manifest names it, so a job that dies
 midway leaves the table as it was. Nothing is overwritten. A folder that no longer counts is removed only if
 this run wrote it; the others are reported by ``obsolete_folders`` for the owner of the storage to delete.
-One job at a time may write to a table.
+One job at a time may write to a table; of two overlapping writes, the later one fails.
 """
 
 import dataclasses
@@ -90,7 +90,7 @@ class Table:
         and their files are never changed.
         """
         if self.version == 0:
-            self._commit(adopted=adopt and Folder(self.spark, adopt).uri, follows=follows)
+            self._commit(Manifest(), adopted=adopt and Folder(self.spark, adopt).uri, follows=follows)
 
     def read(self) -> DataFrame:
         return self.read_with_batch().selectExpr(*self.columns)
@@ -116,19 +116,22 @@ class Table:
         """A SQL condition that holds for all rows that have left the table after ``version``; None if none have."""
         return "true" if self.manifest.replaced_at > version else None
 
-    def append(self, rows: DataFrame, **notes) -> None:
-        written = self._write(rows)
-        if written or notes:
-            self._commit(batches=self.manifest.batches + written, **notes)
+    def append(self, rows: DataFrame, follows: int | None = None) -> None:
+        """Add ``rows``. A progress mark given as ``follows`` is committed together with them."""
+        base = self.manifest
+        written = self._write(base, rows)
+        if written or follows is not None:
+            self._commit(base, batches=base.batches + written, follows=follows)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that repeating the call adds nothing."""
         self.append(rows.join(self.read().select(*key), list(key), "left_anti"))
 
-    def replace(self, rows: DataFrame, **notes) -> None:
+    def replace(self, rows: DataFrame, follows: int | None = None) -> None:
         """Make ``rows`` the whole content."""
-        written = self._write(rows)
-        self._commit(adopted=None, batches=written, drops=[], replaced_at=self.version + 1, **notes)
+        base = self.manifest
+        written = self._write(base, rows)
+        self._commit(base, adopted=None, batches=written, drops=[], replaced_at=base.version + 1, follows=follows)
         self._remove_own_obsolete()
 
     def compact(self) -> None:
@@ -164,16 +167,18 @@ class Table:
         """The rows as they are to be written."""
         return rows.to(self.row_type)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, base: Manifest, rows: DataFrame) -> list[str]:
         """Write a batch and return its name, or nothing if there were no rows."""
-        name = self.folder.new_name(f"batch={version_label(self.version + 1)}")
+        name = self.folder.new_name(f"batch={version_label(base.version + 1)}")
         batch = self._arrange(rows).selectExpr("*", f"'{name.removeprefix('batch=')}' AS batch")
         writer = batch.write.mode("append").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         writer.partitionBy("batch", *self.partition_by).parquet(self.folder.uri)
         return [name] if self.folder.exists(name) else []
 
-    def _commit(self, **changes) -> None:
-        manifest = dataclasses.replace(self.manifest, version=self.version + 1, schema=self.schema, **changes)
+    def _commit(self, base: Manifest, follows: int | None = None, **changes) -> None:
+        """Publish the version after ``base``. This fails if another job has done so in the meantime."""
+        follows = base.follows if follows is None else follows
+        manifest = dataclasses.replace(base, version=base.version + 1, schema=self.schema, follows=follows, **changes)
         self.folder.publish_text(_manifest_name(manifest.version), json.dumps(dataclasses.asdict(manifest)))
         self._manifest = manifest
 
@@ -204,9 +209,9 @@ class KeyedTable(Table):
             rows = keep_first(rows, self.key, ["batch DESC"])
         return rows.selectExpr(*self.columns)
 
-    def upsert(self, rows: DataFrame, **notes) -> None:
+    def upsert(self, rows: DataFrame, follows: int | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once. Now and then, shed the replaced rows."""
-        self.append(rows, **notes)
+        self.append(rows, follows)
         if len(self.manifest.batches) > self.MAX_BATCHES:
             self.compact()
 

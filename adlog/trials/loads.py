@@ -166,9 +166,10 @@ def ledger_append(spark: SparkSession, folder: str, run_time: datetime = RUN_TIM
 
 @query
 def standard_union_view(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Load the new Standard files; return the view MM_Standard over all advertiser tables."""
+    """Publish the view MM_Standard over all advertiser tables, load the new files, and return it refreshed."""
     data = Dataset(spark, folder)
     warehouse = data.trial_warehouse("standard_store", "handled_files", "advertisers")
+    warehouse.publish_views()
     load_and_record(warehouse, {STANDARD.name: data.files(STANDARD.name)}, run_time)
     warehouse.publish_views()
     return spark.table(STANDARD.view_name)

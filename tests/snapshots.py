@@ -186,6 +186,9 @@ class _Maker:
             )
             for _ in range(400)
         ]
+        for number, row in enumerate(rows[:80]):
+            again = row["conversion_date"] + timedelta(seconds=self.pick([0, 1, 299, 300, 301]))
+            rows.append(row | {"conversion_id": f"again{number}", "conversion_date": again})
         return _unique(rows, "conversion_id")
 
     def rich_store(self) -> list[dict]:

@@ -20,7 +20,9 @@ def test_query_equals_plain_sql(spark, request, snapshot, name):
     expected = database_of(folder).execute(plain_sql(name))
     result = QUERIES[name](spark, folder)
     assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows or snapshot != "awkward", "the edge cases must give every query something to return"
+    assert_same_rows(result, rows)
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED)))

@@ -61,12 +61,15 @@ def test_a_batch_without_a_manifest_never_counts(spark, tmp_path, monkeypatch):
     assert table.obsolete_folders() == [f"file:{abandoned}"]
 
 
-def test_of_two_writers_of_one_version_the_second_fails(spark, tmp_path):
-    folder = Folder(spark, tmp_path)
-    folder.publish_text("1.json", "first")
+def test_of_two_overlapping_writes_the_later_one_fails(spark, tmp_path):
+    class Overtaken(Table):
+        def _arrange(self, rows):
+            Table(spark, tmp_path, "id BIGINT").append(spark.range(1))
+            return rows
+
     with pytest.raises(FileExistsError):
-        folder.publish_text("1.json", "second")
-    assert folder.read_text("1.json") == "first"
+        Overtaken(spark, tmp_path, "id BIGINT").append(spark.range(5))
+    assert Table(spark, tmp_path, "id BIGINT").read().count() == 1
 
 
 def test_days_written_by_this_run_are_removed_and_the_rest_is_not_rewritten(spark, tmp_path, events):

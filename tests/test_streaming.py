@@ -29,8 +29,8 @@ def test_a_crash_after_any_table_write_loses_and_doubles_nothing(spark, awkward,
     start, commit = Progress.start, Table._commit
     starts, crashed = [], set()
 
-    def commit_then_crash(table, **changes):
-        commit(table, **changes)
+    def commit_then_crash(table, base, **changes):
+        commit(table, base, **changes)
         if len(starts) == 2 and table.path not in crashed:
             crashed.add(table.path)
             raise RuntimeError("rehearsed crash")

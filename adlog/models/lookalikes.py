@@ -10,7 +10,6 @@ from adlog.operators.joins import join_lookup
 from adlog.operators.users import PAIR, of_known_users, user_conversions, user_touches
 from adlog.storage.scratch import checkpoint
 
-SIGNATURE_TRAITS = 10
 # Imagined converters of average taste, which keep one or two real ones from making a trait look telling.
 SMOOTHING = 3
 MIN_LIFT = 1.2
@@ -21,10 +20,10 @@ def lookalike_audience(spark: SparkSession, folder: str, audience_size: int = 10
     """Rank, per advertiser, the users it has not reached by how much they behave like its converters.
 
     A trait is something a user did: seeing or clicking an ad on a site, or a kind of rich-media interaction.
-    An advertiser's signature is the few traits most over-represented among its converters. A user's score is
+    An advertiser's signature is the traits clearly over-represented among its converters. A user's score is
     the summed log lift of the signature traits they have, damped by how many traits they have in all, and
-    ``best_trait`` is the one that contributes most. Users reach advertisers only through those traits, so the
-    work does not grow as users times advertisers.
+    ``best_trait`` is the one that contributes most. A user meets an advertiser only through a shared trait, and
+    the best ``audience_size`` users of each advertiser are returned.
     """
     data = Dataset(spark, folder)
     interactions = of_known_users(data.rich, "interaction_date")
@@ -60,7 +59,7 @@ def lookalike_audience(spark: SparkSession, folder: str, audience_size: int = 10
 
 
 def _signatures(traits: DataFrame, converters: DataFrame) -> DataFrame:
-    """Each advertiser's most telling traits, with their log lift as ``weight``.
+    """Each advertiser's telling traits, with their log lift as ``weight``.
 
     What a converter did only with the advertiser's own ads is left out: it would describe the media plan, and
     no unreached user could share it.
@@ -68,11 +67,6 @@ def _signatures(traits: DataFrame, converters: DataFrame) -> DataFrame:
     overall = summarize(traits, ["trait"], f"count(*) / {traits.count() or 1} AS usual_share")
     elsewhere = traits.join(converters, "user_id").where("NOT only_with <=> advertiser_id")
     counts = summarize(elsewhere, ["advertiser_id", "trait"], "count(*) AS observed").join(overall, "trait")
-    lifted = counts.selectExpr(
-        "*",
-        f"(observed + {SMOOTHING}) / (usual_share * sum(observed) OVER (PARTITION BY advertiser_id) + {SMOOTHING})"
-        " AS lift",
-    ).where(f"lift >= {MIN_LIFT}")
-    place = "row_number() OVER (PARTITION BY advertiser_id ORDER BY observed * ln(lift) DESC, trait) AS place"
-    ranked = lifted.selectExpr("advertiser_id", "trait", "ln(lift) AS weight", place)
-    return ranked.where(f"place <= {SIGNATURE_TRAITS}")
+    expected = "usual_share * sum(observed) OVER (PARTITION BY advertiser_id)"
+    lifted = counts.selectExpr("*", f"(observed + {SMOOTHING}) / ({expected} + {SMOOTHING}) AS lift")
+    return lifted.where(f"lift >= {MIN_LIFT}").selectExpr("advertiser_id", "trait", "ln(lift) AS weight")

@@ -1,6 +1,5 @@
 """Text files with a header each, held as numbered lines so that no task needs a whole file."""
 
-import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,6 +14,7 @@ from adlog.operators.aggregates import stack, summarize
 from adlog.operators.joins import join_lookup
 from adlog.session import compact_listing
 from adlog.sources.landing import list_entries
+from adlog.storage.folders import literal_path
 from adlog.storage.scratch import Scratch, checkpoint
 
 FILES_PER_READ = 10_000
@@ -98,9 +98,8 @@ def read_text_files(scratch: Scratch, paths: Mapping[str, str]) -> TextFiles:
     before it, so numbering shuffles only one row per split.
     """
     spark = scratch.spark
-    patterns = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths.values()]
     with compact_listing(spark):
-        text = spark.read.text(patterns, lineSep="\n").selectExpr(
+        text = spark.read.text(list(map(literal_path, paths.values())), lineSep="\n").selectExpr(
             "_metadata.file_path AS part",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS place",

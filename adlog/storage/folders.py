@@ -1,10 +1,16 @@
 """Small metadata operations on whichever file system Spark is configured for."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take brackets and stars in it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a Hadoop file system. Names passed to its methods are relative to it."""
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from adlog.functions.text import identifier
 from adlog.operators.dedup import keep_first
 from adlog.session import compact_listing
-from adlog.storage.folders import Folder
+from adlog.storage.folders import Folder, literal_path
 
 MANIFESTS = "_manifests"
 MAX_ROWS_PER_FILE = 10_000_000
@@ -152,7 +152,7 @@ class Table:
         if manifest.batches:
             reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
             with compact_listing(self.spark):
-                rows = reader.parquet(*(self.folder / name for name in manifest.batches))
+                rows = reader.parquet(*(literal_path(self.folder / name) for name in manifest.batches))
         else:
             rows = empty_frame(self.spark, schema)
         if manifest.adopted:

@@ -265,6 +265,7 @@ def test_two_days_with_a_crash_and_a_refetched_archive(spark, tmp_path, last_ste
     before = files_under(tmp_path)
     warehouse = run_daily(spark, landing, root, date(2024, 7, 15))
     assert rows_of(spark.sql("SELECT event_id FROM MM_Standard")) == [("a",), ("b",)]
-    listed = rows_of(warehouse.to_delete.read().selectExpr("substring_index(path, '/', -1)", "reason"))
-    assert listed == [("event_day=2024-01-15", "obsolete"), ("loose_Standard_240116.csv", "expired")]
+    expired, obsolete = rows_of(warehouse.to_delete.read().select("reason", "path"))
+    assert expired == ("expired", f"file:{landing}/Standard/loose_Standard_240116.csv")
+    assert obsolete[0] == "obsolete" and rows_of(spark.read.parquet(obsolete[1]).select("event_id")) == [("old",)]
     assert before.items() <= files_under(tmp_path).items()

@@ -30,11 +30,11 @@ def ids(table: EventTable) -> str:
 
 
 def test_a_missing_table_is_empty_and_creating_it_again_keeps_its_rows(spark, tmp_path):
-    table = Table(spark, tmp_path / "t", "id BIGINT")
+    table = Table(spark, tmp_path / "t [1]", "id BIGINT")
     assert table.read().dtypes == [("id", "bigint")] and table.read().count() == 0
     table.create()
     table.append(spark.range(3))
-    Table(spark, tmp_path / "t", "id BIGINT").create()
+    Table(spark, table.path, "id BIGINT").create()
     assert table.read().count() == 3
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlog.operators.aggregates import summarize
+from adlog.operators.sizing import estimated_bytes, measured_bytes
 from adlog.storage.scratch import checkpoint
 
 # The planner's estimates count compressed bytes, so they are trusted up to a lower size than measured ones.
@@ -26,9 +27,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     The lookup is broadcast only after a check of its size; a larger one is joined by shuffle, with the
     dominant keys salted. ``how`` is an inner, left, left semi or left anti join.
     """
-    if _estimated_bytes(lookup) > MAX_ESTIMATED_BYTES:
+    if estimated_bytes(lookup) > MAX_ESTIMATED_BYTES:
         lookup = checkpoint(lookup)
-        if _measured_bytes(lookup) > MAX_MEASURED_BYTES:
+        if measured_bytes(lookup) > MAX_MEASURED_BYTES:
             return _salted_join(rows, lookup, list(key), how)
     return rows.join(F.broadcast(lookup), list(key), how)
 
@@ -48,14 +49,6 @@ def possibly_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Da
     return probed.where(f"({bits}) & ~filter_bits = 0").drop("key_hash", "filter_word", "filter_bits")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _measured_bytes(rows: DataFrame) -> int:
-    return rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-
-
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
     """Each of the largest keys is cut into as many parts as it needs, and only its lookup row is copied."""
     sizes = summarize(rows, key, f"int(count(*) DIV {ROWS_PER_SALT}) AS last_salt").where("last_salt > 0")

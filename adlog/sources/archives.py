@@ -22,6 +22,7 @@ from adlog.functions.text import header_text
 from adlog.operators.aggregates import summarize
 from adlog.operators.dedup import keep_first
 from adlog.operators.joins import join_lookup
+from adlog.operators.sizing import evened_out
 from adlog.session import task_count
 from adlog.sources.landing import open_file_system
 from adlog.sources.text_files import TextFiles, unhandled
@@ -136,7 +137,7 @@ def unpack(files: DataFrame, scratch: Scratch) -> Unpacked:
         )
     )
     lines = inflated.where("kind = 'line'").select("archive_name", "file_name", "line_no", "feed", "line")
-    return Unpacked(_verdicts(summary), members, lines)
+    return Unpacked(_verdicts(summary), members, evened_out(lines, "file_name", "line_no"))
 
 
 def _verdicts(inflated: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from adlog.functions.names import base_name, is_loadable, parent_folder
 from adlog.functions.text import header_text, literal, percent_decoded
 from adlog.operators.aggregates import stack, summarize
 from adlog.operators.joins import join_lookup
+from adlog.operators.sizing import evened_out
 from adlog.session import compact_listing
 from adlog.sources.landing import list_entries
 from adlog.storage.folders import literal_path
@@ -110,7 +111,7 @@ def read_text_files(scratch: Scratch, paths: Mapping[str, str]) -> TextFiles:
     splits = scratch.stage(_numbered_splits(scanned, names), "splits")
 
     shifts = splits.selectExpr("part", "split_start", "file_name", "first_line_no - first.place AS shift")
-    lines = join_lookup(scanned, shifts, ["part", "split_start"])
+    lines = join_lookup(evened_out(scanned, "place"), shifts, ["part", "split_start"])
     index = summarize(
         stack([splits, names]),
         ["file_name"],

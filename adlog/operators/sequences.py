@@ -9,13 +9,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adlog.functions.times import MINUTE, period_number
 from adlog.operators.aggregates import summarize
+from adlog.session import task_count
+from adlog.storage.scratch import checkpoint
 
 SLICE_SECONDS = 15 * MINUTE
 SLICE_TO_LOOKBACK = 6
 
+# A slice is crowded if it has this many rows, and several times those of the last of the busiest slices.
+CROWDED_ROWS = 10_000
+CROWDED_FACTOR = 4
+BUSIEST_SLICES = 200
+MAX_PARTS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Running:
@@ -51,10 +60,10 @@ def with_running(rows: DataFrame, key: Sequence[str], ties: Sequence[str], **agg
 
     Each slice is summed up before the shuffle. A window over those summaries, of which a key has at most one
     per slice of the calendar, tells every slice what lies beyond it; a window inside the slice adds the rest.
-    The key must not be null.
+    No column of the key may be null.
     """
     cell = [*key, "slice"]
-    sliced = rows.selectExpr("*", f"second DIV {SLICE_SECONDS} AS slice")
+    sliced = _sliced(rows, [*key, "second", *ties])
     summaries = summarize(sliced, cell, *(f"{run.function}({run.value}) AS {name}" for name, run in aggregates.items()))
     beyond = summaries.selectExpr(
         *cell, *(f"{run.over(name, key, ['slice'])} AS far_{name}" for name, run in aggregates.items())
@@ -69,16 +78,17 @@ def with_running(rows: DataFrame, key: Sequence[str], ties: Sequence[str], **agg
     )
 
 
-def with_recent(rows: DataFrame, key: Sequence[str], ties: Sequence[str], lookback: int, **functions: str) -> DataFrame:
+def with_recent(seconds: DataFrame, key: Sequence[str], lookback: int, **functions: str) -> DataFrame:
     """Add window ``functions`` that are sure to see a key's rows of the last ``lookback`` seconds.
 
-    They may see older rows too, so the caller compares times. The rows at the end of a slice are lent to the
-    next one, which takes a single shuffle. The key may be null.
+    ``seconds`` has one row per key and second, which bounds a slice. The functions may see older rows too, so
+    the caller compares times. The rows at the end of a slice are lent to the next, which takes a single shuffle.
     """
     length = SLICE_TO_LOOKBACK * lookback
     own = period_number("second", length)
-    lent = rows.selectExpr("*", f"explode(sequence({own}, {period_number(f'second + {lookback}', length)})) AS slice")
-    window = f"PARTITION BY {', '.join(key)}, slice ORDER BY {', '.join(['second', *ties])}"
+    reached = period_number(f"second + {lookback}", length)
+    lent = seconds.selectExpr("*", f"explode(sequence({own}, {reached})) AS slice")
+    window = f"PARTITION BY {', '.join(key)}, slice ORDER BY second"
     looked = lent.selectExpr("*", *(f"{function} OVER ({window}) AS {name}" for name, function in functions.items()))
     return looked.where(f"slice = {own}").drop("slice")
 
@@ -94,3 +104,24 @@ def with_run_start(periods: DataFrame, key: Sequence[str], gap: int) -> DataFram
     continues = f"first_second - lag(last_second) {window} <= {gap}"
     marked = periods.selectExpr("*", f"if({continues}, NULL, first_second) AS new_run")
     return marked.selectExpr(*periods.columns, f"max(new_run) {window} AS run_start")
+
+
+def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``slice``, a number that never falls along a key's history.
+
+    A slice is a stretch of time. One that stands out from all others, as after a flood of copies with a single
+    time, is cut further into ranges of ``order``. Finding those takes a count per slice and shuffles no rows.
+    """
+    sliced = rows.selectExpr("*", f"second DIV {SLICE_SECONDS} * {MAX_PARTS} AS slice")
+    busiest = summarize(sliced, ["slice"], "count(*) AS size").orderBy(F.desc("size")).take(BUSIEST_SLICES)
+    usual = busiest[-1].size if len(busiest) == BUSIEST_SLICES else 0
+    crowded = [str(row.slice) for row in busiest if row.size > max(CROWDED_ROWS, CROWDED_FACTOR * usual)]
+    if not crowded:
+        return sliced
+
+    # Row ids and range bounds would come out differently after a failure, so both are pinned.
+    in_crowd = f"slice IN ({', '.join(crowded)})"
+    numbered = checkpoint(sliced.where(in_crowd).selectExpr("*", "monotonically_increasing_id() AS row_id"))
+    ranges = numbered.repartitionByRange(min(4 * task_count(rows.sparkSession), MAX_PARTS), *order, "row_id")
+    parts = checkpoint(ranges.selectExpr(*rows.columns, "slice + spark_partition_id() AS slice"))
+    return sliced.where(f"NOT {in_crowd}").union(parts)

@@ -56,14 +56,14 @@ def merge_advertiser_tables(warehouse: Warehouse) -> DataFrame:
     taken = summarize(rivals, key, "count(*) AS taken")
     rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY old_table, event_id)"
     outcome = f"if(taken IS NULL AND {rank} = 1, 'moved', 'dropped') AS outcome"
-    judged = checkpoint(misplaced.join(taken, key, "left").selectExpr("*", outcome))
+    decided = checkpoint(misplaced.join(taken, key, "left").selectExpr("*", outcome))
 
     if losing:
         rewritten = DayRange(first, last, frozenset(losing))
         kept = staying.where(rewritten.condition).selectExpr(*STANDARD.stored_columns)
-        moved = judged.where("outcome = 'moved'").selectExpr(*STANDARD.stored_columns)
+        moved = decided.where("outcome = 'moved'").selectExpr(*STANDARD.stored_columns)
         warehouse.standard.replace_days(rewritten, kept.union(moved))
-    return judged.selectExpr("old_table", "event_id", "event_date", "adv_table AS new_table", "outcome")
+    return decided.selectExpr("old_table", "event_id", "event_date", "adv_table AS new_table", "outcome")
 
 
 def refresh_daily_counts(warehouse: Warehouse) -> None:

@@ -116,8 +116,8 @@ def multi_touch_attribution(spark: SparkSession, folder: str, lookback_days: int
 
     Time is cut into frames as long as the lookback, and each touch is also placed in the following frame. A
     conversion's touches are then those of its own frame up to its offset and the lent ones from its offset on:
-    two running sums. Two more, the other way round, hand the shares back to the touches. Nothing is ever
-    subtracted, so a huge revenue cannot blur a small one.
+    two running sums. Two more, in the opposite direction, hand the shares back to the touches. Nothing is
+    ever subtracted, so a huge revenue cannot blur a small one.
     """
     data = Dataset(spark, folder)
     length = lookback_days * DAY

@@ -8,8 +8,9 @@ from adlog.functions.events import CLICKS, IMPRESSIONS, IS_CLICK, IS_IMPRESSION
 from adlog.functions.times import HOUR, MINUTE, period_number
 from adlog.operators.aggregates import stack, summarize
 from adlog.operators.joins import possibly_among
-from adlog.operators.sequences import with_recent
+from adlog.operators.sequences import before, with_running
 from adlog.operators.users import of_known_users, user_touches
+from adlog.storage.scratch import checkpoint
 
 SUSPICIONS = {
     "burst": "peak_events >= 10",
@@ -47,16 +48,19 @@ def invalid_traffic(spark: SparkSession, folder: str) -> DataFrame:
 @query
 def double_fired_conversions(spark: SparkSession, folder: str, within_seconds: int = 5 * MINUTE) -> DataFrame:
     """Find conversions that a reloaded page reported again under a new id, which no key can catch."""
-    conversions = of_known_users(Dataset(spark, folder).conversions, "conversion_date")
-    followed = with_recent(
-        conversions,
-        key=["user_id", "advertiser_id", "conversion_tag_id", "order_id", "revenue"],
-        ties=["conversion_id"],
-        lookback=within_seconds,
-        previous_id="lag(conversion_id)",
-        previous_second="lag(second)",
+    # As fields of a struct, nulls equal each other.
+    conversions = of_known_users(Dataset(spark, folder).conversions, "conversion_date").selectExpr(
+        "user_id", "struct(advertiser_id, conversion_tag_id, order_id, revenue) AS sale", "second", "conversion_id"
+    )
+    followed = with_running(
+        conversions, ["user_id", "sale"], ["conversion_id"], previous=before("max", "struct(second, conversion_id)")
+    )
+    repeats = followed.selectExpr(
+        "conversion_id",
+        "previous.conversion_id AS previous_id",
+        "second - previous.second AS gap_seconds",
+        "sale.revenue",
     )
-    repeats = followed.selectExpr("conversion_id", "previous_id", "second - previous_second AS gap_seconds", "revenue")
     return repeats.where(f"gap_seconds <= {within_seconds}")
 
 
@@ -67,14 +71,14 @@ def click_impression_match(spark: SparkSession, folder: str, within_seconds: int
     key = ["user_id", "placement_id", "entity_id"]
     touches = user_touches(standard).selectExpr("*", f"{period_number('second', within_seconds)} AS period")
     near_clicks = touches.where(IS_CLICK).selectExpr(*key, "explode(array(period - 1, period)) AS period")
-    followed = with_recent(
-        possibly_among(touches, near_clicks, [*key, "period"]),
+    click = ["adv_table", "event_id", "event_date"]
+    nearby = possibly_among(touches, near_clicks, [*key, "period"]).selectExpr(*key, *click, "second", "event_type_id")
+    followed = with_running(
+        checkpoint(nearby),
         key,
         ties=["event_type_id"],
-        lookback=within_seconds,
-        shown=f"max(if({IS_IMPRESSION}, struct(second, event_id), NULL))",
+        shown=before("max", f"if({IS_IMPRESSION}, struct(second, event_id), NULL)"),
     )
-    click = ["adv_table", "event_id", "event_date"]
     in_time = f"second - shown.second <= {within_seconds}"
     matched = followed.where(IS_CLICK).selectExpr(
         *click,

@@ -109,11 +109,11 @@ def frequency_cap_excess(spark: SparkSession, folder: str, cap: int = 3) -> Data
     # The cap is used up within the last few seconds that saw an impression, so no sliding sum is needed.
     earlier = {f"earlier_{back}": f"lag(struct(second, served), {back})" for back in range(1, cap + 1)}
     used = " + ".join(f"if(second - {name}.second < {DAY}, {name}.served, 0)" for name in earlier)
-    judged = with_recent(seconds, ["user_id", "campaign_id"], [], DAY, **earlier).selectExpr(
+    counted = with_recent(seconds, ["user_id", "campaign_id"], DAY, **earlier).selectExpr(
         "*", f"greatest(served - greatest({cap} - ({used}), 0), 0) AS excess"
     )
     return summarize(
-        judged,
+        counted,
         ["campaign_id", "event_day"],
         "sum(served) AS impressions",
         "sum(excess) AS excess_impressions",

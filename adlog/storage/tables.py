@@ -29,8 +29,8 @@ class Manifest:
     """What a table consists of at one version.
 
     ``adopted`` is an outside Parquet table that counts as the oldest batch, ``drops`` are the day ranges that
-    no longer count, ``replaced_at`` is the last version that replaced all rows, and ``follows`` is the
-    version of another table that a summary has caught up with.
+    no longer count, ``replaced_at`` is the last version that replaced all rows, and ``follows`` marks how far
+    the table has caught up with its source: a version of another table, or the number of a streaming batch.
     """
 
     version: int = 0
@@ -90,7 +90,7 @@ class Table:
         and their files are never changed.
         """
         if self.version == 0:
-            self._commit(Manifest(), adopted=adopt and Folder(self.spark, adopt).uri, follows=follows)
+            self._commit(Manifest(), adopted=adopt and self._adoptable(adopt), follows=follows)
 
     def read(self) -> DataFrame:
         return self.read_with_batch().selectExpr(*self.columns)
@@ -147,6 +147,14 @@ class Table:
         """Folders that earlier runs wrote and that no longer count. They are safe to delete."""
         return [self.folder / name for name in self._obsolete()]
 
+    def _adoptable(self, path: str) -> str:
+        source = Folder(self.spark, path)
+        if not source.exists():
+            raise FileNotFoundError(f"there is no table to adopt at {source.uri}")
+        if (source / "").startswith(self.folder / "") or (self.folder / "").startswith(source / ""):
+            raise ValueError(f"{source.uri} overlaps the table's own folder, so its rows would count twice")
+        return source.uri
+
     def _scan(self, manifest: Manifest) -> DataFrame:
         schema = f"{self.schema}, batch STRING"
         if manifest.batches:

@@ -66,8 +66,11 @@ class Warehouse:
 
     def create(self, adopt: dict[str, str] | None = None) -> Self:
         """Create the core tables that are missing. ``adopt`` maps their names to Parquet tables to start from."""
+        adopt = adopt or {}
+        if unknown := sorted(adopt.keys() - self.core_tables.keys()):
+            raise ValueError(f"cannot adopt {', '.join(unknown)}; the tables are {', '.join(self.core_tables)}")
         for name, table in self.core_tables.items():
-            table.create(adopt=(adopt or {}).get(name))
+            table.create(adopt=adopt.get(name))
         self.quarantine.create()
         return self
 

@@ -31,7 +31,7 @@ def ingest_deliveries(
 ) -> StreamingQuery:
     """Load a stream of zipped event deliveries, each a ``file_name`` and its ``content``.
 
-    Names are judged against ``handled``, the ledger from before the stream began, so that the outcome does
+    Names are checked against ``handled``, the ledger from before the stream began, so that the outcome does
     not depend on the order of arrival. Lookup archives are left to the daily run.
     """
 

@@ -1,4 +1,4 @@
-"""Models are judged on rows they never saw, and on effects planted in made-up logs."""
+"""Models are scored on rows they never saw, and on effects planted in made-up logs."""
 
 import random
 from collections import Counter, defaultdict

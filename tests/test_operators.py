@@ -7,12 +7,13 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from adlog.operators import joins
+from adlog.catalog import all_queries
+from adlog.operators import joins, sequences
 from adlog.operators.components import connected_components
 from adlog.operators.sequences import SLICE_SECONDS, after, before, with_recent, with_running
 from adlog.reports.attribution import markov_attribution
 from adlog.reports.households import household_components
-from tests.compare import assert_same_rows, physical_plan, rows_of
+from tests.compare import assert_same_rows, connect, expected_rows, physical_plan, rows_of
 from tests.snapshots import read_snapshot
 
 
@@ -24,8 +25,10 @@ def sequence(spark):
     return rows, spark.createDataFrame(rows, "key STRING, second BIGINT, tie INT, value INT")
 
 
-def test_running_aggregates_cross_slices(sequence):
+@pytest.mark.parametrize("crowded_rows", [sequences.CROWDED_ROWS, 32, 0])
+def test_running_aggregates_cross_slices(sequence, monkeypatch, crowded_rows):
     rows, frame = sequence
+    monkeypatch.setattr(sequences, "CROWDED_ROWS", crowded_rows)
 
     def values(row, earlier):
         side = [other for other in rows if other != row and (other < row) == earlier]
@@ -41,12 +44,41 @@ def test_running_aggregates_cross_slices(sequence):
     assert_same_rows(result, expected)
 
 
+def test_a_flood_of_copies_in_one_second_is_shared_among_tasks(spark):
+    copies = spark.range(60_000).selectExpr("'a' AS key", "if(id % 3 = 0, id * 100, 7) AS second")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        numbered = with_running(copies, ["key"], [], earlier=before("sum", "1"))
+        rows = numbered.selectExpr("earlier", "second", "spark_partition_id() AS task").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [(row.earlier, row.second) for row in sorted(rows)] == list(enumerate(sorted(row.second for row in rows)))
+    assert max(Counter(row.task for row in rows).values()) < 20_000
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "user_timeline",
+        "last_touch_attribution",
+        "multi_touch_attribution",
+        "conversion_paths",
+        "click_impression_match",
+        "double_fired_conversions",
+    ],
+)
+def test_cutting_crowded_slices_changes_no_result(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(sequences, "CROWDED_ROWS", 10)
+    assert_same_rows(all_queries()[name](spark, awkward), expected_rows(connect(awkward), name))
+
+
 def test_recent_rows_are_seen_across_slices(sequence):
     rows, frame = sequence
     lookback = SLICE_SECONDS // 6
-    result = with_recent(frame, ["key"], ["tie"], lookback, previous="lag(struct(second, tie))")
-    expected = [(b[2], a[2]) for a, b in pairwise(sorted(rows)) if a[0] == b[0] and b[1] - a[1] <= lookback]
-    assert_same_rows(result.where(f"second - previous.second <= {lookback}").select("tie", "previous.tie"), expected)
+    result = with_recent(frame.select("key", "second").distinct(), ["key"], lookback, previous="lag(second)")
+    neighbours = pairwise(sorted({row[:2] for row in rows}))
+    expected = [(*b, a[1]) for a, b in neighbours if a[0] == b[0] and b[1] - a[1] <= lookback]
+    assert_same_rows(result.where(f"second - previous <= {lookback}"), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -15,6 +15,7 @@ from adlog.storage.folders import Folder
 from adlog.storage.scratch import Scratch, shared_folder
 from adlog.storage.spreading import spread_by_day
 from adlog.storage.tables import KeyedTable, Table
+from adlog.storage.warehouse import Warehouse
 from tests.compare import files_under, rows_of
 from tests.snapshots import event, write_snapshot
 
@@ -137,6 +138,13 @@ def test_an_adopted_table_is_never_touched(spark, tmp_path, events):
     assert files_under(tmp_path / "snapshot") == before
 
 
+def test_a_mistaken_adoption_is_refused(spark, tmp_path):
+    for adopt in ({"standard_store": tmp_path / "missing"}, {"standard_store": tmp_path}, {"typo": tmp_path}):
+        with pytest.raises((FileNotFoundError, ValueError)):
+            Warehouse(spark, tmp_path / "warehouse").create(adopt)
+    assert not files_under(tmp_path)
+
+
 def test_one_day_or_advertiser_is_read_without_opening_the_others(spark, tmp_path, events):
     table = EventTable(spark, tmp_path / "t")
     table.append(events)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from adlog.catalog import all_queries
-from adlog.operators import joins, sequences
+from adlog.operators import joins, sequences, sizing
 from adlog.operators.components import connected_components
 from adlog.operators.sequences import SLICE_SECONDS, after, before, with_recent, with_running
 from adlog.reports.attribution import markov_attribution
@@ -103,6 +103,16 @@ def test_the_bloom_filter_never_loses_a_match_however_crowded(spark, monkeypatch
     assert len(set(passed)) == len(passed) <= most_passed
 
 
+def test_only_a_scan_with_too_few_splits_is_evened_out(spark, large, monkeypatch):
+    lines = spark.read.parquet(f"{large}/standard_lines.parquet")
+    sizes = sizing.evened_out(lines, "file_name", "line_no").selectExpr("spark_partition_id() AS task").groupBy("task")
+    counts = [count for _, count in sizes.count().collect()]
+    assert sum(counts) == lines.count() and max(counts) < 1.2 * sum(counts) / spark.sparkContext.defaultParallelism
+
+    monkeypatch.setattr(sizing, "SPLIT_BYTES", 1000)
+    assert sizing.evened_out(lines, "file_name", "line_no") is lines
+
+
 def groups_of(nodes, edges) -> set[frozenset]:
     group = {node: {node} for node in nodes}
     for a, b in edges:

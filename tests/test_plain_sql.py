@@ -1,6 +1,6 @@
 """Every query that SQL can state must equal its plain SQL: on real tables, on edge cases and on no rows."""
 
-from functools import cache
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,19 +10,41 @@ from tests.compare import assert_same_rows, connect
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if plain_sql(name)]
 
-database_of = cache(connect)
 
+@pytest.fixture(scope="module", params=["small", "awkward", "empty"])
+def snapshot(request) -> str:
+    return request.param
 
-@pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("snapshot", ["small", "awkward", "empty"])
-def test_query_equals_plain_sql(spark, request, snapshot, name):
+
+@pytest.fixture(scope="module")
+def database(request, snapshot):
+    return connect(request.getfixturevalue(snapshot))
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, snapshot):
+    """The columns and rows of the selected queries. Tiny jobs leave most cores idle, so several run at once."""
     folder = request.getfixturevalue(snapshot)
-    expected = database_of(folder).execute(plain_sql(name))
-    result = QUERIES[name](spark, folder)
-    assert result.columns == [column[0] for column in expected.description]
-    rows = expected.fetchall()
-    assert rows or snapshot != "awkward", "the edge cases must give every query something to return"
-    assert_same_rows(result, rows)
+    tests = [item for item in request.session.items if item.originalname == test_query_equals_plain_sql.__name__]
+    names = [item.callspec.params["name"] for item in tests if item.callspec.params["snapshot"] == snapshot]
+
+    def run(name: str) -> tuple[list[str], list]:
+        result = QUERIES[name](spark, folder)
+        return result.columns, result.collect()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_plain_sql(snapshot, database, results, name):
+    columns, rows = results[name].result()
+    statement = database.execute(plain_sql(name))
+    assert columns == [column[0] for column in statement.description]
+    expected = statement.fetchall()
+    assert expected or snapshot != "awkward", "the edge cases must give every query something to return"
+    assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED)))

@@ -1,5 +1,6 @@
 """Spark session set-up, and running independent jobs side by side."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,18 +29,27 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in this one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use where the work per row, not the bytes shuffled, sets the cost."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks to use where the work per row, not the bytes shuffled, sets the cost.
+
+    A cluster may grow beyond the cores it has now, so there the number of shuffle partitions counts too.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 @contextmanager
 def compact_listing(spark: SparkSession) -> Iterator[None]:
-    """While opening many paths, list them in one task per core instead of Spark's one task per path."""
+    """While opening many paths, list them in ``task_count`` tasks instead of Spark's one task per path."""
     if spark.conf.get(LISTING_TASKS, None) is not None:
         yield
         return
-    spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    spark.conf.set(LISTING_TASKS, task_count(spark))
     try:
         yield
     finally:

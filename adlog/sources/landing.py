@@ -54,7 +54,7 @@ def watch_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_files(entries: DataFrame) -> DataFrame:
     """The files among ``entries`` and all those below its folders, which are walked in parallel."""
-    folders = entries.where("is_folder").repartition(entries.sparkSession.sparkContext.defaultParallelism, "path")
+    folders = entries.where("is_folder").repartition(task_count(entries.sparkSession), "path")
     return entries.unionByName(_entries_under(folders, recursive=True)).where("NOT is_folder")
 
 

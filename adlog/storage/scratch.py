@@ -1,11 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import re
 import tempfile
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlog.session import is_local
 from adlog.storage.folders import Folder
 
 # Small row groups let many tasks read what a single task had to write, such as one huge archive member.
@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="adlog-")
     if not in_use:

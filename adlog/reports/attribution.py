@@ -19,6 +19,10 @@ from adlog.storage.scratch import checkpoint
 
 LOOKBACK_DAYS = 30
 
+# A frame of multi-touch attribution, and the roles that a row can have in it, in their order within one second.
+FRAME = (*PAIR, "frame")
+OWN_TOUCH, CONVERSION, LENT_TOUCH = 0, 1, 2
+
 
 def last_touches(standard: DataFrame, conversions: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Every conversion with its ``touch_type``, its ``winner`` and the ``lag_seconds`` between the two.
@@ -121,67 +125,25 @@ def multi_touch_attribution(spark: SparkSession, folder: str, lookback_days: int
     """
     data = Dataset(spark, folder)
     length = lookback_days * DAY
-    own, conversion, lent = 0, 1, 2
-    framed = (
-        touches_and_conversions(data.standard, data.conversions)
-        .selectExpr("*", f"explode(if(is_conversion, array({conversion}), array({own}, {lent}))) AS role")
-        .selectExpr(
-            *PAIR,
-            f"{period_number('second', length)} + int(role = {lent}) AS frame",
-            f"pmod(second, {length}) AS second",
-            "role",
-            "is_conversion",
-            "site_id",
-            "revenue",
-        )
-    )
-    key = [*PAIR, "frame"]
     # A touch's weight doubles with every week, counted from the start of the frame it stands in.
-    weight = f"pow(2, (second - if(role = {lent}, {length}, 0)) / {WEEK})"
-    measured = with_running(
-        possibly_among(framed, framed.where("is_conversion"), key),
-        key,
-        ["role"],
-        own_count=before("sum", f"if(role = {own}, 1, NULL)"),
-        own_weight=before("sum", f"if(role = {own}, {weight}, NULL)"),
-        conversions_before=before("sum", f"if(role = {conversion}, 1, NULL)"),
-        lent_count=after("sum", f"if(role = {lent}, 1, NULL)"),
-        lent_weight=after("sum", f"if(role = {lent}, {weight}, NULL)"),
-        conversions_after=after("sum", f"if(role = {conversion}, 1, NULL)"),
-    )
-    involved = measured.where(
-        f"""CASE role WHEN {own} THEN conversions_after
-                      WHEN {lent} THEN conversions_before
-                      ELSE own_count + lent_count END > 0"""
-    )
-    shares = {
-        "even_share": "1 / (own_count + lent_count)",
-        "share_per_weight": "1 / (own_weight + lent_weight)",
-        "even_revenue": "double(revenue) / (own_count + lent_count)",
-    }
-    offered = checkpoint(
-        involved.selectExpr(
-            *key,
-            "second",
-            "role",
-            "site_id",
-            *(f"if(role = {conversion}, {share}, NULL) AS {name}" for name, share in shares.items()),
-        )
-    )
+    weight = f"pow(2, (second - if(role = {LENT_TOUCH}, {length}, 0)) / {WEEK})"
+    offers = checkpoint(_with_offers(_framed(touches_and_conversions(data.standard, data.conversions), length), weight))
+
+    shares = ("even_share", "share_per_weight", "even_revenue")
     credited = with_running(
-        offered,
-        key,
+        offers,
+        FRAME,
         ["role"],
         **{f"{name}_before": before("sum", name) for name in shares},
         **{f"{name}_after": after("sum", name) for name in shares},
     )
-    credit = {name: f"if(role = {own}, {name}_after, {name}_before)" for name in shares}
+    even, per_weight, revenue = (f"if(role = {OWN_TOUCH}, {name}_after, {name}_before)" for name in shares)
     return summarize(
-        credited.where(f"role <> {conversion}"),
+        credited.where(f"role <> {CONVERSION}"),
         ["advertiser_id", "site_id"],
-        f"sum({credit['even_share']}) AS linear_conversions",
-        f"sum({credit['share_per_weight']} * {weight}) AS decay_conversions",
-        f"sum({credit['even_revenue']}) AS linear_revenue",
+        f"sum({even}) AS linear_conversions",
+        f"sum({per_weight} * {weight}) AS decay_conversions",
+        f"sum({revenue}) AS linear_revenue",
     )
 
 
@@ -220,3 +182,45 @@ def markov_attribution(spark: SparkSession, folder: str, tile_states: int = TILE
         "avoiding AS probability_without",
         "1 - try_divide(avoiding, overall) AS removal_effect",
     )
+
+
+def _framed(rows: DataFrame, length: int) -> DataFrame:
+    """The rows in their frames, with ``second`` as the offset. Most frames without a conversion are left out."""
+    roles = f"explode(if(is_conversion, array({CONVERSION}), array({OWN_TOUCH}, {LENT_TOUCH}))) AS role"
+    framed = rows.selectExpr("*", roles).selectExpr(
+        *PAIR,
+        f"{period_number('second', length)} + int(role = {LENT_TOUCH}) AS frame",
+        f"pmod(second, {length}) AS second",
+        "role",
+        "is_conversion",
+        "site_id",
+        "revenue",
+    )
+    return possibly_among(framed, framed.where("is_conversion"), FRAME)
+
+
+def _with_offers(framed: DataFrame, weight: str) -> DataFrame:
+    """The touched conversions, with what each offers to a single touch, and the touches that get anything."""
+    measured = with_running(
+        framed,
+        FRAME,
+        ["role"],
+        own_count=before("sum", f"if(role = {OWN_TOUCH}, 1, NULL)"),
+        own_weight=before("sum", f"if(role = {OWN_TOUCH}, {weight}, NULL)"),
+        conversions_before=before("sum", "if(is_conversion, 1, NULL)"),
+        lent_count=after("sum", f"if(role = {LENT_TOUCH}, 1, NULL)"),
+        lent_weight=after("sum", f"if(role = {LENT_TOUCH}, {weight}, NULL)"),
+        conversions_after=after("sum", "if(is_conversion, 1, NULL)"),
+    )
+    partners = f"""CASE role WHEN {OWN_TOUCH} THEN conversions_after
+                             WHEN {LENT_TOUCH} THEN conversions_before
+                             ELSE own_count + lent_count END"""
+    return measured.where(f"{partners} > 0").selectExpr(
+        *FRAME,
+        "second",
+        "role",
+        "site_id",
+        "if(is_conversion, 1 / (own_count + lent_count), NULL) AS even_share",
+        "if(is_conversion, 1 / (own_weight + lent_weight), NULL) AS share_per_weight",
+        "if(is_conversion, double(revenue) / (own_count + lent_count), NULL) AS even_revenue",
+    )

@@ -25,6 +25,7 @@ from adlog.storage.scratch import checkpoint
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DRAFT_PREFIX = ".draft-"
+MAX_NAME_BYTES = 255
 LINES_PER_PART = 100_000
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -131,7 +132,10 @@ def _created(spark: SparkSession, path: str) -> str:
 
 def _disk_name(name: str) -> str:
     """A name that stays inside its folder and that Hadoop neither hides nor reads as a pattern."""
-    return re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", quote(name, safe=""))
+    encoded = quote(name, safe="")
+    if len(encoded) > MAX_NAME_BYTES:
+        encoded = "".join(quote(char, safe="") if char.isascii() else char for char in name)
+    return re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", encoded)
 
 
 def _write_once(system: fs.FileSystem, path: str, data: bytes | pa.Buffer) -> None:

@@ -200,13 +200,13 @@ def test_sync_copies_bytes_and_leaves_landed_files_alone(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     (landing / "old.zip").write_bytes(b"landed before")
-    files = [("old.zip", b"new"), ("new.gz", bytes(range(256))), ("../escape", b"x"), ("empty", b"")]
+    files = [("old.zip", b"new"), ("new.gz", bytes(range(256))), ("../escape", b"x"), ("空" * 80, b"")]
     deliveries = spark.createDataFrame(files, "file_name STRING, content BINARY")
     ledger = Warehouse(spark, tmp_path / "warehouse").ledger.read()
 
     landed = sync_deliveries(deliveries, ledger, landing)
 
-    assert dict(rows_of(landed)) == {"old.zip": 13, "new.gz": 256, "../escape": 1, "empty": 0}
+    assert dict(rows_of(landed)) == {"old.zip": 13, "new.gz": 256, "../escape": 1, "空" * 80: 0}
     assert (landing / "old.zip").read_bytes() == b"landed before"
     assert (landing / "new.gz").read_bytes() == bytes(range(256))
     assert [path.name for path in tmp_path.iterdir()] == ["landing"]

@@ -1,5 +1,6 @@
 """Connected components, by contracting the graph until no edge is left."""
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -10,9 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from adlog.operators.aggregates import summarize
-from adlog.operators.joins import join_lookup
 from adlog.storage.scratch import Scratch, checkpoint
-from adlog.storage.tables import empty_frame
 
 # Ship the task functions with the job, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,33 +20,43 @@ EDGES_PER_CHUNK = 500_000
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
-    """Give each ``node`` of the text columns ``a`` and ``b`` a ``label`` that it shares with its component.
+    """Give each ``node`` of the columns ``a`` and ``b`` a ``label`` that it shares with its component.
 
     In each pass nodes draw random ranks, tasks find the components within bounded chunks of edges, and every
     node merges into the best-ranked node that any chunk connects it to. That shrinks any graph by a constant
     factor on average, so even a long chain takes a logarithmic number of passes (Boegeholz, Brand and Todor,
     "In-database connected component analysis", 2020). A hub's edges are spread like any others.
     """
-    spark = edges.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(edges.sparkSession) as scratch:
         passes = []
         edges = scratch.stage(edges.where("a <> b"), "edges")
-        while not edges.isEmpty():
-            merges = scratch.stage(_merges(edges, len(passes), edges_per_chunk), "merges")
+        while (chunks := math.ceil(edges.count() / edges_per_chunk)) > 1:
+            merges = scratch.stage(_merges(edges.coalesce(chunks), len(passes), edges_per_chunk), "merges")
             passes.append(merges)
             merged = _relabel(_relabel(edges, "a", merges), "b", merges).where("a <> b")
             edges = scratch.stage(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
 
-        labels = empty_frame(spark, "node STRING, label STRING")
+        labels = checkpoint(_merges(edges.coalesce(1), len(passes), edges_per_chunk))
         for merges in reversed(passes):
             labels = checkpoint(_relabel(merges, "label", labels))
         return labels
 
 
+def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``size - 1``, the lowest node that the edges from ``a`` to ``b`` connect it to."""
+    root = np.arange(size)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """A plain join, in which adaptive execution splits the rows of a hub."""
     lookup = labels.selectExpr(f"node AS {column}", "label AS new_label")
     others = [name for name in rows.columns if name != column]
-    return join_lookup(rows, lookup, [column], "left").selectExpr(*others, f"coalesce(new_label, {column}) AS {column}")
+    return rows.join(lookup, column, "left").selectExpr(*others, f"coalesce(new_label, {column}) AS {column}")
 
 
 def _merges(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
@@ -55,7 +64,8 @@ def _merges(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
         return map(_label_chunk, _chunks(batches, edges_per_chunk))
 
     ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
-    local = ranked.mapInArrow(label_chunks, "node STRING, rank BIGINT, label STRING")
+    kind = edges.schema["a"].dataType.simpleString()
+    local = ranked.mapInArrow(label_chunks, f"node {kind}, rank BIGINT, label {kind}")
     return summarize(local, ["node"], "min(struct(rank, label)).label AS label")
 
 
@@ -79,14 +89,7 @@ def _label_chunk(edges: pa.RecordBatch) -> pa.RecordBatch:
     ranks = np.empty(len(ends.dictionary), np.int64)
     ranks[codes] = np.concatenate([edges["rank_a"], edges["rank_b"]])
     by_rank = np.argsort(ranks)
-    a, b = np.split(np.argsort(by_rank)[codes], 2)
-
-    root = np.arange(len(ranks))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    best = by_rank[root]
+    best = by_rank[lowest_connected(len(ranks), *np.split(np.argsort(by_rank)[codes], 2))]
     return pa.record_batch(
         {"node": ends.dictionary.take(by_rank), "rank": ranks[best], "label": ends.dictionary.take(best)}
     )

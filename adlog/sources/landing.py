@@ -69,7 +69,7 @@ def land_files(files: DataFrame, folder: str) -> DataFrame:
             sizes = []
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 path = f"{root}/{_disk_name(name)}"
-                _write_once(system, path, content.as_buffer())
+                write_once(system, path, content.as_buffer())
                 sizes.append(system.get_file_info(path).size)
             yield pa.record_batch({"file_name": batch["file_name"], "size_bytes": pa.array(sizes, pa.int64())})
 
@@ -88,7 +88,7 @@ def land_lines(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PA
         # The offset keeps part names in line order even where line numbers are negative.
         name = f"part-{part['line_no'][0].as_py() + 2**63:020d}.csv"
         system.create_dir(file_folder)
-        _write_once(system, f"{file_folder}/{name}", ("\n".join(part["line"].to_pylist()) + "\n").encode())
+        write_once(system, f"{file_folder}/{name}", ("\n".join(part["line"].to_pylist()) + "\n").encode())
         return pa.table({"lines": [part.num_rows]})
 
     parts = lines.selectExpr("file_name", "line_no", "line", f"line_no DIV {lines_per_part} AS part")
@@ -138,7 +138,7 @@ def _disk_name(name: str) -> str:
     return re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", encoded)
 
 
-def _write_once(system: fs.FileSystem, path: str, data: bytes | pa.Buffer) -> None:
+def write_once(system: fs.FileSystem, path: str, data: bytes | pa.Buffer) -> None:
     """Write a file unless it exists. It appears only when complete, so a retried task is harmless."""
     if system.get_file_info(path).type != fs.FileType.NotFound:
         return

@@ -13,6 +13,7 @@ DEGREE = 16
 NEAR_CANDIDATES = 40
 FAR_CANDIDATES = 8
 ALPHA = 1.2
+SMALLEST_DISTANCE = 1e-5
 
 BEAM = 12
 KMEANS_STEPS = 8
@@ -61,9 +62,11 @@ def build_graph(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def robust_prune(candidates: np.ndarray, distances: np.ndarray) -> np.ndarray:
     """Which of each point's candidates, nearest first and with squared ``distances``, become its neighbours.
 
-    A candidate is pruned if a chosen neighbour is ``ALPHA`` times closer to it than the point is.
+    A candidate is pruned if a chosen neighbour is ``ALPHA`` times closer to it than the point is. Distances within
+    the rounding error prune nothing, or copies would keep a single neighbour each and fall apart.
     """
-    covers = ALPHA**2 * (2 - 2 * candidates @ candidates.transpose(0, 2, 1)) <= distances[:, None, :]
+    between = np.maximum(2 - 2 * candidates @ candidates.transpose(0, 2, 1), SMALLEST_DISTANCE)
+    covers = ALPHA**2 * between <= distances[:, None, :]
     alive, chosen = np.isfinite(distances), np.zeros(distances.shape, bool)
     for at in range(distances.shape[1]):
         chosen[:, at] = alive[:, at] & (chosen.sum(1) < DEGREE)

@@ -14,11 +14,11 @@ from adlog.llm.arrays import scrambled
 from adlog.llm.characters import Words
 
 FEATURE_BITS = 22
-PREFIX_LENGTHS = (4, 5)
-SUFFIX_LENGTH = 5
+# A word is described by itself and by its prefixes, which carry over to other forms of the same stem.
+PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 
 MAX_SCORE = 30.0
-EPOCHS = 6
+EPOCHS = 4
 LEARNING_RATE = 1.0
 L2_PENALTY = 0.01
 
@@ -32,9 +32,9 @@ class Chain(NamedTuple):
     @classmethod
     def of(cls, words: Words) -> "Chain":
         starts, ends = words.starts, words.ends
-        spans = [(starts, ends), (np.maximum(starts, ends - SUFFIX_LENGTH), ends)]
-        spans += [(starts, np.minimum(starts + length, ends)) for length in PREFIX_LENGTHS]
-        hashes = np.stack([scrambled(words.hasher(*span) + kind) for kind, span in enumerate(spans)])
+        stops = [ends, *(np.minimum(starts + length, ends) for length in PREFIX_LENGTHS)]
+        kinds = scrambled(np.arange(len(stops), dtype=np.uint64))
+        hashes = np.stack([words.hasher(starts, stop) ^ kind for kind, stop in zip(kinds, stops)])
         is_first = np.zeros(len(starts) + 1, bool)
         is_first[words.offsets] = True
         return cls((hashes >> 64 - FEATURE_BITS).astype(np.int32), is_first[:-1])

@@ -8,7 +8,6 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 from pyspark.sql import DataFrame, SparkSession
 
 from adlog.llm import bpe, chats, decontamination, languages, near_duplicates, repeats, sharding, token_files, toxicity
-from adlog.llm.crf import Tagger
 from adlog.llm.frames import TEXT_BYTES, read_documents, read_table
 from adlog.llm.similar_vectors import find_similar_vectors
 from adlog.storage.scratch import new_folder
@@ -64,15 +63,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.find_near_duplicates(read_documents(spark, folder), shingle_words=2, min_percent=80)
 
 
-def toxicity_tagger(spark: SparkSession, folder: str) -> Tagger:
-    """The tagger for a corpus, learned from the labels that are not held out."""
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The model for a corpus, learned from the labels that are not held out."""
     labels = read_table(spark, folder, "labels").where(f"NOT {HELD_OUT}")
     return toxicity.learn_from_documents(read_table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, with the offending spans."""
-    scored = toxicity.score_toxicity(read_documents(spark, folder), toxicity_tagger(spark, folder))
+    scored = toxicity.score_toxicity(read_documents(spark, folder), toxicity_model(spark, folder))
     verdict = ["toxicity AS score", f"int(toxicity >= {toxicity.THRESHOLD}D) AS predicted", "toxic_spans"]
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", *verdict)
 

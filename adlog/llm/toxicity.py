@@ -5,6 +5,7 @@ tokens account for the labels. Training takes a bounded sample; scoring reads ev
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlog.llm import crf
-from adlog.llm.arrays import as_lists, chunks, from_lists, owners, run_bounds
+from adlog.llm.arrays import as_lists, chunks, from_lists, offsets_of, owners, run_bounds
 from adlog.llm.characters import find_words, given_words
 from adlog.llm.crf import Chain, Tagger
 from adlog.llm.frames import TEXT_BYTES, Shipped, Stages, stored, with_computed
@@ -26,10 +27,13 @@ EVIDENCE = 0.1
 SAMPLE_DOCUMENTS = 4_000
 SAMPLE_BYTES = 12 << 20
 WORDS_PER_BATCH = 20_000
+CALIBRATION_PENALTY = 0.3
+NEWTON_STEPS = 30
 
-# A cue is a word or a prefix. It must be confined to toxic documents to this degree, and in this many of them.
-MIN_PURITY = 0.8
+# A cue is a word or a prefix. Its strength is its log-damped count in toxic documents less that in the others.
+MIN_STRENGTH = 4.5
 MIN_TOXIC_DOCUMENTS = 2
+MIN_TOXIC_SHARE = 0.4
 # In its documents, it must on average be this strong compared with their strongest cue.
 MIN_STANDING = 0.4
 
@@ -37,9 +41,16 @@ SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("probability", pa
 SCORES = pa.schema([("toxicity", pa.float64()), ("toxic_spans", pa.list_(SPAN))])
 
 
+class ToxicityModel(NamedTuple):
+    """A tagger, and the weights of the logistic function that turns a text's marginals into its score."""
+
+    tagger: Tagger
+    calibration: np.ndarray
+
+
 def learn_from_documents(
     documents: DataFrame, labels: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, max_bytes: int = SAMPLE_BYTES
-) -> Tagger:
+) -> ToxicityModel:
     """Fit a tagger to the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
     The sample is bounded: whole documents in the order of a hash of their ids, at most ``max_documents`` and
@@ -61,7 +72,7 @@ def learn_from_documents(
 def tag_tokens(labelled: DataFrame) -> DataFrame:
     """Turn documents (unique ``doc_id``, ``text``, boolean ``toxic``) into ``tokens`` with boolean ``tags``.
 
-    A token of a toxic document is tagged if it has a cue: a word or prefix that hardly occurs in other documents.
+    A token of a toxic document is tagged if it has a cue: a word or prefix that occurs mainly in toxic documents.
     Rare words meet that test by chance, and so does all the wording of a toxic document that was copied. They are
     told from real cues by being much weaker than the best cue of the documents in which they occur.
     """
@@ -73,8 +84,8 @@ def tag_tokens(labelled: DataFrame) -> DataFrame:
         mentions = each.selectExpr("doc_id", "toxic", f"explode({_cues('token')}) AS cue")
         uses = stages.stage(summarize(mentions, ["doc_id", "toxic", "cue"], "1 + ln(count(*)) AS weight"), "cues")
         cues = summarize(
-            uses, ["cue"], "count_if(toxic) AS hits", "count(*) AS documents", "sum(if(toxic, weight, 0)) AS strength"
-        ).where(f"hits >= {MIN_TOXIC_DOCUMENTS} AND hits >= {MIN_PURITY} * documents")
+            uses, ["cue"], "count_if(toxic) AS hits", "count(*) AS documents", "sum(if(toxic, weight, -weight)) AS strength"
+        ).where(f"hits >= {MIN_TOXIC_DOCUMENTS} AND hits >= {MIN_TOXIC_SHARE} * documents AND strength >= {MIN_STRENGTH}")
         standing = "strength / max(strength) OVER (PARTITION BY doc_id) AS standing"
         found = uses.where("toxic").join(cues, "cue").selectExpr("doc_id", "cue", standing)
         real = summarize(found, ["cue"], "avg(standing) AS usual").where(f"usual >= {MIN_STANDING}")
@@ -83,7 +94,7 @@ def tag_tokens(labelled: DataFrame) -> DataFrame:
         return stored(tokens.join(own, "doc_id", "left").selectExpr("doc_id", "tokens", tags), "tagged")
 
 
-def fit_tagger(examples: DataFrame, max_tokens: int = 2_000_000) -> Tagger:
+def fit_tagger(examples: DataFrame, max_tokens: int = 2_000_000) -> ToxicityModel:
     """Fit a tagger to ``tokens``, an array of words, and ``tags``, an equally long array that is true for toxic ones.
 
     The sample is bounded: of more than ``max_tokens`` tokens, whole examples are drawn by hash until about that many
@@ -94,34 +105,38 @@ def fit_tagger(examples: DataFrame, max_tokens: int = 2_000_000) -> Tagger:
     share = max_tokens / (usable.selectExpr("sum(size(tokens))").first()[0] or 1)
     sample = usable.where(f"shiftrightunsigned(draw, 11) / {1 << 53} < {share}").toArrow().sort_by("draw")
 
-    batches = []
+    batches, bounds = [], []
     for chunk in chunks(sample.to_batches(), "tokens", WORDS_PER_BATCH):
         tags, offsets = from_lists(chunk["tags"])
         if len(tags):
             batches.append((Chain.of(given_words(chunk["tokens"].flatten().to_pylist(), offsets)), tags))
-    return crf.train(batches)
+            bounds.append(offsets)
+    tagger = crf.train(batches)
+    evidence = [_evidence(tagger.marginals(chain)[0], offsets) for (chain, _), offsets in zip(batches, bounds)]
+    toxic = [np.diff(offsets_of(tags)[offsets]) > 0 for (_, tags), offsets in zip(batches, bounds)]
+    return ToxicityModel(tagger, _calibrated(evidence, toxic))
 
 
-def score_toxicity(documents: DataFrame, tagger: Tagger, span_threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel, span_threshold: float = THRESHOLD) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, and ``toxic_spans`` for each whole ``text``.
 
-    The score is the chance that any of the suspect words is toxic, and at least that of the likeliest word. A span
+    The score weighs the expected number of toxic words, their share of the text, and the likeliest word. A span
     is a run of words whose marginals reach ``span_threshold``: character offsets ``start`` and ``end``, and its
     highest ``probability``. A text that is null or has no words scores 0. Rows are independent, so repeats and null
     ids make no difference. Columns of the two names are replaced, and no rows give no rows.
     """
-    shipped = Shipped(documents.sparkSession, tagger)
+    shipped = Shipped(documents.sparkSession, model)
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        model = shipped.load()
-        return (_scores(model, part["bytes"], span_threshold) for part in parts)
+        loaded = shipped.load()
+        return (_scores(loaded, part["bytes"], span_threshold) for part in parts)
 
     return with_computed(documents, [f"{TEXT_BYTES} AS bytes"], score, SCORES)
 
 
-def drop_toxic(documents: DataFrame, tagger: Tagger, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score under ``threshold``, with all their columns."""
-    scored = score_toxicity(documents.selectExpr("struct(*) AS row", "text"), tagger)
+    scored = score_toxicity(documents.selectExpr("struct(*) AS row", "text"), model)
     return scored.where(F.col("toxicity") < threshold).select("row.*")
 
 
@@ -130,21 +145,39 @@ def _cues(token: str) -> str:
     return f"array_distinct(array({token} || ' ', {', '.join(prefixes)}))"
 
 
-def _scores(tagger: Tagger, texts: pa.BinaryArray, span_threshold: float) -> dict:
-    words = find_words(texts)
-    marginals, _ = tagger.marginals(Chain.of(words))
-    text, suspect = owners(words.offsets), marginals >= EVIDENCE
-    likeliest, all_clean = np.zeros(len(texts)), np.ones(len(texts))
+def _evidence(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text: a constant, and on log scales the expected toxic words, their percentage and the highest marginal."""
+    text, sizes = owners(offsets), np.diff(offsets)
+    expected, likeliest = np.bincount(text, marginals * (marginals >= EVIDENCE), len(sizes)), np.zeros(len(sizes))
     np.maximum.at(likeliest, text, marginals)
-    np.multiply.at(all_clean, text[suspect], 1 - marginals[suspect])
+    percentage = 100 * expected / np.maximum(sizes, 1)
+    return np.stack([np.ones(len(sizes)), np.log1p(expected), np.log1p(percentage), -np.log(1.0001 - likeliest)], 1)
+
+
+def _calibrated(evidence: list[np.ndarray], toxic: list[np.ndarray]) -> np.ndarray:
+    """Logistic regression by Newton's method. A few imagined clean texts without evidence anchor it at low scores."""
+    blank = _evidence(np.zeros(0), np.zeros(11, np.int64))
+    inputs, labels = np.vstack([blank, *evidence]), np.concatenate([np.zeros(len(blank)), *toxic])
+    weights, penalty = np.zeros(inputs.shape[1]), CALIBRATION_PENALTY * np.eye(inputs.shape[1])
+    for _ in range(NEWTON_STEPS):
+        chances = 1 / (1 + np.exp(-inputs @ weights))
+        curvature = inputs.T * (chances * (1 - chances)) @ inputs + penalty
+        weights -= np.linalg.solve(curvature, inputs.T @ (chances - labels) + penalty @ weights)
+    return weights
+
+
+def _scores(model: ToxicityModel, texts: pa.BinaryArray, span_threshold: float) -> dict:
+    words = find_words(texts)
+    marginals, _ = model.tagger.marginals(Chain.of(words))
+    scores = 1 / (1 + np.exp(-_evidence(marginals, words.offsets) @ model.calibration))
 
     flagged = np.flatnonzero(marginals >= span_threshold)
-    runs = run_bounds(text[flagged], flagged - np.arange(len(flagged)))
+    runs = run_bounds(owners(words.offsets)[flagged], flagged - np.arange(len(flagged)))
     first, last = flagged[runs[:-1]], flagged[runs[1:] - 1]
     starts, ends = words.places()
     peaks = np.maximum.reduceat(marginals[flagged], runs[:-1])
     spans = pa.StructArray.from_arrays([starts[first], ends[last], peaks], type=SPAN)
     return {
-        "toxicity": np.maximum(likeliest, 1 - all_clean),
+        "toxicity": np.where(np.diff(words.offsets) > 0, scores, 0),
         "toxic_spans": as_lists(spans, np.searchsorted(first, words.offsets)),
     }

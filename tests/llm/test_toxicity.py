@@ -6,7 +6,7 @@ import pytest
 
 from adlog.llm.crf import Chain, Tagger
 from adlog.llm.queries import toxicity_scores
-from adlog.llm.toxicity import drop_toxic, fit_tagger, learn_from_documents, score_toxicity, tag_tokens
+from adlog.llm.toxicity import THRESHOLD, drop_toxic, fit_tagger, learn_from_documents, score_toxicity, tag_tokens
 from tests.llm.corpora import documents, prose, with_clutter, words
 
 # Made up for the tests, to stand for insults.
@@ -22,7 +22,7 @@ def example(seed: int) -> list[str]:
 
 
 @pytest.fixture(scope="module")
-def tagger(spark) -> Tagger:
+def tagger(spark):
     rows = [(tokens, [token in RUDE for token in tokens]) for tokens in map(example, range(600))]
     rows += [(None, None), ([], []), (["one"], []), ([None], [True])]
     return fit_tagger(spark.createDataFrame(rows, "tokens ARRAY<STRING>, tags ARRAY<BOOLEAN>"))
@@ -49,7 +49,7 @@ def test_spans_point_at_the_offending_words(spark, tagger):
         [["GROBNIK, snarfle", "blurgh"], ["Blurgh"], ["snarfle"]],
     ):
         assert [row.text[span.start : span.end] for span in row.toxic_spans] == expected
-        assert 0.9 < max(span.probability for span in row.toxic_spans) <= row.toxicity <= 1
+        assert max(span.probability for span in row.toxic_spans) > 0.9 and THRESHOLD <= row.toxicity <= 1
 
 
 def test_odd_rows_and_clashing_columns(spark, tagger):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adlog.llm import bpe, decontamination, near_duplicates, repeats, toxicity
 from adlog.llm.frames import read_documents, read_table, stored
-from adlog.llm.queries import toxicity_tagger
+from adlog.llm.queries import toxicity_model
 
 # Fifty words of four letters. It is well above a line of boilerplate.
 PASSAGE_BYTES = 250
@@ -22,7 +22,7 @@ PASSAGE_BYTES = 250
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a tagger, learned from the folder's labels, finds toxic."""
-    return toxicity.drop_toxic(docs, toxicity_tagger(spark, sf_dir))
+    return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

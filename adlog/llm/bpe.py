@@ -1,33 +1,37 @@
 """Encoding texts to BPE token ids and back, for vocabularies with word ends. Neither step shuffles.
 
 The tokenizer file's own rules normalize a word and cut it into pieces; the merging is done here, by segment trees.
-Each task encodes a distinct word once. Ids travel as one binary value per row, of little-endian unsigned 32-bit
+Each task encodes a distinct piece once. Ids travel as one binary value per row, of little-endian unsigned 32-bit
 integers, which ``numpy.frombuffer(value, "<u4")`` reads without copying.
 """
 
 import json
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models
 
 from adlog.llm.arrays import as_lists, offsets_of
 from adlog.llm.frames import Shipped, with_computed
-from adlog.llm.merge_trees import Merges, merge_pieces
-from adlog.llm.word_cache import TEXT_CHUNK_BYTES, VALID_TEXT, WordCache, load_tokenizer, pack_ids, unpack_ids
+from adlog.llm.merge_trees import GONE, Merges, merge_pieces
+from adlog.llm.word_cache import (
+    TEXT_CHUNK_BYTES,
+    VALID_TEXT,
+    added_pieces,
+    byte_characters,
+    cached_encoder,
+    load_tokenizer,
+    pack_ids,
+    unpack_ids,
+)
 
 ENCODED = pa.schema([("n_tokens", pa.int64()), ("token_ids", pa.binary())])
 DECODED = pa.schema([("decoded", pa.string())])
 
-# Pieces are spelled in the 256 byte-level characters. An added token is a piece of one character from here on.
-FIRST_STAND_IN = 0x10000
-
 
 def encode_texts(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each whole ``text``, with no special token added.
@@ -39,9 +43,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str | None = None) -> Dat
     vocabulary = Shipped(documents.sparkSession, Vocabulary.load(tokenizer_file))
 
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        cache = vocabulary.load().word_cache()
-        for part in parts:
-            ids, offsets = cache.encode(part["text"])
+        for ids, offsets in map(vocabulary.load().encoder(), (part["text"] for part in parts)):
             yield {"n_tokens": np.diff(offsets), "token_ids": pack_ids(ids, offsets)}
 
     return with_computed(documents, [VALID_TEXT], encode, ENCODED, TEXT_CHUNK_BYTES)
@@ -68,63 +70,41 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFra
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What a task needs of a tokenizer file. ``symbols`` has a character's id inside a piece and at its end."""
+    """What a task needs of a tokenizer file. ``symbols`` has each byte's id inside a piece and at its end."""
 
     rules: str
-    stand_ins: dict[str, str]
+    added: dict[str, int]
     symbols: np.ndarray
     merges: Merges
 
     @classmethod
     def load(cls, path: str | None) -> "Vocabulary":
         tokenizer = load_tokenizer(path)
-        spec = json.loads(tokenizer.to_str())
-        _check_supported(spec)
-        ids, word_end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
-
-        symbols = np.zeros((FIRST_STAND_IN + len(spec["added_tokens"]), 2), np.int32)
-        for character in pre_tokenizers.ByteLevel.alphabet():
-            symbols[ord(character)] = ids[character], ids[character + word_end]
-        stand_ins = {}
-        for point, token in enumerate(spec["added_tokens"], FIRST_STAND_IN):
-            stand_ins[token["content"]], symbols[point] = chr(point), token["id"]
+        model = json.loads(tokenizer.to_str())["model"]
+        if model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))):
+            raise ValueError("only plain BPE models are supported")
+        ids, word_end = model["vocab"], model["end_of_word_suffix"] or ""
+        symbols = np.array([(ids[character], ids[character + word_end]) for character in byte_characters()])
+        merges = Merges.of([(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]])
 
         rules = Tokenizer(models.BPE())
         rules.normalizer, rules.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        merges = Merges.of([(ids[left], ids[right], ids[left + right]) for left, right in spec["model"]["merges"]])
-        return cls(rules.to_str(), stand_ins, symbols, merges)
-
-    def word_cache(self) -> WordCache:
-        longest_first = sorted(self.stand_ins, key=len, reverse=True)
-        added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        return WordCache(partial(self._encode_words, Tokenizer.from_str(self.rules), added))
-
-    def _encode_words(self, rules: Tokenizer, added: re.Pattern, words: list[str]) -> pa.ListArray:
-        normalize, cut = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        pieces, first_pieces = [], [0]
-        for word in words:
-            for part in added.split(word):
-                if part in self.stand_ins:
-                    pieces.append(self.stand_ins[part])
-                else:
-                    pieces += [piece for piece, _ in cut(normalize(part))]
-            first_pieces.append(len(pieces))
-
-        points = np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4")
-        offsets = offsets_of(list(map(len, pieces)))
-        is_last = np.zeros(len(points), np.intp)
-        is_last[offsets[1:] - 1] = 1
-        ids, offsets = merge_pieces(self.symbols[points, is_last], offsets, self.merges)
-        return as_lists(ids, offsets[first_pieces])
-
-
-def _check_supported(spec: dict) -> None:
-    model = spec["model"]
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
-    options += [token[name] for token in spec["added_tokens"] for name in ("normalized", "single_word")]
-    byte_level = spec["normalizer"] and "ByteLevel" in json.dumps(spec["pre_tokenizer"])
-    if model["type"] != "BPE" or not model["end_of_word_suffix"] or not byte_level or any(options):
-        raise ValueError("only plain byte-level BPE with a normalizer and a word-end suffix is supported")
+        rules.add_tokens(list(tokenizer.get_added_tokens_decoder().values()))
+        return cls(rules.to_str(), added_pieces(tokenizer), symbols, merges)
+
+    def encoder(self) -> Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]]:
+        return cached_encoder(Tokenizer.from_str(self.rules), self._encode_pieces)
+
+    def _encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
+        offsets = offsets_of(pc.binary_length(pieces).to_numpy())
+        data = np.frombuffer("".join(pieces.to_pylist()).encode(), np.uint8)
+        is_last = np.zeros(len(data) + 1, np.intp)
+        is_last[offsets] = 1
+        symbols = self.symbols[data, is_last[1:]]
+        for at in pc.indices_nonzero(pc.starts_with(pieces, " ")).to_pylist():
+            symbols[offsets[at] : offsets[at + 1]] = GONE
+            symbols[offsets[at]] = self.added[pieces[at].as_py()]
+        return as_lists(*merge_pieces(symbols, offsets, self.merges))
 
 
 def _spellings(tokenizer: Tokenizer) -> pa.StringArray:

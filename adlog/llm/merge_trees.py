@@ -8,8 +8,9 @@ and each change climbs to the root in logarithmic time.
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
-from adlog.llm.arrays import lookup, offsets_of, ranges
+from adlog.llm.arrays import offsets_of, ranges
 
 GONE = -1
 NO_RANK = (1 << 31) - 1
@@ -21,21 +22,21 @@ LEAVES_PER_BATCH = 1 << 16
 
 
 class Merges(NamedTuple):
-    """The sorted keys of the mergeable pairs, the rank of each, and the token that each rank makes."""
+    """The keys of the mergeable pairs, the rank of each and then ``NO_RANK``, and the token that each rank makes."""
 
-    pairs: np.ndarray
+    pairs: pd.Index
     ranks: np.ndarray
     tokens: np.ndarray
 
     @classmethod
     def of(cls, triples: list[tuple[int, int, int]]) -> "Merges":
         """From ``(left, right, merged)`` ids in the order of their ranks."""
-        ranks = dict(sorted({left << 32 | right: rank for rank, (left, right, _) in enumerate(triples)}.items()))
-        columns = list(ranks), list(ranks.values()), [merged for *_, merged in triples]
-        return cls(*(np.array(column, np.int64) for column in columns))
+        ranks = {left << 32 | right: rank for rank, (left, right, _) in enumerate(triples)}
+        tokens = np.array([merged for *_, merged in triples], np.int64)
+        return cls(pd.Index(list(ranks), np.int64), np.array([*ranks.values(), NO_RANK]), tokens)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return lookup(self.pairs, self.ranks, left << 32 | right, NO_RANK)
+        return self.ranks[self.pairs.get_indexer((left << 32 | right).ravel())].reshape(left.shape)
 
 
 def merge_pieces(symbols: np.ndarray, offsets: np.ndarray, merges: Merges) -> tuple[np.ndarray, np.ndarray]:

@@ -18,19 +18,26 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from adlog.llm.arrays import as_lists, chunks, offsets_of, portions
 from adlog.llm.elias_fano import EliasFano
 from adlog.llm.frames import spark_schema
-from adlog.llm.word_cache import TEXT_CHUNK_BYTES, VALID_TEXT, WordCache, load_tokenizer, pack_ids
+from adlog.llm.word_cache import (
+    TEXT_CHUNK_BYTES,
+    VALID_TEXT,
+    added_pieces,
+    byte_characters,
+    cached_encoder,
+    load_tokenizer,
+    pack_ids,
+)
 from adlog.session import task_count
 from adlog.sources.landing import open_file_system, write_once
 from adlog.storage.folders import Folder, literal_path
 
-SEGMENT_TOKENS = 1 << 24
+SEGMENT_TOKENS = 1 << 23
 TOKENS_PER_READ = 1 << 20
-WORDS_PER_LINE = 200
 
 MAGIC = b"TOKENEF1"
 # The magic, bytes per token id, number of leading documents without an id, and the lowest document id.
@@ -133,21 +140,23 @@ class Segment:
 def _encoded(batches: Iterator[pa.RecordBatch], spec: str, end_id: int, id_type: np.dtype) -> Iterator[tuple]:
     """For each chunk: the document ids, their numbers of tokens, and the tokens."""
     tokenizer = Tokenizer.from_str(spec)
-    # No word holds a line feed, so as a token of its own it marks where one word's ids end.
-    tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
-    cache = WordCache(partial(_encode_words, tokenizer))
+    encode = cached_encoder(tokenizer, partial(_encode_pieces, tokenizer))
     for chunk in chunks(batches, "text", TEXT_CHUNK_BYTES):
-        ids, offsets = cache.encode(chunk["text"])
+        ids, offsets = encode(chunk["text"])
         # The copy of the document ids lets go of the batch, whose texts share its memory.
-        yield pa.concat_arrays([chunk["doc_id"]]), np.diff(offsets) + 1, np.insert(ids.astype(id_type), offsets[1:], end_id)
+        doc_ids = pa.concat_arrays([chunk["doc_id"]])
+        yield doc_ids, np.diff(offsets) + 1, np.insert(ids.astype(id_type), offsets[1:], end_id)
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
-    lines = ["\n".join(words[start : start + WORDS_PER_LINE]) + "\n" for start in range(0, len(words), WORDS_PER_LINE)]
-    encodings = tokenizer.encode_batch_fast(lines, add_special_tokens=False)
-    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-    marks = np.flatnonzero(ids == tokenizer.token_to_id("\n"))
-    return as_lists(np.delete(ids, marks), np.concatenate([[0], marks - np.arange(len(marks))]))
+def _encode_pieces(tokenizer: Tokenizer, pieces: pa.StringArray) -> pa.ListArray:
+    added, spelling, tokenize = added_pieces(tokenizer), byte_characters(), tokenizer.model.tokenize
+
+    def encode(piece: str) -> list[int]:
+        if piece in added:
+            return [added[piece]]
+        return [token.id for token in tokenize(piece.encode().decode("latin-1").translate(spelling))]
+
+    return pa.array(map(encode, pieces.to_pylist()), pa.list_(pa.int32()))
 
 
 def _segments(encoded: Iterator[tuple], segment_tokens: int) -> Iterator[list[tuple]]:

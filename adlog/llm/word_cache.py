@@ -1,7 +1,9 @@
 """Tokenizing by distinct words, for tokenizers that drop white space and encode each word on its own."""
 
+import json
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -9,16 +11,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from adlog.llm.arrays import from_lists, offsets_of
+from adlog.llm.arrays import as_lists, from_lists, offsets_of
 
 # A text as tokenizers take it: never null, and valid UTF-8.
 VALID_TEXT = "make_valid_utf8(coalesce(text, '')) AS text"
 
-TEXT_CHUNK_BYTES = 6 << 20
-CACHE_BYTES = 32 << 20
-WORDS_PER_CALL = 20_000
+TEXT_CHUNK_BYTES = 2 << 20
+WORD_CACHE_BYTES = 6 << 20
+PIECE_CACHE_BYTES = 24 << 20
 MAX_TOKENIZER_BYTES = 64 << 20
 
+# Most words are plain: Latin letters, and perhaps punctuation after them. Those are two pieces, the first in lower case.
+PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x100)])))
+PLAIN_PUNCTUATION = '!"#$%&()*+,-./:;?'
+
 
 def default_tokenizer() -> str:
     """The word-end BPE vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
@@ -38,41 +44,98 @@ def load_tokenizer(path: str | None) -> Tokenizer:
     whole, *words = tokenizer.encode_batch([" one  two\n\tthree\r", "one", "two", "three"], add_special_tokens=False)
     if whole.ids != [token for word in words for token in word.ids]:
         raise ValueError(f"{file} encodes white space, so it cannot be applied word by word")
+    if not tokenizer.normalizer or "ByteLevel" not in str(json.loads(tokenizer.to_str())["pre_tokenizer"]):
+        raise ValueError(f"{file} is not a byte-level tokenizer with a normalizer")
     return tokenizer
 
 
-class WordCache:
-    """Encodes chunks of texts, and passes only words that it has not met to ``encode_words``."""
+def added_pieces(tokenizer: Tokenizer) -> dict[str, int]:
+    """The ids of the tokens that are matched before any other rule. As pieces they start with a space, as no other does."""
+    added = tokenizer.get_added_tokens_decoder()
+    if any(token.normalized or token.single_word for token in added.values()):
+        raise ValueError("only added tokens that are matched verbatim are supported")
+    return {f" {token.content}": token_id for token_id, token in added.items()}
+
+
+def byte_characters() -> str:
+    """How byte-level vocabularies spell the bytes 0 to 255: printable ones as themselves, the others from U+0100 on."""
+    others = iter(range(0x100, 0x200))
+    return "".join(chr(byte if chr(byte).isprintable() and byte != 0x20 else next(others)) for byte in range(256))
+
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], max_bytes: int = CACHE_BYTES):
-        self._encode_words = encode_words
-        self._max_bytes = max_bytes
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+class Memo:
+    """A function from strings to lists of ids that is evaluated once per distinct string, as far as memory allows."""
 
-    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and each text's offset."""
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = pc.dictionary_encode(words.flatten())
+    def __init__(self, function: Callable[[pa.StringArray], pa.ListArray], max_bytes: int):
+        self._function, self._max_bytes = function, max_bytes
+        self._strings, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def __call__(self, rows: pa.ListArray) -> pa.ListArray:
+        """For each list of strings, their ids end to end."""
+        coded = pc.dictionary_encode(rows.flatten())
         places = self._learn(coded.dictionary)
-        ids, word_offsets = from_lists(self._ids.take(places[coded.indices.to_numpy()]))
-        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            self._words, self._ids = coded.dictionary, self._ids.take(places)
-        return ids, word_offsets[words.offsets.to_numpy()]
+        in_use = self._ids.take(places)
+        if self._strings.nbytes + self._ids.nbytes > self._max_bytes:
+            self._strings, self._ids = coded.dictionary, in_use
+        each = in_use.take(coded.indices)
+        return pa.ListArray.from_arrays(each.offsets.take(rows.offsets), each.values)
 
     def _learn(self, distinct: pa.StringArray) -> np.ndarray:
-        """The place of each word in the cache, after adding those that it lacks."""
-        found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        """The place of each string in the memo, after adding those that it lacks."""
+        found = pc.index_in(self._strings, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        parts = (new[start : start + WORDS_PER_CALL].to_pylist() for start in range(0, len(new), WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, parts)])
-        self._words = pa.concat_arrays([self._words, new])
+        if len(new := distinct.filter(places < 0)):
+            places[places < 0] = len(self._strings) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, self._function(new)])
+            self._strings = pa.concat_arrays([self._strings, new])
         return places
 
 
+def cached_encoder(
+    rules: Tokenizer, encode_pieces: Callable[[pa.StringArray], pa.ListArray]
+) -> Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to their ids, end to end, and each text's offset. Only new pieces are ever encoded."""
+    cutter, pieces = _Cutter(rules), Memo(encode_pieces, PIECE_CACHE_BYTES)
+    words = Memo(lambda new: pieces(cutter(new)), WORD_CACHE_BYTES)
+    return lambda texts: from_lists(words(pc.ascii_split_whitespace(texts.cast(pa.string()))))
+
+
+class _Cutter:
+    """Cuts words into normalized pieces by a tokenizer's rules.
+
+    Plain words are cut by Arrow, many times faster, provided that the rules turn out to cut them the same way.
+    """
+
+    def __init__(self, rules: Tokenizer):
+        self._normalize, self._pre_tokenize = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
+        longest_first = sorted((re.escape(piece[1:]) for piece in added_pieces(rules)), key=len, reverse=True)
+        self._added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self._agrees = self._cut(PLAIN_LETTERS + PLAIN_PUNCTUATION) == [PLAIN_LETTERS.lower(), PLAIN_PUNCTUATION]
+
+    def __call__(self, words: pa.StringArray) -> pa.ListArray:
+        if not self._agrees:
+            return self._cut_each(words)
+        parts = pc.extract_regex(words, f"^(?P<letters>[{PLAIN_LETTERS}]+)(?P<end>[{re.escape(PLAIN_PUNCTUATION)}]*)$")
+        letters, endings = parts.drop_null().flatten()
+        plain = pc.split_pattern(pc.binary_join_element_wise(pc.utf8_lower(letters), endings, " "), " ")
+        both = pa.concat_arrays([plain, self._cut_each(words.filter(parts.is_null()))])
+        return both.take(pc.sort_indices(pc.sort_indices(parts.is_null())))
+
+    def _cut_each(self, words: pa.StringArray) -> pa.ListArray:
+        return pa.array(map(self._cut, words.to_pylist()), pa.list_(pa.string()))
+
+    def _cut(self, word: str) -> list[str]:
+        pieces = []
+        for place, part in enumerate(self._added.split(word)):
+            if place % 2:
+                pieces.append(f" {part}")
+            else:
+                normal = self._normalize(part)
+                pieces += [normal[start:end] for _, (start, end) in self._pre_tokenize(normal)]
+        return pieces
+
+
 def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """Each row's ids as little-endian unsigned 32-bit integers."""
     buffers = [None, pa.array(4 * offsets, pa.int32()).buffers()[1], pa.py_buffer(ids.astype("<u4"))]

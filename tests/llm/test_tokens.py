@@ -15,7 +15,7 @@ from adlog.llm.bpe import Vocabulary, decode_ids, encode_texts
 from adlog.llm.elias_fano import EliasFano
 from adlog.llm.queries import bpe_round_trip, token_file_index
 from adlog.llm.token_files import Segment, read_token_files, write_token_files
-from adlog.llm.word_cache import WordCache, default_tokenizer, load_tokenizer
+from adlog.llm.word_cache import Memo, default_tokenizer, load_tokenizer
 from tests.llm.corpora import documents, prose, with_clutter
 
 # Made up for the tests: special tokens, odd white space, marks, cased scripts and runs without any break.
@@ -41,8 +41,8 @@ def library() -> Tokenizer:
 
 
 @pytest.fixture(scope="module")
-def cache() -> WordCache:
-    return Vocabulary.load(None).word_cache()
+def encode():
+    return Vocabulary.load(None).encoder()
 
 
 def ids_of(library: Tokenizer, text: str | None) -> list[int]:
@@ -54,21 +54,21 @@ def packed(ids: list[int]) -> bytes:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text() | st.text("abeinst' \n", max_size=80), min_size=1, max_size=5))
-def test_any_text_is_encoded_as_the_library_does(library, cache, texts):
-    ids, offsets = cache.encode(pa.array(texts))
+@given(st.lists(st.text() | st.text("abeinstEÉßÿ',.!< \n", max_size=80), min_size=1, max_size=5))
+def test_any_text_is_encoded_as_the_library_does(library, encode, texts):
+    ids, offsets = encode(pa.array(texts))
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [ids_of(library, text) for text in texts]
 
 
 def test_a_full_cache_forgets_words_but_changes_no_result():
     asked = []
 
-    def lengths(words: list[str]) -> pa.ListArray:
-        asked.extend(words)
-        return pa.array([[len(word)] for word in words], pa.list_(pa.int32()))
+    def lengths(words: pa.StringArray) -> pa.ListArray:
+        asked.extend(words.to_pylist())
+        return pa.array([[len(word)] for word in words.to_pylist()], pa.list_(pa.int32()))
 
-    tiny = WordCache(lengths, max_bytes=1)
-    found = [tiny.encode(pa.array([text]))[0].tolist() for text in ("a bb a", "ccc bb", "a ccc")]
+    tiny = Memo(lengths, max_bytes=1)
+    found = [tiny(pa.array([text.split()]))[0].as_py() for text in ("a bb a", "ccc bb", "a ccc")]
     assert found == [[1, 2, 1], [3, 2], [1, 3]]
     assert asked == ["a", "bb", "ccc", "a"]
 

@@ -58,7 +58,9 @@ def format_chats(
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     turn = "struct(turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text)"
     placed = turns.where("conv_id IS NOT NULL AND turn IS NOT NULL").selectExpr("conv_id", f"{turn} AS t")
-    parts = summarize(placed, ["conv_id", f"t.turn DIV {turns_per_part} AS block"], "sort_array(collect_set(t)) AS turns")
+    parts = summarize(
+        placed, ["conv_id", f"t.turn DIV {turns_per_part} AS block"], "sort_array(collect_set(t)) AS turns"
+    )
     digests = "transform(turns, t -> unhex(md5(concat(length(t.role), ':', t.role, t.text)))) AS digests"
     return parts.selectExpr("*", "size(turns) AS n_turns", digests)
 
@@ -72,7 +74,9 @@ def _places(parts: DataFrame) -> DataFrame:
 def _turn_hashes(parts: DataFrame, places: DataFrame) -> DataFrame:
     placed = parts.select(*PART, "digests").join(places, PART)
     turns = placed.selectExpr(*PART, "turns_before", "posexplode(digests) AS (place, digest)")
-    return turns.selectExpr(*PART, "place", *(f"xxhash64('{lane}', turns_before + place, digest) AS {lane}" for lane in LANES))
+    return turns.selectExpr(
+        *PART, "place", *(f"xxhash64('{lane}', turns_before + place, digest) AS {lane}" for lane in LANES)
+    )
 
 
 def _maximal(hashes: DataFrame) -> DataFrame:

@@ -137,7 +137,9 @@ def _probe(batches: Iterator[pa.RecordBatch], bloom, seed_words: int) -> Iterato
         bits = np.bitwise_or.reduce([1 << (ngrams >> shift & 63) for shift in FILTER_PROBES])
         passing = np.flatnonzero(bloom.value[ngrams & len(bloom.value) - 1] & bits == bits)
         text = owners(offsets)[passing]
-        yield pa.record_batch([*chunk.select(DOCUMENT).take(text).columns, passing - offsets[text], ngrams[passing]], HIT)
+        yield pa.record_batch(
+            [*chunk.select(DOCUMENT).take(text).columns, passing - offsets[text], ngrams[passing]], HIT
+        )
 
 
 def _rare(seeds: DataFrame, hits: DataFrame, documents: int, rules: LeakRules) -> DataFrame:
@@ -157,7 +159,9 @@ def _passages(hits: DataFrame, seeds: DataFrame, rules: LeakRules) -> DataFrame:
         "max(at - first_place) + length + length DIV 2 AS stop",
     )
     agreed = places.where(f"agreeing > 1 OR length <= {rules.min_words}")
-    return summarize(agreed, DOCUMENT, "collect_list(struct(item, int(first + 1) AS from, int(stop - first) AS size)) AS ranges")
+    return summarize(
+        agreed, DOCUMENT, "collect_list(struct(item, int(first + 1) AS from, int(stop - first) AS size)) AS ranges"
+    )
 
 
 def _aligned(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:

@@ -50,7 +50,7 @@ class CharacterModel(NamedTuple):
     backoff: np.ndarray
 
     def probabilities(self, levels: list[tuple[np.ndarray, np.ndarray]], alphabet: int) -> np.ndarray:
-        """Interpolate upwards from a uniform guess. ``levels`` has the n-grams' and contexts' hashes, shortest first."""
+        """Interpolate upwards from a uniform guess. ``levels`` has hashes of n-grams and contexts, shortest first."""
         probability = 1 / alphabet
         for grams, contexts in levels:
             lower = lookup(self.contexts, self.backoff, contexts, 1.0) * probability
@@ -123,7 +123,9 @@ def train_language_models(
     def models(complete: bool) -> LanguageModels:
         own = entries.filter(pc.field("complete") == complete)
         names = sorted(own["lang"].unique().to_pylist())
-        return LanguageModels(order, letters + 1, {name: _model(own.filter(pc.field("lang") == name)) for name in names}, {})
+        return LanguageModels(
+            order, letters + 1, {name: _model(own.filter(pc.field("lang") == name)) for name in names}, {}
+        )
 
     return replace(models(True), **_calibration(models(False), texts.where("held_back"), reject_share))
 
@@ -197,7 +199,9 @@ def _kneser_ney(counts: DataFrame, order: int, grams_per_level: int, stages: Sta
     sizes = ["length(gram) AS size", "int(log2(count)) AS magnitude", "left(gram, length(gram) - 1) AS context"]
     grams = stages.stage(stack(levels).selectExpr("*", *sizes), "grams")
 
-    spectrum = summarize(grams, [*level, "magnitude"], "count(*) AS n", "count_if(count = 1) AS n1", "count_if(count = 2) AS n2")
+    spectrum = summarize(
+        grams, [*level, "magnitude"], "count(*) AS n", "count_if(count = 1) AS n1", "count_if(count = 2) AS n2"
+    )
     whole = f"PARTITION BY {', '.join(level)}"
     rules = spectrum.selectExpr(
         *level,
@@ -205,7 +209,9 @@ def _kneser_ney(counts: DataFrame, order: int, grams_per_level: int, stages: Sta
         f"(sum(n1) OVER ({whole}) + 1) / (sum(n1 + 2 * n2) OVER ({whole}) + 2) AS discount",
         f"sum(n) OVER ({whole} ORDER BY magnitude DESC) <= {grams_per_level} AS stays",
     )
-    kept = grams.join(F.broadcast(rules), [*level, "magnitude"]).selectExpr("*", "if(stays, count - discount, 0) AS mass")
+    kept = grams.join(F.broadcast(rules), [*level, "magnitude"]).selectExpr(
+        "*", "if(stays, count - discount, 0) AS mass"
+    )
     totals = summarize(kept, [*model, "context"], "sum(count) AS total", "sum(mass) AS spent").where("spent > 0")
     shares = kept.where("stays").join(totals, [*model, "context"])
     return shares.selectExpr(*model, "false AS is_context", "gram", "mass / total AS value").union(

@@ -84,7 +84,9 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by models of the documents that are not held out."""
     documents = read_documents(spark, folder)
-    predicted = languages.identify_languages(documents, languages.train_language_models(documents.where(f"NOT {HELD_OUT}")))
+    predicted = languages.identify_languages(
+        documents, languages.train_language_models(documents.where(f"NOT {HELD_OUT}"))
+    )
     return predicted.selectExpr("doc_id", f"{HELD_OUT} AS held_out", *languages.PREDICTION.names)
 
 

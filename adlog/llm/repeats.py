@@ -47,7 +47,9 @@ ANCHOR_SHARES = (0.25, 0.875)
 PIECE = [*DOCUMENT, "origin"]
 ANCHOR = pa.schema([(name, pa.int64()) for name in (*PIECE, "key", "start", "before", "size", "copies")])
 # A row with ``bytes`` is a piece for the next pass; any other is a repeated stretch.
-FINDING = pa.schema([*((name, pa.int64()) for name in (*DOCUMENT, "start", "end", "repeat_id")), ("bytes", pa.binary())])
+FINDING = pa.schema(
+    [*((name, pa.int64()) for name in (*DOCUMENT, "start", "end", "repeat_id")), ("bytes", pa.binary())]
+)
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 CUT = pa.struct([("text", pa.string()), ("bytes", pa.binary()), ("spans", SPANS)])
 
@@ -169,7 +171,9 @@ def _scan_buckets(batches: Iterator[pa.RecordBatch], window: int, report: Report
 
 def _scan(bucket: Iterator[tuple], is_part: bool, window: int, report: Report) -> Iterator[tuple]:
     contexts = [
-        Context(before, suffix, [row[4:] for row in rows]) for (suffix, before), rows in groupby(bucket, itemgetter(2, 3))
+        Context(
+            before, suffix, [row[4:] for row in rows]
+        ) for (suffix, before), rows in groupby(bucket, itemgetter(2, 3))
     ]
     # Equal contexts are one leaf of the tree, and a repeat in themselves.
     repeats = [

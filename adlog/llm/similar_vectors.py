@@ -39,7 +39,9 @@ ROUNDING = 1e-4
 
 NUMBERS = pa.list_(pa.int64())
 SPLIT = pa.schema([("shard", pa.int64()), ("blocks", pa.int64()), ("frame", pa.binary())])
-ADJACENCY = pa.schema([("node", pa.int64()), ("neighbours", NUMBERS), ("exit_shards", NUMBERS), ("exit_nodes", NUMBERS)])
+ADJACENCY = pa.schema(
+    [("node", pa.int64()), ("neighbours", NUMBERS), ("exit_shards", NUMBERS), ("exit_nodes", NUMBERS)]
+)
 # A search reports counts (``n_links``), local components (``partner``) and where to go on (``shard`` and ``entry``).
 OUTCOME = pa.schema([(name, pa.int64()) for name in ("node", "n_links", "partner", "shard", "entry")])
 
@@ -67,7 +69,9 @@ def find_similar_vectors(
     ids = vectors.selectExpr("bigint(vec_id) AS vec_id")
     with Stages(vectors.sparkSession) as stages:
         usable = stages.stage(_usable(vectors), "vectors")
-        nodes = summarize(usable, ["space", "digest"], "min(vec_id) AS node", "count(*) AS copies", "first(vector) AS vector")
+        nodes = summarize(
+            usable, ["space", "digest"], "min(vec_id) AS node", "count(*) AS copies", "first(vector) AS vector"
+        )
         nodes = stages.stage(nodes, "nodes")
         for attempt in range(MAX_ATTEMPTS):
             graph = stages.stage(_graph(_shards(nodes, overlap << attempt, shard_nodes, stages), min_cosine), "graph")
@@ -117,9 +121,13 @@ def _shards(nodes: DataFrame, overlap: int, shard_nodes: int, stages: Stages) ->
         splits = _grouped(crowds.where("block = 0"), "shard").applyInArrow(
             lambda sample: _split(sample, overlap, shard_nodes), spark_schema(SPLIT)
         )
-        each_block = stages.stage(splits, "splits").selectExpr("shard", "frame", "explode(sequence(0, blocks - 1)) AS block")
+        each_block = stages.stage(splits, "splits").selectExpr(
+            "shard", "frame", "explode(sequence(0, blocks - 1)) AS block"
+        )
         together = _grouped(crowds, "shard", "block").cogroup(_grouped(each_block, "shard", "block"))
-        moved = together.applyInArrow(lambda block, split: _assign(block, split, overlap), members.select(columns).schema)
+        moved = together.applyInArrow(
+            lambda block, split: _assign(block, split, overlap), members.select(columns).schema
+        )
 
         offered = members.join(crowded, "shard", "left_anti").select(columns).union(moved)
         closest = "OVER (PARTITION BY node ORDER BY distance, shard)"
@@ -180,9 +188,13 @@ def _search(graph: DataFrame, min_cosine: float, shard_nodes: int, stages: Stage
         # A shard with many visitors is searched by several tasks.
         blocks = summarize(visits, ["shard"], f"ceil(count(*) / {shard_nodes // 4}) AS blocks")
         queries = visits.join(at_home.select("node", "vector"), "node").join(blocks, "shard")
-        queries = queries.selectExpr("shard AS visited", "pmod(xxhash64(node), blocks) AS turn", "node", "entry", "vector")
+        queries = queries.selectExpr(
+            "shard AS visited", "pmod(xxhash64(node), blocks) AS turn", "node", "entry", "vector"
+        )
         copies = graph.join(blocks, "shard").selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
-        together = _grouped(copies, "shard", "block").cogroup(_grouped(stages.stage(queries, "queries"), "visited", "turn"))
+        together = _grouped(copies, "shard", "block").cogroup(
+            _grouped(stages.stage(queries, "queries"), "visited", "turn")
+        )
         outcomes = together.applyInArrow(lambda shard, guests: _visit(shard, guests, min_cosine), spark_schema(OUTCOME))
         passes.append(stages.stage(outcomes, f"search-{number}"))
 
@@ -206,7 +218,8 @@ def _visit(shard: pa.Table, guests: pa.Table, min_cosine: float) -> pa.Table:
         query, point = graph.range_search(queries, np.searchsorted(nodes, some["entry"]), min_cosine - ROUNDING)
         outcomes.append(_onward(shard, askers, query, point))
 
-        verified = is_home[point] & (nodes[point] != askers[query]) & (cosines(queries, query, points, point) >= min_cosine)
+        verified = cosines(queries, query, points, point) >= min_cosine
+        verified &= is_home[point] & (nodes[point] != askers[query])
         query, point, both = query[verified], point[verified], np.concatenate([askers, nodes])
         counts = np.bincount(query, copies[point], len(askers)).astype(np.int64)
         partners = both[lowest_connected(len(both), query, len(askers) + point)]

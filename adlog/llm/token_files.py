@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adlog.llm.arrays import as_lists, chunks, offsets_of, portions
+from adlog.llm.arrays import chunks, offsets_of, portions
 from adlog.llm.elias_fano import EliasFano
 from adlog.llm.frames import spark_schema
 from adlog.llm.word_cache import (

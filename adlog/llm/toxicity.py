@@ -58,11 +58,17 @@ def learn_from_documents(
     document with both labels is toxic. Without toxic examples, the tagger finds nothing toxic.
     """
     known = summarize(labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL"), ["doc_id"], "max(toxic) > 0 AS toxic")
-    classes = (known.where(side).orderBy(F.xxhash64("doc_id")).limit(max_documents // 2) for side in ("toxic", "!toxic"))
+    classes = (
+        known.where(side).orderBy(F.xxhash64("doc_id")).limit(max_documents // 2) for side in ("toxic", "!toxic")
+    )
     with Stages(documents.sparkSession) as stages:
         chosen = F.broadcast(DataFrame.union(*classes))
-        drawn = documents.select("doc_id", "text").where(f"octet_length(text) <= {max_bytes // 2}").join(chosen, "doc_id")
-        sample = summarize(drawn, ["doc_id", "toxic"], "min(text) AS text").selectExpr("*", "octet_length(text) AS size")
+        drawn = documents.select("doc_id", "text").where(
+            f"octet_length(text) <= {max_bytes // 2}"
+        ).join(chosen, "doc_id")
+        sample = summarize(drawn, ["doc_id", "toxic"], "min(text) AS text").selectExpr(
+            "*", "octet_length(text) AS size"
+        )
         sample = stages.stage(sample, "sample")
         so_far = "sum(size) OVER (PARTITION BY toxic ORDER BY xxhash64(doc_id)) AS so_far"
         fitting = F.broadcast(sample.selectExpr("doc_id", so_far).where(f"so_far <= {max_bytes // 2}"))
@@ -84,8 +90,8 @@ def tag_tokens(labelled: DataFrame) -> DataFrame:
         mentions = each.selectExpr("doc_id", "toxic", f"explode({_cues('token')}) AS cue")
         uses = stages.stage(summarize(mentions, ["doc_id", "toxic", "cue"], "1 + ln(count(*)) AS weight"), "cues")
         cues = summarize(
-            uses, ["cue"], "count_if(toxic) AS hits", "count(*) AS documents", "sum(if(toxic, weight, -weight)) AS strength"
-        ).where(f"hits >= {MIN_TOXIC_DOCUMENTS} AND hits >= {MIN_TOXIC_SHARE} * documents AND strength >= {MIN_STRENGTH}")
+            uses, ["cue"], "count_if(toxic) AS hits", "count(*) AS texts", "sum(if(toxic, weight, -weight)) AS strength"
+        ).where(f"hits >= greatest({MIN_TOXIC_DOCUMENTS}, {MIN_TOXIC_SHARE} * texts) AND strength >= {MIN_STRENGTH}")
         standing = "strength / max(strength) OVER (PARTITION BY doc_id) AS standing"
         found = uses.where("toxic").join(cues, "cue").selectExpr("doc_id", "cue", standing)
         real = summarize(found, ["cue"], "avg(standing) AS usual").where(f"usual >= {MIN_STANDING}")

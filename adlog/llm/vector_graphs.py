@@ -91,7 +91,9 @@ class Graph:
         self._offsets = offsets_of(self._degrees)
         self._medoid = (points @ points.mean(0)).argmax()
 
-    def range_search(self, queries: np.ndarray, entries: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    def range_search(
+        self, queries: np.ndarray, entries: np.ndarray, min_cosine: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of query and point whose single-precision cosine reaches ``min_cosine``.
 
         Each query walks greedily from the medoid and from its entry point, always expanding the best unexpanded
@@ -115,7 +117,8 @@ class Graph:
             row, point = self._neighbours(beam[active, best])
             fresh = np.isinf(known[active[row], point])
             row, point = row[fresh], point[fresh]
-            more, nearness = _as_rows(len(active), row, point, 0), _as_rows(len(active), row, measure(active[row], point), -np.inf)
+            more = _as_rows(len(active), row, point, 0)
+            nearness = _as_rows(len(active), row, measure(active[row], point), -np.inf)
             top = np.argsort(-np.hstack([closeness[active], nearness]), axis=1)[:, :BEAM]
             for state, added in ((beam, more), (closeness, nearness), (is_open, np.isfinite(nearness))):
                 state[active] = np.take_along_axis(np.hstack([state[active], added]), top, 1)

@@ -3,7 +3,7 @@
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from adlog.llm.arrays import as_lists, from_lists, offsets_of
+from adlog.llm.arrays import from_lists, offsets_of
 
 # A text as tokenizers take it: never null, and valid UTF-8.
 VALID_TEXT = "make_valid_utf8(coalesce(text, '')) AS text"
@@ -21,7 +21,7 @@ WORD_CACHE_BYTES = 6 << 20
 PIECE_CACHE_BYTES = 24 << 20
 MAX_TOKENIZER_BYTES = 64 << 20
 
-# Most words are plain: Latin letters, and perhaps punctuation after them. Those are two pieces, the first in lower case.
+# Most words are plain: Latin letters, and perhaps punctuation after them. That makes two pieces, in lower case.
 PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x100)])))
 PLAIN_PUNCTUATION = '!"#$%&()*+,-./:;?'
 
@@ -50,7 +50,7 @@ def load_tokenizer(path: str | None) -> Tokenizer:
 
 
 def added_pieces(tokenizer: Tokenizer) -> dict[str, int]:
-    """The ids of the tokens that are matched before any other rule. As pieces they start with a space, as no other does."""
+    """The ids of the tokens that are matched before any other rule. Only their pieces start with a space."""
     added = tokenizer.get_added_tokens_decoder()
     if any(token.normalized or token.single_word for token in added.values()):
         raise ValueError("only added tokens that are matched verbatim are supported")

@@ -39,7 +39,9 @@ def test_sketches_merge_by_maximum():
     assert (np.maximum(first, second) == union).all()
 
 
-@pytest.mark.parametrize(("size", "other", "common"), [(900, 900, 800), (1000, 800, 800), (1000, 300, 150), (50, 50, 0)])
+@pytest.mark.parametrize(
+    ("size", "other", "common"), [(900, 900, 800), (1000, 800, 800), (1000, 300, 150), (50, 50, 0)]
+)
 def test_the_joint_estimate_is_unbiased_and_tight(size, other, common):
     estimates = []
     for seed in range(60):
@@ -65,7 +67,9 @@ def test_groups_are_those_of_all_pairs_however_small_the_blocks(spark, block_shi
 
 def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
     run = [f"w{at}" for at in range(15)]
-    texts = [" ".join(run[:14]), " ".join(run[:12]), " ".join(run[3:]), "One\ttwo", "ONE two\n", "one", "É", "é", " ", " "]
+    texts = [
+        " ".join(run[:14]), " ".join(run[:12]), " ".join(run[3:]), "One\ttwo", "ONE two\n", "one", "É", "é", " ", " "
+    ]
     rows = [*enumerate(texts), (20, None), (21, None), (22, ""), (23, long := prose(150_000, 1)), (24, long + " more")]
     assert sorted(find_near_duplicates(documents(spark, rows)).collect()) == brute_force(rows, 5)
 

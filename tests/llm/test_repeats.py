@@ -46,7 +46,9 @@ def test_the_scan_gives_each_maximal_repeat_once_with_all_its_occurrences(contex
     for a, b in combinations(range(len(suffixes)), 2):
         left, right = commonprefix([befores[a], befores[b]]), commonprefix([suffixes[a], suffixes[b]])
         if len(left) + len(right) >= min_length:
-            holders = (at for at in range(len(suffixes)) if befores[at].startswith(left) and suffixes[at].startswith(right))
+            holders = (
+                at for at in range(len(suffixes)) if befores[at].startswith(left) and suffixes[at].startswith(right)
+            )
             expected.add((len(left), len(right), tuple(holders)))
     found = [(left, right, tuple(members)) for left, right, members in maximal_repeats(suffixes, befores, min_length)]
     assert sorted(found) == sorted(expected)

@@ -59,5 +59,7 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
 def test_the_query_on_sample_data(spark, small):
     placed = balanced_shards(spark, small).collect()
     texts = {row.doc_id: row.text.encode() for row in spark.read.parquet(f"{small}/documents.parquet").collect()}
-    assert sorted(row[:3] for row in placed) == [(at, len(texts[at]) + 1, zlib.crc32(texts[at])) for at in sorted(texts)]
+    assert sorted(row[:3] for row in placed) == [
+        (at, len(texts[at]) + 1, zlib.crc32(texts[at])) for at in sorted(texts)
+    ]
     assert len(loads(placed)) == 16 and loads(placed)[-1] - loads(placed)[0] <= 1

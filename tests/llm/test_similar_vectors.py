@@ -48,7 +48,9 @@ def test_odd_rows_and_clashing_columns(spark):
         return [cosine, math.sqrt(1 - cosine**2)]
 
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
-    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1e300, 0.0], 1), (3, at(0.930000001), 1), (4, [1.0, 0.0, 0.0], 1)]
+    rows = [
+        (1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1e300, 0.0], 1), (3, at(0.930000001), 1), (4, [1.0, 0.0, 0.0], 1)
+    ]
     rows += [(5, [1.0, 0.0], 2), (6, at(0.929999999), 2), (7, [1.0, 0.0], None), (8, [1.0, 0.0], None)]
     rows += [(None, [1.0, 0.0], 1), *((10 + number, vector, 1) for number, vector in enumerate(unusable))]
     found = find_similar_vectors(with_clutter(spark.createDataFrame(rows, VECTORS), "node", "row", "kept")).collect()

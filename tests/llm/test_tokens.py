@@ -114,7 +114,9 @@ def test_elias_fano_takes_near_minimal_space():
 
 @pytest.mark.parametrize(("end_id", "width"), [(1, "<u2"), (70_000, "<u4")])
 def test_token_files_hold_all_ids_in_order(spark, library, tmp_path, end_id, width):
-    rows = [(None, "no id"), (-(2**63), "lowest"), *enumerate(AWKWARD), (50, "twice"), (50, "twice"), (2**63 - 1, "end")]
+    rows = [
+        (None, "no id"), (-(2**63), "lowest"), *enumerate(AWKWARD), (50, "twice"), (50, "twice"), (2**63 - 1, "end")
+    ]
     shuffled = with_clutter(documents(spark, rows[::-1]), "start", "segment")
     write_token_files(shuffled, str(tmp_path), end_id, segment_tokens=100)
 
@@ -141,7 +143,9 @@ def test_the_queries_on_sample_data(spark, library, small):
     for row in spark.read.parquet(f"{small}/documents.parquet").orderBy("doc_id").collect():
         ids = ids_of(library, row.text)
         text = library.decode(ids, skip_special_tokens=False).encode()
-        digests.append((row.doc_id, len(ids), hashlib.sha256(packed(ids)).hexdigest(), hashlib.sha256(text).hexdigest()))
+        digests.append(
+            (row.doc_id, len(ids), hashlib.sha256(packed(ids)).hexdigest(), hashlib.sha256(text).hexdigest())
+        )
         index.append((row.doc_id, start, len(ids) + 1, zlib.crc32(packed([*ids, 1]))))
         start += len(ids) + 1
     assert sorted(bpe_round_trip(spark, small).collect()) == digests

@@ -78,5 +78,6 @@ def test_accuracy_on_held_out_sample_data(spark, large):
     scores = toxicity_scores(spark, large).join(spark.read.parquet(f"{large}/labels.parquet"), "doc_id").collect()
     held_out = [row for row in scores if row.held_out]
     caught = sum(row.predicted and row.toxic for row in held_out)
-    assert caught >= 0.95 * sum(row.toxic for row in held_out) and caught >= 0.95 * sum(row.predicted for row in held_out)
+    assert caught >= 0.95 * sum(row.toxic for row in held_out)
+    assert caught >= 0.95 * sum(row.predicted for row in held_out)
     assert math.isclose(len(held_out) / len(scores), 0.25, abs_tol=0.03)

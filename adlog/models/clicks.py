@@ -11,7 +11,6 @@ from adlog.functions.events import IS_CLICK, IS_IMPRESSION
 from adlog.functions.times import MINUTE, period_number
 from adlog.models.classifier import with_probability
 from adlog.operators.aggregates import summarize
-from adlog.operators.joins import join_lookup
 from adlog.operators.users import user_touches
 from adlog.storage.scratch import checkpoint
 
@@ -60,4 +59,4 @@ def labelled_impressions(standard: DataFrame) -> DataFrame:
     impression = ["adv_table", "event_id", "event_date", *FEATURES]
     impressions = touches.where(IS_IMPRESSION).selectExpr(*impression, "user_id", "period", "second")
     clicked = f"coalesce(last_click >= second OR next_click - second <= {CLICK_WINDOW_SECONDS}, false) AS clicked"
-    return join_lookup(impressions, clicks, cell, "left").selectExpr(*impression, clicked)
+    return impressions.join(clicks, cell, "left").selectExpr(*impression, clicked)

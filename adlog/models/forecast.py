@@ -12,23 +12,24 @@ from adlog.functions.times import date_literal
 from adlog.operators.aggregates import summarize
 from adlog.storage.scratch import checkpoint
 
-HISTORY_WEEKS = 8
 SHARE_HALF_LIFE_DAYS = 10
 
 
 @query
-def delivery_forecast(spark: SparkSession, folder: str, as_of: date = date(2024, 5, 18), days: int = 14) -> DataFrame:
+def delivery_forecast(
+    spark: SparkSession, folder: str, as_of: date = date(2024, 5, 18), days: int = 14, history_weeks: int = 8
+) -> DataFrame:
     """Forecast each advertiser's daily impressions from ``as_of`` on, next to what was really delivered.
 
     A small advertiser's days are too noisy to show a trend or a weekly rhythm. So the total of all advertisers
-    is forecast, and each advertiser gets its recent share of that.
+    is forecast from the last ``history_weeks``, and each advertiser gets its recent share of that.
     """
     start = date_literal(as_of)
     impressions = Dataset(spark, folder).standard_on(last=as_of + timedelta(days=days - 1)).where(IS_IMPRESSION)
     day = f"datediff(to_date(event_date), {start}) AS day"
     daily = checkpoint(summarize(impressions, ["advertiser_id", day], "count(*) AS actual"))
     past = daily.where("day < 0")
-    history = np.zeros(7 * HISTORY_WEEKS)
+    history = np.zeros(7 * history_weeks)
     for offset, total in summarize(past.where(f"day >= -{len(history)}"), ["day"], "sum(actual)").collect():
         history[offset] = total
 

@@ -8,22 +8,27 @@ from adlog.functions.events import IS_CLICK
 from adlog.operators.aggregates import stack, summarize
 from adlog.operators.joins import join_lookup
 from adlog.operators.users import PAIR, of_known_users, user_conversions, user_touches
+from adlog.session import task_count
 from adlog.storage.scratch import checkpoint
 
 # Imagined converters of average taste, which keep one or two real ones from making a trait look telling.
 SMOOTHING = 3
 MIN_LIFT = 1.2
+# The score of a user with a single trait, which converters have about a third more often than others.
+MIN_SCORE = 0.3
 
 
 @query
-def lookalike_audience(spark: SparkSession, folder: str, audience_size: int = 1000) -> DataFrame:
-    """Rank, per advertiser, the users it has not reached by how much they behave like its converters.
+def lookalike_audience(
+    spark: SparkSession, folder: str, min_score: float = MIN_SCORE, audience_size: int = 0
+) -> DataFrame:
+    """Score, per advertiser, the users it has not reached by how much they behave like its converters.
 
     A trait is something a user did: seeing or clicking an ad on a site, or a kind of rich-media interaction.
     An advertiser's signature is the traits clearly over-represented among its converters. A user's score is
     the summed log lift of the signature traits they have, damped by how many traits they have in all, and
-    ``best_trait`` is the one that contributes most. A user meets an advertiser only through a shared trait, and
-    the best ``audience_size`` users of each advertiser are returned.
+    ``best_trait`` is the one that contributes most. A user meets an advertiser only through a shared trait. All
+    who reach ``min_score`` are returned; given an ``audience_size``, only so many per advertiser, with their rank.
     """
     data = Dataset(spark, folder)
     interactions = of_known_users(data.rich, "interaction_date")
@@ -50,12 +55,12 @@ def lookalike_audience(spark: SparkSession, folder: str, audience_size: int = 10
         "max(struct(weight, trait)).trait AS best_trait",
     )
     known = stack([of_known_users(data.standard).selectExpr(*PAIR), interactions.selectExpr(*PAIR), converters])
+    candidates = scores.where(f"score >= {min_score}").join(known.distinct(), list(PAIR), "left_anti")
+    audience = candidates.select("advertiser_id", "user_id", "score", "best_trait")
+    if not audience_size:
+        return audience
     rank = "row_number() OVER (PARTITION BY advertiser_id ORDER BY score DESC, user_id) AS audience_rank"
-    return (
-        scores.join(known.distinct(), list(PAIR), "left_anti")
-        .selectExpr("advertiser_id", "user_id", rank, "score", "best_trait")
-        .where(f"audience_rank <= {audience_size}")
-    )
+    return audience.selectExpr("*", rank).where(f"audience_rank <= {audience_size}")
 
 
 def _signatures(traits: DataFrame, converters: DataFrame) -> DataFrame:
@@ -65,7 +70,10 @@ def _signatures(traits: DataFrame, converters: DataFrame) -> DataFrame:
     no unreached user could share it.
     """
     overall = summarize(traits, ["trait"], f"count(*) / {traits.count() or 1} AS usual_share")
-    elsewhere = traits.join(converters, "user_id").where("NOT only_with <=> advertiser_id")
+    # A shared id has every trait and every advertiser, so its traits are spread out before the two are multiplied.
+    customers = summarize(converters, ["user_id"], "collect_list(advertiser_id) AS advertisers")
+    spread = traits.join(customers, "user_id").repartition(task_count(traits.sparkSession), "user_id", "trait")
+    elsewhere = spread.selectExpr("*", "explode(advertisers) AS advertiser_id").where("NOT only_with <=> advertiser_id")
     counts = summarize(elsewhere, ["advertiser_id", "trait"], "count(*) AS observed").join(overall, "trait")
     expected = "usual_share * sum(observed) OVER (PARTITION BY advertiser_id)"
     lifted = counts.selectExpr("*", f"(observed + {SMOOTHING}) / ({expected} + {SMOOTHING}) AS lift")

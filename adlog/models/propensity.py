@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlog.catalog import query
 from adlog.dataset import Dataset
 from adlog.functions.events import CLICKS, IMPRESSIONS
-from adlog.functions.times import date_literal, on_days
+from adlog.functions.times import date_literal, time_literal
 from adlog.models.classifier import with_probability
 from adlog.operators.aggregates import stack, summarize
 from adlog.operators.users import PAIR, user_conversions, user_touches
@@ -16,7 +16,6 @@ from adlog.storage.scratch import checkpoint
 
 HISTORY_DAYS = 30
 HORIZON_DAYS = 14
-LEARNING_PERIODS = 6
 PRIOR_WEIGHT = 20.0
 
 OF_USER = "OVER (PARTITION BY user_id, periods_ago)"
@@ -38,7 +37,7 @@ FEATURES = {
 def conversion_propensity(spark: SparkSession, folder: str, as_of: date = date(2024, 5, 18)) -> DataFrame:
     """Score the users reached in the 30 days before ``as_of`` by their chance of converting within two weeks.
 
-    The same question is put at several earlier dates, whose answers were known by ``as_of``, and a logistic
+    The same question is put every two weeks back through all history, where ``as_of`` knows the answer; a logistic
     regression learns from those. ``converted`` tells what really happened and plays no part in the score.
     """
     described = checkpoint(_histories(Dataset(spark, folder), as_of))
@@ -50,19 +49,19 @@ def conversion_propensity(spark: SparkSession, folder: str, as_of: date = date(2
 
 def _histories(data: Dataset, as_of: date) -> DataFrame:
     """Features and outcome of every pair that was reached, at ``as_of`` and at each earlier date."""
-    first = as_of - timedelta(days=HISTORY_DAYS + LEARNING_PERIODS * HORIZON_DAYS)
-    touches = data.standard_on(first, as_of - timedelta(days=1))
-    conversions = data.conversions.where(on_days("conversion_date", first, as_of + timedelta(days=HORIZON_DAYS - 1)))
+    touches = data.standard_on(last=as_of - timedelta(days=1))
+    conversions = data.conversions.where(f"conversion_date < {time_literal(as_of + timedelta(days=HORIZON_DAYS))}")
     activity = [
         user_touches(touches).selectExpr(*PAIR, "event_day", "event_type_id"),
         user_conversions(conversions).selectExpr(*PAIR, "event_day", "true AS is_conversion"),
     ]
     daily = summarize(stack(activity), [*PAIR, "event_day"], IMPRESSIONS, CLICKS, "count(is_conversion) AS conversions")
-    aged = (
-        daily.selectExpr("*", f"explode(sequence(0, {LEARNING_PERIODS})) AS periods_ago")
-        .selectExpr("*", f"datediff({date_literal(as_of)}, event_day) - periods_ago * {HORIZON_DAYS} AS age")
-        .where(f"age > -{HORIZON_DAYS} AND age <= {HISTORY_DAYS}")
-    )
+    # A day counts only for the few dates in whose history or horizon it lies.
+    days_ago = f"datediff({date_literal(as_of)}, event_day)"
+    newest = f"greatest(ceil(({days_ago} - {HISTORY_DAYS}) / {HORIZON_DAYS}), 0)"
+    oldest = f"ceil({days_ago} / {HORIZON_DAYS})"
+    dated = daily.selectExpr("*", f"explode(sequence({newest}, {oldest})) AS periods_ago")
+    aged = dated.selectExpr("*", f"{days_ago} - periods_ago * {HORIZON_DAYS} AS age")
     histories = summarize(
         aged,
         [*PAIR, "periods_ago"],

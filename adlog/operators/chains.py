@@ -3,6 +3,10 @@
 Everything is read off a chain's fundamental matrix N = (I - Q)^-1, whose entry (i, j) is the expected number
 of visits to state j from state i (Kemeny and Snell, "Finite Markov Chains"). The chance of reaching the goal
 is N[start, goal], and the part of it that leads through a state s is N[start, s] / N[s, s] * N[s, goal].
+
+N is dense, so it is never formed. Its column for a state solves x = Qx + e, which is iterated over the sparse moves
+until the residual proves the result exact enough. A chain's states are shared out among tasks, each of which holds
+the chain's distinct moves and a few columns at a time.
 """
 
 import sys
@@ -12,9 +16,9 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from adlog.operators.aggregates import stack, summarize
+from adlog.operators.aggregates import summarize
+from adlog.session import task_count
 from adlog.storage.scratch import checkpoint
 
 # Ship the task functions with the job, so that executors need no copy of the package.
@@ -24,110 +28,82 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 START = -(2**33)
 GOAL = -(2**32)
 
-TILE_STATES = 1024
+STATES_PER_TASK = 256
+VALUES_PER_STEP = 1 << 21
+
+# A result is off by at most a few times this, times the expected length of a journey.
+MAX_RESIDUAL = 1e-13
+STEPS_PER_ROUND = 12
+MAX_ROUNDS = 20_000
 
 
-def goal_chances(moves: DataFrame, tile_states: int = TILE_STATES) -> DataFrame:
+def goal_chances(moves: DataFrame) -> DataFrame:
     """The chance of getting from START to GOAL: ``overall``, and ``avoiding`` each other ``state``.
 
     ``moves`` has ``chain``, ``source``, ``target`` and ``chance``; what a state's chances lack of 1 is lost.
-    A chain of up to ``tile_states`` states is solved by one task, a larger one in tiles of that size.
+    The job fails if a chain does not converge.
     """
+    tasks = task_count(moves.sparkSession)
     moves = checkpoint(moves.select("chain", "source", "target", "chance"))
-    large = summarize(moves, ["chain"], "count(DISTINCT target) + 2 AS states").where(f"states > {tile_states}")
-    schema = "chain INT, state BIGINT, overall DOUBLE, through DOUBLE"
-    solved = moves.join(large, "chain", "left_anti").groupBy("chain").applyInPandas(_solve_whole, schema)
-    if not large.isEmpty():
-        solved = solved.unionByName(_solve_in_tiles(moves.join(large, "chain", "left_semi"), tile_states))
+    shares = summarize(moves, ["chain"], f"least(ceil(count(DISTINCT target) / {STATES_PER_TASK}), {tasks}) AS shares")
+    copies = moves.join(shares, "chain").selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
+    groups = copies.repartition(tasks, "chain", "share").groupBy("chain", "share")
+    solved = groups.applyInPandas(_solve_share, "chain INT, state BIGINT, overall DOUBLE, through DOUBLE")
     return solved.selectExpr("chain", "state", "overall", "greatest(overall - through, 0) AS avoiding")
 
 
-def _solve_whole(moves: pd.DataFrame) -> pd.DataFrame:
+def _solve_share(moves: pd.DataFrame) -> pd.DataFrame:
+    chain, share, shares = (int(moves[name].iloc[0]) for name in ("chain", "share", "shares"))
+    moves = moves.sort_values(["source", "target"])
     states = np.union1d([START, GOAL], moves["target"])
-    matrix = np.eye(len(states))
-    matrix[states.searchsorted(moves["source"]), states.searchsorted(moves["target"])] -= moves["chance"]
-    visits = np.linalg.inv(matrix)
-    through = visits[0] / visits.diagonal() * visits[:, 1]
-    return pd.DataFrame(
-        {"chain": moves["chain"].iloc[0], "state": states[2:], "overall": visits[0, 1], "through": through[2:]}
-    )
+    source, target, chance = states.searchsorted(moves["source"]), states.searchsorted(moves["target"]), moves["chance"]
 
+    # Staying in a state changes no chance of getting anywhere, but it would slow the iteration down.
+    onward = source != target
+    staying = np.bincount(source[~onward], chance[~onward], len(states))
+    source, target = source[onward], target[onward]
+    chance = chance[onward].to_numpy() / (1 - staying[source])
+    sources, firsts = np.unique(source, return_index=True)
 
-def _solve_in_tiles(moves: DataFrame, side: int) -> DataFrame:
-    states = checkpoint(
-        moves.selectExpr("chain", f"explode(array({START}, {GOAL}, target)) AS state")
-        .distinct()
-        .selectExpr(
-            "*",
-            "row_number() OVER (PARTITION BY chain ORDER BY state) - 1 AS position",
-            f"int(ceil(count(*) OVER (PARTITION BY chain) / {side})) AS blocks",
-        )
-    )
-    tiles = _inverted(_tiles(moves, states, side), states.selectExpr("max(blocks)").first()[0], side)
-
-    def line(name: str, which: str, block: str, first: int, step: int) -> DataFrame:
-        values = f"transform(sequence(0, {side - 1}), n -> cells[{first} + n * {step}])"
-        spread = tiles.where(which).selectExpr("chain", block, f"posexplode({values}) AS (n, {name})")
-        return spread.selectExpr("chain", f"{block} * {side} + n AS position", name)
-
-    place = ["chain", "position"]
-    return (
-        states.join(line("from_start", "i = 0", "j", first=0, step=1), place)
-        .join(line("to_goal", "j = 0", "i", first=1, step=side), place)
-        .join(line("to_itself", "i = j", "i", first=0, step=side + 1), place)
-        .selectExpr(
-            "chain",
-            "state",
-            f"max(if(state = {GOAL}, from_start, NULL)) OVER (PARTITION BY chain) AS overall",
-            "from_start / to_itself * to_goal AS through",
-        )
-        .where(f"state > {GOAL}")
-    )
+    def step(values: np.ndarray) -> np.ndarray:
+        moved = np.zeros_like(values)
+        moved[:, sources] = np.add.reduceat(values[:, target] * chance, firsts, axis=1)
+        return moved
 
+    (to_goal,) = _visits(step, np.array([1]), len(states))
+    own, through = np.arange(2 + share, len(states), shares), []
+    for block in np.array_split(own, max(1, min(len(own), len(own) * len(moves) // VALUES_PER_STEP))):
+        visits = _visits(step, block, len(states))
+        through += list(visits[:, 0] / visits[np.arange(len(block)), block] * to_goal[block])
+    return pd.DataFrame({"chain": chain, "state": states[own], "overall": to_goal[0], "through": through})
 
-def _tiles(moves: DataFrame, states: DataFrame, side: int) -> DataFrame:
-    """I - Q as square tiles ``(i, j)``, padded with states that nothing leads to."""
-    entries = moves
-    for end, index in (("source", "row"), ("target", "col")):
-        entries = entries.join(states.selectExpr("chain", f"state AS {end}", f"position AS {index}"), ["chain", end])
-    corners = states.where(f"position % {side} = 0").selectExpr(
-        "chain", "blocks", "position AS row", f"explode(sequence(0, (blocks - 1) * {side}, {side})) AS col", "0D chance"
-    )
 
-    def build(key: tuple, entries: pd.DataFrame) -> pd.DataFrame:
-        _, i, j = key
-        tile = np.eye(side) * (i == j)
-        np.subtract.at(tile, (entries["row"] % side, entries["col"] % side), entries["chance"])
-        return pd.DataFrame([(*key, int(entries["blocks"].max()), tile.ravel())])
-
-    placed = stack([entries, corners]).selectExpr("*", f"int(row / {side}) AS i", f"int(col / {side}) AS j")
-    schema = "chain INT, i INT, j INT, blocks INT, cells ARRAY<DOUBLE>"
-    return placed.groupBy("chain", "i", "j").applyInPandas(build, schema)
-
-
-def _inverted(tiles: DataFrame, most_blocks: int, side: int) -> DataFrame:
-    """Block Gauss-Jordan elimination in place. I - Q is a nonsingular M-matrix, so it needs no pivoting."""
-
-    def computed(rows: DataFrame, operation: Callable[..., np.ndarray], *operands: str) -> DataFrame:
-        @F.pandas_udf("ARRAY<DOUBLE>")
-        def apply(batch: pd.DataFrame) -> pd.Series:
-            matrices = ([cells.reshape(side, side) for cells in row] for row in batch.itertuples(index=False))
-            return pd.Series([operation(*row).ravel() for row in matrices])
-
-        return rows.select("chain", "i", "j", "blocks", apply(F.struct(*operands)).alias("cells"))
-
-    def beside(rows: DataFrame, other: DataFrame, name: str, *key: str) -> DataFrame:
-        return rows.join(other.selectExpr("chain", *key, f"cells AS {name}").hint("merge"), ["chain", *key])
-
-    tiles, finished = checkpoint(tiles), []
-    for k in range(most_blocks):
-        pivot = checkpoint(computed(tiles.where(f"i = {k} AND j = {k}"), np.linalg.inv, "cells"))
-        old_row, old_column = tiles.where(f"i = {k} AND j <> {k}"), tiles.where(f"i <> {k} AND j = {k}")
-        row = checkpoint(computed(beside(old_row, pivot, "inverse"), np.matmul, "inverse", "cells"))
-        column = computed(beside(old_column, pivot, "inverse"), lambda a, b: -a @ b, "cells", "inverse")
-        rest = beside(beside(tiles.where(f"i <> {k} AND j <> {k}"), old_column, "across", "i"), row, "down", "j")
-        rest = computed(rest, lambda a, b, c: a - b @ c, "cells", "across", "down")
-        tiles = checkpoint(stack([pivot, row, column, rest]))
-        finished.append(tiles.where(f"blocks = {k + 1}"))
-        tiles = tiles.where(f"blocks > {k + 1}")
-    return stack(finished)
+def _visits(step: Callable[[np.ndarray], np.ndarray], visited: np.ndarray, states: int) -> np.ndarray:
+    """A row for each ``visited`` state, with the expected number of visits to it from every state.
+
+    Where journeys are long, the changes shrink only slowly, but at a steady rate, and the rest of that geometric
+    series can be added at once (Lyusternik's acceleration). Such a leap counts only if it lowers the residual.
+    """
+    arrival = (np.arange(states) == visited[:, None]).astype(float)
+
+    def residual(values: np.ndarray) -> np.ndarray:
+        return np.abs(step(values) + arrival - values).max(axis=1, keepdims=True)
+
+    def advanced(values: np.ndarray) -> np.ndarray:
+        for _ in range(STEPS_PER_ROUND):
+            values = step(values) + arrival
+        return values
+
+    values = arrival
+    for _ in range(MAX_ROUNDS):
+        if (residual(values) <= MAX_RESIDUAL * values.max(axis=1, keepdims=True)).all():
+            return values
+        halfway = advanced(values)
+        latest = advanced(halfway)
+        earlier, later = (np.abs(change).sum(axis=1, keepdims=True) for change in (halfway - values, latest - halfway))
+        rest = np.divide(later, earlier - later, out=np.zeros_like(later), where=earlier > later * (1 + 1e-9))
+        leap = latest + rest * (latest - halfway)
+        values = np.where(residual(leap) < residual(latest), leap, latest)
+    raise ArithmeticError(
+        f"a chain of {states} states has not converged after {2 * STEPS_PER_ROUND * MAX_ROUNDS} steps"
+    )

@@ -49,6 +49,11 @@ def possibly_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Da
     return probed.where(f"({bits}) & ~filter_bits = 0").drop("key_hash", "filter_word", "filter_bits")
 
 
+def narrowed_to(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``possibly_among`` for ``others`` that are cheap to count. Too many for the filter leave ``rows`` as they are."""
+    return possibly_among(rows, others, key) if others.count() <= FILTER_CAPACITY else rows
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
     """Each of the largest keys is cut into as many parts as it needs, and only its lookup row is copied."""
     sizes = summarize(rows, key, f"int(count(*) DIV {ROWS_PER_SALT}) AS last_salt").where("last_salt > 0")

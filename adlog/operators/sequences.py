@@ -1,7 +1,7 @@
 """Working along each key's events in time order, without ever putting one key into one task.
 
 A window partitioned by user sends all of a user's rows to a single task, and in ad logs one shared browser id
-can hold a third of the table. The tools here cut every key's history into slices of time and pass between
+can hold a third of the table. The tools here cut such a key's history into slices of time and pass between
 slices only what the next one needs. All expect the time in a column ``second``.
 """
 
@@ -9,21 +9,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adlog.functions.times import MINUTE, period_number
-from adlog.operators.aggregates import summarize
+from adlog.operators.aggregates import stack, summarize
+from adlog.operators.joins import join_lookup
 from adlog.session import task_count
 from adlog.storage.scratch import checkpoint
 
 SLICE_SECONDS = 15 * MINUTE
 SLICE_TO_LOOKBACK = 6
 
-# A slice is crowded if it has this many rows, and several times those of the last of the busiest slices.
+# A slice of one key is crowded beyond this many rows, and a key is heavy beyond several times as many.
 CROWDED_ROWS = 10_000
-CROWDED_FACTOR = 4
-BUSIEST_SLICES = 200
-MAX_PARTS = 1 << 20
+HEAVY_FACTOR = 5
 
 
 @dataclass(frozen=True)
@@ -58,26 +56,46 @@ def after(function: str, value: str) -> Running:
 def with_running(rows: DataFrame, key: Sequence[str], ties: Sequence[str], **aggregates: Running) -> DataFrame:
     """Add running aggregates over each key's whole history, ordered by ``second`` and then by ``ties``.
 
-    Each slice is summed up before the shuffle. A window over those summaries, of which a key has at most one
-    per slice of the calendar, tells every slice what lies beyond it; a window inside the slice adds the rest.
-    No column of the key may be null.
+    Ordinary keys take one plain window. Only heavy keys are cut into slices, which are summed up before the
+    shuffle. A window over those summaries tells every slice what lies beyond it, and a window inside the slice adds
+    the rest. ``rows`` are read once, and their keys once more. No column of the key may be null.
     """
-    cell = [*key, "slice"]
-    sliced = _sliced(rows, [*key, "second", *ties])
+    order = ["second", *ties]
+    ordinary, heavy = split_heavy(rows, key)
+    if heavy is None:
+        return rows.selectExpr(
+            "*", *(
+                f"{run.combine(run.over(run.value, key, order), 'NULL')} AS {name}" for name, run in aggregates.items()
+            )
+        )
+
+    cell, sliced = [*key, "slice", "part"], _sliced(heavy, key, order)
     summaries = summarize(sliced, cell, *(f"{run.function}({run.value}) AS {name}" for name, run in aggregates.items()))
     beyond = summaries.selectExpr(
-        *cell, *(f"{run.over(name, key, ['slice'])} AS far_{name}" for name, run in aggregates.items())
-    ).where(" OR ".join(f"far_{name} IS NOT NULL" for name in aggregates))
-    # The window needs the rows shuffled by slice anyway, so a merge join costs them nothing extra.
-    return sliced.join(beyond.hint("merge"), cell, "left").selectExpr(
+        *cell, *(f"{run.over(name, key, ['slice', 'part'])} AS far_{name}" for name, run in aggregates.items())
+    )
+    together = stack([sliced.join(beyond, cell), ordinary.selectExpr("*", "0L AS slice", "0L AS part")])
+    return together.selectExpr(
         *rows.columns,
         *(
-            f"{run.combine(run.over(run.value, cell, ['second', *ties]), f'far_{name}')} AS {name}"
+            f"{run.combine(run.over(run.value, cell, order), f'far_{name}')} AS {name}"
             for name, run in aggregates.items()
         ),
     )
 
 
+def split_heavy(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of heavy keys if there are any. Finding out reads only the keys."""
+    hashed = f"xxhash64({', '.join(key)}) AS key_hash"
+    sizes = summarize(rows, [hashed], "count(*) AS key_rows")
+    heavy = checkpoint(sizes.where(f"key_rows > {HEAVY_FACTOR * CROWDED_ROWS}"))
+    if heavy.isEmpty():
+        return rows, None
+    marked = checkpoint(join_lookup(rows.selectExpr("*", hashed), heavy, ["key_hash"], "left"))
+    ordinary, crowds = (marked.where(side).select(rows.columns) for side in ("key_rows IS NULL", "key_rows > 0"))
+    return ordinary, checkpoint(crowds)
+
+
 def with_recent(seconds: DataFrame, key: Sequence[str], lookback: int, **functions: str) -> DataFrame:
     """Add window ``functions`` that are sure to see a key's rows of the last ``lookback`` seconds.
 
@@ -106,22 +124,21 @@ def with_run_start(periods: DataFrame, key: Sequence[str], gap: int) -> DataFram
     return marked.selectExpr(*periods.columns, f"max(new_run) {window} AS run_start")
 
 
-def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``slice``, a number that never falls along a key's history.
+def _sliced(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``slice`` and ``part``, which together never fall along a key's history and hold a bounded number of rows.
 
-    A slice is a stretch of time. One that stands out from all others, as after a flood of copies with a single
-    time, is cut further into ranges of ``order``. Finding those takes a count per slice and shuffles no rows.
+    A slice is a stretch of time. Every crowded one, as after a flood of copies with a single time, is cut into parts.
     """
-    sliced = rows.selectExpr("*", f"second DIV {SLICE_SECONDS} * {MAX_PARTS} AS slice")
-    busiest = summarize(sliced, ["slice"], "count(*) AS size").orderBy(F.desc("size")).take(BUSIEST_SLICES)
-    usual = busiest[-1].size if len(busiest) == BUSIEST_SLICES else 0
-    crowded = [str(row.slice) for row in busiest if row.size > max(CROWDED_ROWS, CROWDED_FACTOR * usual)]
-    if not crowded:
+    cell = [*key, "slice"]
+    sliced = rows.selectExpr("*", f"{period_number('second', SLICE_SECONDS)} AS slice", "0L AS part")
+    crowded = checkpoint(summarize(sliced, cell, "count(*) AS size").where(f"size > {CROWDED_ROWS}"))
+    if crowded.isEmpty():
         return sliced
 
     # Row ids and range bounds would come out differently after a failure, so both are pinned.
-    in_crowd = f"slice IN ({', '.join(crowded)})"
-    numbered = checkpoint(sliced.where(in_crowd).selectExpr("*", "monotonically_increasing_id() AS row_id"))
-    ranges = numbered.repartitionByRange(min(4 * task_count(rows.sparkSession), MAX_PARTS), *order, "row_id")
-    parts = checkpoint(ranges.selectExpr(*rows.columns, "slice + spark_partition_id() AS slice"))
-    return sliced.where(f"NOT {in_crowd}").union(parts)
+    crowds = join_lookup(sliced, crowded, cell, "left_semi")
+    numbered = checkpoint(crowds.selectExpr("*", "monotonically_increasing_id() AS row_id"))
+    line = [*key, *order, "row_id"]
+    ranges = numbered.repartitionByRange(4 * task_count(rows.sparkSession), *line).sortWithinPartitions(*line)
+    parts = ranges.selectExpr(*rows.columns, "slice", f"monotonically_increasing_id() DIV {CROWDED_ROWS or 1} AS part")
+    return join_lookup(sliced, crowded, cell, "left_anti").unionByName(checkpoint(parts))

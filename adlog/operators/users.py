@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from adlog.functions.events import IS_IMPRESSION, IS_TOUCH
 from adlog.functions.times import to_seconds
 from adlog.operators.aggregates import stack
-from adlog.operators.joins import possibly_among
+from adlog.operators.joins import narrowed_to
 
 # A user's dealings with one advertiser.
 PAIR = ("user_id", "advertiser_id")
@@ -47,7 +47,5 @@ def touches_and_conversions(standard: DataFrame, conversions: DataFrame) -> Data
 
 
 def converting_histories(standard: DataFrame, conversions: DataFrame) -> DataFrame:
-    """As ``touches_and_conversions``, less most touches of the pairs that never convert."""
-    return touches_and_conversions(
-        possibly_among(standard, conversions, ["lower(user_id)", "advertiser_id"]), conversions
-    )
+    """As ``touches_and_conversions``, less most touches of the pairs that never convert, while a filter can tell."""
+    return touches_and_conversions(narrowed_to(standard, conversions, ["lower(user_id)", "advertiser_id"]), conversions)

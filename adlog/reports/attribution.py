@@ -11,10 +11,10 @@ from adlog.functions.events import IS_CLICK, IS_IMPRESSION, REVENUE
 from adlog.functions.numbers import plain_digits
 from adlog.functions.times import DAY, WEEK, period_number
 from adlog.operators.aggregates import stack, summarize
-from adlog.operators.chains import GOAL, START, TILE_STATES, goal_chances
-from adlog.operators.joins import possibly_among
+from adlog.operators.chains import GOAL, START, goal_chances
+from adlog.operators.joins import narrowed_to
 from adlog.operators.sequences import after, before, with_running
-from adlog.operators.users import PAIR, converting_histories, touches_and_conversions
+from adlog.operators.users import PAIR, converting_histories, touches_and_conversions, user_conversions
 from adlog.storage.scratch import checkpoint
 
 LOOKBACK_DAYS = 30
@@ -127,7 +127,7 @@ def multi_touch_attribution(spark: SparkSession, folder: str, lookback_days: int
     length = lookback_days * DAY
     # A touch's weight doubles with every week, counted from the start of the frame it stands in.
     weight = f"pow(2, (second - if(role = {LENT_TOUCH}, {length}, 0)) / {WEEK})"
-    offers = checkpoint(_with_offers(_framed(touches_and_conversions(data.standard, data.conversions), length), weight))
+    offers = checkpoint(_with_offers(_framed(data, length), weight))
 
     shares = ("even_share", "share_per_weight", "even_revenue")
     credited = with_running(
@@ -148,7 +148,7 @@ def multi_touch_attribution(spark: SparkSession, folder: str, lookback_days: int
 
 
 @query
-def markov_attribution(spark: SparkSession, folder: str, tile_states: int = TILE_STATES) -> DataFrame:
+def markov_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Value each site by how far an advertiser's chance of a conversion falls when the site is removed.
 
     A journey is a user's sites for one advertiser up to the first conversion. Journeys are never assembled:
@@ -175,7 +175,7 @@ def markov_attribution(spark: SparkSession, folder: str, tile_states: int = TILE
     visited = f"explode(if(source = {START}, array(source, target), array(target))) AS state"
     departures = summarize(moves.selectExpr("*", visited), ["chain", "state AS source"], "sum(times) AS departures")
     chances = moves.join(departures, ["chain", "source"]).selectExpr("*", "times / departures AS chance")
-    return goal_chances(chances, tile_states).selectExpr(
+    return goal_chances(chances).selectExpr(
         "chain AS advertiser_id",
         "int(state) AS site_id",
         "overall AS base_probability",
@@ -184,9 +184,10 @@ def markov_attribution(spark: SparkSession, folder: str, tile_states: int = TILE
     )
 
 
-def _framed(rows: DataFrame, length: int) -> DataFrame:
+def _framed(data: Dataset, length: int) -> DataFrame:
     """The rows in their frames, with ``second`` as the offset. Most frames without a conversion are left out."""
     roles = f"explode(if(is_conversion, array({CONVERSION}), array({OWN_TOUCH}, {LENT_TOUCH}))) AS role"
+    rows = touches_and_conversions(data.standard, data.conversions)
     framed = rows.selectExpr("*", roles).selectExpr(
         *PAIR,
         f"{period_number('second', length)} + int(role = {LENT_TOUCH}) AS frame",
@@ -196,7 +197,8 @@ def _framed(rows: DataFrame, length: int) -> DataFrame:
         "site_id",
         "revenue",
     )
-    return possibly_among(framed, framed.where("is_conversion"), FRAME)
+    converting = user_conversions(data.conversions).selectExpr(*PAIR, f"{period_number('second', length)} AS frame")
+    return narrowed_to(framed, converting, FRAME)
 
 
 def _with_offers(framed: DataFrame, weight: str) -> DataFrame:

@@ -8,8 +8,7 @@ from adlog.feeds import CONVERSION, RICH, STANDARD
 from adlog.functions.events import CLICKS, IS_CLICK, IS_IMPRESSION, REVENUE
 from adlog.functions.times import DAY, MINUTE, from_seconds, period_number
 from adlog.operators.aggregates import stack, summarize
-from adlog.operators.joins import join_lookup
-from adlog.operators.sequences import after, before, with_run_start, with_running
+from adlog.operators.sequences import after, before, split_heavy, with_run_start, with_running
 from adlog.operators.users import (
     PAIR,
     converting_histories,
@@ -28,32 +27,49 @@ TIMELINE_SCHEMA = (
     "advertiser_id INT, event_type_id TINYINT, gap_seconds BIGINT"
 )
 
+PERIOD = ["user_id", "period"]
+PERIOD_MEASURES = (
+    "min(second) AS first_second",
+    "max(second) AS last_second",
+    "count(*) AS events",
+    CLICKS,
+    "min(struct(second, site_id)).site_id AS entry_site_id",
+)
+SESSION = ["user_id", "run_start"]
+SESSION_MEASURES = (
+    f"{from_seconds('run_start')} AS session_start",
+    f"{from_seconds('max(last_second)')} AS session_end",
+    "sum(events) AS events",
+    "sum(clicks) AS clicks",
+)
+ENTRY_SITE = "min_by(entry_site_id, first_second) AS entry_site_id"
+
 
 @query
 def user_sessions(spark: SparkSession, folder: str, gap_seconds: int = 30 * MINUTE) -> DataFrame:
     """Group each user's ad events into browsing sessions, which end after a longer pause."""
-    periods = summarize(
-        of_known_users(Dataset(spark, folder).standard),
-        ["user_id", f"{period_number('second', gap_seconds)} AS period"],
-        "min(second) AS first_second",
-        "max(second) AS last_second",
-        "count(*) AS events",
-        CLICKS,
-        "collect_set(site_id) AS sites",
-        "min(struct(second, site_id)).site_id AS entry_site_id",
+    events = of_known_users(Dataset(spark, folder).standard).selectExpr(
+        "user_id", f"{period_number('second', gap_seconds)} AS period", "second", "event_type_id", "site_id"
     )
+    ordinary, heavy = split_heavy(events, ["user_id"])
+    sessions = _sessions(ordinary, gap_seconds)
+    return sessions if heavy is None else sessions.unionByName(_heavy_sessions(heavy, gap_seconds))
+
+
+def _sessions(events: DataFrame, gap_seconds: int) -> DataFrame:
+    """For users whose events fit a task: a single shuffle."""
+    periods = summarize(events.repartition("user_id"), PERIOD, *PERIOD_MEASURES, "collect_set(site_id) AS sites")
+    sites = "bigint(size(array_distinct(flatten(collect_list(sites))))) AS sites"
     in_sessions = with_run_start(periods, ["user_id"], gap_seconds)
-    sessions = summarize(
-        in_sessions.selectExpr("*", "posexplode(sites) AS (position, site_id)"),
-        ["user_id", "run_start"],
-        f"{from_seconds('run_start')} AS session_start",
-        f"{from_seconds('max(last_second)')} AS session_end",
-        "sum(if(position = 0, events, 0)) AS events",
-        "sum(if(position = 0, clicks, 0)) AS clicks",
-        "count(DISTINCT site_id) AS sites",
-        "min_by(entry_site_id, first_second) AS entry_site_id",
-    )
-    return sessions.drop("run_start")
+    return summarize(in_sessions, SESSION, *SESSION_MEASURES, sites, ENTRY_SITE).drop("run_start")
+
+
+def _heavy_sessions(events: DataFrame, gap_seconds: int) -> DataFrame:
+    """Only a few numbers per period go through the user's window. Sites are counted by session and site."""
+    in_sessions = checkpoint(with_run_start(summarize(events, PERIOD, *PERIOD_MEASURES), ["user_id"], gap_seconds))
+    visits = events.select(*PERIOD, "site_id").distinct().join(in_sessions, PERIOD)
+    sites = summarize(visits, SESSION, "count(DISTINCT site_id) AS sites")
+    return summarize(in_sessions, SESSION, *SESSION_MEASURES, ENTRY_SITE).join(sites, SESSION).drop("run_start")
 
 
 @query
@@ -124,7 +140,7 @@ def advertiser_funnel(spark: SparkSession, folder: str) -> DataFrame:
             touches, PAIR, f"min(if({IS_IMPRESSION}, second, NULL)) AS shown", f"bool_or({IS_CLICK}) AS has_clicks"
         ).where("shown IS NOT NULL")
     )
-    clicks = join_lookup(touches.where(IS_CLICK).selectExpr(*PAIR, "second"), reached.where("has_clicks"), PAIR)
+    clicks = touches.where(IS_CLICK).selectExpr(*PAIR, "second").join(reached.where("has_clicks"), list(PAIR))
     milestones = [
         reached,
         clicks.where("second >= shown").selectExpr(*PAIR, "second AS clicked"),
@@ -150,7 +166,7 @@ def frequency_to_conversion(spark: SparkSession, folder: str, top_frequency: int
     first_conversions = summarize(user_conversions(data.conversions), PAIR, "min(second) AS first_conversion")
     impressions = user_impressions(data.standard).selectExpr(*PAIR, "second")
     pairs = summarize(
-        join_lookup(impressions, first_conversions, PAIR, "left"),
+        impressions.join(first_conversions, list(PAIR), "left"),
         PAIR,
         "count_if(first_conversion IS NULL OR second <= first_conversion) AS seen",
         "count(first_conversion) > 0 AS converted",

@@ -8,6 +8,9 @@ from adlog.functions.times import DAY
 from adlog.operators.aggregates import summarize
 from adlog.operators.sequences import with_recent
 from adlog.operators.users import of_known_users, user_impressions
+from adlog.session import task_count
+
+SITES_PER_BLOCK = 128
 
 
 @query
@@ -70,14 +73,18 @@ def site_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
     Users are never paired or joined. Those with the same set of sites become one weighted row. Each set is
     then handed to its sites as the list of the sites after them, equal lists merge again, and every site
-    counts what it was handed. That also spreads the work for a user who was seen everywhere.
+    counts what it was handed. A long set is first dealt out in blocks of sites, which spreads the work for a user
+    who was seen everywhere.
     """
     impressions = user_impressions(Dataset(spark, folder).standard)
     per_user = summarize(impressions, ["advertiser_id", "user_id"], "sort_array(collect_set(site_id)) AS sites")
     site_sets = summarize(per_user, ["advertiser_id", "sites"], "count(*) AS users")
     members = site_sets.selectExpr("*", "posexplode(sites) AS (position, site_id)")
+    starts = site_sets.selectExpr("*", f"explode(sequence(1, size(sites), {SITES_PER_BLOCK})) AS start")
+    blocks = starts.selectExpr("advertiser_id", "users", "slice(sites, start, size(sites)) AS sites")
+    dealt = blocks.repartition(task_count(spark), "advertiser_id", "sites")
     tails = summarize(
-        members,
+        dealt.selectExpr("*", f"posexplode(slice(sites, 1, {SITES_PER_BLOCK})) AS (position, site_id)"),
         ["advertiser_id", "site_id AS site_a", "slice(sites, position + 2, size(sites)) AS later"],
         "sum(users) AS users",
     )

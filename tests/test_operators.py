@@ -6,9 +6,11 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from adlog.catalog import all_queries
-from adlog.operators import joins, sequences, sizing
+from adlog.operators import chains, joins, sequences, sizing
 from adlog.operators.components import connected_components
 from adlog.operators.sequences import SLICE_SECONDS, after, before, with_recent, with_running
 from adlog.reports.attribution import markov_attribution
@@ -25,7 +27,7 @@ def sequence(spark):
     return rows, spark.createDataFrame(rows, "key STRING, second BIGINT, tie INT, value INT")
 
 
-@pytest.mark.parametrize("crowded_rows", [sequences.CROWDED_ROWS, 32, 0])
+@pytest.mark.parametrize("crowded_rows", [sequences.CROWDED_ROWS, 20, 8, 0])
 def test_running_aggregates_cross_slices(sequence, monkeypatch, crowded_rows):
     rows, frame = sequence
     monkeypatch.setattr(sequences, "CROWDED_ROWS", crowded_rows)
@@ -56,6 +58,23 @@ def test_a_flood_of_copies_in_one_second_is_shared_among_tasks(spark):
     assert max(Counter(row.task for row in rows).values()) < 20_000
 
 
+def test_hundreds_of_equal_floods_are_all_cut(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "CROWDED_ROWS", 20)
+    floods = spark.range(300 * 50).selectExpr("'a' AS key", f"id DIV 50 * {SLICE_SECONDS} AS second")
+    cells = sequences._sliced(floods, ["key"], ["second"]).groupBy("slice", "part").count()
+    assert cells.selectExpr("max(count)", "sum(count)").first() == (20, 300 * 50)
+
+
+@pytest.mark.parametrize("crowded_rows", [sequences.CROWDED_ROWS, 10])
+def test_running_aggregates_compute_their_input_once(spark, monkeypatch, crowded_rows):
+    monkeypatch.setattr(sequences, "CROWDED_ROWS", crowded_rows)
+    reads = spark.sparkContext.accumulator(0)
+    value = F.udf(lambda _: reads.add(1) or 1, "INT")("second")
+    rows = spark.range(300).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS second").withColumn("value", value)
+    assert max(row.total for row in with_running(rows, ["key"], [], total=before("sum", "value")).collect()) == 99
+    assert reads.value == 300
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -65,6 +84,7 @@ def test_a_flood_of_copies_in_one_second_is_shared_among_tasks(spark):
         "conversion_paths",
         "click_impression_match",
         "double_fired_conversions",
+        "user_sessions",
     ],
 )
 def test_cutting_crowded_slices_changes_no_result(spark, awkward, monkeypatch, name):
@@ -172,10 +192,9 @@ def winning_chance(moves: Counter, removed=None) -> float:
     return float(np.linalg.matrix_power(matrix, 2**20)[place["START"], place["WON"]])
 
 
-@pytest.mark.parametrize(
-    ("snapshot", "tile_states"), [("medium", 1024), ("awkward", 1024), ("awkward", 3), ("small", 8)]
-)
-def test_markov_attribution_equals_playing_out_the_chain(spark, request, snapshot, tile_states):
+@pytest.mark.parametrize(("snapshot", "states"), [("medium", 256), ("awkward", 256), ("awkward", 1), ("small", 8)])
+def test_markov_attribution_equals_playing_out_the_chain(spark, request, monkeypatch, snapshot, states):
+    monkeypatch.setattr(chains, "STATES_PER_TASK", states)
     folder = request.getfixturevalue(snapshot)
     expected = []
     for advertiser, moves in journey_moves(read_snapshot(folder)).items():
@@ -183,4 +202,29 @@ def test_markov_attribution_equals_playing_out_the_chain(spark, request, snapsho
         for site in {target for _, target in moves} - {"WON", "LOST"}:
             without = winning_chance(moves, site)
             expected.append((advertiser, site, base, without, 1 - without / base if base else None))
-    assert_same_rows(rows_of(markov_attribution(spark, folder, tile_states)), expected)
+    assert_same_rows(rows_of(markov_attribution(spark, folder)), expected)
+
+
+MOVES = "chain INT, source BIGINT, target BIGINT, chance DOUBLE"
+
+
+def test_a_large_chain_with_very_long_journeys_equals_its_dense_inverse(spark):
+    rng, states = np.random.default_rng(1), [chains.START, chains.GOAL, *range(1_100)]
+    matrix = np.zeros((len(states), len(states)))
+    matrix[0, 2:] = 1
+    for row in matrix[2:]:
+        row[rng.integers(2, len(states), 4)], row[1] = 1, rng.random() / 1000
+    matrix *= 0.9995 / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+    moves = [(1, states[a], states[b], float(matrix[a, b])) for a, b in zip(*matrix.nonzero())]
+
+    visits = np.linalg.inv(np.eye(len(states)) - matrix)
+    avoiding = visits[0, 1] - visits[0] / visits.diagonal() * visits[:, 1]
+    expected = [(1, site, float(visits[0, 1]), float(avoiding[site + 2])) for site in states[2:]]
+    assert_same_rows(chains.goal_chances(spark.createDataFrame(moves, MOVES)), expected)
+
+
+def test_a_chain_that_never_ends_fails_loudly(spark, monkeypatch):
+    monkeypatch.setattr(chains, "MAX_ROUNDS", 20)
+    endless = spark.createDataFrame([(1, chains.START, 1, 1.0), (1, 1, 2, 1.0), (1, 2, 1, 1.0)], MOVES)
+    with pytest.raises(PySparkException, match="not converged"):
+        chains.goal_chances(endless).collect()

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from adlog.catalog import all_queries
+from adlog.operators import sequences
 from tests.compare import physical_plan
 
 QUERIES = all_queries()
@@ -46,7 +47,8 @@ def test_scans_read_only_what_is_needed(spark, small, name, columns, pushed):
         "frequency_cap_excess",
     ],
 )
-def test_windows_over_a_user_are_cut_into_slices(spark, small, name):
+def test_windows_over_a_heavy_user_are_cut_into_slices(spark, small, monkeypatch, name):
+    monkeypatch.setattr(sequences, "HEAVY_FACTOR", 0)
     windows = re.findall(r"windowspecdefinition\((user_id.*?) (?:ASC|DESC)", physical_plan(QUERIES[name](spark, small)))
     assert windows and all("slice#" in window for window in windows)
 

@@ -1,6 +1,7 @@
 """Checks on raw event records: what a load would keep, drop or silently change."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from adlog.operators.aggregates import stack, summarize
 from adlog.operators.dedup import key_columns
 from adlog.operators.joins import join_lookup
 from adlog.operators.records import accepted, bind_fields, checked_records
+from adlog.session import side_by_side
 from adlog.storage.scratch import checkpoint
 
 
@@ -36,7 +38,7 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every record of the next load, per file: quarantined, already stored, repeated or loaded."""
     data = Dataset(spark, folder)
-    return stack(_reconcile(data, feed) for feed in EVENT_FEEDS)
+    return stack(side_by_side(spark, [partial(_reconcile, data, feed) for feed in EVENT_FEEDS]))
 
 
 @query
@@ -138,10 +140,12 @@ def _valid(data: Dataset, feed: Feed) -> DataFrame:
 
 def _reconcile(data: Dataset, feed: Feed) -> DataFrame:
     """Copies of a key are counted per file before keys meet, so a much repeated key stays a few rows."""
-    files = data.pending_files(feed.name)
+    files = data.pending_files(feed.name).pinned()
     key, key_projections = key_columns(feed.key)
-    copies = summarize(data.pending_records(feed), [*key_projections, "file_name"], "count(*) AS copies")
-    unstored = copies.join(data.facts(feed).selectExpr(*key_projections), key, "left_anti").selectExpr(
+    events = checkpoint(data.pending_records(feed, files).select("file_name", *feed.key_inputs))
+    copies = summarize(events, [*key_projections, "file_name"], "count(*) AS copies")
+    stored = data.possible_repeats(feed, events).selectExpr(*key_projections)
+    unstored = copies.join(stored, key, "left_anti").selectExpr(
         "file_name", "copies AS unstored", f"file_name = min(file_name) OVER (PARTITION BY {', '.join(key)}) AS wins"
     )
     counts = summarize(

@@ -4,6 +4,7 @@ When a row did not end up where or how it was expected, these show what each ste
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,8 +27,10 @@ from adlog.operators.dedup import keep_first, new_rows
 from adlog.operators.lookups import infer_layouts, misfit_files, split_lines
 from adlog.operators.records import accepted, bind_fields, checked_records, typed_records
 from adlog.operators.routing import route
+from adlog.session import side_by_side
 from adlog.sources.archives import classify, verify
 from adlog.sources.text_files import unhandled
+from adlog.storage.scratch import checkpoint
 
 RECORD = ("file_name", "line_no")
 
@@ -215,10 +218,12 @@ def dedup_first_wins(spark: SparkSession, folder: str) -> DataFrame:
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """Point to the waiting records that the next load would really insert."""
     data = Dataset(spark, folder)
-    return stack(
-        new_rows(_waiting(data, feed), data.facts(feed), feed.key, RECORD).selectExpr("feed", *RECORD)
-        for feed in EVENT_FEEDS
-    )
+
+    def inserted(feed: Feed) -> DataFrame:
+        events = checkpoint(_waiting(data, feed).select("feed", *RECORD, *feed.key_inputs))
+        return new_rows(events, data.possible_repeats(feed, events), feed.key, RECORD).select("feed", *RECORD)
+
+    return stack(side_by_side(spark, [partial(inserted, feed) for feed in EVENT_FEEDS]))
 
 
 def _typed(data: Dataset, feed: Feed) -> DataFrame:

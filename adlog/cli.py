@@ -6,34 +6,44 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from adlog.catalog import all_queries
 from adlog.dataset import SCHEMAS
 from adlog.defaults import KEEP_DAYS
-from adlog.feeds import FEED_NAMES
+from adlog.feeds import EVENT_FEEDS, FEED_NAMES
+from adlog.plans import corrections, publishing, upkeep
 from adlog.plans.daily import run_daily, sync_deliveries
 from adlog.plans.loading import load_folder, refresh_current_lookups
 from adlog.plans.retention import run_cleanup
-from adlog.plans.upkeep import compact_days, merge_advertiser_tables, refresh_daily_counts, reload_days
 from adlog.session import build_session
-from adlog.sources.landing import all_files, list_entries, watch_archives
-from adlog.sources.text_files import read_folder
+from adlog.sources.archives import new_deliveries, verify
+from adlog.sources.landing import all_files, list_entries
+from adlog.storage.events import TARGET_FILE_BYTES
 from adlog.storage.scratch import Scratch
+from adlog.storage.tables import empty_frame
 from adlog.storage.warehouse import Warehouse
-from adlog.streaming.ingest import ingest_deliveries
+from adlog.streaming.ingest import follow_landing
 from adlog.streaming.sinks import Progress
 
 OPTIONS = {
     "warehouse": {"required": True, "help": "the warehouse folder"},
     "landing": {"required": True, "help": "the folder that holds the delivered archives"},
-    "folder": {"required": True, "help": "a folder of unpacked CSV files"},
+    "folder": {"required": True, "help": "a folder of unpacked CSV files; for repairs also a landing folder"},
     "deliveries": {"required": True, "help": "a Parquet table of file_name and content"},
     "feed": {"required": True, "choices": FEED_NAMES},
     "date": {"required": True, "type": date.fromisoformat, "help": "the day of the run"},
     "first": {"required": True, "type": date.fromisoformat, "help": "the first day of the range"},
     "last": {"required": True, "type": date.fromisoformat, "help": "the last day of the range"},
     "keep-days": {"type": int, "default": KEEP_DAYS, "help": "the length of the retention period"},
+    "today": {"type": date.fromisoformat, "help": "a fixed day for the run, in place of the clock's"},
+    "database": {"default": "default", "help": "where the tables are published in Spark's catalog"},
+    "target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size of file to aim for"},
+    "statement": {"required": True, "help": "a SQL query over the published names"},
+    "requests": {"required": True, "help": "a Parquet table with a user_id column"},
+    "corrections": {"help": "a Parquet table of fix_no, feed, file_name, line_no and line"},
+    "defaults": {"help": "a Parquet table of fix_no, feed, file_name, column_name and value"},
+    "withdraw": {"required": True, "nargs": "+", "metavar": "NAME", "help": "the files or archives to take back"},
     "interval": {"help": "keep running and look again this often, such as '5 minutes'"},
     "adopt": {"action": "append", "default": [], "metavar": "TABLE=PATH", "help": "start from a Parquet table"},
     "name": {"required": True, "help": "one of the names that the list command shows"},
@@ -46,62 +56,99 @@ PARAMETER_TYPES = {int: int, float: float, date: date.fromisoformat, datetime: d
 
 def create(spark: SparkSession, args: argparse.Namespace) -> None:
     """Set up a warehouse, empty or from existing Parquet tables."""
-    Warehouse(spark, args.warehouse).create(adopt=_assignments(args.adopt))
+    _warehouse(spark, args).create(adopt=_assignments(args.adopt))
 
 
 def sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy unhandled deliveries into the landing folder."""
-    deliveries = spark.read.schema(SCHEMAS["deliveries"]).parquet(args.deliveries)
-    sync_deliveries(deliveries, Warehouse(spark, args.warehouse).ledger.read(), args.landing)
+    sync_deliveries(_table(spark, "deliveries", args.deliveries), _warehouse(spark, args).ledger.read(), args.landing)
 
 
 def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load what is new in the landing folder, then expire old data."""
-    run_daily(spark, args.landing, args.warehouse, args.date, args.keep_days)
+    run_daily(spark, args.landing, _warehouse(spark, args), args.date, args.keep_days)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load event archives as they appear in the landing folder."""
-    warehouse = Warehouse(spark, args.warehouse).create()
-    progress = Progress(f"{warehouse.root}/stream_progress", args.interval)
-    arrivals = watch_archives(spark, args.landing)
-    run_time = datetime.combine(args.date, time())
-    ingest_deliveries(arrivals, warehouse, warehouse.ledger.read(), run_time, progress).awaitTermination()
+    """Load files as they appear in the landing folder, and expire old data once a day."""
+    warehouse = _warehouse(spark, args).create()
+    progress = Progress(f"{warehouse.root}/landing_progress", args.interval)
+    follow_landing(
+        warehouse, args.landing, progress, lambda: args.today or date.today(), args.keep_days
+    ).awaitTermination()
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one feed's new CSV files from a folder."""
-    load_folder(Warehouse(spark, args.warehouse), args.feed, args.folder, datetime.combine(args.date, time()))
+    load_folder(_warehouse(spark, args), args.feed, args.folder, datetime.combine(args.date, time()))
 
 
 def cleanup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop expired days, and list the files and folders that can be deleted."""
-    run_cleanup(spark, args.warehouse, args.date, args.keep_days, all_files(list_entries(spark, args.landing)))
+    warehouse, entries = _warehouse(spark, args), list_entries(spark, args.landing)
+    suspects = entries.join(warehouse.corrupt_archives.read(), "file_name", "left_semi")
+    corrupt = verify(new_deliveries(suspects, warehouse.ledger.read())).where("status = 'corrupt'")
+    corrupt_files = entries.join(corrupt, "file_name", "left_semi")
+    run_cleanup(spark, warehouse, args.date, args.keep_days, all_files(entries), corrupt_files)
 
 
 def reload(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild a range of days from a folder of Standard files."""
-    with Scratch(spark) as scratch:
-        reload_days(Warehouse(spark, args.warehouse), read_folder(scratch, args.folder), args.first, args.last)
+    """Rebuild a range of days from a landing folder or a folder of Standard files."""
+    upkeep.reload_folder(_warehouse(spark, args), args.folder, args.first, args.last)
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move events into their advertisers' current tables."""
-    merge_advertiser_tables(Warehouse(spark, args.warehouse)).groupBy("outcome").count().show()
+    upkeep.merge_advertiser_tables(_warehouse(spark, args)).groupBy("outcome").count().show()
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a range of days into fewer files."""
-    compact_days(Warehouse(spark, args.warehouse), args.first, args.last)
+    """Rewrite the scattered days of a range into fewer files."""
+    upkeep.compact_days(_warehouse(spark, args), args.first, args.last, args.target_bytes)
+
+
+def migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy adopted fact tables into the warehouse's own layout, and list their old paths for deletion."""
+    upkeep.migrate(_warehouse(spark, args))
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove the facts of listed users, and block those users in later loads."""
+    corrections.erase_users(_warehouse(spark, args), spark.read.parquet(args.requests))
+
+
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retry the quarantined records, with corrected lines and values for missing columns."""
+    fixes = _table(spark, "line_corrections", args.corrections), _table(spark, "column_defaults", args.defaults)
+    corrections.replay_quarantine(_warehouse(spark, args), *fixes).groupBy("feed", "outcome").count().show()
+
+
+def rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the rows of recalled files back out, so that corrected files can load."""
+    warehouse, names = _warehouse(spark, args), spark.createDataFrame(zip(args.withdraw), "file_name STRING")
+    with Scratch(spark) as scratch:
+        files = {feed.name: upkeep.raw_files(warehouse, scratch, args.landing, feed.name) for feed in EVENT_FEEDS}
+        corrections.roll_back(warehouse, files, names).groupBy("table_name").count().show()
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the daily counts and the current lookup rows up to date."""
-    warehouse = Warehouse(spark, args.warehouse)
-    refresh_daily_counts(warehouse)
+    warehouse = _warehouse(spark, args)
+    upkeep.refresh_daily_counts(warehouse)
     refresh_current_lookups(warehouse)
 
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give every table its name in Spark's catalog, and show the names."""
+    for entry in publishing.publish(_warehouse(spark, args)):
+        print(f"{entry.kind:12} {entry.sql_name:60} {entry.table_name}")
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a SQL query over the warehouse's published names."""
+    _deliver(publishing.run_sql(_warehouse(spark, args), args.statement), args.output)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query."""
     function = all_queries().get(args.name)
@@ -112,26 +159,31 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     if unknown := sorted(set(settings) - set(parameters)):
         raise SystemExit(f"{args.name} has no parameter {', '.join(unknown)}")
     typed = {name: PARAMETER_TYPES.get(parameters[name].annotation, str)(text) for name, text in settings.items()}
-    result = function(spark, args.data, **typed)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(function(spark, args.data, **typed), args.output)
 
 
+WAREHOUSE = ("warehouse", "database")
 COMMANDS = {
-    create: ("warehouse", "adopt"),
-    sync: ("deliveries", "landing", "warehouse"),
-    daily: ("landing", "warehouse", "date", "keep-days"),
-    stream: ("landing", "warehouse", "date", "interval"),
-    load: ("feed", "folder", "warehouse", "date"),
-    cleanup: ("landing", "warehouse", "date", "keep-days"),
-    reload: ("folder", "warehouse", "first", "last"),
-    merge: ("warehouse",),
-    compact: ("warehouse", "first", "last"),
-    refresh: ("warehouse",),
+    create: (*WAREHOUSE, "adopt"),
+    sync: (*WAREHOUSE, "deliveries", "landing"),
+    daily: (*WAREHOUSE, "landing", "date", "keep-days"),
+    stream: (*WAREHOUSE, "landing", "today", "interval", "keep-days"),
+    load: (*WAREHOUSE, "feed", "folder", "date"),
+    cleanup: (*WAREHOUSE, "landing", "date", "keep-days"),
+    reload: (*WAREHOUSE, "folder", "first", "last"),
+    merge: WAREHOUSE,
+    compact: (*WAREHOUSE, "first", "last", "target-bytes"),
+    migrate: WAREHOUSE,
+    erase: (*WAREHOUSE, "requests"),
+    replay: (*WAREHOUSE, "corrections", "defaults"),
+    rollback: (*WAREHOUSE, "landing", "withdraw"),
+    refresh: WAREHOUSE,
+    publish: WAREHOUSE,
+    sql: (*WAREHOUSE, "statement", "output"),
     query: ("name", "data", "set", "output"),
 }
+# After these, the published names would otherwise still point at the files from before.
+REPUBLISHING = (load, cleanup, reload, merge, compact, migrate, erase, replay, rollback)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -151,7 +203,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("adlog").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    spark = build_session()
+    args.run(spark, args)
+    if args.run in REPUBLISHING:
+        publishing.publish(_warehouse(spark, args))
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.database)
+
+
+def _table(spark: SparkSession, name: str, path: str | None) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(path) if path else empty_frame(spark, SCHEMAS[name])
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
 
 
 def _assignments(texts: Sequence[str]) -> dict[str, str]:

@@ -10,25 +10,29 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlog.feeds import EVENT_FEEDS, MATCH, Feed
+from adlog.feeds import EVENT_FEEDS, MATCH, SOURCE_COLUMNS, Feed
 from adlog.functions.times import on_days
 from adlog.operators.lookups import infer_layouts, lookup_rows, split_lines
 from adlog.operators.records import accepted, typed_records
 from adlog.operators.routing import current_advertisers, route
-from adlog.sources.text_files import TextFiles
-from adlog.storage.events import PARTITION_COLUMNS, DayRange
+from adlog.plans.loading import possible_repeats
+from adlog.sources.text_files import LINES_SCHEMA, TextFiles
+from adlog.storage.events import PARTITION_COLUMNS, DayRange, DayTable
 from adlog.storage.folders import Folder
 from adlog.storage.scratch import new_folder
 from adlog.storage.tables import MANIFESTS
 from adlog.storage.warehouse import ADVERTISERS_SCHEMA, LEDGER_SCHEMA, Warehouse
 
-LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
+INTERNAL_COLUMNS = (*PARTITION_COLUMNS, *SOURCE_COLUMNS)
 
 SCHEMAS = {
     "deliveries": "file_name STRING, posted_at TIMESTAMP_NTZ, content BINARY",
     "disk_listing": "path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ",
     "handled_files": LEDGER_SCHEMA,
     "advertisers": ADVERTISERS_SCHEMA,
+    "erasure_requests": "request_id BIGINT, user_id STRING, requested_at TIMESTAMP_NTZ",
+    "line_corrections": "fix_no BIGINT, feed STRING, file_name STRING, line_no BIGINT, line STRING",
+    "column_defaults": "fix_no BIGINT, feed STRING, file_name STRING, column_name STRING, value STRING",
     "match_lines": LINES_SCHEMA,
     **{feed.lines_table: LINES_SCHEMA for feed in EVENT_FEEDS},
     **{feed.store_table: feed.schema for feed in EVENT_FEEDS},
@@ -49,7 +53,7 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         if self.warehouse and name in self.warehouse.core_tables:
-            return self.warehouse.core_tables[name].read().drop(*PARTITION_COLUMNS)
+            return self.warehouse.core_tables[name].read().drop(*INTERNAL_COLUMNS)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     @cached_property
@@ -71,7 +75,7 @@ class Dataset:
     def standard_on(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The impressions and clicks of the days ``first`` to ``last``. In a warehouse no other day is opened."""
         if self.warehouse:
-            on_disk = self.warehouse.standard.read().where(DayRange(first, last).condition).drop(*PARTITION_COLUMNS)
+            on_disk = self.warehouse.standard.read().where(DayRange(first, last).condition).drop(*INTERNAL_COLUMNS)
         else:
             on_disk = self.standard
         return on_disk.where(on_days("event_date", first, last))
@@ -99,11 +103,16 @@ class Dataset:
         """The unpacked files that the next load of a feed would take."""
         return self.files(feed).loadable_as(feed).not_in(self.ledger)
 
-    def pending_records(self, feed: Feed) -> DataFrame:
+    def pending_records(self, feed: Feed, files: TextFiles | None = None) -> DataFrame:
         """The usable records of the pending files, typed and, in the Standard feed, routed."""
-        records = accepted(typed_records(self.pending_files(feed.name), feed))
+        records = accepted(typed_records(files or self.pending_files(feed.name), feed))
         return route(records, self.dictionary()) if feed.per_advertiser else records
 
+    def possible_repeats(self, feed: Feed, events: DataFrame) -> DataFrame:
+        """The stored rows that a load would compare ``events`` with."""
+        table = (self.warehouse or self.trial_warehouse(feed.store_table)).facts(feed)
+        return possible_repeats(table, feed, events, table.sizes_of(events) if isinstance(table, DayTable) else None)
+
     def lookup_rows(self) -> DataFrame:
         """The rows of all lookups: those stored in a warehouse, or those waiting in a snapshot's files."""
         if self.warehouse:
@@ -113,7 +122,8 @@ class Dataset:
 
     def trial_warehouse(self, *names: str) -> Warehouse:
         """A new warehouse in scratch space that starts from the named snapshot tables without copying them."""
-        warehouse = Warehouse(self.spark, new_folder(self.spark, "warehouse"))
+        root = new_folder(self.spark, "warehouse")
+        warehouse = Warehouse(self.spark, root, database=root.rpartition("/")[2].replace("-", "_"))
         return warehouse.create(adopt={name: self._path(name) for name in names})
 
     def _path(self, name: str) -> str:

@@ -9,6 +9,11 @@ from dataclasses import dataclass
 from adlog.functions.numbers import INT, MEDIUMINT, MONEY, TINYINT, Number
 
 
+# A loaded row remembers the record that it came from. A row that the warehouse took over has nulls here.
+SOURCE_SCHEMA = "source_file STRING, source_line BIGINT"
+SOURCE_COLUMNS = ("source_file", "source_line")
+
+
 @dataclass(frozen=True)
 class Text:
     """Text of at most ``width`` code points; a fixed-width id also loses its trailing spaces."""
@@ -55,6 +60,11 @@ class Feed:
     def stored_columns(self) -> list[str]:
         return self.columns + (["adv_table"] if self.per_advertiser else [])
 
+    @property
+    def key_inputs(self) -> list[str]:
+        """The columns that the key is computed from."""
+        return [name for name in self.stored_columns if name in self.key or f"lower({name})" in self.key]
+
     @property
     def time_column(self) -> str:
         return self.fields_of(Time)[0].name
@@ -64,6 +74,14 @@ class Feed:
         columns = ", ".join(f"{field.name} {field.kind.sql_type}" for field in self.fields)
         return columns + (", adv_table STRING" if self.per_advertiser else "")
 
+    @property
+    def sourced_schema(self) -> str:
+        return f"{self.schema}, {SOURCE_SCHEMA}"
+
+    @property
+    def id_column(self) -> str:
+        return "event_id" if "event_id" in self.columns else "conversion_id"
+
     @property
     def lines_table(self) -> str:
         return f"{self.name.lower()}_lines"

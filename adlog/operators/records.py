@@ -21,27 +21,35 @@ def bind_fields(files: TextFiles, feed: Feed) -> DataFrame:
     """One row per record, with the raw text of each of the feed's columns.
 
     Columns are found by name in the record's own header, where the last of equal names counts. A column is
-    null if the header lacks it or the record is too short. Positions are worked out once per file.
+    null if the header lacks it or the record is too short. Positions are worked out once per file. If the index has
+    a map ``defaults``, it supplies the columns that a header lacks.
     """
+    has_defaults = "defaults" in files.index.columns
     wanted = literal_list(field.header for field in feed.fields)
     layouts = files.index.selectExpr("*", f"{split_fields('header')} AS names").selectExpr(
         *files.key,
         "header_line_no",
+        "header",
         "size(names) AS header_width",
         f"transform(array({wanted}), n -> int(size(names) - nullif(array_position(reverse(names), n), 0)))"
         " AS positions",
-        "if(exists(positions, p -> p IS NULL), NULL, array_max(positions) + 1) AS needed_width",
+        f"transform(array({wanted}), n -> {'defaults[n]' if has_defaults else 'string(NULL)'}) AS supplied",
+        "if(array_contains(zip_with(positions, supplied, (p, s) -> p IS NULL AND s IS NULL), true),"
+        " NULL, coalesce(array_max(positions) + 1, 0)) AS needed_width",
     )
+    cell = "get(cells, positions[{0}])"
+    value = f"if(positions[{{0}}] IS NULL, supplied[{{0}}], {cell})" if has_defaults else cell
     records = join_lookup(files.lines, layouts, files.key).where("line_no <> header_line_no")
     # Coming out of a generator, the split is done once instead of being copied into every later filter.
     split = records.selectExpr("*", f"explode(array({split_fields(without_carriage_return('line'))})) AS cells")
     return split.selectExpr(
         *files.origin,
         "line",
+        "header",
         "size(cells) > header_width AS too_many_fields",
         "coalesce(size(cells) < needed_width, true) AS missing_column",
         "size(cells) AS field_count",
-        *(f"get(cells, positions[{index}]) AS {name}" for index, name in enumerate(feed.columns)),
+        *(f"{value.format(index)} AS {name}" for index, name in enumerate(feed.columns)),
     )
 
 
@@ -50,6 +58,7 @@ def checked_records(files: TextFiles, feed: Feed) -> DataFrame:
     cleaned = bind_fields(files, feed).selectExpr(
         *files.origin,
         "line",
+        "header",
         "too_many_fields",
         "missing_column",
         *(f"{_cleaned(field, feed)} AS {field.name}" for field in feed.fields),
@@ -59,6 +68,7 @@ def checked_records(files: TextFiles, feed: Feed) -> DataFrame:
     return timed.selectExpr(
         *files.origin,
         "line",
+        "header",
         *feed.columns,
         "event_time",
         f"""CASE WHEN too_many_fields THEN 'too_many_fields'
@@ -69,7 +79,7 @@ def checked_records(files: TextFiles, feed: Feed) -> DataFrame:
 
 
 def typed_records(files: TextFiles, feed: Feed) -> DataFrame:
-    """Records in their stored types. Rejected ones carry a ``reason`` and their original ``line``.
+    """Records in their stored types. Rejected ones carry a ``reason`` and their original ``line`` and ``header``.
 
     Standard records also get ``sent_advertiser_id``, the id before it is clamped to its stored range.
     """
@@ -78,6 +88,7 @@ def typed_records(files: TextFiles, feed: Feed) -> DataFrame:
         *files.origin,
         "reason",
         "if(reason IS NULL, NULL, line) AS line",
+        "if(reason IS NULL, NULL, header) AS header",
         *extra,
         *(f"{_stored(field)} AS {field.name}" for field in feed.fields),
     )
@@ -85,7 +96,12 @@ def typed_records(files: TextFiles, feed: Feed) -> DataFrame:
 
 def accepted(records: DataFrame) -> DataFrame:
     """The records that can be loaded."""
-    return records.where("reason IS NULL").drop("reason", "line")
+    return records.where("reason IS NULL").drop("reason", "line", "header")
+
+
+def as_stored(records: DataFrame, feed: Feed) -> DataFrame:
+    """Accepted and routed records in the shape of their fact table."""
+    return records.selectExpr(*feed.stored_columns, "file_name AS source_file", "line_no AS source_line")
 
 
 def rejected(records: DataFrame, feed: Feed) -> DataFrame:
@@ -97,6 +113,7 @@ def rejected(records: DataFrame, feed: Feed) -> DataFrame:
         "line_no",
         "reason",
         "line",
+        "header",
     )
 
 

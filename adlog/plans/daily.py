@@ -1,23 +1,28 @@
 """The daily run: from delivered archives to an up-to-date warehouse."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adlog.defaults import KEEP_DAYS
 from adlog.feeds import FEED_NAMES
+from adlog.functions.names import is_archive
 from adlog.plans.loading import load_files, load_folder, record_handled, report_corrupt
+from adlog.plans.publishing import publish
 from adlog.plans.retention import run_cleanup
 from adlog.sources.archives import new_deliveries, unpack
 from adlog.sources.landing import all_files, land_files, list_entries
+from adlog.sources.text_files import in_batches, unhandled
 from adlog.storage.folders import Folder
-from adlog.storage.scratch import Scratch
+from adlog.storage.scratch import Scratch, checkpoint
 from adlog.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+ARCHIVES_PER_LOAD = 10_000
+
 ROWS_STORED = "rows stored"
 FILES_RECORDED = "files recorded"
 OLD_DATA_EXPIRED = "old data expired"
@@ -36,34 +41,49 @@ def run_daily(
     keep_days: int = KEEP_DAYS,
     on_progress: Callable[[str], None] = log.info,
 ) -> Warehouse:
-    """Load what is new in the landing folder, expire old data and publish the views.
+    """Load what is new in the landing folder, expire old data and publish the tables.
 
     Archives lie directly in the landing folder. Files that someone unpacked into its ``Match``, ``Standard``,
     ``Conversion`` and ``Rich`` subfolders are loaded before them. A corrupt archive loads nothing and stays
     out of the ledger, so a sound copy is taken up when it arrives.
     """
     warehouse = Warehouse.open(spark, warehouse).create()
-    run_time = datetime.combine(run_date, time())
-    landing_folder = Folder(spark, landing)
+    entries = load_landing(warehouse, landing, datetime.combine(run_date, time()), on_progress)
+    still_corrupt = unhandled(warehouse.corrupt_archives.read(), warehouse.ledger.read())
+    corrupt_files = entries.join(still_corrupt, "file_name", "left_semi")
+    run_cleanup(spark, warehouse, run_date, keep_days, all_files(entries), corrupt_files)
+    on_progress(OLD_DATA_EXPIRED)
+    publish(warehouse)
+    return warehouse
+
+
+def load_landing(
+    warehouse: Warehouse, landing: str, run_time: datetime, on_progress: Callable[[str], None] = log.info
+) -> DataFrame:
+    """Load the new files of the feed subfolders, then the new archives; return the landing folder's entries."""
+    landing_folder = Folder(warehouse.spark, landing)
     for feed in filter(landing_folder.has_folder, FEED_NAMES):
         load_folder(warehouse, feed, landing_folder / feed, run_time)
 
-    entries = list_entries(spark, landing)
-    with Scratch(spark) as scratch:
-        unpacked = unpack(new_deliveries(entries.where("NOT is_folder"), warehouse.ledger.read()), scratch)
-        members = unpacked.once_per_name()
-        loaded = load_files(warehouse, {feed: members.files(feed) for feed in FEED_NAMES}, scratch)
-        report_corrupt(warehouse, unpacked)
-        on_progress(ROWS_STORED)
+    entries = list_entries(warehouse.spark, landing)
+    for archives in new_archives(warehouse, entries):
+        with Scratch(warehouse.spark) as scratch:
+            unpacked = unpack(archives, scratch)
+            members = unpacked.once_per_name()
+            loaded = load_files(warehouse, {feed: members.files(feed) for feed in FEED_NAMES}, scratch)
+            report_corrupt(warehouse, unpacked)
+            on_progress(ROWS_STORED)
+            record_handled(warehouse, loaded.union(unpacked.sound), run_time)
+            on_progress(FILES_RECORDED)
+    return entries
 
-        record_handled(warehouse, loaded.union(unpacked.sound), run_time)
-        on_progress(FILES_RECORDED)
 
-        corrupt_files = entries.join(unpacked.corrupt, "file_name", "left_semi")
-        run_cleanup(spark, warehouse, run_date, keep_days, all_files(entries), corrupt_files)
-        on_progress(OLD_DATA_EXPIRED)
-    warehouse.publish_views()
-    return warehouse
+def new_archives(warehouse: Warehouse, entries: DataFrame) -> Iterator[DataFrame]:
+    """The entries that the ledger lacks, in name order. A long backlog comes in several portions, none left out."""
+    waiting = new_deliveries(entries.where(f"NOT is_folder AND {is_archive('file_name')}"), warehouse.ledger.read())
+    waiting = checkpoint(waiting)
+    for names in in_batches(waiting, ARCHIVES_PER_LOAD):
+        yield waiting.where(waiting["file_name"].between(min(names), max(names)))
 
 
 def extract_archives(warehouse: Warehouse, deliveries: DataFrame, run_time: datetime) -> None:

@@ -4,29 +4,31 @@ Rows are written first and file names are recorded in the ledger last. Every wri
 stored, so a load that died before reaching the ledger is simply run again.
 """
 
-from bisect import bisect_right
 from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
-from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adlog.feeds import EVENT_FEEDS, MATCH, Feed
 from adlog.functions.names import is_loadable
 from adlog.functions.times import on_listed_days, time_literal
-from adlog.operators.aggregates import stack, summarize
+from adlog.operators.aggregates import stack
 from adlog.operators.dedup import new_rows
-from adlog.operators.joins import FILTER_CAPACITY, possibly_among
+from adlog.operators.joins import FILTER_CAPACITY, join_lookup, possibly_among
 from adlog.operators.lookups import infer_layouts, latest_rows, lookup_rows, misfit_files, split_lines
-from adlog.operators.records import accepted, rejected, typed_records
+from adlog.operators.records import accepted, as_stored, rejected, typed_records
 from adlog.operators.routing import route
 from adlog.session import side_by_side
 from adlog.sources.archives import Unpacked
 from adlog.sources.landing import list_entries
 from adlog.sources.text_files import FILES_PER_READ, TextFiles, in_batches, read_text_files, unhandled
+from adlog.storage.events import DayTable
 from adlog.storage.scratch import Scratch, checkpoint
-from adlog.storage.tables import empty_frame
+from adlog.storage.tables import Table, empty_frame
 from adlog.storage.warehouse import Warehouse
 
 
@@ -101,6 +103,42 @@ def refresh_current_lookups(warehouse: Warehouse) -> None:
     current.upsert(latest_rows(warehouse.lookups.rows()).subtract(current.read()))
 
 
+def routed(warehouse: Warehouse, feed: Feed, records: DataFrame) -> DataFrame:
+    """The accepted records, in the Standard feed with their advertiser tables."""
+    return route(accepted(records), checkpoint(warehouse.dictionary())) if feed.per_advertiser else accepted(records)
+
+
+def loadable_events(warehouse: Warehouse, feed: Feed, records: DataFrame) -> DataFrame:
+    """The routed records, less those of erased users."""
+    events = routed(warehouse, feed, records)
+    return of_erased_users(warehouse, events, "left_anti") if warehouse.erased_users.manifest.batches else events
+
+
+def of_erased_users(warehouse: Warehouse, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of users who asked to be erased, or with ``left_anti`` all others."""
+    listed = warehouse.erased_users.read().selectExpr("user_id AS erased_id")
+    return join_lookup(
+        rows.selectExpr("*", "lower(user_id) AS erased_id"), listed, ["erased_id"], how
+    ).drop("erased_id")
+
+
+def possible_repeats(table: Table, feed: Feed, events: DataFrame, sizes: pa.Table | None) -> DataFrame:
+    """The stored rows that ``events`` could repeat, narrowed down before they are shuffled.
+
+    Of a table by day, only the partitions in ``sizes`` are read. Late records touch nearly every stored day with a
+    few rows each, so the thinnest days, as many as a Bloom filter can take, are filtered as well.
+    """
+    key = [part for part in feed.key if part != "adv_table"]
+    if sizes is None:
+        return possibly_among(table.read(), events, key)
+
+    days = sizes.group_by("event_day").aggregate([("size", "sum")]).sort_by("size_sum")
+    thick = days.filter(np.cumsum(days["size_sum"]) > FILTER_CAPACITY)["event_day"].to_pylist()
+    stored, is_thick = table.read_partitions(sizes), on_listed_days(feed.time_column, thick, day="event_day")
+    late = events.where(f"NOT ({on_listed_days(feed.time_column, thick)})")
+    return possibly_among(stored.where(~F.col("event_day").isin(thick)), late, key).unionByName(stored.where(is_thick))
+
+
 def _new_files(files: TextFiles, feed: str, handled: DataFrame) -> TextFiles | None:
     """The files that this load answers for. Among lookup files that includes the ones it skips."""
     new = (files if feed == MATCH else files.loadable_as(feed)).not_in(handled).pinned()
@@ -125,29 +163,11 @@ def _store_lookups(warehouse: Warehouse, files: TextFiles) -> None:
 
 
 def _store_events(warehouse: Warehouse, feed: Feed, records: DataFrame, order: list[str]) -> None:
-    events = accepted(records)
-    stored = _possible_repeats(warehouse, feed, events)
-    if feed.per_advertiser:
-        events = route(events, warehouse.dictionary())
-    fresh = new_rows(events, stored, feed.key, order).selectExpr(*feed.stored_columns)
-    # The partitioned writer passes over its input twice, the first time to count its partitions.
-    warehouse.facts(feed).append(checkpoint(fresh) if feed.per_advertiser else fresh)
-
-
-def _possible_repeats(warehouse: Warehouse, feed: Feed, events: DataFrame) -> DataFrame:
-    """The stored rows that ``events`` could repeat, narrowed down before they are shuffled.
-
-    Where the key holds the time, only the days of the events are read. Late records touch nearly every stored
-    day with a few rows each, so the thinnest days, as many as a Bloom filter can take, are filtered as well.
-    """
-    table = warehouse.facts(feed)
-    key = [part for part in feed.key if part != "adv_table"]
-    if feed.time_column not in key:
-        return possibly_among(table.read(), events, key)
-
-    counted = summarize(events, [f"to_date({feed.time_column}) AS day"], "count(*) AS records").collect()
-    by_size = sorted(counted, key=lambda row: row.records)
-    fitting = bisect_right(list(accumulate(row.records for row in by_size)), FILTER_CAPACITY)
-    thin, thick = [row.day for row in by_size[:fitting]], [row.day for row in by_size[fitting:]]
-    late = events.where(f"NOT ({on_listed_days(feed.time_column, thick)})")
-    return possibly_among(table.read_days(thin), late, key).unionByName(table.read_days(thick))
+    """One count of the records per partition both prunes the read of the table and balances the write."""
+    table, events = warehouse.facts(feed), loadable_events(warehouse, feed, records)
+    sizes = table.sizes_of(events) if isinstance(table, DayTable) else None
+    fresh = as_stored(new_rows(events, possible_repeats(table, feed, events, sizes), feed.key, order), feed)
+    if sizes is None:
+        table.append(fresh)
+    else:
+        table.append_sized(fresh, sizes)

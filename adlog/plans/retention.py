@@ -1,5 +1,7 @@
 """Expiring old data: Standard days are dropped, raw files are listed for deletion. Nothing else expires."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 import pyarrow as pa
@@ -7,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlog.defaults import KEEP_DAYS
 from adlog.functions.names import file_date
+from adlog.functions.text import literal_list
 from adlog.functions.times import date_literal
+from adlog.operators.aggregates import stack
 from adlog.storage.events import DayRange
 from adlog.storage.warehouse import Warehouse
 
+MAX_BATCHES = 12
+
 
 def expired_days(run_date: date, keep_days: int = KEEP_DAYS) -> DayRange:
     """The days whose end, the following midnight, is strictly before the cutoff."""
@@ -31,7 +37,7 @@ def run_cleanup(
     raw_files: DataFrame | None = None,
     corrupt_files: DataFrame | None = None,
 ) -> None:
-    """Drop the expired Standard days and rewrite the warehouse's ``to_delete`` table.
+    """Drop the expired Standard days, compact what has become scattered, and rewrite the ``to_delete`` table.
 
     That table lists the expired ones among ``raw_files``, the ``corrupt_files`` that keep a sound copy from
     being fetched, and the folders of earlier runs that no table refers to any more. Both arguments have a
@@ -39,15 +45,33 @@ def run_cleanup(
     """
     warehouse = Warehouse.open(spark, warehouse)
     warehouse.standard.drop_days(expired_days(run_date, keep_days))
+    compact_scattered(warehouse)
+    files = {
+        "expired": None if raw_files is None else expired_files(raw_files, run_date, keep_days),
+        "corrupt": None if corrupt_files is None else corrupt_files.select("path", "size_bytes"),
+    }
+    list_deletable(warehouse, {reason: listed for reason, listed in files.items() if listed is not None})
+
+
+def compact_scattered(warehouse: Warehouse) -> None:
+    """Keep every day, and every table that is not stored by day, within ``MAX_BATCHES`` batches."""
+    for table in warehouse.tables:
+        table.compact(MAX_BATCHES)
+
+
+def list_deletable(warehouse: Warehouse, files: Mapping[str, DataFrame] | None = None) -> None:
+    """Renew the obsolete folders in ``to_delete``, and the ``files`` of the given reasons. Other entries stay."""
+    folders = warehouse.spark.createDataFrame(pa.table({"path": pa.array(warehouse.obsolete_folders(), pa.string())}))
+    renewed = {"obsolete": folders, **(files or {})}
+    staying = warehouse.to_delete.read().where(f"reason NOT IN ({literal_list(renewed)})")
+    listed = (rows.selectExpr("*", f"'{reason}' AS reason") for reason, rows in renewed.items())
+    warehouse.to_delete.replace(stack([staying, *listed]).hint("rebalance"))
+
 
-    folders = pa.table({"path": pa.array(warehouse.obsolete_folders(), pa.string())})
-    listed = spark.createDataFrame(folders).selectExpr(
-        "path", "'obsolete' AS reason", "date(NULL) AS file_date", "bigint(NULL) AS size_bytes"
-    )
-    if raw_files is not None:
-        expired = expired_files(raw_files, run_date, keep_days)
-        listed = listed.unionByName(expired.selectExpr("*", "'expired' AS reason"))
-    if corrupt_files is not None:
-        corrupt = corrupt_files.selectExpr("path", "size_bytes", "'corrupt' AS reason")
-        listed = listed.unionByName(corrupt, allowMissingColumns=True)
-    warehouse.to_delete.replace(listed.hint("rebalance"))
+@contextmanager
+def listing_replaced_files(warehouse: Warehouse) -> Iterator[None]:
+    """Around a repair: if it changed any table, list the folders that it made obsolete."""
+    before = [table.version for table in warehouse.tables]
+    yield
+    if before != [table.version for table in warehouse.tables]:
+        list_deletable(warehouse)

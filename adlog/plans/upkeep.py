@@ -5,16 +5,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from adlog.feeds import STANDARD
+from adlog.feeds import EVENT_FEEDS, FEED_NAMES, SOURCE_COLUMNS, STANDARD
+from adlog.functions.names import feed_of, is_archive, is_wanted_delivery
+from adlog.functions.text import literal_list, split_fields
 from adlog.functions.times import on_days
 from adlog.operators.aggregates import stack, summarize
 from adlog.operators.dedup import keep_first, key_columns
 from adlog.operators.joins import possibly_among
-from adlog.operators.records import accepted, typed_records
+from adlog.operators.records import as_stored, typed_records
 from adlog.operators.routing import route
-from adlog.sources.text_files import TextFiles
-from adlog.storage.events import DayRange
-from adlog.storage.scratch import checkpoint
+from adlog.plans.loading import loadable_events, quarantine
+from adlog.plans.retention import listing_replaced_files
+from adlog.session import side_by_side
+from adlog.sources.archives import unpack
+from adlog.sources.landing import list_entries
+from adlog.sources.text_files import TextFiles, read_folder
+from adlog.storage.events import TARGET_FILE_BYTES, DayRange
+from adlog.storage.folders import Folder
+from adlog.storage.scratch import Scratch, checkpoint
 from adlog.storage.tables import KeyedTable, Table
 from adlog.storage.warehouse import Warehouse
 
@@ -22,19 +30,60 @@ from adlog.storage.warehouse import Warehouse
 def reload_days(warehouse: Warehouse, files: TextFiles, first: date, last: date) -> None:
     """Replace the days ``first`` to ``last`` of all advertiser tables by what the raw files hold for them.
 
-    Late records turn up in files of any date, so all given files are read, whatever the ledger says.
+    Late records turn up in files of any date, so all given files are read, whatever the ledger says. Records that
+    cannot be used go to the quarantine.
     """
     files = files.loadable_as(STANDARD.name)
-    events = accepted(typed_records(files, STANDARD)).where(on_days("event_date", first, last))
-    rebuilt = keep_first(route(events, warehouse.dictionary()), STANDARD.key, files.origin)
-    warehouse.standard.replace_days(DayRange(first, last), checkpoint(rebuilt))
+    with Scratch(warehouse.spark) as scratch:
+        relevant = f"reason IS NOT NULL OR {on_days('event_date', first, last)}"
+        records = scratch.stage(typed_records(files, STANDARD).where(relevant), "records")
+        quarantine(warehouse, {STANDARD: records})
+        events = loadable_events(warehouse, STANDARD, records)
+        rebuilt = as_stored(keep_first(events, STANDARD.key, files.origin), STANDARD)
+        warehouse.standard.replace_days(DayRange(first, last), rebuilt, warehouse.standard.sizes_of(events))
 
 
-def compact_days(warehouse: Warehouse, first: date, last: date) -> None:
-    """Rewrite days that late records have scattered over many small files, and the ledger along with them."""
-    days = DayRange(first, last)
-    warehouse.standard.replace_days(days, warehouse.standard.read().where(days.condition))
-    warehouse.ledger.compact()
+def reload_folder(warehouse: Warehouse, folder: str, first: date, last: date) -> None:
+    """Reload from a landing folder or a folder of unpacked files. One without a usable Standard file is refused."""
+    with Scratch(warehouse.spark) as scratch, listing_replaced_files(warehouse):
+        files = raw_files(warehouse, scratch, folder, STANDARD.name).pinned()
+        required = f"array({literal_list(field.header for field in STANDARD.fields)})"
+        if files.index.where(f"size(array_except({required}, {split_fields('header')})) = 0").isEmpty():
+            raise FileNotFoundError(f"{folder} holds no Standard file with all required columns")
+        reload_days(warehouse, files, first, last)
+
+
+def raw_files(warehouse: Warehouse, scratch: Scratch, folder: str, feed: str) -> TextFiles:
+    """All files of a feed, handled or not: in a landing folder's archives and subfolder, or in a plain folder.
+
+    An archive that was loaded and has since been damaged is an error, because its rows could not be rebuilt.
+    """
+    root, entries = Folder(scratch.spark, folder), list_entries(scratch.spark, folder)
+    archives = entries.where(f"NOT is_folder AND {is_archive('file_name')} AND {is_wanted_delivery('file_name')}")
+    if archives.isEmpty() and not any(map(root.has_folder, FEED_NAMES)):
+        return read_folder(scratch, folder).loadable_as(feed)
+    unpacked = unpack(archives.where(f"{feed_of('file_name')} = '{feed}'"), scratch)
+    if damaged := unpacked.corrupt.join(warehouse.ledger.read(), "file_name").first():
+        raise ValueError(f"{damaged.file_name} was loaded but can no longer be read: {damaged.error}")
+    loose = [read_folder(scratch, root / feed)] if root.has_folder(feed) else []
+    files = TextFiles.combined([*loose, unpacked.files(feed)])
+    return TextFiles(keep_first(files.index, ["file_name"], ["archive_name"]), files.lines).loadable_as(feed)
+
+
+def compact_days(
+    warehouse: Warehouse, first: date = date.min, last: date = date.max, target_bytes: int = TARGET_FILE_BYTES
+) -> None:
+    """Rewrite the days that late records have scattered over small files, and the ledger along with them."""
+    with listing_replaced_files(warehouse):
+        for table in (warehouse.standard, warehouse.rich):
+            table.compact(target_bytes=target_bytes, within=DayRange(first, last))
+        warehouse.ledger.compact()
+
+
+def migrate(warehouse: Warehouse) -> None:
+    """Copy the live rows of adopted fact tables into the warehouse's layout, and list the old paths for deletion."""
+    with listing_replaced_files(warehouse):
+        side_by_side(warehouse.spark, [warehouse.facts(feed).end_adoption for feed in EVENT_FEEDS])
 
 
 def merge_advertiser_tables(warehouse: Warehouse) -> DataFrame:
@@ -60,8 +109,8 @@ def merge_advertiser_tables(warehouse: Warehouse) -> DataFrame:
 
     if losing:
         rewritten = DayRange(first, last, frozenset(losing))
-        kept = staying.where(rewritten.condition).selectExpr(*STANDARD.stored_columns)
-        moved = decided.where("outcome = 'moved'").selectExpr(*STANDARD.stored_columns)
+        kept = staying.where(rewritten.condition).select(*STANDARD.stored_columns, *SOURCE_COLUMNS)
+        moved = decided.where("outcome = 'moved'").select(*STANDARD.stored_columns, *SOURCE_COLUMNS)
         warehouse.standard.replace_days(rewritten, kept.union(moved))
     return decided.selectExpr("old_table", "event_id", "event_date", "adv_table AS new_table", "outcome")
 

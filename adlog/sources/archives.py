@@ -64,6 +64,10 @@ INFLATED = pa.schema(
 )
 
 
+class StorageError(Exception):
+    """An archive could not be read from its storage. That says nothing about its content."""
+
+
 @dataclass(frozen=True)
 class Unpacked:
     """Unpacked archives: a verdict on each, the members of the sound ones, and the lines that were read."""
@@ -213,11 +217,40 @@ def _open(archive: dict) -> IO[bytes]:
     if "content" in archive:
         return io.BytesIO(archive["content"])
     system, path = open_file_system(archive["path"])
-    file = system.open_input_file(path)
-    if file.size() > CHUNK_BYTES:
-        return io.BufferedReader(file, CHUNK_BYTES)
-    with file:
-        return io.BytesIO(file.read())
+    return io.BufferedReader(_StoredFile(system.open_input_file(path)), CHUNK_BYTES)
+
+
+class _StoredFile(io.RawIOBase):
+    """A file whose storage errors cannot be mistaken for damage: they fail the task, which Spark then retries."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
+        if position < 0:
+            raise OSError("the archive points before its own start")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = max(0, min(len(buffer), self._size - self._position))
+        try:
+            buffer[:wanted] = self._file.read_at(wanted, self._position) if wanted else b""
+        except Exception as error:
+            raise StorageError(f"cannot read {wanted} bytes at {self._position}") from error
+        self._position += wanted
+        return wanted
+
+    def close(self) -> None:
+        self._file.close()
+        io.RawIOBase.close(self)
 
 
 def _rows(count: int, **values) -> pa.RecordBatch:

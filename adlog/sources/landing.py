@@ -1,7 +1,8 @@
 """Landing folders: listing raw files, and writing them byte for byte. Executors do both.
 
 Spark's own sources skip empty files and cannot write a file under a given name, so this module goes through
-Arrow's file systems. A name that is unsafe on disk is percent-encoded there and decoded when listed.
+Arrow's file systems. Names are kept exactly. Only one that no file system can hold, such as one with a slash, is
+percent-encoded on disk, behind a prefix that marks it as such.
 """
 
 import re
@@ -15,8 +16,6 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from adlog.functions.names import base_name
-from adlog.functions.text import percent_decoded
 from adlog.session import task_count
 from adlog.storage.folders import Folder
 from adlog.storage.scratch import checkpoint
@@ -25,7 +24,9 @@ from adlog.storage.scratch import checkpoint
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DRAFT_PREFIX = ".draft-"
-MAX_NAME_BYTES = 255
+ESCAPED_PREFIX = "adlog-escaped-"
+# Files that hold no data: this module's drafts, and the markers, checksums and unfinished copies of Hadoop's tools.
+SIDE_FILE = r"\.draft-[0-9a-f]{32}|_SUCCESS|_temporary|\..*\.crc|.*\._COPYING_"
 LINES_PER_PART = 100_000
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -43,16 +44,6 @@ def list_entries(spark: SparkSession, folder: str) -> DataFrame:
     return checkpoint(_entries_under(spark.sql("SELECT :path AS path", {"path": root.uri}), recursive=False))
 
 
-def watch_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the ``file_name`` and ``content`` of the archives that appear in ``folder``, up to 2 GB each."""
-    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    # By default Spark ignores files that are a week older than the newest one.
-    options = {"pathGlobFilter": "*zip", "maxFileAge": "36500d"}
-    files = spark.readStream.load(str(folder), "binaryFile", schema, **options)
-    name = base_name("path")
-    return files.selectExpr(f"coalesce({percent_decoded(name)}, {name}) AS file_name", "content")
-
-
 def all_files(entries: DataFrame) -> DataFrame:
     """The files among ``entries`` and all those below its folders, which are walked in parallel."""
     folders = entries.where("is_folder").repartition(task_count(entries.sparkSession), "path")
@@ -112,12 +103,12 @@ def _entries_under(folders: DataFrame, recursive: bool) -> DataFrame:
                 entries = [
                     {
                         "path": uri + entry.path.removeprefix(root),
-                        "file_name": unquote(entry.base_name),
+                        "file_name": _given_name(entry.base_name),
                         "size_bytes": entry.size,
                         "is_folder": not entry.is_file,
                     }
                     for entry in found
-                    if not entry.base_name.startswith(DRAFT_PREFIX)
+                    if not re.fullmatch(SIDE_FILE, entry.base_name)
                 ]
                 yield pa.RecordBatch.from_pylist(entries, ENTRY)
 
@@ -131,11 +122,14 @@ def _created(spark: SparkSession, path: str) -> str:
 
 
 def _disk_name(name: str) -> str:
-    """A name that stays inside its folder and that Hadoop neither hides nor reads as a pattern."""
-    encoded = quote(name, safe="")
-    if len(encoded) > MAX_NAME_BYTES:
-        encoded = "".join(quote(char, safe="") if char.isascii() else char for char in name)
-    return re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", encoded)
+    """The name itself, unless it would leave its folder or be taken for something else."""
+    if re.fullmatch(rf"(?s)\.{{0,2}}|.*[/\0].*|{ESCAPED_PREFIX}.*|{SIDE_FILE}", name):
+        return ESCAPED_PREFIX + re.sub(r"[%/\0]|_\Z", lambda found: f"%{ord(found[0]):02X}", name)
+    return name
+
+
+def _given_name(disk_name: str) -> str:
+    return unquote(disk_name.removeprefix(ESCAPED_PREFIX)) if disk_name.startswith(ESCAPED_PREFIX) else disk_name
 
 
 def write_once(system: fs.FileSystem, path: str, data: bytes | pa.Buffer) -> None:

@@ -1,6 +1,6 @@
 """Text files with a header each, held as numbered lines so that no task needs a whole file."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -8,17 +8,18 @@ from typing import Self
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from adlog.functions.names import base_name, is_loadable, parent_folder
-from adlog.functions.text import header_text, literal, percent_decoded
+from adlog.functions.names import is_loadable, parent_folder
+from adlog.functions.text import header_text, literal
 from adlog.operators.aggregates import stack, summarize
 from adlog.operators.joins import join_lookup
 from adlog.operators.sizing import evened_out
-from adlog.session import compact_listing
 from adlog.sources.landing import list_entries
-from adlog.storage.folders import literal_path
+from adlog.sources.splits import PART_PATH, scan_lines
 from adlog.storage.scratch import Scratch, checkpoint
+from adlog.storage.tables import empty_frame
 
 FILES_PER_READ = 10_000
+LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,14 @@ class TextFiles:
         )
         return cls(index, lines)
 
+    @classmethod
+    def combined(cls, sets: Sequence[Self]) -> Self:
+        """All files of several sets. Among archive members, other files get an empty ``archive_name``."""
+        index, lines = stack(files.index for files in sets), stack(files.lines for files in sets)
+        if "archive_name" in lines.columns:
+            index, lines = index.fillna({"archive_name": ""}), lines.fillna({"archive_name": ""})
+        return cls(index, lines)
+
     @cached_property
     def key(self) -> list[str]:
         return [name for name in ("file_name", "archive_name") if name in self.lines.columns]
@@ -72,24 +81,20 @@ def unhandled(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def in_batches(entries: DataFrame, size: int = FILES_PER_READ) -> Iterator[dict[str, str]]:
-    """The names and paths of folder entries, in name order and at most ``size`` at a time.
-
-    As everywhere in Hadoop, a name that starts with a dot or an underscore marks a file that is not data.
-    """
-    remaining = visible = entries.where(f"NOT {base_name('path')} RLIKE '^[._]'").select("file_name", "path")
+    """The names and paths of folder entries, in name order and at most ``size`` at a time."""
+    remaining = named = entries.select("file_name", "path")
     while batch := remaining.orderBy("file_name").take(size):
         yield dict(batch)
         if len(batch) < size:
             return
-        remaining = visible.where(f"file_name > {literal(batch[-1].file_name)}")
+        remaining = named.where(f"file_name > {literal(batch[-1].file_name)}")
 
 
 def read_folder(scratch: Scratch, folder: str) -> TextFiles:
     """All text files in a folder."""
-    batches = [read_text_files(scratch, paths) for paths in in_batches(list_entries(scratch.spark, folder))]
-    if not batches:
-        raise FileNotFoundError(f"{folder} holds no files")
-    return TextFiles(stack(files.index for files in batches), stack(files.lines for files in batches))
+    nothing = TextFiles.from_lines(empty_frame(scratch.spark, LINES_SCHEMA))
+    batches = in_batches(list_entries(scratch.spark, folder))
+    return TextFiles.combined([nothing, *(read_text_files(scratch, paths) for paths in batches)])
 
 
 def read_text_files(scratch: Scratch, paths: Mapping[str, str]) -> TextFiles:
@@ -99,14 +104,7 @@ def read_text_files(scratch: Scratch, paths: Mapping[str, str]) -> TextFiles:
     before it, so numbering shuffles only one row per split.
     """
     spark = scratch.spark
-    with compact_listing(spark):
-        text = spark.read.text(list(map(literal_path, paths.values())), lineSep="\n").selectExpr(
-            "_metadata.file_path AS part",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS place",
-            "make_valid_utf8(value) AS line",
-        )
-    scanned = scratch.stage(text, "text")
+    scanned = scratch.stage(scan_lines(spark, paths.values()), "text")
     names = spark.createDataFrame(pa.table({"file_name": list(paths), "path": list(paths.values())}))
     splits = scratch.stage(_numbered_splits(scanned, names), "splits")
 
@@ -125,13 +123,12 @@ def read_text_files(scratch: Scratch, paths: Mapping[str, str]) -> TextFiles:
 def _numbered_splits(scanned: DataFrame, names: DataFrame) -> DataFrame:
     """Each split with its file, its ``first`` line and that line's number. A split of no file is an error."""
     splits = summarize(scanned, ["part", "split_start"], "min(struct(place, line)) AS first", "count(*) AS lines")
-    path = percent_decoded("part")
     as_file = names.selectExpr("path", "file_name AS own_name")
     as_folder = names.selectExpr("path AS parent", "file_name AS parent_name")
     name = "coalesce(own_name, parent_name, raise_error('cannot tell which file this is: ' || part)) AS file_name"
     lines_so_far = "sum(lines) OVER (PARTITION BY file_name ORDER BY part, split_start)"
     return (
-        splits.selectExpr("*", f"{path} AS path", f"{parent_folder(path)} AS parent")
+        splits.selectExpr("*", f"{PART_PATH} AS path", f"{parent_folder(PART_PATH)} AS parent")
         .join(as_file, "path", "left")
         .join(as_folder, "parent", "left")
         .selectExpr(*splits.columns, name)

@@ -5,23 +5,31 @@ All advertiser tables are partitions of one Parquet table, laid out as
 it may be longer than a folder name and hold any character.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import chain
+from itertools import chain, groupby
 from typing import Self
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adlog.feeds import STANDARD, Feed
 from adlog.functions.names import folder_name_of
 from adlog.functions.text import literal, literal_list
 from adlog.functions.times import date_literal, on_listed_days
-from adlog.storage.spreading import spread_by_day
+from adlog.operators.aggregates import summarize
+from adlog.storage.spreading import partition_sizes, spread_by_day
 from adlog.storage.tables import Manifest, Table, version_label
 
 PARTITION_COLUMNS = ("event_day", "advertiser")
+TARGET_FILE_BYTES = 128 << 20
+
+# A read of more partitions than this is pruned by day alone.
+MAX_LISTED_PARTITIONS = 200_000
 
 
 @dataclass(frozen=True)
@@ -70,34 +78,45 @@ class Drop:
         return batch < f"batch={version_label(self.version)}"
 
 
-def with_partition_columns(events: DataFrame) -> DataFrame:
-    """The stored columns of ``events``, with the day and the advertiser folder they belong in."""
-    return events.selectExpr(
-        *STANDARD.stored_columns,
-        "to_date(event_date) AS event_day",
-        f"{folder_name_of('adv_table')} AS advertiser",
-    )
+class DayTable(Table):
+    """Rows stored by the day of a time column. A day is read, replaced or dropped without touching others."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
+        super().__init__(spark, path, f"{schema}, event_day DATE", ["event_day"])
+        self.row_schema = schema
+        self.time_column = time_column
+        self.derived = [f"to_date({time_column}) AS event_day"]
+        self.partition_key = list(self.derived)
+        self.file_order = [time_column]
+        self._listed: dict[str, list[str]] = {}
 
-class EventTable(Table):
-    """Impressions and clicks. A day or an advertiser is read, replaced or dropped without touching others."""
+    @property
+    def live_condition(self) -> str:
+        """Which of the rows in the table's files count."""
+        return _not_dropped(self.manifest)
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{STANDARD.schema}, event_day DATE, advertiser STRING", PARTITION_COLUMNS)
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of some days. No other day's folder is even listed."""
+        within = f"event_day={{{','.join(map(str, days))}}}"
+        rows = self._scan(self.manifest, within).selectExpr(*self.columns)
+        return rows.where(on_listed_days(self.time_column, sorted(days), day="event_day"))
 
-    @staticmethod
-    def in_tables(adv_tables: Sequence[str]) -> str:
-        """A condition that prunes a read to the folders of these advertiser tables."""
-        folders = ", ".join(folder_name_of(literal(name)) for name in adv_tables)
-        return f"advertiser IN ({folders})" if folders else "false"
+    def sizes_of(self, rows: DataFrame) -> pa.Table:
+        """The partitions that ``rows`` belong in, each with its ``size``."""
+        return partition_sizes(rows, self.partition_key)
 
-    def read_days(self, days: Sequence[date]) -> DataFrame:
-        return self.read().where(on_listed_days("event_date", days, day="event_day"))
+    def read_partitions(self, partitions: pa.Table) -> DataFrame:
+        return self.read_days(partitions["event_day"].unique().to_pylist())
 
-    def replace_days(self, days: DayRange, rows: DataFrame) -> None:
-        """In one step, drop what is stored for ``days`` and add ``rows``."""
+    def append_sized(self, rows: DataFrame, sizes: pa.Table) -> None:
+        """Append in a single pass over ``rows``, given the ``sizes_of`` them or of more rows."""
+        self._add(self.manifest, self._arrange(rows, sizes))
+
+    def replace_days(self, days: DayRange | Collection[date], rows: DataFrame, sizes: pa.Table | None = None) -> None:
+        """In one step, drop what is stored for a range or a list of ``days`` and add ``rows``."""
         base = self.manifest
-        self._drop(base, days, self._write(base, rows))
+        ranges = [days] if isinstance(days, DayRange) else _as_ranges(days)
+        self._drop(base, ranges, self._write(base, self._arrange(rows, sizes)))
 
     def drop_days(self, days: DayRange) -> None:
         """Drop what is stored for ``days``, without reading it."""
@@ -105,33 +124,66 @@ class EventTable(Table):
         for drop in _drops(manifest):
             if drop.days.covers(days) and all(map(drop.applies_to, manifest.batches)):
                 return
-        self._drop(manifest, days, [])
+        self._drop(manifest, [days], [])
+
+    def batches_per_day(self) -> Counter[date]:
+        """Over how many batches each day is scattered, as the folders' names tell."""
+        drops, counts = [drop for drop in _drops(self.manifest) if drop.days.advertisers is None], Counter()
+        for batch in self.manifest.batches:
+            gone = [drop.days for drop in drops if drop.applies_to(batch)]
+            days = map(date.fromisoformat, self._partitions(batch))
+            counts.update(day for day in days if not any(each.first <= day <= each.last for each in gone))
+        return counts
+
+    def files(self, days: Collection[date]) -> DataFrame:
+        """Each partition of some days, with its ``size`` in rows and the ``files`` and ``bytes`` that hold them."""
+        within = f"event_day={{{','.join(map(str, days))}}}"
+        rows = self._scan_batches(self.manifest.batches, within).where(self.live_condition)
+        file = "_metadata" if days else "struct('' AS file_path, 0L AS file_size)"
+        each = summarize(
+            rows, [*self.partition_key, f"{file}.file_path AS path", f"{file}.file_size AS bytes"], "count(*) n"
+        )
+        return summarize(each, each.columns[:-3], "sum(n) AS size", "count(*) AS files", "sum(bytes) AS bytes")
+
+    def compact(
+        self, max_batches: int = 0, target_bytes: int = TARGET_FILE_BYTES, within: DayRange = DayRange()
+    ) -> None:
+        """Rewrite the days in which a partition has more files than it needs, if they lie in over ``max_batches``."""
+        days = [day for day, count in self.batches_per_day().items() if count > max_batches]
+        if not (days := [day for day in days if within.first <= day <= within.last]):
+            return
+        found = self.files(days).selectExpr("*", f"least(files, bytes DIV {target_bytes} + 1) AS needed").toArrow()
+        scattered = found.filter(pc.field("files") > pc.field("needed"))["event_day"].unique()
+        sizes = found.filter(pc.field("event_day").isin(scattered)).drop_columns(["files", "bytes"])
+        if days := scattered.to_pylist():
+            # The rows of an adopted table are not among those counted.
+            known = None if self.manifest.adopted else sizes.rename_columns({"needed": "files"})
+            self.replace_days(days, self.read_days(days), known)
 
     def rewritten_since(self, version: int) -> str | None:
         dropped = (drop.days for drop in _drops(self.manifest) if drop.version > version)
         days = " OR ".join(DayRange(days.first, days.last).condition for days in dropped)
         return super().rewritten_since(version) or days or None
 
-    def _drop(self, base: Manifest, days: DayRange, written: list[str]) -> None:
-        drops = [drop for drop in _drops(base) if not days.covers(drop.days)] + [Drop(base.version + 1, days)]
+    def _drop(self, base: Manifest, ranges: list[DayRange], written: list[str]) -> None:
+        self._listed.clear()
+        drops = [drop for drop in _drops(base) if not any(days.covers(drop.days) for days in ranges)]
+        drops += [Drop(base.version + 1, days) for days in ranges]
         remaining = [batch for batch in base.batches if self._dropped_folders(batch, drops) != [batch]]
         self._commit(base, batches=remaining + written, drops=[drop.to_json() for drop in drops])
         self._remove_own_obsolete()
 
-    def _scan(self, manifest: Manifest) -> DataFrame:
-        rows = super()._scan(manifest)
-        for drop in _drops(manifest):
-            rows = rows.where(f"batch >= '{version_label(drop.version)}' OR NOT {drop.days.condition}")
-        return rows
+    def _scan(self, manifest: Manifest, within: str = "") -> DataFrame:
+        return super()._scan(manifest, within).where(_not_dropped(manifest))
 
     def _scan_adopted(self, manifest: Manifest) -> DataFrame:
-        return with_partition_columns(self.spark.read.schema(STANDARD.schema).parquet(manifest.adopted))
+        return self.spark.read.schema(self.row_schema).parquet(manifest.adopted).selectExpr("*", *self.derived)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """The order within a file lets Parquet skip most of it when one user's events are looked up."""
-        dated = rows.selectExpr(*STANDARD.stored_columns, "to_date(event_date) AS event_day")
-        spread = with_partition_columns(spread_by_day(dated, ["adv_table"]))
-        return spread.sortWithinPartitions(*PARTITION_COLUMNS, "user_id", "event_date")
+    def _arrange(self, rows: DataFrame, sizes: pa.Table | None = None) -> DataFrame:
+        rows = rows.to(StructType.fromDDL(self.row_schema))
+        day, *finer = self.derived
+        spread = spread_by_day(rows.selectExpr("*", day), self.sizes_of(rows) if sizes is None else sizes)
+        return spread.selectExpr("*", *finer).sortWithinPartitions(*self.partition_by, *self.file_order)
 
     def _obsolete(self) -> list[str]:
         manifest = self.manifest
@@ -156,37 +208,62 @@ class EventTable(Table):
         return [batch] if dropped == list(day_folders.values()) else dropped
 
     def _partitions(self, name: str) -> dict[str, str]:
-        """The partition folders directly in a folder, by their value."""
-        return {child.partition("=")[2]: f"{name}/{child}" for child in self.folder.children(name) if "=" in child}
+        """The partition folders directly in a folder, by their value. Other runs' folders are listed once per drop."""
+        if name not in self._listed or self.folder.owns(name):
+            self._listed[name] = self.folder.children(name)
+        return {child.partition("=")[2]: f"{name}/{child}" for child in self._listed[name] if "=" in child}
 
 
-class DayTable(Table):
-    """Any rows, stored by the day of one of their time columns."""
+class EventTable(DayTable):
+    """Impressions and clicks, with a folder per advertiser table in each day.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
-        super().__init__(spark, path, f"{schema}, event_day DATE", ["event_day"])
-        self.time_column = time_column
+    The order within a file lets Parquet skip most of it when one user's events are looked up.
+    """
 
-    def read_days(self, days: Sequence[date]) -> DataFrame:
-        return self.read().where(on_listed_days(self.time_column, days, day="event_day"))
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, STANDARD.sourced_schema, STANDARD.time_column)
+        self.schema += ", advertiser STRING"
+        self.partition_by.append("advertiser")
+        self.derived.append(f"{folder_name_of('adv_table')} AS advertiser")
+        self.partition_key.append("adv_table")
+        self.file_order.insert(0, "user_id")
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return spread_by_day(super()._arrange(rows.withColumn("event_day", F.to_date(self.time_column))))
+    @staticmethod
+    def in_tables(adv_tables: Sequence[str]) -> str:
+        """A condition that prunes a read to the folders of these advertiser tables."""
+        folders = ", ".join(folder_name_of(literal(name)) for name in adv_tables)
+        return f"advertiser IN ({folders})" if folders else "false"
+
+    def read_partitions(self, partitions: pa.Table) -> DataFrame:
+        """The rows of some pairs of ``event_day`` and ``adv_table``. No other pair's files are opened."""
+        rows = super().read_partitions(partitions)
+        if not self.manifest.batches or not 0 < len(partitions) <= MAX_LISTED_PARTITIONS:
+            return rows
+        pair = "xxhash64(event_day, {})".format
+        listed = self.spark.createDataFrame(partitions).selectExpr(pair(folder_name_of("adv_table"))).toArrow()[0]
+        return rows.where(f"{pair('advertiser')} IN ({', '.join(map(str, listed.to_pylist()))})")
 
 
 class TimeOrderedTable(Table):
-    """Conversions or interactions. Files hold runs of time, so reading some days skips most row groups."""
+    """Conversions, whose key holds no time. Files hold runs of time, so reading some days skips most row groups."""
 
     def __init__(self, spark: SparkSession, path: str, feed: Feed):
-        super().__init__(spark, path, feed.schema)
+        super().__init__(spark, path, feed.sourced_schema)
         self.feed = feed
 
-    def read_days(self, days: Sequence[date]) -> DataFrame:
-        return self.read().where(on_listed_days(self.feed.time_column, days))
-
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return super()._arrange(rows).sortWithinPartitions(self.feed.time_column)
 
 
 def _drops(manifest: Manifest) -> list[Drop]:
     return [Drop.from_json(stored) for stored in manifest.drops]
+
+
+def _not_dropped(manifest: Manifest) -> str:
+    spared = (f"(batch >= '{version_label(drop.version)}' OR NOT {drop.days.condition})" for drop in _drops(manifest))
+    return " AND ".join(spared) or "true"
+
+
+def _as_ranges(days: Collection[date]) -> list[DayRange]:
+    runs = (list(run) for _, run in groupby(enumerate(sorted(days)), lambda each: each[1].toordinal() - each[0]))
+    return [DayRange(run[0][1], run[-1][1]) for run in runs]

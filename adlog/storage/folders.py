@@ -1,6 +1,7 @@
 """Small metadata operations on whichever file system Spark is configured for."""
 
 import re
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,7 @@ class Folder:
     """A folder on a Hadoop file system. Names passed to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -38,6 +40,23 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
+    def holds_rows(self, name: str) -> bool:
+        """Whether a folder that Spark wrote as Parquet holds any row. Without rows, it has at most one file."""
+        parts = [child for child in self.children(name) if not child.startswith(("_", "."))]
+        if len(parts) != 1 or "=" in parts[0]:
+            return bool(parts)
+        files = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        file = files.fromPath(self._at(f"{name}/{parts[0]}"), self._fs.getConf())
+        with closing(getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+            return reader.getRecordCount() > 0
+
+    def matches(self, pattern: str) -> bool:
+        """Whether anything matches a whole path with wildcards."""
+        return len(self._fs.globStatus(self._path_class(pattern)) or ()) > 0
+
+    def size_of(self, name: str) -> int:
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

@@ -1,40 +1,47 @@
 """Sharing out the writing of a partitioned table."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from adlog.operators.aggregates import summarize
 from adlog.operators.joins import join_lookup
 from adlog.session import task_count
-from adlog.storage.scratch import checkpoint
 
 # Creating a file takes about as long as writing this many rows.
 FILE_COST = 5_000
 MAX_TASK_COST = 5_000_000
 
 
-def spread_by_day(rows: DataFrame, within_day: Sequence[str] = ()) -> DataFrame:
-    """Shuffle rows so that each task has equally much to write into partitions by ``event_day`` and ``within_day``.
+def partition_sizes(rows: DataFrame, partition: Sequence[str]) -> pa.Table:
+    """The ``size`` of each partition. That is a row per folder, of which Spark's writer keeps a list anyway."""
+    return summarize(rows, partition, "count(*) AS size").toArrow()
+
+
+def spread_by_day(rows: DataFrame, sizes: pa.Table | None = None) -> DataFrame:
+    """Shuffle rows so that each task has equally much to write into partitions by ``event_day``, or finer ones.
 
     A load has a few huge partitions and, from late records, a great many tiny ones. Hashing would leave a huge
     one to a single task, and ranges of equally many rows would leave all the tiny ones to another. So partitions
-    are counted, lined up, and the line is cut into pieces of equal cost. ``rows`` are read twice.
+    are lined up, and the line is cut into pieces of equal cost.
+
+    ``sizes`` lists every partition with about its ``size``; without it, ``rows`` are read twice. If it has a column
+    ``files``, a partition goes to at most that many tasks.
     """
-    spark = rows.sparkSession
-    partition = ["event_day", *within_day]
-    sizes = checkpoint(summarize(rows, partition, f"count(*) + {FILE_COST} AS cost"))
-    day_costs = dict(summarize(sizes, ["event_day"], "sum(cost)").collect())
-    if not day_costs:
+    sizes = partition_sizes(rows, ["event_day"]) if sizes is None else sizes
+    if not len(sizes):
         return rows
-    *day_starts, total = accumulate(day_costs.values(), initial=0)
-    task_cost = min(max(total // task_count(spark) + 1, 2 * FILE_COST), MAX_TASK_COST)
-
-    days = spark.createDataFrame(pa.table({"event_day": list(day_costs), "day_start": day_starts}))
-    start = f"day_start + sum(cost) OVER (PARTITION BY event_day ORDER BY {', '.join(partition)}) - cost"
-    places = sizes.join(days, "event_day").selectExpr(*partition, f"{start} AS start", f"cost - {FILE_COST} AS size")
-    task = f"int((start + pmod(xxhash64(*), size)) DIV {task_cost}) AS task"
-    placed = join_lookup(rows, places, partition).selectExpr("* EXCEPT (start, size)", task)
-    return placed.repartitionById(total // task_cost + 1, "task").drop("task")
+    partition = [name for name in sizes.column_names if name not in ("size", "files")]
+    sizes = sizes.sort_by([(name, "ascending") for name in partition])
+    size = sizes["size"].to_numpy()
+    shares = sizes["files"].to_numpy() if "files" in sizes.column_names else size
+    ends = np.cumsum(size + FILE_COST)
+    task_cost = int(np.clip(ends[-1] // task_count(rows.sparkSession) + 1, 2 * FILE_COST, MAX_TASK_COST))
+
+    columns = {"start": ends - size - FILE_COST, "shares": shares, "share_size": size // shares}
+    places = rows.sparkSession.createDataFrame(pa.table({name: sizes[name] for name in partition} | columns))
+    task = f"int((start + pmod(xxhash64(*), shares) * share_size) DIV {task_cost}) AS task"
+    placed = join_lookup(rows, places, partition, "left").selectExpr(f"* EXCEPT ({', '.join(columns)})", task)
+    return placed.repartitionById(int(ends[-1]) // task_cost + 1, "task").drop("task")

@@ -3,7 +3,7 @@
 Every write goes to a new ``batch=...`` folder and counts once a small manifest names it, so a job that dies
 midway leaves the table as it was. Nothing is overwritten. A folder that no longer counts is removed only if
 this run wrote it; the others are reported by ``obsolete_folders`` for the owner of the storage to delete.
-One job at a time may write to a table; of two overlapping writes, the later one fails.
+One job at a time may write to a table; of two overlapping writes, the one that ends later fails.
 """
 
 import dataclasses
@@ -21,7 +21,7 @@ from adlog.session import compact_listing
 from adlog.storage.folders import Folder, literal_path
 
 MANIFESTS = "_manifests"
-MAX_ROWS_PER_FILE = 10_000_000
+WRITE_OPTIONS = {"maxRecordsPerFile": 10_000_000, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,7 @@ class Manifest:
     ``adopted`` is an outside Parquet table that counts as the oldest batch, ``drops`` are the day ranges that
     no longer count, ``replaced_at`` is the last version that replaced all rows, and ``follows`` marks how far
     the table has caught up with its source: a version of another table, or the number of a streaming batch.
+    ``released`` is an adopted table that is no longer read.
     """
 
     version: int = 0
@@ -40,6 +41,7 @@ class Manifest:
     drops: list[dict] = field(default_factory=list)
     replaced_at: int = 0
     follows: int | None = None
+    released: str | None = None
 
 
 def version_label(version: int) -> str:
@@ -76,6 +78,8 @@ class Table:
         if known is None or self.folder.exists(_manifest_name(known.version + 1)):
             names = [name for name in self.folder.children(MANIFESTS) if name.endswith(".json")]
             stored = json.loads(self.folder.read_text(f"{MANIFESTS}/{names[-1]}")) if names else {}
+            if stored.get("batches") and stored["schema"].count("event_day") < self.schema.count("event_day"):
+                raise ValueError(f"{self.path} is not stored by day; copy its rows into a new warehouse")
             self._manifest = Manifest(**stored)
         return self._manifest
 
@@ -112,16 +116,19 @@ class Table:
         newer = [name for name in manifest.batches if name > f"batch={version_label(version + 1)}"]
         return self._scan(dataclasses.replace(manifest, adopted=None, batches=newer)).selectExpr(*self.columns)
 
+    def ever_held_since(self, version: int | None) -> DataFrame:
+        """The rows in files that are newer than ``version``, or in any file, also if they no longer count."""
+        newer = [name for name in self.manifest.batches if name > f"batch={version_label((version or 0) + 1)}"]
+        adopted = self.manifest.adopted if version is None else None
+        return self._scan(Manifest(adopted=adopted, batches=newer)).selectExpr(*self.columns)
+
     def rewritten_since(self, version: int) -> str | None:
         """A SQL condition that holds for all rows that have left the table after ``version``; None if none have."""
         return "true" if self.manifest.replaced_at > version else None
 
     def append(self, rows: DataFrame, follows: int | None = None) -> None:
         """Add ``rows``. A progress mark given as ``follows`` is committed together with them."""
-        base = self.manifest
-        written = self._write(base, rows)
-        if written or follows is not None:
-            self._commit(base, batches=base.batches + written, follows=follows)
+        self._add(self.manifest, self._arrange(rows), follows)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that repeating the call adds nothing."""
@@ -130,22 +137,45 @@ class Table:
     def replace(self, rows: DataFrame, follows: int | None = None) -> None:
         """Make ``rows`` the whole content."""
         base = self.manifest
-        written = self._write(base, rows)
+        written = self._write(base, self._arrange(rows))
         self._commit(base, adopted=None, batches=written, drops=[], replaced_at=base.version + 1, follows=follows)
         self._remove_own_obsolete()
 
-    def compact(self) -> None:
-        """Rewrite many small batches as one."""
-        if len(self.manifest.batches) > 1:
-            self.replace(self.read())
+    def compact(self, max_batches: int = 1) -> None:
+        """If there are more batches than that, merge the newest ones. One larger than all after it stays."""
+        base = self.manifest
+        if len(base.batches) <= max_batches:
+            return
+        sizes = list(map(self.folder.size_of, base.batches))
+        first = next(at for at, size in enumerate(sizes) if at + 1 >= max_batches or size <= sum(sizes[at + 1 :]))
+        rows = self._scan(Manifest(batches=base.batches[first:])).selectExpr(*self.columns).hint("rebalance")
+        written = self._write(base, self._arrange(rows))
+        self._commit(base, batches=base.batches[:first] + written, replaced_at=base.version + 1)
+        self._remove_own_obsolete()
+
+    def end_adoption(self) -> None:
+        """Copy in what still counts of the adopted table, which is not read again."""
+        base = self.manifest
+        if base.adopted:
+            rows = self._scan(dataclasses.replace(base, batches=[])).selectExpr(*self.columns)
+            written = self._write(base, self._arrange(rows))
+            self._commit(base, adopted=None, batches=base.batches + written, replaced_at=base.version + 1)
 
     def current_folders(self) -> list[str]:
         """The batch folders that count, for handing an export to another system."""
         return [self.folder / name for name in self.manifest.batches]
 
+    def pattern_of(self, batches: list[str]) -> str:
+        """One path for Spark's readers that names these batches. It would skip a lost one, so that is checked."""
+        if lost := set(batches) - set(self.folder.children() if batches else []):
+            raise FileNotFoundError(f"{self.folder / min(lost)} is missing")
+        return f"{literal_path(self.folder.uri)}/{{{','.join(batches)}}}"
+
     def obsolete_folders(self) -> list[str]:
-        """Folders that earlier runs wrote and that no longer count. They are safe to delete."""
-        return [self.folder / name for name in self._obsolete()]
+        """Folders that no longer count: those of earlier runs, and an adopted table that has been copied in."""
+        released = self.manifest.released
+        outside = [released] if released and Folder(self.spark, released).exists() else []
+        return [*(self.folder / name for name in self._obsolete()), *outside]
 
     def _adoptable(self, path: str) -> str:
         source = Folder(self.spark, path)
@@ -155,19 +185,22 @@ class Table:
             raise ValueError(f"{source.uri} overlaps the table's own folder, so its rows would count twice")
         return source.uri
 
-    def _scan(self, manifest: Manifest) -> DataFrame:
-        schema = f"{self.schema}, batch STRING"
-        if manifest.batches:
-            reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
-            with compact_listing(self.spark):
-                rows = reader.parquet(*(literal_path(self.folder / name) for name in manifest.batches))
-        else:
-            rows = empty_frame(self.spark, schema)
+    def _scan(self, manifest: Manifest, within: str = "") -> DataFrame:
+        """``within`` is a pattern for folders in the batches, if no others are to be listed."""
+        rows = self._scan_batches(manifest.batches, within)
         if manifest.adopted:
             adopted = self._scan_adopted(manifest).selectExpr("*", f"'{version_label(0)}' AS batch")
             rows = rows.unionByName(adopted)
         return rows
 
+    def _scan_batches(self, batches: list[str], within: str) -> DataFrame:
+        schema = f"{self.schema}, batch STRING"
+        pattern = f"{self.pattern_of(batches)}/{within}"
+        if not batches or within and not self.folder.matches(pattern):
+            return empty_frame(self.spark, schema)
+        with compact_listing(self.spark):
+            return self.spark.read.schema(schema).option("basePath", self.folder.uri).parquet(pattern)
+
     def _scan_adopted(self, manifest: Manifest) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(manifest.adopted)
 
@@ -175,18 +208,26 @@ class Table:
         """The rows as they are to be written."""
         return rows.to(self.row_type)
 
-    def _write(self, base: Manifest, rows: DataFrame) -> list[str]:
-        """Write a batch and return its name, or nothing if there were no rows."""
+    def _add(self, base: Manifest, arranged: DataFrame, follows: int | None = None) -> None:
+        written = self._write(base, arranged)
+        if written or follows is not None:
+            self._commit(base, batches=base.batches + written, follows=follows)
+
+    def _write(self, base: Manifest, arranged: DataFrame) -> list[str]:
+        """Write a batch and return its name, or nothing if there were no rows. No two writes share a folder."""
         name = self.folder.new_name(f"batch={version_label(base.version + 1)}")
-        batch = self._arrange(rows).selectExpr("*", f"'{name.removeprefix('batch=')}' AS batch")
-        writer = batch.write.mode("append").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        writer.partitionBy("batch", *self.partition_by).parquet(self.folder.uri)
-        return [name] if self.folder.exists(name) else []
+        arranged.write.options(**WRITE_OPTIONS).partitionBy(self.partition_by).parquet(self.folder / name)
+        if self.folder.holds_rows(name):
+            return [name]
+        self.folder.remove_own(name)
+        return []
 
     def _commit(self, base: Manifest, follows: int | None = None, **changes) -> None:
         """Publish the version after ``base``. This fails if another job has done so in the meantime."""
         follows = base.follows if follows is None else follows
         manifest = dataclasses.replace(base, version=base.version + 1, schema=self.schema, follows=follows, **changes)
+        if base.adopted and not manifest.adopted:
+            manifest = dataclasses.replace(manifest, released=base.adopted)
         self.folder.publish_text(_manifest_name(manifest.version), json.dumps(dataclasses.asdict(manifest)))
         self._manifest = manifest
 
@@ -220,13 +261,20 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, follows: int | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once. Now and then, shed the replaced rows."""
         self.append(rows, follows)
-        if len(self.manifest.batches) > self.MAX_BATCHES:
-            self.compact()
+        self.compact(self.MAX_BATCHES)
+
+    def compact(self, max_batches: int = 1) -> None:
+        if len(self.manifest.batches) > max_batches:
+            self.replace(self.read())
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame without rows, which the optimizer knows to be empty."""
-    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+    return spark.sql(no_rows(schema))
+
+
+def no_rows(schema: str) -> str:
+    return f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0"
 
 
 def _manifest_name(version: int) -> str:

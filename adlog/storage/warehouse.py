@@ -4,9 +4,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlog.feeds import CONVERSION, EVENT_FEEDS, RICH, Feed
+from adlog.feeds import CONVERSION, RICH, Feed
 from adlog.operators.routing import current_advertisers
-from adlog.storage.events import EventTable, TimeOrderedTable
+from adlog.storage.events import DayTable, EventTable, TimeOrderedTable
 from adlog.storage.lookups import LookupStore
 from adlog.storage.tables import KeyedTable, Table
 
@@ -15,22 +15,29 @@ ADVERTISERS_SCHEMA = "row_no BIGINT, advertiser_id STRING, advertiser_name STRIN
 
 
 class Warehouse:
-    """Facts, lookups, the ledger of handled files and the side tables of the jobs."""
+    """Facts, lookups, the ledger of handled files and the side tables of the jobs.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``database`` is where its tables are published in Spark's catalog.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str = "default"):
+        self.database = database
         self.spark = spark
         self.root = str(root)
         self.standard = EventTable(spark, f"{root}/standard_store")
         self.conversions = TimeOrderedTable(spark, f"{root}/conversion_store", CONVERSION)
-        self.rich = TimeOrderedTable(spark, f"{root}/rich_store", RICH)
+        self.rich = DayTable(spark, f"{root}/rich_store", RICH.sourced_schema, RICH.time_column)
         self.ledger = Table(spark, f"{root}/handled_files", LEDGER_SCHEMA)
         self.inherited_advertisers = Table(spark, f"{root}/advertisers", ADVERTISERS_SCHEMA)
         self.lookups = LookupStore(spark, self.root)
         self.quarantine = Table(
             spark,
             f"{root}/quarantine",
-            "feed STRING, archive_name STRING, file_name STRING, line_no BIGINT, reason STRING, line STRING",
+            "feed STRING, archive_name STRING, file_name STRING, line_no BIGINT, reason STRING, line STRING, "
+            "header STRING",
         )
+        self.erased_users = Table(spark, f"{root}/erased_users", "user_id STRING")
+        self.advertiser_tables = Table(spark, f"{root}/advertiser_tables", "adv_table STRING")
         self.corrupt_archives = Table(spark, f"{root}/corrupt_archives", "file_name STRING, error STRING")
         self.unpacked = Table(
             spark,
@@ -53,6 +60,10 @@ class Warehouse:
         """The warehouse itself, or the one in the given folder."""
         return warehouse if isinstance(warehouse, cls) else cls(spark, warehouse)
 
+    def reopened(self) -> Self:
+        """The same warehouse as a later run finds it: one that has written nothing, and so removes nothing."""
+        return type(self)(self.spark, self.root, self.database)
+
     @property
     def core_tables(self) -> dict[str, Table]:
         """The tables that every warehouse has, by name."""
@@ -93,15 +104,14 @@ class Warehouse:
         """Each advertiser id with its current name and table."""
         return current_advertisers(self.advertisers(), order="load_order")
 
-    def publish_views(self) -> None:
-        """Offer the facts to SQL as MM_Standard (all advertiser tables), MM_Conversion and MM_Rich."""
-        for feed in EVENT_FEEDS:
-            rows = self.facts(feed).read()
-            if feed.per_advertiser:
-                rows = rows.where("contains(adv_table, 'Std')")
-            rows.selectExpr(*feed.columns).createOrReplaceTempView(feed.view_name)
+    @property
+    def tables(self) -> list[Table]:
+        """All tables but the lookups, whose batches give the order of their rows and stay as they are."""
+        side_tables = [self.quarantine, self.corrupt_archives, self.unpacked, self.to_delete, self.erased_users]
+        return [
+            *self.core_tables.values(), *side_tables, self.advertiser_tables, self.daily_counts, self.lookups.current
+        ]
 
     def obsolete_folders(self) -> list[str]:
         """Folders of earlier runs that no table refers to any more."""
-        side_tables = [self.quarantine, self.unpacked, self.to_delete, self.daily_counts, self.lookups.current]
-        return [path for table in [*self.core_tables.values(), *side_tables] for path in table.obsolete_folders()]
+        return [path for table in self.tables for path in table.obsolete_folders()]

@@ -1,13 +1,18 @@
 """Loading files as they arrive. Each batch is an ordinary load, so a replayed one adds nothing."""
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adlog.defaults import KEEP_DAYS
 from adlog.feeds import CONVERSION, EVENT_FEEDS
+from adlog.plans.daily import load_landing, run_daily
 from adlog.plans.loading import load_and_record, load_files, record_handled, report_corrupt
+from adlog.plans.publishing import publish
+from adlog.plans.retention import compact_scattered
 from adlog.plans.upkeep import refresh_totals
 from adlog.sources.archives import new_deliveries, unpack
 from adlog.sources.text_files import TextFiles
@@ -34,16 +39,42 @@ def ingest_deliveries(
     Names are checked against ``handled``, the ledger from before the stream began, so that the outcome does
     not depend on the order of arrival. Lookup archives are left to the daily run.
     """
+    return progress.start(deliveries, lambda batch, _: load_event_archives(warehouse, batch, handled, run_time))
 
-    def load(batch: DataFrame, _: int) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            unpacked = unpack(new_deliveries(batch.where("NOT contains(file_name, 'Match')"), handled), scratch)
-            members = {feed.name: unpacked.files(feed.name) for feed in EVENT_FEEDS}
-            loaded = load_files(warehouse, members, scratch, handled)
-            report_corrupt(warehouse, unpacked)
-            record_handled(warehouse, loaded.union(unpacked.sound), run_time)
 
-    return progress.start(deliveries, load)
+def load_event_archives(warehouse: Warehouse, archives: DataFrame, handled: DataFrame, run_time: datetime) -> None:
+    """One batch of ``ingest_deliveries``. An archive comes with its ``content``, or with its ``path`` and size."""
+    with Scratch(warehouse.spark) as scratch:
+        unpacked = unpack(new_deliveries(archives.where("NOT contains(file_name, 'Match')"), handled), scratch)
+        members = {feed.name: unpacked.files(feed.name) for feed in EVENT_FEEDS}
+        loaded = load_files(warehouse, members, scratch, handled)
+        report_corrupt(warehouse, unpacked)
+        record_handled(warehouse, loaded.union(unpacked.sound), run_time)
+
+
+def follow_landing(
+    warehouse: Warehouse, landing: str, progress: Progress, today: Callable[[], date], keep_days: int = KEEP_DAYS
+) -> StreamingQuery:
+    """Keep a warehouse current with a landing folder, in place of the daily run.
+
+    Every trigger loads what the folder has and the ledger lacks, lookups first. Only paths are passed on, so an
+    archive may have any size or name, and a corrupt one is taken up once it has been replaced. The first trigger
+    of each day, as ``today`` tells it, is a whole daily run with retention.
+    """
+    finished_days = set()
+
+    def catch_up() -> None:
+        day, before = today(), warehouse.ledger.version
+        if day not in finished_days:
+            run_daily(warehouse.spark, landing, warehouse, day, keep_days)
+            finished_days.add(day)
+            return
+        load_landing(warehouse, landing, datetime.combine(day, time()))
+        if warehouse.ledger.version != before:
+            compact_scattered(warehouse)
+            publish(warehouse)
+
+    return progress.repeat(warehouse.spark, catch_up)
 
 
 def revenue_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -55,7 +86,10 @@ def revenue_table(spark: SparkSession, path: str) -> KeyedTable:
 def track_revenue(
     lines: DataFrame, warehouse: Warehouse, revenue: KeyedTable, run_time: datetime, progress: Progress
 ) -> StreamingQuery:
-    """Load arriving conversion files, and keep totals of the conversions added since the first start."""
+    """Load arriving conversion files, and keep totals of the conversions added since the first start.
+
+    Should another job rewrite the conversion table in between, the totals are from then on those of all its rows.
+    """
     revenue.create(follows=warehouse.create().conversions.version)
 
     def load(batch: DataFrame, _: int) -> None:

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adlog.storage.tables import KeyedTable, Table
@@ -27,6 +27,11 @@ class Progress:
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
         return writer.option("checkpointLocation", str(self.folder)).start()
 
+    def repeat(self, spark: SparkSession, action: Callable[[], None]) -> StreamingQuery:
+        """A stream that runs ``action`` on every trigger, for work that finds its own input."""
+        ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        return self.start(ticks, lambda *_: action())
+
 
 def upsert_changes(aggregate: DataFrame, table: KeyedTable, progress: Progress) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate. A replayed batch writes the same values again."""

@@ -16,12 +16,16 @@ from adlog.operators.aggregates import stack, summarize
 from adlog.operators.records import checked_records
 from adlog.plans.daily import ROWS_STORED, extract_archives, run_daily, sync_deliveries
 from adlog.plans.loading import load_and_record, load_folder, quarantine, record_handled, refresh_current_lookups
+from adlog.plans.publishing import publish
 from adlog.sources.landing import land_lines
+from adlog.sources.text_files import TextFiles
 from adlog.storage.scratch import Scratch, new_folder
 from adlog.storage.warehouse import Warehouse
 
 STORED_TABLES = ("standard_store", "conversion_store", "rich_store", "handled_files", "advertisers")
 ADDED_EVENT_COLUMNS = ("adv_table", "event_day", *STANDARD.columns)
+TABLE_DAY = ("table_name", "to_date(time) AS event_day")
+USERS = f"count(DISTINCT {known_user()}) AS users"
 
 
 class Interrupted(Exception):
@@ -36,12 +40,12 @@ def daily_run(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> Da
     with Scratch(spark) as scratch:
         landing = scratch.folder("landing")
         sync_deliveries(data.table("deliveries"), warehouse.ledger.read(), landing)
-        warehouse = run_daily(spark, landing, warehouse.root, run_date)
+        warehouse = run_daily(spark, landing, warehouse.reopened(), run_date)
     return summarize(
         fact_rows(warehouse),
-        ["table_name", "to_date(time) AS event_day"],
+        TABLE_DAY,
         "count(*) AS row_count",
-        f"count(DISTINCT {known_user()}) AS users",
+        USERS,
         "CAST(sum(revenue) AS DECIMAL(38,4)) AS revenue",
     )
 
@@ -55,14 +59,14 @@ def daily_run_restart(spark: SparkSession, folder: str, run_date: date = RUN_DAT
             raise Interrupted
 
     data = Dataset(spark, folder)
-    root = data.trial_warehouse(*STORED_TABLES).root
+    warehouse = data.trial_warehouse(*STORED_TABLES)
     with Scratch(spark) as scratch:
         landing = scratch.folder("landing")
         sync_deliveries(data.table("deliveries"), data.ledger, landing)
         with suppress(Interrupted):
-            run_daily(spark, landing, root, run_date, on_progress=stop_before_ledger)
-        run_daily(spark, landing, root, run_date)
-        return table_sizes(run_daily(spark, landing, root, run_date))
+            run_daily(spark, landing, warehouse.reopened(), run_date, on_progress=stop_before_ledger)
+        run_daily(spark, landing, warehouse.reopened(), run_date)
+        return table_sizes(run_daily(spark, landing, warehouse.reopened(), run_date))
 
 
 @query
@@ -75,7 +79,7 @@ def incremental_run(spark: SparkSession, folder: str, run_date: date = RUN_DATE,
         landing = scratch.folder("landing")
         for day, deliveries in two_postings(data, run_date, days_between).items():
             sync_deliveries(deliveries, warehouse.ledger.read(), landing)
-            after_run = table_sizes(run_daily(spark, landing, warehouse.root, day))
+            after_run = table_sizes(run_daily(spark, landing, warehouse.reopened(), day))
             sizes.append(after_run.selectExpr(f"{date_literal(day)} AS run_date", "*"))
     return stack(sizes)
 
@@ -84,9 +88,9 @@ def incremental_run(spark: SparkSession, folder: str, run_date: date = RUN_DATE,
 def first_run_bootstrap(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build a warehouse from nothing out of all unpacked files; give each table's size and time span."""
     data = Dataset(spark, folder)
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse = data.trial_warehouse()
     load_and_record(warehouse, {feed: data.files(feed) for feed in FEED_NAMES}, run_time)
-    warehouse.publish_views()
+    publish(warehouse)
     return summarize(
         stack([fact_rows(warehouse), _lookup_names(warehouse)]),
         ["table_name"],
@@ -121,13 +125,13 @@ def standard_load(spark: SparkSession, folder: str, run_time: datetime = RUN_TIM
 @query
 def conversion_load(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load the new conversion files; return the added conversions, each in its first version."""
-    return _load_as_csv(Dataset(spark, folder), CONVERSION, run_time)
+    return _load_as_csv(Dataset(spark, folder), CONVERSION, run_time).select(CONVERSION.columns)
 
 
 @query
 def rich_load(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load the new rich-media files; return the added interactions, one per event, user and second."""
-    return _load_as_csv(Dataset(spark, folder), RICH, run_time)
+    return _load_as_csv(Dataset(spark, folder), RICH, run_time).select(RICH.columns)
 
 
 @query
@@ -150,7 +154,7 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     quarantine(warehouse, {feed: checked_records(data.files(feed.name), feed) for feed in EVENT_FEEDS})
-    return warehouse.quarantine.read().drop("archive_name")
+    return warehouse.quarantine.read().drop("archive_name", "header")
 
 
 @query
@@ -169,10 +173,10 @@ def standard_union_view(spark: SparkSession, folder: str, run_time: datetime = R
     """Publish the view MM_Standard over all advertiser tables, load the new files, and return it refreshed."""
     data = Dataset(spark, folder)
     warehouse = data.trial_warehouse("standard_store", "handled_files", "advertisers")
-    warehouse.publish_views()
+    publish(warehouse)
     load_and_record(warehouse, {STANDARD.name: data.files(STANDARD.name)}, run_time)
-    warehouse.publish_views()
-    return spark.table(STANDARD.view_name)
+    publish(warehouse)
+    return spark.table(f"{warehouse.database}.{STANDARD.view_name}")
 
 
 def two_postings(data: Dataset, run_date: date, days_between: int) -> dict[date, DataFrame]:
@@ -183,7 +187,7 @@ def two_postings(data: Dataset, run_date: date, days_between: int) -> dict[date,
 
 
 def fact_rows(warehouse: Warehouse) -> DataFrame:
-    """All stored facts as ``table_name``, ``time``, ``user_id`` and, for conversions, ``revenue``."""
+    """All stored facts as ``table_name``, ``time``, ``user_id``, ``source_file`` and, for conversions, ``revenue``."""
     return stack(
         warehouse.facts(feed)
         .read()
@@ -191,12 +195,34 @@ def fact_rows(warehouse: Warehouse) -> DataFrame:
             f"{feed.table_name} AS table_name",
             f"{feed.time_column} AS time",
             "user_id",
+            "source_file",
             *(["coalesce(revenue, 0) AS revenue"] if feed is CONVERSION else []),
         )
         for feed in EVENT_FEEDS
     )
 
 
+def old_and_new_facts(data: Dataset, warehouse: Warehouse) -> DataFrame:
+    """The ``fact_rows`` of a warehouse, and marked ``is_old`` the table and time of each fact that it started from."""
+    old = (
+        data.facts(feed).selectExpr(f"{feed.table_name} AS table_name", f"{feed.time_column} AS time", "true AS is_old")
+        for feed in EVENT_FEEDS
+    )
+    return stack([fact_rows(warehouse).selectExpr("*", "false AS is_old"), *old])
+
+
+def event_files(data: Dataset) -> dict[str, TextFiles]:
+    """The unpacked files that wait to be loaded, per event feed."""
+    return {feed.name: data.pending_files(feed.name) for feed in EVENT_FEEDS}
+
+
+def loaded_warehouse(data: Dataset, run_time: datetime) -> Warehouse:
+    """A trial warehouse that starts from all stored tables and has loaded the three event feeds."""
+    warehouse = data.trial_warehouse(*STORED_TABLES)
+    load_and_record(warehouse, event_files(data), run_time)
+    return warehouse
+
+
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The number of rows in each fact table, each lookup, the quarantine and the ledger."""
     rows = [

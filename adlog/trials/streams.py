@@ -10,11 +10,11 @@ from adlog.dataset import Dataset
 from adlog.defaults import RUN_TIME
 from adlog.feeds import EVENT_FEEDS, STANDARD, Feed
 from adlog.operators.aggregates import stack, summarize
-from adlog.plans.daily import sync_deliveries
-from adlog.sources.landing import watch_archives
+from adlog.plans.daily import new_archives, sync_deliveries
+from adlog.sources.landing import list_entries
 from adlog.storage.scratch import Scratch, new_folder
 from adlog.storage.warehouse import Warehouse
-from adlog.streaming.ingest import ingest_deliveries, ingest_lines, revenue_table, track_revenue
+from adlog.streaming.ingest import ingest_deliveries, ingest_lines, load_event_archives, revenue_table, track_revenue
 from adlog.streaming.monitors import (
     BurstAlerts,
     hourly_table,
@@ -51,10 +51,14 @@ def stream_ingest(spark: SparkSession, folder: str, run_time: datetime = RUN_TIM
     before = _versions(warehouse)
     with Scratch(spark) as scratch:
         landing, progress = scratch.folder("landing"), Progress(scratch.folder("progress"))
+
+        def load_new_archives() -> None:
+            for archives in new_archives(warehouse, list_entries(spark, landing)):
+                load_event_archives(warehouse, archives, data.ledger, run_time)
+
         for deliveries in two_postings(data, run_time.date(), days_between).values():
             sync_deliveries(deliveries, warehouse.ledger.read(), landing)
-            arrivals = watch_archives(spark, landing)
-            ingest_deliveries(arrivals, warehouse, data.ledger, run_time, progress).awaitTermination()
+            progress.repeat(spark, load_new_archives).awaitTermination()
     return _growth(warehouse, before)
 
 

@@ -12,11 +12,12 @@ from adlog.functions.names import parent_folder
 from adlog.operators.aggregates import stack, summarize
 from adlog.plans.loading import load_and_record
 from adlog.plans.retention import expired_days, run_cleanup
-from adlog.plans.upkeep import merge_advertiser_tables, refresh_daily_counts, reload_days
-from adlog.storage.events import DayTable
-from adlog.storage.scratch import new_folder
+from adlog.plans.upkeep import compact_days, merge_advertiser_tables, migrate, refresh_daily_counts, reload_days
+from adlog.sources.text_files import TextFiles, in_batches
+from adlog.storage.events import TARGET_FILE_BYTES, DayTable
+from adlog.storage.scratch import checkpoint, new_folder
 from adlog.storage.warehouse import Warehouse
-from adlog.trials.loads import fact_rows
+from adlog.trials.loads import TABLE_DAY, USERS, fact_rows, loaded_warehouse, old_and_new_facts
 
 
 @query
@@ -41,7 +42,7 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = data.trial_warehouse()
     for feed in (CONVERSION, RICH):
         warehouse.facts(feed).append(data.facts(feed))
-    return summarize(fact_rows(warehouse), ["table_name", "to_date(time) AS event_day"], "count(*) AS row_count")
+    return summarize(fact_rows(warehouse), TABLE_DAY, "count(*) AS row_count")
 
 
 @query
@@ -135,6 +136,47 @@ def daily_rollup_refresh(spark: SparkSession, folder: str, run_time: datetime =
     return compared.selectExpr(*counts.key, "events", "events - coalesce(events_before, 0) AS added_events")
 
 
+@query
+def standard_compaction(
+    spark: SparkSession, folder: str, loads: int = 3, target_bytes: int = TARGET_FILE_BYTES, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Scatter late records by several loads, then compact; describe each partition and count its files."""
+    data = Dataset(spark, folder)
+    warehouse = _partitioned(data, "handled_files", "advertisers")
+    table, files = warehouse.standard, data.pending_files(STANDARD.name).pinned()
+    for names in in_batches(files.index.selectExpr("file_name", "'' AS path"), files.index.count() // loads + 1):
+        so_far = TextFiles(files.index.where(files.index["file_name"] <= max(names)), files.lines)
+        load_and_record(warehouse, {STANDARD.name: so_far}, run_time)
+
+    partition, days = ["adv_table", "event_day"], list(table.batches_per_day())
+    before = checkpoint(table.files(days).selectExpr(*partition, "files AS files_before"))
+    compact_days(warehouse, target_bytes=target_bytes)
+    times = ["min(event_date) AS first_time", "max(event_date) AS last_time"]
+    described = summarize(table.read(), partition, "count(*) AS row_count", USERS, *times)
+    return described.join(before, partition).join(
+        table.files(days).selectExpr(*partition, "files AS files_after"), partition
+    )
+
+
+@query
+def store_migration(
+    spark: SparkSession, folder: str, run_time: datetime = RUN_TIME, keep_days: int = KEEP_DAYS
+) -> DataFrame:
+    """Load into adopted stores, expire old days, then move the stores into the warehouse's own layout; count by day."""
+    data = Dataset(spark, folder)
+    warehouse = loaded_warehouse(data, run_time)
+    warehouse.standard.drop_days(expired_days(run_time.date(), keep_days))
+    migrate(warehouse)
+    return summarize(
+        old_and_new_facts(data, warehouse),
+        TABLE_DAY,
+        "count_if(NOT is_old AND source_file IS NULL) AS migrated_rows",
+        "count_if(is_old) - count_if(NOT is_old AND source_file IS NULL) AS expired_rows",
+        "count_if(NOT is_old) AS row_count",
+        USERS,
+    )
+
+
 def _partitioned(data: Dataset, *adopted: str) -> Warehouse:
     """A trial warehouse into which the snapshot's impressions and clicks are written partition by partition."""
     warehouse = data.trial_warehouse(*adopted)

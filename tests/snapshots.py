@@ -93,6 +93,7 @@ STEPS = [0, 0, 0, 1, 2, 30, 59, 60, 61, 300, 301, 600, 601, 1800, 1801, 3600, 36
 
 USERS = ["shared"] * 4 + ["SHARED", "ann", "Ann", "bob", "cy", "dee", "eve", "élan", "ÉLAN", "", " "]
 TABLES = ["Std_One", "Std_one", "Std_Two_Words", "Std_a/b=c%20:*?'é\\", "Std_" + "長" * 250, "Std_", "", "Other"]
+ERASURES = [" ANN ", "ann", "Élan", "quiet7", None, "", " ", "%", "bo"]
 NUMBERS = ["", " ", "x", " 2", "2 ", "+3", "-0", "007", "1.5", "-1.5", ".5", "5.", "5.e3", "1e2", "1e", "1E-1", "12ab"]
 NUMBERS += ["127.5", "-128.5", "8388608", "2147483647.5", "9" * 45, "-1e400", "1e-400", "0e999", "1.23455", "\t4", "４"]
 NUMBERS += ["999999999999999.99995", "2.0", "25e-1", "--1", "1'2", "0.49999999999999999"]
@@ -126,6 +127,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "standard_store": maker.standard_store(),
         "conversion_store": maker.conversion_store(),
         "rich_store": maker.rich_store(),
+        "erasure_requests": [{"request_id": number, "user_id": user} for number, user in enumerate(ERASURES)],
     }
 
 
@@ -245,7 +247,9 @@ class _Maker:
 
     def feed_lines(self, feed: Feed) -> list[dict]:
         names = [f"MM_{feed.name}_{number}_24060{1 + number // 3}.csv" for number in range(1, 6)]
-        names += [f"_{feed.name} é+%41[*]:.csv", f"../{feed.name}.csv", f"{feed.name}.txt", "Standard_Rich_690101.csv"]
+        names += [
+            f"_{feed.name} é+%41[*]:.csv", f"../{feed.name}_240614.csv", f"{feed.name}.txt", "Standard_Rich_690101.csv"
+        ]
         rows = [line for name in names for line in as_lines(name, self.file_text(feed, 40))]
         rows += as_lines(f"{feed.name}_header_only.csv", self.file_text(feed, 0))
         gapped = as_lines(f"{feed.name}_gaps.csv", self.file_text(feed, 10))

@@ -35,7 +35,7 @@ def test_a_warehouse_through_its_life(spark, small, tmp_path):
     assert_same_rows(advertiser_daily_delivery(spark, root), advertiser_daily_delivery(spark, small))
 
     run("sync", f"--deliveries={small}/deliveries.parquet", f"--landing={landing}")
-    run("stream", f"--landing={landing}", "--date=2024-07-14")
+    run("stream", f"--landing={landing}", "--today=2024-07-14")
     streamed = warehouse.conversions.read().count()
     run("daily", f"--landing={landing}", "--date=2024-07-14")
     assert warehouse.standard.read().where("event_day BETWEEN '2024-07-04' AND '2024-07-13'").count() > 0
@@ -48,6 +48,7 @@ def test_a_warehouse_through_its_life(spark, small, tmp_path):
     assert rows_of(warehouse.standard.read().where("event_day = '2024-07-04'").select("event_id")) == [("only",)]
 
     run("merge")
+    run("migrate")
     run("compact", "--first=2024-07-01", "--last=2024-07-31")
     run("cleanup", f"--landing={landing}", "--date=2024-07-15", "--keep-days=60")
     run("refresh")
@@ -55,6 +56,9 @@ def test_a_warehouse_through_its_life(spark, small, tmp_path):
     assert str(events.selectExpr("min(event_day)").first()[0]) == "2024-05-15"
     assert warehouse.daily_counts.read().selectExpr("sum(events)").first()[0] == events.count()
 
+    run("sql", "--statement=SELECT count(*) AS events FROM MM_Events", f"--output={tmp_path}/answer")
+    assert spark.read.parquet(f"{tmp_path}/answer").first().events == events.count()
+
     main(["query", "--name=reach_frequency", f"--data={root}", "--set=top_frequency=2", f"--output={tmp_path}/out"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/out").select("frequency").distinct()) == [(1,), (2,)]
     delivered = campaign_site_report(spark, root).selectExpr("sum(impressions)").first()[0]

@@ -49,7 +49,8 @@ def test_a_backlog_loaded_in_pieces_equals_one_load(spark, awkward, tmp_path):
 
     database = connect(awkward)
     assert len(warehouse.conversions.manifest.batches) > 1
-    assert_same_rows(warehouse.conversions.added_since(before), expected_rows(database, "conversion_load"))
+    added = warehouse.conversions.added_since(before).select(CONVERSION.columns)
+    assert_same_rows(added, expected_rows(database, "conversion_load"))
     accounts = [row for row in expected_rows(database, "load_reconciliation") if row[0] == CONVERSION.name]
     assert_same_rows(warehouse.ledger.added_since(1), [(row[1], RUN_TIME) for row in accounts])
     assert warehouse.quarantine.read().count() == sum(row[3] for row in accounts)

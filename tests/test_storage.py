@@ -1,6 +1,8 @@
 """Tables change atomically, and nothing is deleted that the same run did not write."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -73,6 +75,36 @@ def test_of_two_overlapping_writes_the_later_one_fails(spark, tmp_path):
     assert Table(spark, tmp_path, "id BIGINT").read().count() == 1
 
 
+def test_a_write_in_progress_is_not_disturbed_by_an_empty_one(spark, tmp_path):
+    table, started, released = Table(spark, tmp_path / "t", "id BIGINT"), tmp_path / "started", tmp_path / "released"
+
+    def stall(batches):
+        yield from batches
+        started.touch()
+        while not released.exists():
+            time.sleep(0.05)
+
+    with ThreadPoolExecutor(1) as pool:
+        slow = pool.submit(table.append, spark.range(100_000, numPartitions=1).mapInArrow(stall, "id BIGINT"))
+        while not (started.exists() or slow.done()):
+            time.sleep(0.05)
+        try:
+            Table(spark, table.path, "id BIGINT").append(spark.range(0))
+        finally:
+            released.touch()
+        slow.result()
+    assert table.read().count() == 100_000
+
+
+def test_a_lost_batch_is_noticed(spark, tmp_path):
+    table = Table(spark, tmp_path / "t", "id BIGINT")
+    for _ in range(2):
+        table.append(spark.range(3))
+    shutil.copytree(table.path, tmp_path / "copy", ignore=shutil.ignore_patterns(table.manifest.batches[0]))
+    with pytest.raises(FileNotFoundError):
+        Table(spark, tmp_path / "copy", "id BIGINT").read()
+
+
 def test_days_written_by_this_run_are_removed_and_the_rest_is_not_rewritten(spark, tmp_path, events):
     table = EventTable(spark, tmp_path / "t")
     table.append(events)

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlog.llm.frames import other_columns, stored
+from adlog.llm.frames import Stages, other_columns, stored
 from adlog.operators.aggregates import stack, summarize
 
 RING_BITS = 62
@@ -38,26 +38,30 @@ def assign_shards(rows: DataFrame, key: str, shards: int, virtual_nodes: int = 2
         raise ValueError(f"the ring needs from 1 to {MAX_RING_POINTS} points, and slack must not be negative")
     position = F.shiftrightunsigned(F.xxhash64(key), 64 - RING_BITS).alias("position")
     keyed = rows.select(F.struct(*other_columns(rows, ["shard", "slot"])).alias("row"), position)
-    waiting = stored(keyed.selectExpr("*", "xxhash64(position, string(row)) AS turn"), "keys")
+    with Stages(rows.sparkSession) as stages:
+        waiting = stages.stage(keyed.selectExpr("*", "xxhash64(position, string(row)) AS turn"), "keys")
+        return _placed(waiting, shards, virtual_nodes, slack).select("row.*", "shard", "slot")
 
+
+def write_shards(assigned: DataFrame, folder: str) -> None:
+    """Write the result of ``assign_shards`` as a folder per shard, whose files in name order are in slot order."""
+    ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)
+
+
+def _placed(waiting: DataFrame, shards: int, virtual_nodes: int, slack: float) -> DataFrame:
     remaining = waiting.count()
     capacities, loads, placed = _capacities(remaining, shards, slack), [0] * shards, []
     while remaining or not placed:
         with_room = [shard for shard in range(shards) if loads[shard] < capacities[shard]]
-        asking = _clockwise(waiting, _arcs(rows.sparkSession, with_room, virtual_nodes))
+        asking = _clockwise(waiting, _arcs(waiting.sparkSession, with_room, virtual_nodes))
         queued = stored(_queued(asking, loads, capacities, remaining), "queue")
         for shard, taken in queued.where("taken").groupBy("shard").count().collect():
             loads[shard] += taken
             remaining -= taken
         placed.append(queued.where("taken"))
         waiting = queued.where("NOT taken").select(waiting.columns)
-    return stack(placed).select("row.*", "shard", "slot")
-
-
-def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the result of ``assign_shards`` as a folder per shard, whose files in name order are in slot order."""
-    ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+    return stack(placed)
 
 
 def _capacities(rows: int, shards: int, slack: float) -> list[int]:

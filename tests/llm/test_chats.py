@@ -5,8 +5,8 @@ from collections import defaultdict
 
 import pytest
 
+from adlog.llm.__main__ import main
 from adlog.llm.chats import ChatTemplate, format_chats
-from adlog.llm.queries import maximal_chats
 from tests.llm.corpora import with_clutter
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -58,6 +58,7 @@ def test_odd_rows_and_clashing_columns(spark):
     assert format_chats(turns.limit(0)).collect() == []
 
 
-def test_the_query_on_sample_data(spark, medium):
+def test_the_query_on_sample_data_from_the_command_line(spark, medium, tmp_path):
+    main(["maximal_chats", f"--data={medium}", f"--output={tmp_path}/chats"])
     rows = spark.read.parquet(f"{medium}/conversations.parquet").collect()
-    assert joined(maximal_chats(spark, medium).collect()) == brute_force(rows)
+    assert joined(spark.read.parquet(f"{tmp_path}/chats").collect()) == brute_force(rows)

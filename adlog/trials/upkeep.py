@@ -138,7 +138,11 @@ def daily_rollup_refresh(spark: SparkSession, folder: str, run_time: datetime =
 
 @query
 def standard_compaction(
-    spark: SparkSession, folder: str, loads: int = 3, target_bytes: int = TARGET_FILE_BYTES, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    folder: str,
+    loads: int = 3,
+    target_bytes: int = TARGET_FILE_BYTES,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Scatter late records by several loads, then compact; describe each partition and count its files."""
     data = Dataset(spark, folder)

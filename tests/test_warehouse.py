@@ -122,8 +122,8 @@ def test_published_names_are_seen_by_other_sessions_and_prune_by_day(spark, ware
     spoil(warehouse.standard.path, unless="2024-07-05")
     written = files_under(warehouse.root)
     later_process = Warehouse(spark, warehouse.root, f"{warehouse.database}_later")
-    one_day = "SELECT event_id, Name FROM Std_One JOIN Match_Advertisers ON ID = advertiser_id WHERE event_day = '2024-07-05'"
-    answer = run_sql(later_process, one_day)
+    named = "SELECT event_id, Name FROM Std_One JOIN Match_Advertisers ON ID = advertiser_id"
+    answer = run_sql(later_process, f"{named} WHERE event_day = '2024-07-05'")
     assert rows_of(answer) == [("b", "One")] and re.search(r"PartitionFilters: .*event_day", physical_plan(answer))
     with pytest.raises(ParseException):
         run_sql(later_process, "DROP VIEW MM_Standard")

@@ -47,6 +47,11 @@ def test_query_equals_plain_sql(snapshot, database, results, name):
     assert_same_rows(rows, expected)
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED)))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - {*STATED, "warehouse_publish"}))
 def test_other_queries_give_no_rows_for_no_input(spark, empty, name):
     assert QUERIES[name](spark, empty).collect() == []
+
+
+def test_an_empty_warehouse_publishes_its_fixed_tables(spark, empty):
+    sizes = dict(QUERIES["warehouse_publish"](spark, empty).select("table_name", "row_count").collect())
+    assert sizes == dict.fromkeys(["MM_Standard", "MM_Conversion", "MM_Rich", "Advertisers", "exclude_list"], 0)

@@ -73,7 +73,7 @@ def find_near_duplicates(
         linked = stages.stage(matcher.link(fetch(texts, blocks)), "linked")
         found = [copies, linked]
 
-        crowds = linked.where("bytes IS NOT NULL")
+        crowds = linked.where("bytes IS NOT NULL").drop("partner")
         if not crowds.where("NOT settled").isEmpty():
             viable = stages.stage(matcher.viable(crowds), "viable")
             found.append(matcher.link(_tiles(viable, block_shingles)))

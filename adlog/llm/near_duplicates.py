@@ -23,7 +23,15 @@ from pyspark.sql import DataFrame
 from adlog.llm.arrays import as_lists, chunks, offsets_of, run_bounds, scrambled
 from adlog.llm.frames import DOCUMENT, TEXT_BYTES, VERSION, Stages, fetch, spark_schema, stored, with_computed
 from adlog.llm.groups import with_components
-from adlog.llm.set_sketch import Sets, band_keys, band_width, estimate_similarity, lowest_plausible, shingle_sets, sketch
+from adlog.llm.set_sketch import (
+    Sets,
+    band_keys,
+    band_width,
+    estimate_similarity,
+    lowest_plausible,
+    shingle_sets,
+    sketch,
+)
 from adlog.operators.aggregates import stack, summarize
 from adlog.operators.joins import join_lookup
 from adlog.session import task_count
@@ -161,7 +169,7 @@ class _Matcher:
         return members.join(lone, DOCUMENT, "left").where(enough).drop("lone")
 
     def link(self, members: DataFrame) -> DataFrame:
-        """Give each member of each tile a ``partner`` that it is connected to, and tell whether it reaches the pivot."""
+        """Give each member of each tile a ``partner`` in its component, and tell whether it reaches the pivot."""
         dealt = members.repartition(task_count(members.sparkSession), *TILE)
         ordered = dealt.sortWithinPartitions(*TILE, "block", dealt["settled"].desc(), *DOCUMENT)
         return ordered.mapInArrow(self._link_tiles, spark_schema(LINKED))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from adlog.llm.frames import Stages, stored
 from adlog.operators.aggregates import summarize
+from adlog.operators.joins import join_lookup
+from adlog.storage.scratch import checkpoint
 
 TURNS_PER_PART = 1024
 
@@ -45,7 +47,7 @@ def format_chats(
 
     Rows without a ``conv_id`` or ``turn`` have no place in a conversation and are left out. A null role is
     "unknown", and a null text empty. Equal rows count once; different ones with the same number are ordered by
-    role and text. No text is cut. Other columns are ignored, and no rows give no rows.
+    a hash of role and text. No text is cut. Other columns are ignored, and no rows give no rows.
     """
     with Stages(turns.sparkSession) as stages:
         parts = stages.stage(_parts(turns, turns_per_part), "parts")
@@ -56,11 +58,20 @@ def format_chats(
 
 
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    turn = "struct(turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text)"
-    placed = turns.where("conv_id IS NOT NULL AND turn IS NOT NULL").selectExpr("conv_id", f"{turn} AS t")
-    parts = summarize(
-        placed, ["conv_id", f"t.turn DIV {turns_per_part} AS block"], "sort_array(collect_set(t)) AS turns"
+    """A block is a range of turn numbers. One that repeated numbers have crowded is cut by number and by hash."""
+    placed = turns.where("conv_id IS NOT NULL AND turn IS NOT NULL").selectExpr(
+        "conv_id",
+        f"turn DIV {turns_per_part} AS range",
+        "turn",
+        "coalesce(role, 'unknown') AS role",
+        "coalesce(text, '') AS text",
     )
+    crowded = summarize(placed, ["conv_id", "range"], f"count(*) DIV {turns_per_part} AS cuts").where("cuts > 1")
+    marked = join_lookup(placed, checkpoint(crowded), ["conv_id", "range"], "left").selectExpr(
+        "*", "shiftrightunsigned(xxhash64(role, text), 11) AS tie"
+    )
+    block = f"struct(range, if(cuts > 1, turn, 0), coalesce(floor(tie / {1 << 53} * cuts), 0)) AS block"
+    parts = summarize(marked, ["conv_id", block], "sort_array(collect_set(struct(turn, tie, role, text))) AS turns")
     digests = "transform(turns, t -> unhex(md5(concat(length(t.role), ':', t.role, t.text)))) AS digests"
     return parts.selectExpr("*", "size(turns) AS n_turns", digests)
 

@@ -52,12 +52,19 @@ def test_spans_cover_what_the_trained_role_says(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     odd = [(1, 0, None, None), (1, None, "user", "lost"), (None, 0, "user", "lost")]
-    plain = [(2, 0, "user", "b"), (2, 0, "user", "b"), (2, 0, "user", "a"), (3, 5, "use", "ra"), (4, 9, "user", "a")]
+    plain = [(2, 0, "user", "b"), (2, 0, "user", "b"), (2, 1, "user", "a"), (3, 5, "use", "rb"), (4, 9, "user", "b")]
     turns = with_clutter(spark.createDataFrame(odd + plain, TURNS), "t", "block", "part", "hash_a")
     assert joined(format_chats(turns).collect()) == brute_force([(1, 0, "unknown", ""), *plain])
     assert format_chats(turns.limit(0)).collect() == []
 
 
+def test_many_turns_with_the_same_number_stay_in_bounded_parts(spark):
+    turns = spark.createDataFrame([(1, at % 2, "user", f"{at % 2}-{at}") for at in range(600)], TURNS)
+    (whole,), parts = format_chats(turns).collect(), format_chats(turns, turns_per_part=30).collect()
+    assert whole.n_turns == 600 and whole.text.rindex("\n0-") < whole.text.index("\n1-")
+    assert joined(parts) == joined([whole]) and max(part.n_turns for part in parts) < 60
+
+
 def test_the_query_on_sample_data_from_the_command_line(spark, medium, tmp_path):
     main(["maximal_chats", f"--data={medium}", f"--output={tmp_path}/chats"])
     rows = spark.read.parquet(f"{medium}/conversations.parquet").collect()

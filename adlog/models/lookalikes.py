@@ -1,5 +1,7 @@
 """Users whom an advertiser has not reached yet, but who resemble its converters."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adlog.catalog import query
@@ -14,8 +16,8 @@ from adlog.storage.scratch import checkpoint
 # Imagined converters of average taste, which keep one or two real ones from making a trait look telling.
 SMOOTHING = 3
 MIN_LIFT = 1.2
-# The score of a user with a single trait, which converters have about a third more often than others.
-MIN_SCORE = 0.3
+# The score of a user whose only trait is just telling.
+MIN_SCORE = math.log(MIN_LIFT)
 
 
 @query

@@ -33,8 +33,8 @@ VALUES_PER_STEP = 1 << 21
 
 # A result is off by at most a few times this, times the expected length of a journey.
 MAX_RESIDUAL = 1e-13
-STEPS_PER_ROUND = 12
-MAX_ROUNDS = 20_000
+STEPS_PER_STRIDE = 12
+MAX_LEAPS = 20_000
 
 
 def goal_chances(moves: DataFrame) -> DataFrame:
@@ -90,12 +90,12 @@ def _visits(step: Callable[[np.ndarray], np.ndarray], visited: np.ndarray, state
         return np.abs(step(values) + arrival - values).max(axis=1, keepdims=True)
 
     def advanced(values: np.ndarray) -> np.ndarray:
-        for _ in range(STEPS_PER_ROUND):
+        for _ in range(STEPS_PER_STRIDE):
             values = step(values) + arrival
         return values
 
     values = arrival
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_LEAPS):
         if (residual(values) <= MAX_RESIDUAL * values.max(axis=1, keepdims=True)).all():
             return values
         halfway = advanced(values)
@@ -105,5 +105,5 @@ def _visits(step: Callable[[np.ndarray], np.ndarray], visited: np.ndarray, state
         leap = latest + rest * (latest - halfway)
         values = np.where(residual(leap) < residual(latest), leap, latest)
     raise ArithmeticError(
-        f"a chain of {states} states has not converged after {2 * STEPS_PER_ROUND * MAX_ROUNDS} steps"
+        f"a chain of {states} states has not converged after {2 * STEPS_PER_STRIDE * MAX_LEAPS} steps"
     )

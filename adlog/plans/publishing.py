@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlog.feeds import CONVERSION, RICH, STANDARD
 from adlog.functions.text import identifier, literal
+from adlog.operators.aggregates import stack, summarize
 from adlog.session import side_by_side
 from adlog.storage.events import DayTable, EventTable
 from adlog.storage.folders import Folder
@@ -155,12 +156,16 @@ def _publish_events(catalog: _Catalog, warehouse: Warehouse, remember: bool) ->
 def _advertiser_tables(warehouse: Warehouse, remember: bool) -> list[str]:
     """Those that have ever held a row, and those that the current advertisers' events would go to."""
     known, version = warehouse.advertiser_tables, warehouse.standard.version
-    found = warehouse.standard.ever_held_since(known.manifest.follows).select("adv_table")
+    sources = {
+        "known": known.read(),
+        "found": warehouse.standard.ever_held_since(known.manifest.follows),
+        "listed": warehouse.dictionary(),
+    }
+    marked = stack(rows.selectExpr("adv_table", f"true AS {source}") for source, rows in sources.items())
+    names = summarize(marked, ["adv_table"], "count(found) > 0 AND count(known) = 0 AS is_new").toArrow()
     if remember and known.manifest.follows != version:
-        known.append(found.distinct().subtract(known.read()), follows=version)
-        found = known.read()
-    listed = found.union(known.read()).union(warehouse.dictionary().select("adv_table"))
-    return [name for (name,) in listed.distinct().collect()]
+        known.append(warehouse.spark.createDataFrame(names).where("is_new").coalesce(1), follows=version)
+    return names["adv_table"].to_pylist()
 
 
 def _publish_facts(catalog: _Catalog, warehouse: Warehouse) -> list[Published]:

@@ -11,7 +11,7 @@ import pytest
 from adlog.models.clicks import click_prediction
 from adlog.models.forecast import delivery_forecast, project_totals
 from adlog.models.lift import exposure_lift
-from adlog.models.lookalikes import lookalike_audience
+from adlog.models.lookalikes import MIN_SCORE, lookalike_audience
 from adlog.models.propensity import conversion_propensity
 from adlog.models.segments import audience_segments
 from tests.compare import assert_same_rows, connect, rows_of
@@ -161,6 +161,14 @@ def test_lookalikes_are_the_unreached_users_with_the_converters_taste(spark, tmp
     assert {row.best_trait for row in rows} <= {f"seen on site {site}" for site in (1, 2, 3)}
 
 
+def test_lookalikes_are_chosen_by_score_alone_unless_a_size_is_given(spark, large):
+    everyone = lookalike_audience(spark, large, min_score=0).collect()
+    assert max(Counter(row.advertiser_id for row in everyone).values()) > 1000
+    chosen = [row for row in everyone if row.score >= MIN_SCORE]
+    assert 0 < len(chosen) < len(everyone)
+    assert_same_rows(lookalike_audience(spark, large), chosen)
+
+
 def test_lift_finds_a_planted_effect_and_sees_through_targeting(spark, tmp_path):
     """Campaign 1 adds 0.2 conversions per visit. Campaign 2 adds none, but follows the busy users, who buy anyway."""
     rng, day = random.Random(4), datetime(2024, 3, 1, 12)

@@ -224,7 +224,7 @@ def test_a_large_chain_with_very_long_journeys_equals_its_dense_inverse(spark):
 
 
 def test_a_chain_that_never_ends_fails_loudly(spark, monkeypatch):
-    monkeypatch.setattr(chains, "MAX_ROUNDS", 20)
+    monkeypatch.setattr(chains, "MAX_LEAPS", 20)
     endless = spark.createDataFrame([(1, chains.START, 1, 1.0), (1, 1, 2, 1.0), (1, 2, 1, 1.0)], MOVES)
     with pytest.raises(PySparkException, match="not converged"):
         chains.goal_chances(endless).collect()

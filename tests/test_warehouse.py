@@ -10,7 +10,7 @@ from pyspark.errors import ParseException
 from adlog.catalog import plain_sql
 from adlog.dataset import SCHEMAS, Dataset
 from adlog.defaults import RUN_TIME
-from adlog.feeds import CONVERSION, RICH, STANDARD
+from adlog.feeds import CONVERSION, EVENT_FEEDS, RICH, STANDARD
 from adlog.plans import retention
 from adlog.plans.corrections import erase_users, replay_quarantine, roll_back
 from adlog.plans.loading import load_and_record
@@ -19,10 +19,11 @@ from adlog.plans.upkeep import compact_days, migrate
 from adlog.sources.text_files import LINES_SCHEMA, TextFiles
 from adlog.storage.events import DayRange
 from adlog.storage.warehouse import Warehouse
+from adlog.trials.corrections import quarantine_replay
 from adlog.trials.publishing import warehouse_publish
 from adlog.trials.upkeep import standard_compaction
 from tests.compare import assert_same_rows, connect, expected_rows, files_under, physical_plan, rows_of
-from tests.snapshots import TABLES, as_lines, csv_text, event, write_snapshot
+from tests.snapshots import TABLES, as_lines, csv_text, event, read_snapshot, write_snapshot
 
 ADVERTISERS = {"MM_CLD_Match_AdvertisersMatchFile.csv": "ID,Name\n1,One\n2,Two & Co\n"}
 JULY_5 = "7/5/2024 1:00:00 PM"
@@ -196,6 +197,34 @@ def test_replay_loads_what_the_fixes_put_right_and_keeps_the_rest(spark, warehou
     assert replay_quarantine(warehouse, *fixes).count() == 2 and files_under(warehouse.root) == written
 
 
+def test_replay_of_the_sample_data_equals_loading_the_mended_records(spark, medium, tmp_path):
+    tables, database = read_snapshot(medium), connect(medium)
+    corrections, defaults = (
+        {fix[1:4]: fix[4] for fix in sorted(tuple(row.values()) for row in tables[name])}
+        for name in ("line_corrections", "column_defaults")
+    )
+    loaded_files = {row[:2] for row in expected_rows(database, "load_reconciliation")}
+    held = [row for row in expected_rows(database, "feed_quarantine") if row[:2] in loaded_files]
+    for feed in EVENT_FEEDS:
+        backwards = sorted(tables[feed.lines_table], key=lambda row: -row["line_no"])
+        headers, mended = {row["file_name"]: row["line"].strip("\ufeff\r") for row in backwards}, {}
+        for _, name, number, _, line in (row for row in held if row[0] == feed.name):
+            lacking = [field.header for field in feed.fields if field.header not in headers[name].split(",")]
+            supplied = {column: defaults[key] for column in lacking if (key := (feed.name, name, column)) in defaults}
+            mended[name, -1] = ",".join([*supplied, headers[name]])
+            mended[name, number] = ",".join([*supplied.values(), corrections.get((feed.name, name, number), line)])
+        tables[feed.lines_table] = [{"file_name": n, "line_no": at, "line": line} for (n, at), line in mended.items()]
+    retried = connect(write_snapshot(tmp_path, **tables))
+
+    taken = {(row[0], *row[-1]) for name in ("stored_facts", "loaded_facts") for row in expected_rows(database, name)}
+    expected = [(*row[:3], "rejected", row[3], *[None] * 4) for row in expected_rows(retried, "feed_quarantine")]
+    for row in sorted(expected_rows(retried, "waiting_facts")):
+        expected.append((*row[:3], "duplicate" if (row[0], *row[-1]) in taken else "loaded", None, *row[3:7]))
+        taken.add((row[0], *row[-1]))
+    assert {row[3] for row in expected} == {"rejected", "duplicate", "loaded"}
+    assert_same_rows(quarantine_replay(spark, medium), expected)
+
+
 def test_a_withdrawn_file_gives_way_to_the_next_record_and_can_load_again(spark, warehouse):
     def sales(**revenues: str) -> str:
         return csv_text(CONVERSION, *({"ConversionID": name, "Revenue": amount} for name, amount in revenues.items()))

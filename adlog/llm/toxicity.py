@@ -31,6 +31,7 @@ CALIBRATION_PENALTY = 0.3
 NEWTON_STEPS = 30
 
 # A cue is a word or a prefix. Its strength is its log-damped count in toxic documents less that in the others.
+MIN_STEM = 4
 MIN_STRENGTH = 4.5
 MIN_TOXIC_DOCUMENTS = 2
 MIN_TOXIC_SHARE = 0.4
@@ -147,7 +148,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 
 def _cues(token: str) -> str:
-    prefixes = (f"left({token} || ' ', {length})" for length in crf.PREFIX_LENGTHS)
+    prefixes = (f"left({token} || ' ', {length})" for length in crf.PREFIX_LENGTHS if length >= MIN_STEM)
     return f"array_distinct(array({token} || ' ', {', '.join(prefixes)}))"
 
 

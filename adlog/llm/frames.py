@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from adlog.llm.arrays import CHUNK_BYTES, chunks
-from adlog.operators.joins import FILTER_CAPACITY, join_lookup, possibly_among
+from adlog.operators.joins import join_lookup, narrowed_to
 from adlog.operators.sizing import estimated_bytes
 from adlog.storage.scratch import Scratch
 
@@ -103,8 +103,7 @@ def fetch(texts: DataFrame, wanted: DataFrame, key: Sequence[str] = DOCUMENT) ->
 
     While few enough are wanted for a Bloom filter to tell, the other texts are not shuffled.
     """
-    if wanted.count() <= FILTER_CAPACITY:
-        texts = possibly_among(texts, wanted, key)
+    texts = narrowed_to(texts, wanted, key)
     renamed = wanted.withColumnsRenamed({name: f"wanted_{name}" for name in key})
     same = " AND ".join(f"{name} <=> wanted_{name}" for name in key)
     return texts.join(renamed.hint("merge"), F.expr(same)).drop(*(f"wanted_{name}" for name in key))

@@ -109,9 +109,10 @@ class _Cutter:
 
     def __init__(self, rules: Tokenizer):
         self._normalize, self._pre_tokenize = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        longest_first = sorted((re.escape(piece[1:]) for piece in added_pieces(rules)), key=len, reverse=True)
-        self._added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._agrees = self._cut(PLAIN_LETTERS + PLAIN_PUNCTUATION) == [PLAIN_LETTERS.lower(), PLAIN_PUNCTUATION]
+        added = sorted((piece[1:] for piece in added_pieces(rules)), key=len, reverse=True)
+        self._added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})")
+        probe, pieces = PLAIN_LETTERS + PLAIN_PUNCTUATION, [PLAIN_LETTERS.lower(), PLAIN_PUNCTUATION]
+        self._agrees = self._cut(probe) == pieces and not any(set(token) <= set(probe) for token in added)
 
     def __call__(self, words: pa.StringArray) -> pa.ListArray:
         if not self._agrees:

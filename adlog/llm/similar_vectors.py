@@ -1,7 +1,7 @@
 """Groups of nearly parallel embeddings, found by range search on a robust-pruned graph.
 
 1. Equal vectors are one node. Nodes are clustered, level by level, until every shard is small, and each node lies in
-   its few closest shards. The closest is its home.
+   a few close shards. One of them is its home.
 2. Each shard builds a graph, and a node's adjacency lists from all its shards are united.
 3. Every node searches its home shard. Where the search meets nodes or short edges that belong to another shard, it
    is continued there in a further pass. A link is counted at its target's home, so it is counted once, and tasks
@@ -109,9 +109,9 @@ def _grouped(rows: DataFrame, *key: str):
 
 
 def _shards(nodes: DataFrame, overlap: int, shard_nodes: int, stages: Stages) -> DataFrame:
-    """A row for each node in each of its at most ``overlap`` shards, with its ``home``."""
-    columns = ["node", "copies", "vector", "shard", "distance"]
-    members = nodes.selectExpr(*columns[:3], "space AS shard", "0D AS distance", "space AS home")
+    """Each node in each of its shards, with its ``home``: ``overlap`` after one split, at most twice that later."""
+    columns = ["node", "copies", "vector", "shard", "distance", "rank"]
+    members = nodes.selectExpr(*columns[:3], "space AS shard", "0D AS distance", "0L AS rank", "space AS home")
     while True:
         sizes = summarize(members, ["shard"], "count(*) AS size", f"ceil(count(*) / {SAMPLE_NODES}) AS blocks")
         crowded = stages.stage(sizes.where(f"size > {shard_nodes}"), "crowded")
@@ -129,10 +129,12 @@ def _shards(nodes: DataFrame, overlap: int, shard_nodes: int, stages: Stages) ->
             lambda block, split: _assign(block, split, overlap), members.select(columns).schema
         )
 
-        offered = members.join(crowded, "shard", "left_anti").select(columns).union(moved)
-        closest = "OVER (PARTITION BY node ORDER BY distance, shard)"
-        ranked = offered.selectExpr("*", f"first(shard) {closest} AS home", f"row_number() {closest} AS choice")
-        members = stages.stage(ranked.where(f"choice <= {overlap}").drop("choice"), "shards")
+        # A node keeps a place below each of its shards before it takes second places. If it went by distance alone,
+        # all its places would end up below one shard, and nodes that chose different ones would be cut off.
+        settled = members.join(crowded, "shard", "left_anti").withColumn("rank", F.lit(0)).select(columns)
+        best = "OVER (PARTITION BY node ORDER BY rank, distance, shard)"
+        ranked = settled.union(moved).selectExpr("*", f"first(shard) {best} AS home", f"row_number() {best} AS place")
+        members = stages.stage(ranked.where(f"place <= {2 * overlap}").drop("place"), "shards")
 
 
 def _split(sample: pa.Table, overlap: int, shard_nodes: int) -> pa.Table:
@@ -156,7 +158,8 @@ def _assign(block: pa.Table, split: pa.Table, overlap: int) -> pa.Table:
     chosen = distances.argsort(1)[:, :overlap]
     moved = block.select(["node", "copies", "vector"]).take(np.arange(len(block)).repeat(overlap))
     moved = moved.append_column("shard", pa.array(shards[chosen].ravel().view(np.int64)))
-    return moved.append_column("distance", pa.array(np.take_along_axis(distances, chosen, 1).ravel()))
+    moved = moved.append_column("distance", pa.array(np.take_along_axis(distances, chosen, 1).ravel()))
+    return moved.append_column("rank", pa.array(np.arange(len(moved)) % overlap))
 
 
 def _graph(members: DataFrame, min_cosine: float) -> DataFrame:
@@ -177,7 +180,7 @@ def _graph(members: DataFrame, min_cosine: float) -> DataFrame:
         "sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours",
         "sort_array(array_distinct(flatten(collect_list(arrays_zip(exit_shards, exit_nodes))))) AS exits",
     )
-    return members.drop("distance").join(united, "node")
+    return members.drop("distance", "rank").join(united, "node")
 
 
 def _search(graph: DataFrame, min_cosine: float, shard_nodes: int, stages: Stages) -> DataFrame:

@@ -63,17 +63,17 @@ def train(batches: list[tuple[Chain, np.ndarray]]) -> Tagger:
     # The last two parameters are the bias and the transition weight.
     parameters = np.zeros((1 << FEATURE_BITS) + 2, np.float32)
     parameters[-2] = math.log((tagged + 1) / (words - tagged + 100))
-    squares = np.ones_like(parameters)
-    in_use = [np.unique(chain.features, return_inverse=True) for chain, _ in batches]
-    for _ in range(EPOCHS):
-        for (chain, tags), (used, places) in zip(batches, in_use):
-            single, paired = Tagger(parameters, *parameters[-2:].tolist()).marginals(chain)
-            error = single - tags
-            slopes = np.bincount(places.ravel(), np.tile(error, len(places))) + L2_PENALTY * parameters[used]
-            pairs = np.count_nonzero(tags & np.roll(tags, 1) & ~chain.is_first)
-            changed, slopes = np.append(used, [-2, -1]), np.append(slopes, [error.sum(), paired.sum() - pairs])
-            squares[changed] += slopes**2
-            parameters[changed] -= LEARNING_RATE * slopes / np.sqrt(squares[changed])
+    squares, gradient = np.ones_like(parameters), np.zeros_like(parameters)
+    for chain, tags in batches * EPOCHS:
+        single, paired = Tagger(parameters, *parameters[-2:].tolist()).marginals(chain)
+        error, used = (single - tags).astype(np.float32), np.append(chain.features, [-2, -1])
+        pairs = np.count_nonzero(tags & np.roll(tags, 1) & ~chain.is_first)
+        gradient[used] = L2_PENALTY * parameters[used]
+        np.add.at(gradient, used[:-2], np.tile(error, len(chain.features)))
+        gradient[-2:] = error.sum(), paired.sum() - pairs
+        # An index that is used several times is assigned the same value each time.
+        squares[used] += gradient[used] ** 2
+        parameters[used] -= LEARNING_RATE * gradient[used] / np.sqrt(squares[used])
     return Tagger(parameters[:-2], *parameters[-2:].tolist())
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from adlog.operators.aggregates import summarize
 from adlog.operators.components import connected_components
+from adlog.operators.joins import join_lookup
 
 
 def with_components(rows: DataFrame, id_column: str, links: DataFrame) -> DataFrame:
@@ -12,7 +13,7 @@ def with_components(rows: DataFrame, id_column: str, links: DataFrame) -> DataFr
     A row without an id has no component and is kept.
     """
     labels = connected_components(links)
-    smallest = labels.join(summarize(labels, ["label"], "min(node) AS smallest"), "label")
+    smallest = join_lookup(labels, summarize(labels, ["label"], "min(node) AS smallest"), ["label"])
     return rows.join(smallest.selectExpr(f"node AS {id_column}", "smallest"), id_column, "left").selectExpr(
         *rows.columns,
         f"coalesce(smallest, {id_column}) AS component_id",

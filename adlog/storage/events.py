@@ -97,8 +97,7 @@ class DayTable(Table):
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some days. No other day's folder is even listed."""
-        within = f"event_day={{{','.join(map(str, days))}}}"
-        rows = self._scan(self.manifest, within).selectExpr(*self.columns)
+        rows = self._scan(self.manifest, _folders_of(days)).selectExpr(*self.columns)
         return rows.where(on_listed_days(self.time_column, sorted(days), day="event_day"))
 
     def sizes_of(self, rows: DataFrame) -> pa.Table:
@@ -137,8 +136,7 @@ class DayTable(Table):
 
     def files(self, days: Collection[date]) -> DataFrame:
         """Each partition of some days, with its ``size`` in rows and the ``files`` and ``bytes`` that hold them."""
-        within = f"event_day={{{','.join(map(str, days))}}}"
-        rows = self._scan_batches(self.manifest.batches, within).where(self.live_condition)
+        rows = self._scan_batches(self.manifest.batches, _folders_of(days)).where(self.live_condition)
         file = "_metadata" if days else "struct('' AS file_path, 0L AS file_size)"
         each = summarize(
             rows, [*self.partition_key, f"{file}.file_path AS path", f"{file}.file_size AS bytes"], "count(*) n"
@@ -259,6 +257,10 @@ def _drops(manifest: Manifest) -> list[Drop]:
     return [Drop.from_json(stored) for stored in manifest.drops]
 
 
+def _folders_of(days: Collection[date]) -> str:
+    return f"event_day={{{','.join(map(str, days))}}}"
+
+
 def _not_dropped(manifest: Manifest) -> str:
     spared = (f"(batch >= '{version_label(drop.version)}' OR NOT {drop.days.condition})" for drop in _drops(manifest))
     return " AND ".join(spared) or "true"

@@ -78,13 +78,13 @@ def find_near_duplicates(
 
         members = stages.stage(_neighbourhoods(candidates, stages), "neighbourhoods")
         blocks = stages.stage(_blocks(members, block_shingles), "blocks")
-        linked = stages.stage(matcher.link(fetch(texts, blocks)), "linked")
+        linked = stages.stage(_link(matcher, fetch(texts, blocks)), "linked")
         found = [copies, linked]
 
         crowds = linked.where("bytes IS NOT NULL").drop("partner")
         if not crowds.where("NOT settled").isEmpty():
-            viable = stages.stage(matcher.viable(crowds), "viable")
-            found.append(matcher.link(_tiles(viable, block_shingles)))
+            viable = stages.stage(_viable(matcher, crowds), "viable")
+            found.append(_link(matcher, _tiles(viable, block_shingles)))
 
         links = stack(part.selectExpr("doc_id AS a", "partner AS b") for part in found)
         return stored(with_components(sketches.select("doc_id", "n_shingles"), "doc_id", links), "near-duplicates")
@@ -138,6 +138,8 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Matcher:
+    """The work inside the tasks."""
+
     shingle_words: int
     min_percent: int
 
@@ -153,28 +155,12 @@ class _Matcher:
                 "bands": as_lists(bands.ravel(), offsets_of([bands.shape[1]] * len(bands))),
             }
 
-    def viable(self, members: DataFrame) -> DataFrame:
-        """Without those that have too many shingles which no other has. A shared passage alone ends here."""
-
-        def shingles(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-            for part in parts:
-                sets = shingle_sets(part["bytes"], self.shingle_words)
-                yield {"shingles": as_lists(sets.values.view(np.int64), sets.offsets)}
-
-        sets = with_computed(members.dropDuplicates(DOCUMENT), ["bytes"], shingles, SHINGLES)
-        elements = sets.selectExpr(*DOCUMENT, "explode(shingles) AS shingle")
-        holders = summarize(elements, ["shingle"], "count(*) AS holders", *(f"min({c}) AS {c}" for c in DOCUMENT))
-        lone = summarize(holders.where("holders = 1"), DOCUMENT, "count(*) AS lone")
-        enough = f"100 * (n_shingles - coalesce(lone, 0)) >= {self.min_percent} * n_shingles"
-        return members.join(lone, DOCUMENT, "left").where(enough).drop("lone")
-
-    def link(self, members: DataFrame) -> DataFrame:
-        """Give each member of each tile a ``partner`` in its component, and tell whether it reaches the pivot."""
-        dealt = members.repartition(task_count(members.sparkSession), *TILE)
-        ordered = dealt.sortWithinPartitions(*TILE, "block", dealt["settled"].desc(), *DOCUMENT)
-        return ordered.mapInArrow(self._link_tiles, spark_schema(LINKED))
+    def shingles(self, parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for part in parts:
+            sets = shingle_sets(part["bytes"], self.shingle_words)
+            yield {"shingles": as_lists(sets.values.view(np.int64), sets.offsets)}
 
-    def _link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in _whole_tiles(batches):
             sets = shingle_sets(rows["bytes"], self.shingle_words)
             registers = sketch(sets)
@@ -214,6 +200,23 @@ class _Matcher:
         return component
 
 
+def _viable(matcher: _Matcher, members: DataFrame) -> DataFrame:
+    """Without those that have too many shingles which no other has. A shared passage alone ends here."""
+    sets = with_computed(members.dropDuplicates(DOCUMENT), ["bytes"], matcher.shingles, SHINGLES)
+    elements = sets.selectExpr(*DOCUMENT, "explode(shingles) AS shingle")
+    holders = summarize(elements, ["shingle"], "count(*) AS holders", *(f"min({c}) AS {c}" for c in DOCUMENT))
+    lone = summarize(holders.where("holders = 1"), DOCUMENT, "count(*) AS lone")
+    enough = f"100 * (n_shingles - coalesce(lone, 0)) >= {matcher.min_percent} * n_shingles"
+    return members.join(lone, DOCUMENT, "left").where(enough).drop("lone")
+
+
+def _link(matcher: _Matcher, members: DataFrame) -> DataFrame:
+    """Give each member of each tile a ``partner`` in its component, and tell whether it reaches the pivot."""
+    dealt = members.repartition(task_count(members.sparkSession), *TILE)
+    ordered = dealt.sortWithinPartitions(*TILE, "block", dealt["settled"].desc(), *DOCUMENT)
+    return ordered.mapInArrow(matcher.link_tiles, spark_schema(LINKED))
+
+
 def _intersections(sets: Sets, at: int, others: np.ndarray) -> np.ndarray:
     """How many elements set ``at`` shares with each of the ascending ``others``. Elements are numbered from 0."""
     held = np.zeros(len(sets.values), bool)

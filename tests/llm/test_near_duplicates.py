@@ -1,11 +1,14 @@
 import re
+import subprocess
+import sys
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from adlog.llm.arrays import offsets_of
-from adlog.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from adlog.llm.near_duplicates import _Matcher, drop_near_duplicates, find_near_duplicates
 from adlog.llm.queries import near_duplicate_groups
 from adlog.llm.set_sketch import REGISTERS, Sets, estimate_similarity, sketch
 from tests.llm.corpora import documents, edited, prose, with_clutter, words
@@ -83,6 +86,11 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["1", "1", "4", "None"]
 
 
+def test_tasks_need_no_copy_of_the_package(tmp_path):
+    unpickle = [sys.executable, "-E", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(unpickle, input=cloudpickle.dumps(_Matcher(2, 80)), cwd=tmp_path, check=True)
+
+
 def test_no_documents(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 

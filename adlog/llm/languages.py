@@ -41,6 +41,25 @@ PREDICTION = pa.schema(
 )
 
 
+class Hashes(NamedTuple):
+    """Hashes as their distinct values in order, which are found in a sorted array many times faster."""
+
+    distinct: np.ndarray
+    which: np.ndarray
+
+    def look_up(self, keys: np.ndarray, values: np.ndarray, default: float) -> np.ndarray:
+        return lookup(keys, values, self.distinct, default)[self.which]
+
+
+def gram_levels(hasher: SpanHasher, ends: np.ndarray, order: int) -> list[tuple[Hashes, Hashes]]:
+    """For each length from 1 to ``order``, the n-grams that stop at ``ends``, and their contexts."""
+
+    def hashes(starts: np.ndarray, stops: np.ndarray) -> Hashes:
+        return Hashes(*np.unique(hasher(starts, stops), return_inverse=True))
+
+    return [(hashes(ends - size, ends), hashes(ends - size, ends - 1)) for size in range(1, order + 1)]
+
+
 class CharacterModel(NamedTuple):
     """One language. By sorted hash: each n-gram's discounted probability and each context's back-off weight."""
 
@@ -49,12 +68,12 @@ class CharacterModel(NamedTuple):
     contexts: np.ndarray
     backoff: np.ndarray
 
-    def probabilities(self, levels: list[tuple[np.ndarray, np.ndarray]], alphabet: int) -> np.ndarray:
-        """Interpolate upwards from a uniform guess. ``levels`` has hashes of n-grams and contexts, shortest first."""
+    def probabilities(self, levels: list[tuple[Hashes, Hashes]], alphabet: int) -> np.ndarray:
+        """The probabilities of some ``gram_levels``, interpolated upwards from a uniform guess."""
         probability = 1 / alphabet
         for grams, contexts in levels:
-            lower = lookup(self.contexts, self.backoff, contexts, 1.0) * probability
-            probability = lookup(self.grams, self.discounted, grams, 0.0) + lower
+            lower = contexts.look_up(self.contexts, self.backoff, 1.0) * probability
+            probability = grams.look_up(self.grams, self.discounted, 0.0) + lower
         return probability
 
 
@@ -73,10 +92,7 @@ class LanguageModels:
         symbols, ends, offsets = _symbols(texts, self.order)
         hasher = SpanHasher(symbols)
         which, examples = _distinct_grams(hasher, ends, self.order)
-        levels = [
-            (hasher(examples - size, examples), hasher(examples - size, examples - 1))
-            for size in range(1, self.order + 1)
-        ]
+        levels = gram_levels(hasher, examples, self.order)
         characters = np.diff(offsets)
         bits = np.zeros((len(texts), len(self.models)))
         for column, model in enumerate(self.models.values()):

@@ -7,7 +7,7 @@ import pytest
 
 from adlog.llm.arrays import SpanHasher
 from adlog.llm.characters import code_points
-from adlog.llm.languages import LanguageModels, identify_languages, train_language_models
+from adlog.llm.languages import LanguageModels, gram_levels, identify_languages, train_language_models
 from adlog.llm.queries import document_languages
 from tests.llm.corpora import documents, prose, with_clutter
 
@@ -56,8 +56,7 @@ def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
     alphabet = [*{character for text, _ in TRAINING for character in text}, "?"]
     for context in ("ka", "o ", "zz"):
         points, starts = code_points([context + character for character in alphabet])
-        hasher, ends = SpanHasher(points), starts[1:] - 1
-        levels = [(hasher(ends - size, ends), hasher(ends - size, ends - 1)) for size in (1, 2, 3)]
+        levels = gram_levels(SpanHasher(points), starts[1:] - 1, 3)
         assert pruned.models["aa"].probabilities(levels, pruned.alphabet).sum() == pytest.approx(1)
 
 

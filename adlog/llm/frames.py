@@ -24,6 +24,8 @@ DOCUMENT = ["doc_id", "version"]
 
 SMALLEST_SPLIT_BYTES = 4 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 8 << 20
 
 
 class Stages(Scratch):
@@ -54,6 +56,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of a corpus folder.
+
+    Unless the session has a limit of its own, this also keeps its Arrow batches small. Spark's default lets a
+    batch of texts grow to 64 MB, of which each task holds several copies outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_LIMIT, None) is None:
+        spark.conf.set(ARROW_BATCH_LIMIT, ARROW_BATCH_BYTES)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

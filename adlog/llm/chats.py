@@ -5,7 +5,8 @@ text, and the hash of a prefix is the running XOR of those. A conversation whose
 prefix is a snapshot, and an anti-join drops it. The rest are rendered.
 
 Turns are handled in parts of bounded length, between which only counts and hashes are passed. Both sides of the
-anti-join are distinct first, so an opening that most conversations share is a single row there.
+anti-join are distinct first, so an opening that most conversations share is a single row there. The choice is made
+on digests alone; texts are shuffled once, for rendering, after a Bloom filter has shed the snapshots.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adlog.llm.frames import Stages, stored
 from adlog.operators.aggregates import summarize
-from adlog.operators.joins import join_lookup
+from adlog.operators.joins import join_lookup, narrowed_to
 from adlog.storage.scratch import checkpoint
 
 TURNS_PER_PART = 1024
@@ -23,6 +24,7 @@ TURNS_PER_PART = 1024
 # Two independent 64-bit hashes make up one of 128 bits.
 LANES = ["hash_a", "hash_b"]
 PART = ["conv_id", "block"]
+DIGEST = "unhex(md5(concat(length(role), ':', role, text)))"
 
 
 @dataclass(frozen=True)
@@ -49,15 +51,17 @@ def format_chats(
     "unknown", and a null text empty. Equal rows count once; different ones with the same number are ordered by
     a hash of role and text. No text is cut. Other columns are ignored, and no rows give no rows.
     """
+    blocked = _in_blocks(turns, turns_per_part)
     with Stages(turns.sparkSession) as stages:
-        parts = stages.stage(_parts(turns, turns_per_part), "parts")
-        places = stages.stage(_places(parts), "places")
-        maximal = _maximal(stages.stage(_turn_hashes(parts, places), "hashes"))
-        chosen = parts.select(*PART, "turns").join(places.join(maximal, "conv_id"), PART)
-        return stored(chosen.select("conv_id", "part", "n_turns", "n_copies", *_rendered(template)), "chats")
+        digests = stages.stage(_parts(blocked, f"{DIGEST} AS digest"), "digests")
+        places = stages.stage(_places(digests), "places")
+        maximal = _maximal(stages.stage(_turn_hashes(digests, places), "hashes"))
+        chosen = stored(places.drop("turns_before").join(maximal, "conv_id"), "maximal-chats")
+    parts = _parts(narrowed_to(blocked, chosen, ["conv_id"]), "role, text").join(chosen.hint("merge"), PART)
+    return parts.select("conv_id", "part", "n_turns", "n_copies", *_rendered(template))
 
 
-def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _in_blocks(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """A block is a range of turn numbers. One that repeated numbers have crowded is cut by number and by hash."""
     placed = turns.where("conv_id IS NOT NULL AND turn IS NOT NULL").selectExpr(
         "conv_id",
@@ -71,19 +75,22 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
         "*", "shiftrightunsigned(xxhash64(role, text), 11) AS tie"
     )
     block = f"struct(range, if(cuts > 1, turn, 0), coalesce(floor(tie / {1 << 53} * cuts), 0)) AS block"
-    parts = summarize(marked, ["conv_id", block], "sort_array(collect_set(struct(turn, tie, role, text))) AS turns")
-    digests = "transform(turns, t -> unhex(md5(concat(length(t.role), ':', t.role, t.text)))) AS digests"
-    return parts.selectExpr("*", "size(turns) AS n_turns", digests)
+    return marked.selectExpr("conv_id", block, "turn", "tie", "role", "text")
+
+
+def _parts(blocked: DataFrame, fields: str) -> DataFrame:
+    """The distinct ``turns`` of each part in their order, each with the given fields."""
+    return summarize(blocked, PART, f"sort_array(collect_set(struct(turn, tie, {fields}))) AS turns")
 
 
 def _places(parts: DataFrame) -> DataFrame:
     along = "OVER (PARTITION BY conv_id ORDER BY block)"
     numbers = [f"row_number() {along} - 1 AS part", f"sum(n_turns) {along} - n_turns AS turns_before"]
-    return parts.selectExpr(*PART, "n_turns", *numbers)
+    return parts.selectExpr(*PART, "size(turns) AS n_turns").selectExpr("*", *numbers)
 
 
-def _turn_hashes(parts: DataFrame, places: DataFrame) -> DataFrame:
-    placed = parts.select(*PART, "digests").join(places, PART)
+def _turn_hashes(digests: DataFrame, places: DataFrame) -> DataFrame:
+    placed = digests.selectExpr(*PART, "turns.digest AS digests").join(places, PART)
     turns = placed.selectExpr(*PART, "turns_before", "posexplode(digests) AS (place, digest)")
     return turns.selectExpr(
         *PART, "place", *(f"xxhash64('{lane}', turns_before + place, digest) AS {lane}" for lane in LANES)

@@ -7,6 +7,7 @@ import pytest
 
 from adlog.llm.__main__ import main
 from adlog.llm.chats import ChatTemplate, format_chats
+from adlog.llm.frames import Stages
 from tests.llm.corpora import with_clutter
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -65,6 +66,19 @@ def test_many_turns_with_the_same_number_stay_in_bounded_parts(spark):
     assert joined(parts) == joined([whole]) and max(part.n_turns for part in parts) < 60
 
 
+def test_texts_are_never_staged_in_the_shared_folder(spark, monkeypatch):
+    staged, stage = [], Stages.stage
+
+    def recording(self, rows, purpose):
+        staged.append(rows.schema.simpleString())
+        return stage(self, rows, purpose)
+
+    monkeypatch.setattr(Stages, "stage", recording)
+    snapshots = [(length, turn, "user", f"turn {turn}") for length in range(1, 30) for turn in range(length)]
+    assert joined(format_chats(spark.createDataFrame(snapshots, TURNS)).collect()) == brute_force(snapshots)
+    assert staged and not any("string" in schema for schema in staged)
+
+
 def test_the_query_on_sample_data_from_the_command_line(spark, medium, tmp_path):
     main(["maximal_chats", f"--data={medium}", f"--output={tmp_path}/chats"])
     rows = spark.read.parquet(f"{medium}/conversations.parquet").collect()

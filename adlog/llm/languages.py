@@ -4,13 +4,17 @@ Tasks count the character n-grams of all training texts, and Spark derives from
 discounts and the back-off weights. Each language's model is a pair of sorted hash arrays. A text belongs to the
 language that gives it the lowest cross-entropy per character. Models without a tenth of the texts are tried on
 that tenth, which calibrates the confidence and the cross-entropy beyond which a text is rejected.
+
+No n-gram is ever pruned. Models that are too large to broadcast send only their frequent contexts to the tasks, and
+the n-grams that those leave open are scored by a join with the whole models. The result is the same either way.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlog.llm.arrays import SpanHasher, as_lists, chunks, lookup, offsets_of, scrambled
+from adlog.llm.arrays import SpanHasher, as_lists, chunks, from_lists, lookup, offsets_of, scrambled
 from adlog.llm.characters import code_points, decoded, folded
-from adlog.llm.frames import TEXT_BYTES, Shipped, Stages, spark_schema, with_computed
+from adlog.llm.frames import TEXT_BYTES, Shipped, Stages, other_columns, spark_schema, stored, with_computed
 from adlog.operators.aggregates import stack, summarize
+from adlog.operators.joins import join_lookup
 
 UNDETERMINED = "und"
 SPACE = 0x20
@@ -34,8 +39,12 @@ COUNTS_PER_TASK = 1 << 20
 SHARPNESSES = [2.0**power for power in range(-5, 3)]
 MIN_CALIBRATION_TEXTS = 10
 
+# Each language has a complete model, and one without the texts that are held back for calibration.
+MODEL = ["complete", "lang"]
+
 COUNTS = pa.schema([("lang", pa.string()), ("held_back", pa.bool_()), ("gram", pa.string()), ("count", pa.int64())])
 ENTROPIES = pa.schema([("characters", pa.int64()), ("entropies", pa.list_(pa.float64()))])
+PARTIAL_ENTROPIES = ENTROPIES.append(pa.field("open_grams", pa.list_(pa.string())))
 PREDICTION = pa.schema(
     [("lang_pred", pa.string()), ("score", pa.float64()), ("cross_entropy", pa.float64()), ("rejected", pa.bool_())]
 )
@@ -60,6 +69,23 @@ def gram_levels(hasher: SpanHasher, ends: np.ndarray, order: int) -> list[tuple[
     return [(hashes(ends - size, ends), hashes(ends - size, ends - 1)) for size in range(1, order + 1)]
 
 
+class TextGrams(NamedTuple):
+    """The ``_symbols`` of some texts, the ``gram_levels`` of their distinct n-grams, and ``which`` of those each is."""
+
+    symbols: np.ndarray
+    ends: np.ndarray
+    offsets: np.ndarray
+    which: np.ndarray
+    levels: list[tuple[Hashes, Hashes]]
+
+    @classmethod
+    def of(cls, texts: pa.BinaryArray, order: int) -> Self:
+        symbols, ends, offsets = _symbols(texts, order)
+        hasher = SpanHasher(symbols)
+        which, examples = _distinct_grams(hasher, ends, order)
+        return cls(symbols, ends, offsets, which, gram_levels(hasher, examples, order))
+
+
 class CharacterModel(NamedTuple):
     """One language. By sorted hash: each n-gram's discounted probability and each context's back-off weight."""
 
@@ -79,31 +105,46 @@ class CharacterModel(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The models of all languages, with the calibrated ``limits`` of cross-entropy and ``sharpness``."""
+    """The models of all languages, with the calibrated ``limits`` of cross-entropy and ``sharpness``.
+
+    If there is a ``table``, it holds the whole models, and ``models`` only their frequent contexts.
+    """
 
     order: int
     alphabet: int
     models: dict[str, CharacterModel]
     limits: dict[str, float]
     sharpness: float = 1.0
+    table: DataFrame | None = None
 
     def cross_entropies(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of characters, 0 without a letter, and its bits per character in each language."""
-        symbols, ends, offsets = _symbols(texts, self.order)
-        hasher = SpanHasher(symbols)
-        which, examples = _distinct_grams(hasher, ends, self.order)
-        levels = gram_levels(hasher, examples, self.order)
-        characters = np.diff(offsets)
-        bits = np.zeros((len(texts), len(self.models)))
+        """Each text's number of characters, 0 without a letter, and its bits per character in each of ``models``."""
+        return self._entropies(TextGrams.of(texts, self.order), True)
+
+    def partial_entropies(self, texts: pa.BinaryArray, held: np.ndarray) -> dict:
+        """What the n-grams whose contexts are all among the sorted hashes ``held`` contribute, and the others."""
+        grams, present = TextGrams.of(texts, self.order), np.ones(len(held), bool)
+        covered = np.logical_and.reduce([contexts.look_up(held, present, False) for _, contexts in grams.levels])
+        left = np.flatnonzero(~covered[grams.which])
+        spelled = pa.array(_spelled(grams.symbols, grams.ends[left], self.order).tolist(), pa.string())
+        open_grams = as_lists(spelled, np.searchsorted(left, grams.offsets))
+        return self.measure(*self._entropies(grams, covered)) | {"open_grams": open_grams}
+
+    def _entropies(self, grams: TextGrams, counted: np.ndarray | bool) -> tuple[np.ndarray, np.ndarray]:
+        characters = np.diff(grams.offsets)
+        bits = np.zeros((len(characters), len(self.models)))
         for column, model in enumerate(self.models.values()):
-            surprise = -np.log2(model.probabilities(levels, self.alphabet))
-            bits[characters > 0, column] = np.add.reduceat(surprise[which], offsets[:-1][characters > 0])
+            surprise = -np.log2(model.probabilities(grams.levels, self.alphabet)) * counted
+            bits[characters > 0, column] = np.add.reduceat(surprise[grams.which], grams.offsets[:-1][characters > 0])
         return characters, bits / np.maximum(characters, 1)[:, None]
 
-    def predict(self, texts: pa.BinaryArray) -> dict:
+    def measure(self, characters: np.ndarray, entropies: np.ndarray) -> dict:
+        offsets = offsets_of([len(self.models)] * len(characters))
+        return {"characters": characters, "entropies": as_lists(entropies.ravel(), offsets)}
+
+    def predict(self, characters: np.ndarray, entropies: np.ndarray) -> dict:
         if not self.models:
-            return dict(zip(PREDICTION.names, ([value] * len(texts) for value in (UNDETERMINED, 0.0, None, True))))
-        characters, entropies = self.cross_entropies(texts)
+            return dict(zip(PREDICTION.names, ([value] * len(characters) for value in (UNDETERMINED, 0.0, None, True))))
         best, lowest, blank = entropies.argmin(1), entropies.min(1), characters == 0
         rivals = np.exp(self.sharpness * np.sqrt(characters)[:, None] * (lowest[:, None] - entropies))
         limits = np.array([self.limits.get(lang, math.inf) for lang in self.models])
@@ -120,9 +161,9 @@ def train_language_models(
 ) -> LanguageModels:
     """Learn from the whole ``text`` of every row that has a ``lang``; repeated rows count as often as they occur.
 
-    The models are broadcast, so together they keep at most ``max_grams`` n-grams. Should there be more, the rarest
-    give their probability to the back-off. About ``reject_share`` of a language's own texts will be rejected; none
-    are if it has too few texts to tell. Without any training text, every prediction is "und".
+    At most ``max_grams`` n-grams are broadcast. Should there be more, the models also refer to a table in the shared
+    folder, which costs joins and changes no result. About ``reject_share`` of a language's own texts will be
+    rejected; none are if it has too few texts to tell. Without any training text, every prediction is "und".
     """
     texts = documents.where("lang IS NOT NULL").selectExpr(
         "string(lang) AS lang", "pmod(xxhash64(text), 10) = 0 AS held_back", f"{TEXT_BYTES} AS bytes"
@@ -134,14 +175,19 @@ def train_language_models(
         languages, letters = counts.selectExpr("count(DISTINCT lang)", "count(DISTINCT right(gram, 1))").first()
         if languages > MAX_LANGUAGES:
             raise ValueError(f"lang has {languages} values; at most {MAX_LANGUAGES} are supported")
-        entries = _kneser_ney(counts, order, max_grams // max(1, languages * order), stages).toArrow()
+        grams = stages.stage(_all_lengths(counts, order), "grams")
+        if grams.where("complete").count() <= max_grams:
+            table, entries = None, _kneser_ney(grams).drop("context").toArrow()
+        else:
+            table = stored(_kneser_ney(grams), "language-models")
+            entries = _most_used(table, counts, order, max_grams).toArrow()
 
     def models(complete: bool) -> LanguageModels:
         own = entries.filter(pc.field("complete") == complete)
         names = sorted(own["lang"].unique().to_pylist())
-        return LanguageModels(
-            order, letters + 1, {name: _model(own.filter(pc.field("lang") == name)) for name in names}, {}
-        )
+        arrays = {name: _model(own.filter(pc.field("lang") == name)) for name in names}
+        whole = None if table is None else table.where(F.col("complete") == complete)
+        return LanguageModels(order, letters + 1, arrays, {}, table=whole)
 
     return replace(models(True), **_calibration(models(False), texts.where("held_back"), reject_share))
 
@@ -154,12 +200,69 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
     "und", scores 0 and is rejected. Rows are independent, so repeats and null ids make no difference. Columns of
     the four names are replaced, and no rows give no rows.
     """
-    shipped = Shipped(documents.sparkSession, models)
-
-    def predict(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        return map(shipped.load().predict, (part["bytes"] for part in parts))
-
-    return with_computed(documents, [f"{TEXT_BYTES} AS bytes"], predict, PREDICTION, CHUNK_BYTES)
+    return _scored(documents, models, LanguageModels.predict, PREDICTION)
+
+
+def _scored(rows: DataFrame, models: LanguageModels, report: Callable[..., dict], schema: pa.Schema) -> DataFrame:
+    """Add the columns that ``report``, a method of the models, makes of each ``text``'s length and cross-entropies."""
+    shipped = Shipped(rows.sparkSession, replace(models, table=None))
+
+    def at_once(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        loaded = shipped.load()
+        return (report(loaded, *loaded.cross_entropies(part["bytes"])) for part in parts)
+
+    def begin(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        loaded = shipped.load()
+        held = np.unique(np.concatenate([model.contexts for model in loaded.models.values()]))
+        return (loaded.partial_entropies(part["bytes"], held) for part in parts)
+
+    def finish(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        loaded = shipped.load()
+        for part in parts:
+            entropies, _ = from_lists(part["entropies"])
+            yield report(loaded, part["characters"].to_numpy(), entropies.reshape(len(part), -1))
+
+    if models.table is None:
+        return with_computed(rows, [f"{TEXT_BYTES} AS bytes"], at_once, schema, CHUNK_BYTES)
+
+    digest, key = F.unhex(F.md5(F.expr(TEXT_BYTES))), f"digest_{uuid4().hex}"
+    with Stages(rows.sparkSession) as stages:
+        begun = with_computed(rows.select("text"), [f"{TEXT_BYTES} AS bytes"], begin, PARTIAL_ENTROPIES, CHUNK_BYTES)
+        begun = stages.stage(begun.withColumn("digest", digest).drop("text").dropDuplicates(["digest"]), "entropies")
+        results = with_computed(_completed(begun, models, stages), ["entropies", "characters"], finish, schema)
+        results = stored(results.select(F.col("digest").alias(key), *schema.names), "languages")
+    return join_lookup(rows.select(*other_columns(rows, schema.names), digest.alias(key)), results, [key]).drop(key)
+
+
+def _completed(begun: DataFrame, models: LanguageModels, stages: Stages) -> DataFrame:
+    """Add to each text's partial ``entropies`` what its ``open_grams`` contribute."""
+    text = ["digest", "characters"]
+    uses = summarize(begun.selectExpr(*text, "explode(open_grams) AS whole"), [*text, "whole"], "count(*) AS uses")
+    surprises = stages.stage(_surprises(uses.select("whole").distinct(), models, stages), "surprises")
+    shares = "posexplode(transform(bits, each -> each * uses / characters)) AS (place, share)"
+    rest = join_lookup(uses, surprises, ["whole"]).selectExpr(*text, shares)
+    both = rest.union(begun.selectExpr(*text, "posexplode(entropies)"))
+    sums = summarize(both, [*text, "place"], "sum(share) AS entropy")
+    return summarize(sums, text, "sort_array(collect_list(struct(place, entropy))).entropy AS entropies")
+
+
+def _surprises(grams: DataFrame, models: LanguageModels, stages: Stages) -> DataFrame:
+    """The ``bits`` of each n-gram ``whole`` in each language, interpolated from the table of the whole models."""
+    pieces, probability = [], f"1D / {models.alphabet}"
+    for size in range(1, models.order + 1):
+        for is_context in (False, True):
+            gram = f"left(right(whole, {size}), {size - is_context})"
+            pieces.append(f"struct({size} AS size, {is_context} AS is_context, {gram} AS gram)")
+        discounted = f"coalesce(max(value) FILTER (WHERE size = {size} AND NOT is_context), 0)"
+        backoff = f"coalesce(max(value) FILTER (WHERE size = {size} AND is_context), 1)"
+        probability = f"{discounted} + {backoff} * ({probability})"
+
+    entry = ["is_context", "gram"]
+    entries = stages.stage(summarize(models.table, entry, "collect_list(struct(lang, value)) AS by_lang"), "entries")
+    wanted = grams.selectExpr("whole", f"inline(array({', '.join(pieces)}))")
+    found = join_lookup(wanted, entries, entry).selectExpr("whole", "size", "is_context", "inline(by_lang)")
+    each = summarize(found, ["whole", "lang"], f"-log2({probability}) AS bits")
+    return summarize(each, ["whole"], "sort_array(collect_list(struct(lang, bits))).bits AS bits")
 
 
 def _symbols(texts: pa.BinaryArray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,6 +286,10 @@ def _distinct_grams(hasher: SpanHasher, ends: np.ndarray, order: int) -> tuple[n
     return which, examples
 
 
+def _spelled(symbols: np.ndarray, ends: np.ndarray, order: int) -> np.ndarray:
+    return symbols[ends[:, None] - np.arange(order, 0, -1)].view(f"U{order}").ravel()
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """Counts are added up within the task, as far as bounded memory allows."""
 
@@ -196,7 +303,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
         for lang, held_back, texts in zip(*groups.columns):
             symbols, ends, _ = _symbols(texts.values, order)
             which, examples = _distinct_grams(SpanHasher(symbols), ends, order)
-            grams = symbols[examples[:, None] - np.arange(order, 0, -1)].view(f"U{order}").ravel()
+            grams = _spelled(symbols, examples, order)
             labels = pa.repeat(lang, len(grams)), pa.repeat(held_back, len(grams))
             held.append(pa.table([*labels, grams, np.bincount(which)], schema=COUNTS))
         if sum(map(len, held)) > COUNTS_PER_TASK:
@@ -205,34 +312,36 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
     yield from added(held).to_batches()
 
 
-def _kneser_ney(counts: DataFrame, order: int, grams_per_level: int, stages: Stages) -> DataFrame:
-    """From the counts of the longest n-grams to each n-gram's and each context's ``value``."""
-    model, level = ["complete", "lang"], ["complete", "lang", "size"]
+def _all_lengths(counts: DataFrame, order: int) -> DataFrame:
+    """The longest n-grams and their suffixes, each of which counts by the different characters that precede it."""
     levels = [counts]
     for _ in range(order - 1):
-        # A shorter n-gram counts by the number of different characters that precede it.
-        levels.append(summarize(levels[-1], [*model, "substring(gram, 2) AS gram"], "count(*) AS count"))
-    sizes = ["length(gram) AS size", "int(log2(count)) AS magnitude", "left(gram, length(gram) - 1) AS context"]
-    grams = stages.stage(stack(levels).selectExpr("*", *sizes), "grams")
-
-    spectrum = summarize(
-        grams, [*level, "magnitude"], "count(*) AS n", "count_if(count = 1) AS n1", "count_if(count = 2) AS n2"
-    )
-    whole = f"PARTITION BY {', '.join(level)}"
-    rules = spectrum.selectExpr(
-        *level,
-        "magnitude",
-        f"(sum(n1) OVER ({whole}) + 1) / (sum(n1 + 2 * n2) OVER ({whole}) + 2) AS discount",
-        f"sum(n) OVER ({whole} ORDER BY magnitude DESC) <= {grams_per_level} AS stays",
-    )
-    kept = grams.join(F.broadcast(rules), [*level, "magnitude"]).selectExpr(
-        "*", "if(stays, count - discount, 0) AS mass"
-    )
-    totals = summarize(kept, [*model, "context"], "sum(count) AS total", "sum(mass) AS spent").where("spent > 0")
-    shares = kept.where("stays").join(totals, [*model, "context"])
-    return shares.selectExpr(*model, "false AS is_context", "gram", "mass / total AS value").union(
-        totals.selectExpr(*model, "true", "context", "1 - spent / total")
-    )
+        levels.append(summarize(levels[-1], [*MODEL, "substring(gram, 2) AS gram"], "count(*) AS count"))
+    return stack(levels).selectExpr("*", "length(gram) AS size", "left(gram, length(gram) - 1) AS context")
+
+
+def _kneser_ney(grams: DataFrame) -> DataFrame:
+    """The ``value`` of each n-gram, its discounted probability, and of each context, its back-off weight."""
+    discount = "(count_if(count = 1) + 1) / (count_if(count = 1) + 2 * count_if(count = 2) + 2) AS discount"
+    discounts = F.broadcast(summarize(grams, [*MODEL, "size"], discount))
+    masses = grams.join(discounts, [*MODEL, "size"]).selectExpr("*", "count - discount AS mass")
+    context = [*MODEL, "context"]
+    totals = summarize(masses, context, "sum(count) AS total", "sum(mass) AS spent")
+    shares = masses.join(totals, context).selectExpr(*context, "false AS is_context", "gram", "mass / total AS value")
+    return shares.union(totals.selectExpr(*context, "true", "context AS gram", "1 - spent / total"))
+
+
+def _most_used(table: DataFrame, counts: DataFrame, order: int, max_grams: int) -> DataFrame:
+    """All languages' entries for the contexts that texts use most, as far as they hold at most ``max_grams``."""
+    contexts = f"explode(transform(sequence(0, {order - 1}), n -> right(left(gram, {order - 1}), n))) AS context"
+    used = counts.where("complete").selectExpr("count", contexts)
+    graded = table.join(summarize(used, ["context"], "int(8 * log2(sum(count))) AS grade"), "context")
+    sizes = summarize(graded.where("complete AND NOT is_context"), ["grade"], "count(*) AS size")
+    fitting = sizes.selectExpr("grade", "sum(size) OVER (ORDER BY grade DESC) AS held").where(f"held <= {max_grams}")
+    lowest = fitting.selectExpr("min(grade)").first()[0]
+    if lowest is None:
+        raise ValueError(f"max_grams of {max_grams} does not even hold the alphabets")
+    return graded.where(f"grade >= {lowest}").drop("context", "grade")
 
 
 def _model(entries: pa.Table) -> CharacterModel:
@@ -250,15 +359,9 @@ def _calibration(models: LanguageModels, texts: DataFrame, reject_share: float)
     """From texts that ``models`` have not seen: the limits, and the sharpness with the least log loss."""
     if not models.models:
         return {}
-    shipped = Shipped(texts.sparkSession, models)
-
-    def measure(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for characters, entropies in map(shipped.load().cross_entropies, (part["bytes"] for part in parts)):
-            offsets = offsets_of([entropies.shape[1]] * len(entropies))
-            yield {"characters": characters, "entropies": as_lists(entropies.ravel(), offsets)}
-
     own = F.get("entropies", (F.array_position(F.lit(list(models.models)), F.col("lang")) - 1).cast("int"))
-    measured = with_computed(texts, ["bytes"], measure, ENTROPIES, CHUNK_BYTES).withColumn("own", own)
+    labelled = texts.selectExpr("lang", "bytes AS text")
+    measured = _scored(labelled, models, LanguageModels.measure, ENTROPIES).withColumn("own", own)
     losses = (
         f"sum(ln(aggregate(entropies, 0D, (sum, each) -> sum + exp(least({s} * sqrt(characters) * (own - each), 20)))))"
         for s in SHARPNESSES

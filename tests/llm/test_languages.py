@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -22,6 +23,11 @@ def models(spark) -> LanguageModels:
     return train_language_models(with_clutter(spark.createDataFrame(TRAINING + odd, LABELLED), "gram", "held_back"))
 
 
+@pytest.fixture(scope="module")
+def large_models(spark) -> LanguageModels:
+    return train_language_models(spark.createDataFrame(TRAINING, LABELLED), max_grams=300)
+
+
 def textbook_cross_entropy(training: list[str], text: str, order: int, alphabet: int) -> float:
     def grams(line: str) -> list[str]:
         padded = " " * (order - 1) + line + " "
@@ -50,14 +56,24 @@ def test_cross_entropies_equal_the_textbook_formula(models):
     assert found[1] == pytest.approx([textbook_cross_entropy(lines, text, 4, models.alphabet) for lines in own])
 
 
-def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
-    pruned = train_language_models(spark.createDataFrame(TRAINING, LABELLED), order=3, max_grams=300)
-    assert 0 < sum(len(model.grams) for model in pruned.models.values()) <= 300
+def test_the_broadcast_part_of_large_models_is_bounded_and_a_distribution(large_models):
+    assert 0 < sum(len(model.grams) for model in large_models.models.values()) <= 300
     alphabet = [*{character for text, _ in TRAINING for character in text}, "?"]
-    for context in ("ka", "o ", "zz"):
+    for context in (" ka", "lo ", "zzz"):
         points, starts = code_points([context + character for character in alphabet])
-        levels = gram_levels(SpanHasher(points), starts[1:] - 1, 3)
-        assert pruned.models["aa"].probabilities(levels, pruned.alphabet).sum() == pytest.approx(1)
+        levels = gram_levels(SpanHasher(points), starts[1:] - 1, 4)
+        assert large_models.models["aa"].probabilities(levels, large_models.alphabet).sum() == pytest.approx(1)
+
+
+def test_models_too_large_to_broadcast_give_the_same_results(spark, models, large_models):
+    assert models.table is None and large_models.table is not None
+    assert large_models.limits == pytest.approx(models.limits) and large_models.sharpness == models.sharpness
+
+    kinds = [*LANGUAGES.values(), ["wy", "ka"]]
+    texts = [None, "", "12", "д", *(prose(30, seed, syllables) for syllables in kinds for seed in (700, 701, 701))]
+    given = with_clutter(documents(spark, list(enumerate(texts))), "digest", "entropies", "score")
+    expected, found = (identify_languages(given, each).orderBy("doc_id").toPandas() for each in (models, large_models))
+    pd.testing.assert_frame_equal(found, expected, rtol=1e-9, atol=0)
 
 
 def test_known_languages_are_accepted_and_others_rejected(spark, models):

@@ -36,6 +36,7 @@ from adlog.llm.frames import (
 )
 from adlog.llm.suffix_arrays import find_anchors, maximal_repeats
 from adlog.operators.aggregates import stack, summarize
+from adlog.operators.joins import join_lookup
 
 PIECE_BYTES = 1 << 18
 BUCKET_ROWS = 2_000
@@ -99,11 +100,34 @@ def remove_repeats(documents: DataFrame, min_length: int = 400, bucket_rows: int
 def repeat_groups(documents: DataFrame, min_length: int = 400, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """The repeats behind ``remove_repeats``: a row ``repeat_id, doc_id, start, end`` for each occurrence.
 
-    ``repeat_id`` is a hash of the repeated bytes. A repeat is maximal within the contexts of its anchor, which are
-    under twice ``min_length`` long; a longer passage appears as a chain of overlapping repeats. In a crowded
-    bucket, it is maximal within its part. Odd rows are treated as in ``remove_repeats``.
+    A passage of any length is one group, which reaches on both sides until its occurrences differ. Where more places
+    share a stretch of it, that stretch is a group of its own, and may divide the passage in two. In a crowded bucket,
+    a string's occurrences may be listed in several groups. Odd rows are treated as in ``remove_repeats``; the
+    occurrences in equal rows are listed once.
     """
-    return _search(documents, min_length, bucket_rows, _occurrences).select("repeat_id", "doc_id", "start", "end")
+    with Stages(documents.sparkSession) as stages:
+        fragments = stages.stage(_search(documents, min_length, bucket_rows, _occurrences).distinct(), "fragments")
+        passages = stored(_passages(fragments, stages), "passages")
+        first_fragments = join_lookup(fragments, passages, ["repeat_id"])
+        return stored(first_fragments.selectExpr("repeat_id", "doc_id", "start", "start + size AS end"), "groups")
+
+
+def _passages(fragments: DataFrame, stages: Stages) -> DataFrame:
+    """The first fragment's ``repeat_id`` and the whole ``size`` of each passage.
+
+    The scan sees a repeat only as far as its anchor's contexts reach. Such fragments continue each other if they
+    touch and have the same ``layout``: they occur in the same documents, at the same distances from one another.
+    """
+    extents = summarize(fragments, ["repeat_id"], "min(start) AS first", "min(end) AS stop")
+    placed = join_lookup(fragments, stages.stage(extents, "extents"), ["repeat_id"])
+    lanes = (f"bit_xor(xxhash64({lane}, doc_id, version, start - first))" for lane in range(2))
+    layouts = summarize(placed, extents.columns, f"struct({', '.join(lanes)}) AS layout")
+
+    along = "PARTITION BY layout ORDER BY first, stop"
+    gap = f"first > max(stop) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS after_gap"
+    numbered = layouts.selectExpr("*", gap).selectExpr("*", f"count_if(after_gap) OVER ({along}) AS passage")
+    measures = ["min_by(repeat_id, struct(first, stop)) AS repeat_id", "max(stop) - min(first) AS size"]
+    return summarize(numbered, ["layout", "passage"], *measures).select("repeat_id", "size")
 
 
 def _search(documents: DataFrame, window: int, bucket_rows: int, report: Report) -> DataFrame:
@@ -170,11 +194,8 @@ def _scan_buckets(batches: Iterator[pa.RecordBatch], window: int, report: Report
 
 
 def _scan(bucket: Iterator[tuple], is_part: bool, window: int, report: Report) -> Iterator[tuple]:
-    contexts = [
-        Context(
-            before, suffix, [row[4:] for row in rows]
-        ) for (suffix, before), rows in groupby(bucket, itemgetter(2, 3))
-    ]
+    equal = groupby(bucket, itemgetter(2, 3))
+    contexts = [Context(before, suffix, [row[4:] for row in rows]) for (suffix, before), rows in equal]
     # Equal contexts are one leaf of the tree, and a repeat in themselves.
     repeats = [
         (len(before), len(suffix), [at])

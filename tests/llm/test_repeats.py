@@ -114,6 +114,20 @@ def test_a_group_lists_all_its_occurrences(spark):
     assert list(map(sorted, groups.values())) == [[(at, at + 1, at + 41) for at in range(5)]]
 
 
+def test_a_long_passage_is_one_group_and_a_more_widely_shared_stretch_another(spark):
+    plain = ["ka", "lo", "mi", "ren", "tus", "zor", "pha"]
+    first, second = prose(400, 1, plain), prose(200, 2, plain)
+    texts = [f"A{first}B{second}C", f"-D{first}E{second}F", f"G{second}H{second}I", f"J{first[900:950]}K"]
+    groups = defaultdict(list)
+    for row in repeat_groups(documents(spark, enumerate(texts)), 40).collect():
+        groups[row.repeat_id].append((row.doc_id, row.start, row.end))
+    expected = [
+        [(doc_id, *match.span()) for doc_id, text in enumerate(texts) for match in re.finditer(passage, text)]
+        for passage in (first, second, first[900:950])
+    ]
+    assert sorted(map(sorted, groups.values())) == sorted(expected)
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):

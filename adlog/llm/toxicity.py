@@ -62,17 +62,14 @@ def learn_from_documents(
     classes = (
         known.where(side).orderBy(F.xxhash64("doc_id")).limit(max_documents // 2) for side in ("toxic", "!toxic")
     )
+    class_bytes = max_bytes // 2
     with Stages(documents.sparkSession) as stages:
         chosen = F.broadcast(DataFrame.union(*classes))
-        drawn = documents.select("doc_id", "text").where(
-            f"octet_length(text) <= {max_bytes // 2}"
-        ).join(chosen, "doc_id")
-        sample = summarize(drawn, ["doc_id", "toxic"], "min(text) AS text").selectExpr(
-            "*", "octet_length(text) AS size"
-        )
-        sample = stages.stage(sample, "sample")
+        drawn = documents.select("doc_id", "text").join(chosen, "doc_id")
+        texts = summarize(drawn.where(f"octet_length(text) <= {class_bytes}"), ["doc_id", "toxic"], "min(text) AS text")
+        sample = stages.stage(texts.selectExpr("*", "octet_length(text) AS size"), "sample")
         so_far = "sum(size) OVER (PARTITION BY toxic ORDER BY xxhash64(doc_id)) AS so_far"
-        fitting = F.broadcast(sample.selectExpr("doc_id", so_far).where(f"so_far <= {max_bytes // 2}"))
+        fitting = F.broadcast(sample.selectExpr("doc_id", so_far).where(f"so_far <= {class_bytes}"))
         return fit_tagger(tag_tokens(sample.join(fitting, "doc_id", "left_semi")), max_tokens=max_bytes)
 
 

@@ -23,7 +23,11 @@ TURNS_PER_PART = 1024
 
 # Two independent 64-bit hashes make up one of 128 bits.
 LANES = ["hash_a", "hash_b"]
-PART = ["conv_id", "block"]
+# Plain columns: a struct that was read back from Parquet is cast in a join, which costs the other side a shuffle.
+BLOCK = ["range", "number", "cut"]
+PART = ["conv_id", *BLOCK]
+ALONG_CONVERSATION = f"OVER (PARTITION BY conv_id ORDER BY {', '.join(BLOCK)})"
+ALONG_PART = f"OVER (PARTITION BY {', '.join(PART)} ORDER BY place)"
 DIGEST = "unhex(md5(concat(length(role), ':', role, text)))"
 
 
@@ -74,8 +78,8 @@ def _in_blocks(turns: DataFrame, turns_per_part: int) -> DataFrame:
     marked = join_lookup(placed, checkpoint(crowded), ["conv_id", "range"], "left").selectExpr(
         "*", "shiftrightunsigned(xxhash64(role, text), 11) AS tie"
     )
-    block = f"struct(range, if(cuts > 1, turn, 0), coalesce(floor(tie / {1 << 53} * cuts), 0)) AS block"
-    return marked.selectExpr("conv_id", block, "turn", "tie", "role", "text")
+    block = ["range", "if(cuts > 1, turn, 0) AS number", f"coalesce(floor(tie / {1 << 53} * cuts), 0) AS cut"]
+    return marked.selectExpr("conv_id", *block, "turn", "tie", "role", "text")
 
 
 def _parts(blocked: DataFrame, fields: str) -> DataFrame:
@@ -84,9 +88,9 @@ def _parts(blocked: DataFrame, fields: str) -> DataFrame:
 
 
 def _places(parts: DataFrame) -> DataFrame:
-    along = "OVER (PARTITION BY conv_id ORDER BY block)"
-    numbers = [f"row_number() {along} - 1 AS part", f"sum(n_turns) {along} - n_turns AS turns_before"]
-    return parts.selectExpr(*PART, "size(turns) AS n_turns").selectExpr("*", *numbers)
+    sizes = parts.selectExpr(*PART, "size(turns) AS n_turns")
+    turns_before = f"sum(n_turns) {ALONG_CONVERSATION} - n_turns AS turns_before"
+    return sizes.selectExpr("*", f"row_number() {ALONG_CONVERSATION} - 1 AS part", turns_before)
 
 
 def _turn_hashes(digests: DataFrame, places: DataFrame) -> DataFrame:
@@ -101,8 +105,8 @@ def _maximal(hashes: DataFrame) -> DataFrame:
     """One ``conv_id`` for each distinct conversation that no other continues."""
     totals = [f"bit_xor({lane}) AS {lane}" for lane in LANES]
     of_parts = summarize(hashes, PART, *totals)
-    carried = of_parts.selectExpr(*PART, *(f"{_before(lane, 'conv_id', 'block')} AS carried_{lane}" for lane in LANES))
-    rolling = [f"carried_{lane} ^ {_before(lane, 'conv_id, block', 'place')} AS {lane}" for lane in LANES]
+    carried = of_parts.selectExpr(*PART, *(f"{_before(lane, ALONG_CONVERSATION)} AS carried_{lane}" for lane in LANES))
+    rolling = [f"carried_{lane} ^ {_before(lane, ALONG_PART)} AS {lane}" for lane in LANES]
     proper_prefixes = hashes.join(carried, PART).selectExpr(*rolling).distinct()
 
     wholes = summarize(of_parts, ["conv_id"], *totals)
@@ -110,9 +114,9 @@ def _maximal(hashes: DataFrame) -> DataFrame:
     return distinct.join(proper_prefixes, LANES, "left_anti").drop(*LANES)
 
 
-def _before(lane: str, key: str, order: str) -> str:
+def _before(lane: str, window: str) -> str:
     """The XOR of the rows before this one."""
-    return f"(bit_xor({lane}) OVER (PARTITION BY {key} ORDER BY {order}) ^ {lane})"
+    return f"(bit_xor({lane}) {window} ^ {lane})"
 
 
 def _rendered(template: ChatTemplate) -> list[Column]:

@@ -79,6 +79,12 @@ def test_texts_are_never_staged_in_the_shared_folder(spark, monkeypatch):
     assert staged and not any("string" in schema for schema in staged)
 
 
+def test_texts_are_shuffled_once(spark, capsys):
+    format_chats(spark.createDataFrame([(1, 0, "user", "a")], TURNS)).explain()
+    after_gathering, gathering, _ = capsys.readouterr().out.partition("collect_set")
+    assert gathering and "Join" in after_gathering and "Exchange" not in after_gathering
+
+
 def test_the_query_on_sample_data_from_the_command_line(spark, medium, tmp_path):
     main(["maximal_chats", f"--data={medium}", f"--output={tmp_path}/chats"])
     rows = spark.read.parquet(f"{medium}/conversations.parquet").collect()

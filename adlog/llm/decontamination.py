@@ -1,7 +1,8 @@
 """Finding benchmark items in training documents, also where they were edited: seed, then align.
 
-Every document is probed for the items' word n-grams, behind a Bloom filter of bounded size. The hits are counted
-over the whole corpus, and the rare ones join passages to items. Smith-Waterman alignment of the words then decides.
+Every document is probed for the items' word n-grams, behind a Bloom filter of bounded size. The hits join passages
+to items, however often the corpus holds them: a frequent seed may be a stock phrase, but also a much copied leak.
+Smith-Waterman alignment of the words then decides, unless a bound on the score already rules the passage out.
 Only documents with such a passage are read a second time.
 """
 
@@ -13,11 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from adlog.llm.arrays import SpanHasher, as_lists, chunks, from_lists, offsets_of, owners, ranges
+from adlog.llm.arrays import SpanHasher, as_lists, chunks, from_lists, lookup, offsets_of, owners, ranges
 from adlog.llm.characters import Words, find_words
 from adlog.llm.frames import DOCUMENT, TEXT_BYTES, VERSION, Stages, fetch, spark_schema, stored, with_computed, without
 from adlog.operators.aggregates import summarize
-from adlog.session import task_count
+from adlog.operators.joins import join_lookup
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -36,9 +37,7 @@ ALIGNMENT = pa.schema([(name, pa.int32()) for name in ("points", "first_word", "
 class LeakRules:
     """What is looked for, and what counts as a leak.
 
-    A seed of ``seed_words`` words is a stock phrase, and left out, if the corpus holds it more than ``common_hits``
-    times plus ``common_rate`` times per document. An item loses at most ``max_common_share`` of its seeds that way,
-    the most frequent, so that it is still found when it has leaked into a great many documents.
+    A seed is any ``seed_words`` words in a row of an item. What is found in a document does not depend on the others.
 
     An alignment is a leak if it scores as much as a verbatim copy of ``min_share`` of the item. That is never more
     than ``enough_words`` words, and never less than ``min_words`` or the whole item.
@@ -87,6 +86,25 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return *divmod(int(best[end]), 1 << 32), end - 1
 
 
+def score_bounds(items: pa.ListArray, passages: pa.ListArray) -> np.ndarray:
+    """For each item and its passage, which is not empty, a score that no alignment of the two exceeds.
+
+    Only the item's words that the passage holds can match, and each word of the passage that the item lacks costs
+    a mismatch or a gap. Words of different rows that are taken for each other can only raise a bound.
+    """
+    (item_words, item_offsets), (words, offsets) = from_lists(items), from_lists(passages)
+    item_row, row = owners(item_offsets), owners(offsets)
+    keys, item_key = np.unique(item_words + item_row, return_inverse=True)
+    key = lookup(keys, np.arange(len(keys)), words + row, -1)
+    held = np.bincount(key[key >= 0], minlength=len(keys)) > 0
+    matches = np.bincount(item_row[held[item_key]], minlength=len(items))
+
+    steps = np.where(key >= 0, MATCH, max(MISMATCH, GAP))
+    before = offsets_of(steps)[:-1] - (row << 32)
+    best_stretch = np.maximum.reduceat(before + steps - np.minimum.accumulate(before), offsets[:-1])
+    return np.clip(best_stretch, 0, MATCH * matches)
+
+
 def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{VERSION} AS version", f"{TEXT_BYTES} AS bytes")
     with Stages(documents.sparkSession) as stages:
@@ -99,7 +117,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
         )
         seeds = stages.stage(seeds, "seeds")
         hits = stages.stage(_hits(texts, seeds, rules.seed_words), "hits")
-        wanted = stages.stage(_passages(hits, _rare(seeds, hits, documents.count(), rules), rules), "passages")
+        wanted = stages.stage(_passages(hits, seeds, rules), "passages")
         return stored(_aligned(fetch(texts, wanted), items, rules), "leaks")
 
 
@@ -142,13 +160,6 @@ def _probe(batches: Iterator[pa.RecordBatch], bloom, seed_words: int) -> Iterato
         )
 
 
-def _rare(seeds: DataFrame, hits: DataFrame, documents: int, rules: LeakRules) -> DataFrame:
-    counted = seeds.join(summarize(hits, ["seed"], "count(*) AS hits"), "seed")
-    ranked = counted.selectExpr("*", "row_number() OVER (PARTITION BY item ORDER BY hits DESC, seed) AS rank")
-    common = f"hits > {rules.common_hits + rules.common_rate * documents}"
-    return ranked.where(f"NOT ({common} AND rank <= {rules.max_common_share} * (length - {rules.seed_words - 1}))")
-
-
 def _passages(hits: DataFrame, seeds: DataFrame, rules: LeakRules) -> DataFrame:
     """Per document, the ranges of words where two seeds agree roughly on an item's place, with room for insertions."""
     places = summarize(
@@ -172,17 +183,22 @@ def _aligned(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
 
     def align(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for part in parts:
-            sides = (np.split(values, offsets[1:-1]) for values, offsets in map(from_lists, part.columns))
-            yield dict(zip(ALIGNMENT.names, zip(*map(smith_waterman, *sides))))
+            sides = part["item_words"], part["words"]
+            alignments = np.zeros((len(ALIGNMENT), len(part)), np.int32)
+            for at in np.flatnonzero(score_bounds(*sides) >= part["needed"].to_numpy()).tolist():
+                alignments[:, at] = smith_waterman(*(side[at].values.to_numpy() for side in sides))
+            yield dict(zip(ALIGNMENT.names, alignments))
 
     slices = ", ".join(f"slice({name}, r.from, r.size) AS {name}" for name in WORDS.names)
     worded = with_computed(texts, ["bytes"], read_words, WORDS)
     passages = worded.selectExpr(*DOCUMENT, f"inline(transform(ranges, r -> struct(r.item, {slices})))")
-    pairs = passages.join(items.drop("seeds"), "item").repartition(task_count(texts.sparkSession))
-    aligned = with_computed(pairs, ["item_words", "words"], align, ALIGNMENT)
 
     length = "size(item_words)"
     needed = f"least(greatest({rules.min_share} * {length}, least({length}, {rules.min_words})), {rules.enough_words})"
+    targets = items.selectExpr("item", "item_id", "item_words", f"double({MATCH} * {needed}) AS needed")
+    pairs = join_lookup(passages, targets, ["item"])
+    aligned = with_computed(pairs, ["words", "item_words", "needed"], align, ALIGNMENT)
+
     leak = f"struct(points / ({MATCH} * {length}) AS score, starts[first_word] AS start, ends[last_word] AS end)"
-    leaks = summarize(aligned.where(f"points >= {MATCH} * {needed}"), [*DOCUMENT, "item_id"], f"max({leak}) AS best")
+    leaks = summarize(aligned.where("points >= needed"), [*DOCUMENT, "item_id"], f"max({leak}) AS best")
     return leaks.select(*DOCUMENT, "item_id", "best.*")

@@ -1,10 +1,11 @@
 import re
 
 import numpy as np
-from hypothesis import given
+import pyarrow as pa
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adlog.llm.decontamination import GAP, MATCH, MISMATCH, decontaminate, find_leaks, smith_waterman
+from adlog.llm.decontamination import GAP, MATCH, MISMATCH, decontaminate, find_leaks, score_bounds, smith_waterman
 from adlog.llm.queries import benchmark_leaks
 from tests.llm.corpora import documents, edited, prose, with_clutter
 
@@ -20,12 +21,23 @@ def plain_alignment(a: list[int], b: list[int]) -> int:
     return max(map(max, table))
 
 
+def replaced(text: str, places) -> str:
+    return " ".join("other" if at in places else word for at, word in enumerate(text.split()))
+
+
 @given(*[st.lists(st.integers(0, 3), min_size=1, max_size=20)] * 2)
 def test_alignment_equals_the_textbook_recurrence(item, passage):
     points, first, last = smith_waterman(np.array(item), np.array(passage))
     assert points == plain_alignment(item, passage) == plain_alignment(item, passage[first : last + 1])
 
 
+@given(st.lists(st.tuples(*[st.lists(st.integers(0, 8), min_size=1, max_size=20)] * 2), min_size=1, max_size=5))
+@settings(deadline=None)
+def test_no_alignment_exceeds_its_bound(pairs):
+    sides = (pa.array([[word << 40 for word in words] for words in side]) for side in zip(*pairs))
+    assert (score_bounds(*sides) >= [plain_alignment(*pair) for pair in pairs]).all()
+
+
 def test_verbatim_edited_and_partial_copies_are_found(spark):
     item = prose(40, 1)
     parts = item.split()
@@ -53,6 +65,15 @@ def test_an_item_is_found_when_most_documents_hold_it(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 200, 4))
 
 
+def test_edited_and_partial_copies_are_found_in_hundreds_of_documents(spark):
+    short, long = prose(17, 1), prose(60, 2)
+    copy, excerpt = replaced(short, (3, 7, 11, 15)), " ".join(long.split()[20:33])
+    texts = [copy] * 300 + [f"{prose(20, seed)} {excerpt} {prose(20, seed + 300)}" for seed in range(100, 400)]
+    texts += [f"{prose(20, seed)} {' '.join(long.split()[:4])}" for seed in range(700, 900)]
+    found = find_leaks(documents(spark, enumerate(texts)), spark.createDataFrame([(0, short), (1, long)], ITEMS))
+    assert sorted(row[:2] for row in found.collect()) == [(at, at // 300) for at in range(600)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     item, clean = prose(20, 1), prose(20, 2)
     rows = [(1, item), (1, item), (1, clean), (None, item), (None, clean), (2, None), (3, ""), (4, "two words")]

@@ -38,6 +38,7 @@ class LeakRules:
     """What is looked for, and what counts as a leak.
 
     A seed is any ``seed_words`` words in a row of an item. What is found in a document does not depend on the others.
+    One intact seed is enough for a copy to be aligned; a copy that has none is not looked for.
 
     An alignment is a leak if it scores as much as a verbatim copy of ``min_share`` of the item. That is never more
     than ``enough_words`` words, and never less than ``min_words`` or the whole item.
@@ -161,17 +162,20 @@ def _probe(batches: Iterator[pa.RecordBatch], bloom, seed_words: int) -> Iterato
 
 
 def _passages(hits: DataFrame, seeds: DataFrame, rules: LeakRules) -> DataFrame:
-    """Per document, the ranges of words where two seeds agree roughly on an item's place, with room for insertions."""
+    """Per document, ranges of words that hold the best alignment through each hit.
+
+    They reach as far as the rest of the item and all the insertions that its matches could pay for. Hits that agree
+    roughly on an item's place share a range, so no range is more than a few times as long as its item.
+    """
+    reach = 1 + MATCH // -GAP
     places = summarize(
         hits.join(seeds, "seed"),
-        [*DOCUMENT, "item", "length", "floor((at - first_place) / length) AS band"],
-        "count(*) AS agreeing",
-        "greatest(min(at - last_place) - length DIV 2, 0) AS first",
-        "max(at - first_place) + length + length DIV 2 AS stop",
+        [*DOCUMENT, "item", "floor((at - first_place) / length) AS band"],
+        f"greatest(min(at - {reach} * last_place), 0) AS first",
+        f"max(at + {reach} * (length - first_place - {rules.seed_words})) + {rules.seed_words} AS stop",
     )
-    agreed = places.where(f"agreeing > 1 OR length <= {rules.min_words}")
     return summarize(
-        agreed, DOCUMENT, "collect_list(struct(item, int(first + 1) AS from, int(stop - first) AS size)) AS ranges"
+        places, DOCUMENT, "collect_list(struct(item, int(first + 1) AS from, int(stop - first) AS size)) AS ranges"
     )
 
 

@@ -74,6 +74,18 @@ def test_edited_and_partial_copies_are_found_in_hundreds_of_documents(spark):
     assert sorted(row[:2] for row in found.collect()) == [(at, at // 300) for at in range(600)]
 
 
+def test_one_intact_seed_is_enough_wherever_the_copy_stands(spark):
+    parts = [f"w{at}" for at in range(40)]
+    item = " ".join(parts)
+    one_seed = replaced(item, range(3, 40, 3))
+    two_shifted_seeds = replaced(item, range(3, 37, 3)).replace("w20", "put w20")
+    stretched = " ".join([*parts[:3], *(f"put {word}" for word in parts[3:])])
+    texts = [f"{prose(lead, lead)} {copy}" for copy in (one_seed, two_shifted_seeds, stretched) for lead in range(41)]
+    found = find_leaks(documents(spark, enumerate(texts)), spark.createDataFrame([(1, item)], ITEMS))
+    expected = {at: plain_alignment(parts, text.split()) / (MATCH * 40) for at, text in enumerate(texts)}
+    assert {row.doc_id: row.score for row in found.collect()} == expected
+
+
 def test_odd_rows_and_clashing_columns(spark):
     item, clean = prose(20, 1), prose(20, 2)
     rows = [(1, item), (1, item), (1, clean), (None, item), (None, clean), (2, None), (3, ""), (4, "two words")]

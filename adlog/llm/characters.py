@@ -34,6 +34,14 @@ def find_words(texts: pa.BinaryArray) -> Words:
     return Words(SpanHasher(letters), starts, ends, np.searchsorted(starts, text_starts), text_starts)
 
 
+def word_bytes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the words in UTF-8 text, in bytes. An invalid byte is part of no word."""
+    points = np.frombuffer(data.decode(errors="surrogateescape").encode("utf-32-le", "replace"), "<u4")
+    offsets = offsets_of(np.uint8(1) + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000))
+    starts, ends = true_runs(folded(points, "LMN") > 0)
+    return offsets[starts], offsets[ends]
+
+
 def given_words(words: list[str], offsets: np.ndarray) -> Words:
     """Texts that are already cut into words, hashed as ``find_words`` would hash them."""
     points, starts = code_points(words)

@@ -7,6 +7,8 @@ with all their occurrences. Hashes only decide what meets; repeats are establish
 
 A bucket that is too large for one task is scanned in parts. The first copy of each window in a part is then indexed
 again with longer anchors, which tell more windows apart, so that repeats between parts are found as well.
+
+Repeats of many words in fewer bytes than a window are found apart from that, by counting such runs of words.
 """
 
 import re
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlog.llm.arrays import chunks, offsets_of
+from adlog.llm.characters import word_bytes
 from adlog.llm.frames import (
     DOCUMENT,
     TEXT_BYTES,
@@ -51,6 +54,7 @@ ANCHOR = pa.schema([(name, pa.int64()) for name in (*PIECE, "key", "start", "bef
 FINDING = pa.schema(
     [*((name, pa.int64()) for name in (*DOCUMENT, "start", "end", "repeat_id")), ("bytes", pa.binary())]
 )
+WORD_RUN = pa.schema([*((name, pa.int64()) for name in (*DOCUMENT, "start", "end")), ("bytes", pa.binary())])
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 CUT = pa.struct([("text", pa.string()), ("bytes", pa.binary()), ("spans", SPANS)])
 
@@ -67,9 +71,12 @@ Repeat = tuple[int, int, list[int]]
 Report = Callable[[list[Context], list[Repeat], int], Iterator[tuple]]
 
 
-def remove_repeats(documents: DataFrame, min_length: int = 400, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_length: int = 400, bucket_rows: int = BUCKET_ROWS, min_words: int | None = None
+) -> DataFrame:
     """Remove every byte that lies in a string of ``min_length`` UTF-8 bytes which also starts anywhere else.
 
+    With ``min_words``, a shorter string counts too if it is that many whole words: runs of letters, marks and digits.
     All occurrences go, also overlapping ones and those within one document. Every row is returned, with:
 
     - ``removed_spans``: the maximal removed runs, as byte offsets ``start`` and ``end`` in the input;
@@ -80,7 +87,11 @@ def remove_repeats(documents: DataFrame, min_length: int = 400, bucket_rows: int
     shorter than ``min_length`` it loses nothing. Long texts are searched in overlapping pieces. Each row is a
     document, whether its ``doc_id`` is null or repeated, so two equal rows remove each other. No rows give no rows.
     """
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1")
     found = _search(documents, min_length, bucket_rows, _covered_stretches)
+    if min_words:
+        found = found.drop("repeat_id").unionByName(_short_repeats(documents, min_words, min_length))
     joined, name = attach(documents, summarize(found, DOCUMENT, "collect_set(struct(start, end)) AS spans"))
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -146,6 +157,36 @@ def _search(documents: DataFrame, window: int, bucket_rows: int, report: Report)
                 return stored(stack(passes).where("bytes IS NULL").drop("bytes"), "repeats")
 
 
+def _short_repeats(documents: DataFrame, words: int, window: int) -> DataFrame:
+    """The runs of so many words that occur twice and are too short to hold a window."""
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{VERSION} AS version", f"{TEXT_BYTES} AS bytes")
+    runs = texts.mapInArrow(partial(_short_runs, words=words, window=window), spark_schema(WORD_RUN))
+    runs = runs.withColumn("key", F.xxhash64("bytes"))
+    with Stages(documents.sparkSession) as stages:
+        # Hashes are counted first, so that the bytes of most runs are never shuffled.
+        for column in ("key", "bytes"):
+            runs = stages.stage(runs, "runs")
+            recurring = summarize(runs, [column], "count(*) AS occurrences").where("occurrences > 1")
+            runs = join_lookup(runs, stages.stage(recurring, "recurring"), [column], "left_semi")
+        return stored(runs.select(*DOCUMENT, "start", "end"), "repeats")
+
+
+def _short_runs(batches: Iterator[pa.RecordBatch], words: int, window: int) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "bytes"):
+        texts = chunk["bytes"].to_pylist()
+        data, offsets = b"\n".join(texts), offsets_of([len(text) + 1 for text in texts])
+        starts, ends = word_bytes(data)
+        ends = ends[words - 1 :]
+        starts = starts[: len(ends)]
+        owner = np.searchsorted(offsets, starts, "right") - 1
+        short = np.flatnonzero((ends - starts < window) & (ends < offsets[owner + 1]))
+        for at in range(0, len(short), ROWS_PER_BATCH):
+            text, start, end = (column[short[at : at + ROWS_PER_BATCH]] for column in (owner, starts, ends))
+            runs = [data[first:stop] for first, stop in zip(start.tolist(), end.tolist())]
+            places = start - offsets[text], end - offsets[text]
+            yield pa.record_batch([*chunk.select(DOCUMENT).take(text).columns, *places, runs], WORD_RUN)
+
+
 def _pieces(documents: DataFrame, window: int) -> DataFrame:
     """Texts in pieces of bounded size, which overlap so that each window lies in exactly one."""
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{VERSION} AS version", f"{TEXT_BYTES} AS bytes")

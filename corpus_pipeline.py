@@ -18,6 +18,8 @@ from adlog.llm.queries import toxicity_model
 
 # Fifty words of four letters. It is well above a line of boilerplate.
 PASSAGE_BYTES = 250
+# Over fifty words are a passage however short they are.
+PASSAGE_WORDS = 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut every passage that occurs twice, and update ``n_chars``. A document of which that leaves nothing goes."""
     row = f"row_{uuid4().hex}"
     others = F.struct("*").withField("text", F.lit(None).cast("string")).alias(row)
-    cut = repeats.remove_repeats(docs.select(others, "doc_id", "text"), PASSAGE_BYTES)
+    cut = repeats.remove_repeats(docs.select(others, "doc_id", "text"), PASSAGE_BYTES, min_words=PASSAGE_WORDS)
     changed = F.size("removed_spans") > 0
     updated = F.col(row).withField("text", F.col("text"))
     if "n_chars" in docs.columns:

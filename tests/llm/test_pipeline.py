@@ -44,6 +44,15 @@ def test_every_stage_takes_effect_and_clean_documents_stay_as_they_are(spark, co
     assert {row.doc_id: row for row in result.collect()} == {row.doc_id: row for row in expected.collect()}
 
 
+def test_a_repeat_of_over_fifty_words_is_cut_however_short_they_are(spark, corpus):
+    over, fifty = (" ".join((letters * 8)[:count]) for letters, count in (("abcdéfg", 51), ("hijklmn", 50)))
+    alone = " ".join(map(str, range(70)))
+    texts = {1: f"één.{over}", 2: f"{over}!two", 3: "three" + " an" * 60, 4: over}
+    staying = {5: f"five {fifty}", 6: f"{fifty} six", 7: alone, 8: None}
+    cut = corpus_pipeline.cut_repeated_passages(spark, table(spark, texts | staying), corpus)
+    assert {row.doc_id: row.text for row in cut.collect()} == {1: "één.", 2: "!two", 3: "three "} | staying
+
+
 def test_no_documents_pass_through_with_their_columns(spark, corpus):
     nothing = table(spark, {})
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -57,8 +57,10 @@ def find_similar_vectors(
 
     Vectors of the same label and length are linked if the search finds them and their cosine, in double precision,
     is at least ``min_cosine``. ``component_id`` is the smallest id that links lead to, and only that vector is
-    ``kept``. If the audit finds less than ``min_recall`` of the true links, the index is rebuilt with twice the
-    ``overlap``; if that does not help either, the job fails.
+    ``kept``. The audit must find ``min_recall`` of the true links, both in total, which is ``audited_recall``, and on
+    average over the nodes that have any, where a large group weighs far less. Otherwise the index is rebuilt with
+    twice the ``overlap``; if that does not help either, the job fails. ``audited_recall`` is null if no audited node
+    has a true link.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero, or has a null or
     non-finite component. Without an id it has no component and is kept. Rows that repeat an id are one vector, the
@@ -77,17 +79,20 @@ def find_similar_vectors(
             graph = stages.stage(_graph(_shards(nodes, overlap << attempt, shard_nodes, stages), min_cosine), "graph")
             outcomes = _search(graph, min_cosine, shard_nodes, stages)
             found = summarize(outcomes.where("n_links IS NOT NULL"), ["node"], "sum(n_links) AS found")
-            recall = _audit(nodes, found, min_cosine)
-            if recall >= min_recall:
+            recall, node_recall = _audit(nodes, found, min_cosine)
+            if recall is None or min(recall, node_recall) >= min_recall:
                 break
         else:
-            raise RuntimeError(f"the search found only {recall:.0%} of the audited links; use larger shards")
+            raise RuntimeError(
+                f"the search found {recall:.0%} of the audited links, {node_recall:.0%} per node; use larger shards"
+            )
 
         counted = nodes.join(found, "node").selectExpr("space", "digest", "node", "found + copies - 1 AS n_links")
         members = usable.drop("vector").join(counted, ["space", "digest"])
         links = members.selectExpr("vec_id AS a", "node AS b").union(outcomes.select("node", "partner"))
         rows = ids.join(members, "vec_id", "left").selectExpr("vec_id", "coalesce(n_links, 0) AS n_links")
-        return stored(with_components(rows, "vec_id", links).withColumn("audited_recall", F.lit(recall)), "similar")
+        grouped = with_components(rows, "vec_id", links)
+        return stored(grouped.withColumn("audited_recall", F.lit(recall).cast("double")), "similar")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -248,23 +253,24 @@ def _onward(shard: pa.Table, askers: np.ndarray, query: np.ndarray, point: np.nd
     return pa.table({"node": askers[asker], "shard": shards[target], "entry": entries[chosen[asker, target]]})
 
 
-def _audit(nodes: DataFrame, found: DataFrame, min_cosine: float) -> float:
-    """The share of the true links of a sample of nodes that the search found."""
+def _audit(nodes: DataFrame, found: DataFrame, min_cosine: float) -> tuple[float | None, float | None]:
+    """The share of a sample's true links that the search found, in total and per node. None if it has no links."""
     sample = nodes.orderBy(F.xxhash64("node")).limit(AUDIT_NODES)
     probes = found.join(F.broadcast(sample), "node").select("space", "node", "vector", "found").toArrow()
     exact = partial(_true_links, probes=nodes.sparkSession.sparkContext.broadcast(probes), min_cosine=min_cosine)
-    true_links = nodes.drop("digest").mapInArrow(exact, "links BIGINT").selectExpr("sum(links)").first()[0]
-    return pc.sum(probes["found"]).as_py() / true_links if true_links else 1.0
+    counts = nodes.drop("digest").mapInArrow(exact, "node BIGINT, found BIGINT, links BIGINT")
+    linked = summarize(counts, ["node", "found"], "sum(links) AS links")
+    return tuple(linked.selectExpr("sum(found) / sum(links)", "avg(found / links)").first())
 
 
 def _true_links(batches: Iterator[pa.RecordBatch], probes, min_cosine: float) -> Iterator[pa.RecordBatch]:
-    links = 0
+    spaces, links = probes.value["space"].to_numpy(), np.zeros(len(probes.value), np.int64)
     for batch in batches:
-        for space in np.intersect1d(batch["space"], probes.value["space"]).tolist():
+        for space in np.intersect1d(batch["space"], spaces).tolist():
             own, asking = (rows.filter(pc.equal(rows["space"], space)) for rows in (batch, probes.value))
             for start in range(0, len(own), SHARD_NODES):
                 block = own.slice(start, SHARD_NODES)
                 others = asking["node"].to_numpy()[:, None] != block["node"].to_numpy()
                 in_range = (_points(asking) @ _points(block).T >= min_cosine) & others
-                links += int(in_range.sum(0) @ block["copies"].to_numpy())
-    yield pa.record_batch({"links": [links]})
+                links[spaces == space] += in_range @ block["copies"].to_numpy()
+    yield from probes.value.select(["node", "found"]).append_column("links", [links]).filter(links > 0).to_batches()

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from adlog.llm import similar_vectors
 from adlog.llm.queries import similar_embeddings
 from adlog.llm.similar_vectors import find_similar_vectors
 from adlog.llm.vector_graphs import DEGREE, Graph, build_graph, unit
@@ -43,6 +44,26 @@ def test_recall_against_all_pairs_with_many_shards_and_a_dominant_group(spark):
     assert abs(found.audited_recall[0] - found.n_links.sum() / links.sum()) < 0.02
 
 
+def test_a_dominant_group_does_not_hide_missed_small_groups_from_the_audit(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    centres = unit(random.normal(size=(41, 32)))
+    points = centres.repeat([100] + [2] * 40, 0) + random.normal(0, 0.01, (180, 32))
+    rows = spark.createDataFrame([(at, point, 0) for at, point in enumerate(points.tolist())], VECTORS)
+    search, losses = similar_vectors._search, iter(["node >= 100", "false"])
+
+    def search_that_first_misses_the_pairs(*arguments):
+        return search(*arguments).selectExpr("* EXCEPT (n_links)", f"if({next(losses)}, 0, n_links) AS n_links")
+
+    monkeypatch.setattr(similar_vectors, "_search", search_that_first_misses_the_pairs)
+    found = find_similar_vectors(rows).orderBy("vec_id").collect()
+    assert [row.n_links for row in found] == [99] * 100 + [1] * 80
+
+
+def test_an_audit_without_true_links_reports_no_recall(spark):
+    found = find_similar_vectors(spark.createDataFrame([(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0)], VECTORS))
+    assert [row.audited_recall for row in found.collect()] == [None, None]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     def at(cosine: float) -> list[float]:
         return [cosine, math.sqrt(1 - cosine**2)]

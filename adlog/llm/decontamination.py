@@ -14,7 +14,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from adlog.llm.arrays import SpanHasher, as_lists, chunks, from_lists, lookup, offsets_of, owners, ranges
+from adlog.llm.arrays import (
+    CHUNK_BYTES,
+    ROW_OVERHEAD,
+    SpanHasher,
+    as_lists,
+    chunks,
+    from_lists,
+    lookup,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+)
 from adlog.llm.characters import Words, find_words
 from adlog.llm.frames import DOCUMENT, TEXT_BYTES, VERSION, Stages, fetch, spark_schema, stored, with_computed, without
 from adlog.operators.aggregates import summarize
@@ -29,8 +41,8 @@ FILTER_PROBES = (40, 46, 52, 58)
 NUMBERS = pa.list_(pa.int64())
 ITEM = pa.schema([("item_words", NUMBERS), ("seeds", NUMBERS)])
 HIT = pa.schema([(name, pa.int64()) for name in (*DOCUMENT, "at", "seed")])
-WORDS = pa.schema([("words", NUMBERS), ("starts", NUMBERS), ("ends", NUMBERS)])
-ALIGNMENT = pa.schema([(name, pa.int32()) for name in ("points", "first_word", "last_word")])
+ALIGNMENT = pa.struct([(name, pa.int64()) for name in ("passage", "points", "start", "end")])
+ALIGNMENTS = pa.schema([("alignments", pa.list_(ALIGNMENT))])
 
 
 @dataclass(frozen=True)
@@ -118,8 +130,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
         )
         seeds = stages.stage(seeds, "seeds")
         hits = stages.stage(_hits(texts, seeds, rules.seed_words), "hits")
-        wanted = stages.stage(_passages(hits, seeds, rules), "passages")
-        return stored(_aligned(fetch(texts, wanted), items, rules), "leaks")
+        wanted = stages.stage(_passages(hits, seeds, items, rules), "passages")
+        return stored(_aligned(fetch(texts, wanted)), "leaks")
 
 
 def _ngrams(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,8 +173,8 @@ def _probe(batches: Iterator[pa.RecordBatch], bloom, seed_words: int) -> Iterato
         )
 
 
-def _passages(hits: DataFrame, seeds: DataFrame, rules: LeakRules) -> DataFrame:
-    """Per document, ranges of words that hold the best alignment through each hit.
+def _passages(hits: DataFrame, seeds: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Per document, ranges of words that hold the best alignment through each hit, each with its item.
 
     They reach as far as the rest of the item and all the insertions that its matches could pay for. Hits that agree
     roughly on an item's place share a range, so no range is more than a few times as long as its item.
@@ -174,35 +186,39 @@ def _passages(hits: DataFrame, seeds: DataFrame, rules: LeakRules) -> DataFrame:
         f"greatest(min(at - {reach} * last_place), 0) AS first",
         f"max(at + {reach} * (length - first_place - {rules.seed_words})) + {rules.seed_words} AS stop",
     )
-    return summarize(
-        places, DOCUMENT, "collect_list(struct(item, int(first + 1) AS from, int(stop - first) AS size)) AS ranges"
-    )
-
-
-def _aligned(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
-    def read_words(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for words in (find_words(part["bytes"]) for part in parts):
-            columns = words.hashes().view(np.int64), *words.places()
-            yield {name: as_lists(column, words.offsets) for name, column in zip(WORDS.names, columns)}
-
-    def align(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for part in parts:
-            sides = part["item_words"], part["words"]
-            alignments = np.zeros((len(ALIGNMENT), len(part)), np.int32)
-            for at in np.flatnonzero(score_bounds(*sides) >= part["needed"].to_numpy()).tolist():
-                alignments[:, at] = smith_waterman(*(side[at].values.to_numpy() for side in sides))
-            yield dict(zip(ALIGNMENT.names, alignments))
-
-    slices = ", ".join(f"slice({name}, r.from, r.size) AS {name}" for name in WORDS.names)
-    worded = with_computed(texts, ["bytes"], read_words, WORDS)
-    passages = worded.selectExpr(*DOCUMENT, f"inline(transform(ranges, r -> struct(r.item, {slices})))")
-
     length = "size(item_words)"
     needed = f"least(greatest({rules.min_share} * {length}, least({length}, {rules.min_words})), {rules.enough_words})"
     targets = items.selectExpr("item", "item_id", "item_words", f"double({MATCH} * {needed}) AS needed")
-    pairs = join_lookup(passages, targets, ["item"])
-    aligned = with_computed(pairs, ["words", "item_words", "needed"], align, ALIGNMENT)
-
-    leak = f"struct(points / ({MATCH} * {length}) AS score, starts[first_word] AS start, ends[last_word] AS end)"
-    leaks = summarize(aligned.where("points >= needed"), [*DOCUMENT, "item_id"], f"max({leak}) AS best")
-    return leaks.select(*DOCUMENT, "item_id", "best.*")
+    passage = "struct(item_id, item_words, needed, first, stop)"
+    return summarize(join_lookup(places, targets, ["item"]), DOCUMENT, f"collect_list({passage}) AS ranges")
+
+
+def _aligned(texts: DataFrame) -> DataFrame:
+    """One function reads the words and aligns them, as each function in a task takes a Python process of its own."""
+    inputs = ["bytes", *(f"ranges.{name} AS {name}" for name in ("item_words", "needed", "first", "stop"))]
+    aligned = with_computed(texts, inputs, partial(map, _align), ALIGNMENTS)
+    score = f"a.points / ({MATCH} * size(ranges[a.passage].item_words))"
+    leak = f"struct(ranges[a.passage].item_id AS item_id, struct({score} AS score, a.start, a.end) AS leak)"
+    leaks = aligned.selectExpr(*DOCUMENT, f"inline(transform(alignments, a -> {leak}))")
+    return summarize(leaks, [*DOCUMENT, "item_id"], "max(leak) AS best").select(*DOCUMENT, "item_id", "best.*")
+
+
+def _align(part: pa.RecordBatch) -> dict:
+    """Per text, the alignments that score enough, each with the number of its passage."""
+    words, items = find_words(part["bytes"]), part["item_words"].flatten()
+    hashes, (starts, ends) = words.hashes().view(np.int64), words.places()
+    needed, offsets = from_lists(part["needed"])
+    text = owners(offsets)
+    firsts, stops = (
+        np.minimum(words.offsets[text] + from_lists(part[name])[0], words.offsets[text + 1])
+        for name in ("first", "stop")
+    )
+    sizes, alignments = stops - firsts, [[] for _ in range(len(part))]
+    for low, high in portions(sizes + ROW_OVERHEAD, CHUNK_BYTES):
+        passages = as_lists(hashes[ranges(firsts[low:high], sizes[low:high])], offsets_of(sizes[low:high]))
+        for at in (low + np.flatnonzero(score_bounds(items[low:high], passages) >= needed[low:high])).tolist():
+            points, first, last = smith_waterman(items[at].values.to_numpy(), hashes[firsts[at] : stops[at]])
+            if points >= needed[at]:
+                found = at - offsets[text[at]], points, starts[firsts[at] + first], ends[firsts[at] + last]
+                alignments[text[at]].append(tuple(map(int, found)))
+    return {"alignments": alignments}

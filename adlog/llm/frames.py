@@ -101,6 +101,9 @@ def with_computed(
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for columns in compute(chunks(map(pa.RecordBatch.from_struct_array, batches), 0, chunk_bytes)):
             yield pa.record_batch(columns, schema).to_struct_array()
+        # The worker lives on for other jobs, and its allocators would keep what this task has freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     computed = F.arrow_udf(evaluate, spark_schema(schema))(F.struct(*map(F.expr, inputs)))
     # Behind a generator, the function is not evaluated a second time for a later filter on its result.

@@ -6,7 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adlog.llm.decontamination import GAP, MATCH, MISMATCH, decontaminate, find_leaks, score_bounds, smith_waterman
+from adlog.llm.frames import Stages
 from adlog.llm.queries import benchmark_leaks
+from tests.compare import physical_plan
 from tests.llm.corpora import documents, edited, prose, with_clutter
 
 ITEMS = "item_id BIGINT, text STRING"
@@ -109,3 +111,18 @@ def test_the_query_finds_just_the_items_that_the_sample_data_quotes(spark, mediu
     texts, items = plain("documents"), plain("benchmark")
     expected = {(doc_id, item_id) for doc_id in texts for item_id in items if items[item_id] in texts[doc_id]}
     assert expected and {row[:2] for row in benchmark_leaks(spark, medium).collect()} == expected
+
+
+def test_no_task_needs_a_second_python_process(spark, monkeypatch):
+    steps, stage = [], Stages.stage
+
+    def counting(self, rows, purpose):
+        steps.append(len(re.findall(r"^\(\d+\) \w*(?:EvalPython|InArrow)", physical_plan(rows), re.MULTILINE)))
+        return stage(self, rows, purpose)
+
+    monkeypatch.setattr(Stages, "stage", counting)
+    item = " ".join(f"w{at}" for at in range(20))
+    benchmark = spark.createDataFrame([(7, item)], "item_id BIGINT, text STRING")
+    leaks = find_leaks(documents(spark, [(1, "clean"), (2, f"ahead {item} behind")]), benchmark)
+    assert leaks.select("doc_id", "item_id", "score", "start", "end").collect() == [(2, 7, 1.0, 6, 6 + len(item))]
+    assert max(steps) == 1

@@ -1,8 +1,10 @@
 """The daily run: from delivered archives to an up-to-date warehouse."""
 
 import logging
+import math
 from collections.abc import Callable, Iterator
 from datetime import date, datetime, time
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +16,7 @@ from adlog.plans.publishing import publish
 from adlog.plans.retention import run_cleanup
 from adlog.sources.archives import new_deliveries, unpack
 from adlog.sources.landing import all_files, land_files, list_entries
-from adlog.sources.text_files import in_batches, unhandled
+from adlog.sources.text_files import unhandled
 from adlog.storage.folders import Folder
 from adlog.storage.scratch import Scratch, checkpoint
 from adlog.storage.warehouse import Warehouse
@@ -22,6 +24,7 @@ from adlog.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 ARCHIVES_PER_LOAD = 10_000
+MAX_LOADS = 4
 
 ROWS_STORED = "rows stored"
 FILES_RECORDED = "files recorded"
@@ -79,11 +82,23 @@ def load_landing(
 
 
 def new_archives(warehouse: Warehouse, entries: DataFrame) -> Iterator[DataFrame]:
-    """The entries that the ledger lacks, in name order. A long backlog comes in several portions, none left out."""
+    """The entries that the ledger lacks, in name order. A long backlog comes in several portions, none left out.
+
+    Each portion is compared with the ledger and the stored rows, so beyond ``MAX_LOADS`` portions they get larger
+    instead of more numerous. Only the first name of each reaches the driver.
+    """
     waiting = new_deliveries(entries.where(f"NOT is_folder AND {is_archive('file_name')}"), warehouse.ledger.read())
     waiting = checkpoint(waiting)
-    for names in in_batches(waiting, ARCHIVES_PER_LOAD):
-        yield waiting.where(waiting["file_name"].between(min(names), max(names)))
+    count, name = waiting.count(), waiting["file_name"]
+    size = max(ARCHIVES_PER_LOAD, math.ceil(count / MAX_LOADS))
+    if count > size:
+        numbered = waiting.select(name).orderBy(name).rdd.zipWithIndex()
+        firsts = [row.file_name for row, _ in numbered.filter(lambda each: each[1] % size == 0).collect()]
+        for first, following in pairwise(firsts):
+            yield waiting.where((name >= first) & (name < following))
+        yield waiting.where(name >= firsts[-1])
+    elif count:
+        yield waiting
 
 
 def extract_archives(warehouse: Warehouse, deliveries: DataFrame, run_time: datetime) -> None:

@@ -76,8 +76,12 @@ class TextFiles:
 
 
 def unhandled(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The files whose exact name is not in the ledger. New content under a known name is not new."""
-    return files.join(ledger.select("file_name"), "file_name", "left_anti")
+    """The files whose exact name is not in the ledger. New content under a known name is not new.
+
+    The ledger is shuffled, never broadcast. It grows with every load, and its names compress so well that Spark
+    would take it for small and pull all of it through the driver for each comparison.
+    """
+    return files.join(ledger.select("file_name").hint("shuffle_hash"), "file_name", "left_anti")
 
 
 def in_batches(entries: DataFrame, size: int = FILES_PER_READ) -> Iterator[dict[str, str]]:

@@ -131,8 +131,11 @@ class Table:
         self._add(self.manifest, self._arrange(rows), follows)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet, so that repeating the call adds nothing."""
-        self.append(rows.join(self.read().select(*key), list(key), "left_anti"))
+        """Append the rows whose key is not stored yet, so that repeating the call adds nothing.
+
+        The stored keys grow with every call, so they are shuffled instead of being broadcast through the driver.
+        """
+        self.append(rows.join(self.read().select(*key).hint("merge"), list(key), "left_anti"))
 
     def replace(self, rows: DataFrame, follows: int | None = None) -> None:
         """Make ``rows`` the whole content."""

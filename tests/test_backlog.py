@@ -42,3 +42,17 @@ def test_the_ledger_is_not_broadcast(spark, warehouse, choose):
     new = choose(entries(spark, NAMES), warehouse.ledger.read())
     assert sorted(row.file_name for row in new.collect()) == NAMES[1:]
     assert "Broadcast" not in physical_plan(new)
+
+
+def test_recording_names_again_adds_nothing_and_broadcasts_nothing(spark, warehouse, monkeypatch):
+    plans, append = [], warehouse.ledger.append
+
+    def watched(rows) -> None:
+        plans.append(physical_plan(rows))
+        append(rows)
+
+    monkeypatch.setattr(warehouse.ledger, "append", watched)
+    for _ in range(2):
+        record_handled(warehouse, entries(spark, NAMES), RUN_TIME)
+    assert names_of(warehouse.ledger.read()) == NAMES
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)

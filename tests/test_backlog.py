@@ -56,3 +56,10 @@ def test_recording_names_again_adds_nothing_and_broadcasts_nothing(spark, wareho
         record_handled(warehouse, entries(spark, NAMES), RUN_TIME)
     assert names_of(warehouse.ledger.read()) == NAMES
     assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_a_later_run_portions_only_what_is_still_waiting(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(daily, "ARCHIVES_PER_LOAD", 2)
+    record_handled(warehouse, entries(spark, NAMES[::2]), RUN_TIME)
+    portions = list(map(names_of, daily.new_archives(warehouse, entries(spark, NAMES))))
+    assert len(portions) == 4 and list(chain(*portions)) == NAMES[1::2]

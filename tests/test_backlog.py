@@ -63,3 +63,12 @@ def test_a_later_run_portions_only_what_is_still_waiting(spark, warehouse, monke
     record_handled(warehouse, entries(spark, NAMES[::2]), RUN_TIME)
     portions = list(map(names_of, daily.new_archives(warehouse, entries(spark, NAMES))))
     assert len(portions) == 4 and list(chain(*portions)) == NAMES[1::2]
+
+
+def test_a_trigger_that_records_each_portion_leaves_nothing_for_the_next(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(daily, "ARCHIVES_PER_LOAD", 2)
+    before = warehouse.ledger.version
+    for portion in daily.new_archives(warehouse, entries(spark, NAMES)):
+        record_handled(warehouse, portion, RUN_TIME)
+    assert warehouse.ledger.version == before + 4
+    assert list(daily.new_archives(warehouse, entries(spark, NAMES))) == []

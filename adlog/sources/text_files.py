@@ -36,13 +36,18 @@ class TextFiles:
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Self:
-        """Index a table of lines. A file's header is its lowest-numbered line."""
+        """Index a table of lines. A file's header is its lowest-numbered line.
+
+        Spark sorts the input of an aggregate over text, so the headers are first picked out by their numbers alone.
+        """
+        counts = summarize(lines, ["file_name"], "min(line_no) AS line_no", "count(*) - 1 AS records")
+        place = "struct(file_name, line_no) AS place"
         index = summarize(
-            lines,
+            join_lookup(lines.selectExpr("*", place), counts.selectExpr(place, "records"), ["place"]),
             ["file_name"],
             "min(line_no) AS header_line_no",
             f"{header_text('min_by(line, line_no)')} AS header",
-            "count(*) - 1 AS records",
+            "min(records) AS records",
         )
         return cls(index, lines)
 

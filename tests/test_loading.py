@@ -8,11 +8,11 @@ from adlog.feeds import CONVERSION, FEED_NAMES, MATCH, STANDARD
 from adlog.plans import loading
 from adlog.plans.loading import load_and_record, load_files, load_folder, refresh_current_lookups
 from adlog.sources.landing import land_lines
-from adlog.sources.text_files import read_folder
+from adlog.sources.text_files import LINES_SCHEMA, TextFiles, read_folder
 from adlog.storage.scratch import Scratch
 from adlog.storage.warehouse import Warehouse
 from adlog.trials.loads import standard_load, table_sizes
-from tests.compare import assert_same_rows, connect, expected_rows, files_under, rows_of
+from tests.compare import assert_same_rows, connect, expected_rows, files_under, physical_plan, rows_of
 from tests.snapshots import as_lines, csv_text
 
 
@@ -117,3 +117,11 @@ def test_rejected_and_skipped_lookup_files_are_recorded(spark, awkward):
     set_aside = warehouse.lookups.rejected.read().select("file_name", "first_bad_line").distinct()
     assert_same_rows(set_aside, [(row[0], row[4]) for row in statuses if row[1] == "rejected"])
     assert_same_rows(warehouse.ledger.added_since(1), [(row[0], RUN_TIME) for row in statuses if row[1] != "handled"])
+
+
+def test_only_headers_are_sorted_to_index_lines(spark):
+    rows = [("a", 9, "x"), ("a", 3, "z\r"), ("a", 3, "z\r"), ("a", None, "y"), (None, 1, "h"), ("b", None, "y")]
+    index = TextFiles.from_lines(spark.createDataFrame(rows, LINES_SCHEMA)).index
+    tree = physical_plan(index).partition("\n\n")[0]
+    assert tree.rindex("Sort") < tree.find("BroadcastHashJoin")
+    assert sorted(map(tuple, index.collect()), key=repr) == [("a", 3, "z", 3), ("b", None, None, 0), (None, 1, "h", 0)]

@@ -22,7 +22,10 @@ def key_columns(key: Sequence[str]) -> tuple[list[str], list[str]]:
 
 
 def new_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key that ``stored`` lacks. Both steps share one shuffle of ``rows``."""
+    """The first row of each key that ``stored`` lacks. Both steps share one shuffle of ``rows``.
+
+    The stored keys grow with the table, so they are shuffled and never broadcast.
+    """
     names, projections = key_columns(key)
     firsts = keep_first(rows.selectExpr("*", *projections), names, order)
-    return firsts.join(stored.selectExpr(*projections), names, "left_anti").drop(*names)
+    return firsts.join(stored.selectExpr(*projections).hint("merge"), names, "left_anti").drop(*names)

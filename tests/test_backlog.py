@@ -5,6 +5,7 @@ from itertools import chain
 import pytest
 
 from adlog.defaults import RUN_TIME
+from adlog.operators.dedup import new_rows
 from adlog.plans import daily
 from adlog.plans.loading import record_handled
 from adlog.sources import archives, text_files
@@ -72,3 +73,10 @@ def test_a_trigger_that_records_each_portion_leaves_nothing_for_the_next(spark,
         record_handled(warehouse, portion, RUN_TIME)
     assert warehouse.ledger.version == before + 4
     assert list(daily.new_archives(warehouse, entries(spark, NAMES))) == []
+
+
+def test_the_keys_of_stored_rows_are_not_broadcast(spark):
+    arriving = spark.range(20).selectExpr("id % 10 AS id", "id AS line_no")
+    fresh = new_rows(arriving, spark.range(7), ["id"], ["line_no"])
+    assert rows_of(fresh) == [(7, 7), (8, 8), (9, 9)]
+    assert "Broadcast" not in physical_plan(fresh)

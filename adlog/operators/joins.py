@@ -19,6 +19,9 @@ MAX_SALTED_KEYS = 100_000
 # The Bloom filter has at most this many 64-bit words, and stays selective up to about 16 keys per word.
 FILTER_WORDS = 1 << 21
 FILTER_CAPACITY = 16 * FILTER_WORDS
+# A filter that is fitted to its keys lets under 1% of the other rows pass.
+FITTED_KEYS_PER_WORD = 4
+MIN_FITTED_WORDS = 1 << 14
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,15 +37,19 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return rows.join(F.broadcast(lookup), list(key), how)
 
 
-def possibly_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+def possibly_among(rows: DataFrame, others: DataFrame, key: Sequence[str], count: int = FILTER_CAPACITY) -> DataFrame:
     """All ``rows`` whose key occurs in ``others``, and by chance some more; ``rows`` are not shuffled.
 
     It goes in front of an exact step and never changes that step's result. The keys of ``others`` are folded
     into a Bloom filter of bounded size, which simply lets more rows pass when it gets crowded. The key's SQL
     expressions must have the same types on both sides.
+
+    ``count`` is about how many ``others`` there are. It keeps the broadcast small, as a filter with far more words
+    than it needs holds a row for every key.
     """
+    size = min(max(count // FITTED_KEYS_PER_WORD, MIN_FITTED_WORDS), FILTER_WORDS)
     hashed = f"xxhash64({', '.join(key)}) AS key_hash"
-    word = f"key_hash & {FILTER_WORDS - 1} AS filter_word"
+    word = f"pmod(key_hash, {size}) AS filter_word"
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {shift}) & 63))" for shift in (40, 46, 52))
     words = summarize(others.selectExpr(hashed), [word], f"bit_or({bits}) AS filter_bits")
     probed = rows.selectExpr("*", hashed).selectExpr("*", word).join(F.broadcast(words), "filter_word")

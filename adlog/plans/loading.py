@@ -130,13 +130,16 @@ def possible_repeats(table: Table, feed: Feed, events: DataFrame, sizes: pa.Tabl
     """
     key = [part for part in feed.key if part != "adv_table"]
     if sizes is None:
-        return possibly_among(table.read(), events, key)
+        return possibly_among(table.read(), events, key, events.count())
 
     days = sizes.group_by("event_day").aggregate([("size", "sum")]).sort_by("size_sum")
-    thick = days.filter(np.cumsum(days["size_sum"]) > FILTER_CAPACITY)["event_day"].to_pylist()
+    totals = np.cumsum(days["size_sum"])
+    thick = days.filter(totals > FILTER_CAPACITY)["event_day"].to_pylist()
     stored, is_thick = table.read_partitions(sizes), on_listed_days(feed.time_column, thick, day="event_day")
     late = events.where(f"NOT ({on_listed_days(feed.time_column, thick)})")
-    return possibly_among(stored.where(~F.col("event_day").isin(thick)), late, key).unionByName(stored.where(is_thick))
+    late_count = int(totals[totals <= FILTER_CAPACITY].max(initial=0))
+    thin = possibly_among(stored.where(~F.col("event_day").isin(thick)), late, key, late_count)
+    return thin.unionByName(stored.where(is_thick))
 
 
 def _new_files(files: TextFiles, feed: str, handled: DataFrame) -> TextFiles | None:

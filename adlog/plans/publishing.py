@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlog.feeds import CONVERSION, RICH, STANDARD
 from adlog.functions.text import identifier, literal
 from adlog.operators.aggregates import stack, summarize
-from adlog.session import side_by_side
+from adlog.session import compact_listing, side_by_side
 from adlog.storage.events import DayTable, EventTable
 from adlog.storage.folders import Folder
 from adlog.storage.lookups import LookupTable
@@ -54,6 +54,9 @@ def publish(warehouse: Warehouse, remember: bool = True) -> list[Published]:
     The list of advertiser tables is stored unless ``remember`` is off, so that only new rows are searched for more.
     """
     spark, catalog = warehouse.spark, _Catalog(warehouse)
+    # The day folders are listed before any view is made, because a view would keep the listing's setting.
+    with compact_listing(spark):
+        side_by_side(spark, [partial(catalog.list_files, table) for table in (warehouse.standard, warehouse.rich)])
     jobs = [partial(each, catalog, warehouse) for each in (_publish_facts, _publish_lookups)]
     published = side_by_side(spark, [*jobs, partial(_publish_events, catalog, warehouse, remember)])
     catalog.drop_unused_files()
@@ -120,6 +123,10 @@ class _Catalog:
         rows = " UNION ALL ".join(parts) or no_rows(f"{table.schema}, batch STRING")
         return f"(SELECT * FROM ({rows}) WHERE {table.live_condition if by_day else 'true'})"
 
+    def list_files(self, table: Table) -> None:
+        """Register the table's files and have the session cache their list. No row is read."""
+        self._spark.sql(f"SELECT * FROM {self.rows_of(table)}")
+
     def drop_unused_files(self) -> None:
         """Forget the external tables of earlier publications. Their files are not touched."""
         for name in self.existing - self._in_use:

@@ -8,7 +8,7 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 from pyspark.sql import DataFrame, SparkSession
 
 from adlog.llm import bpe, chats, decontamination, languages, near_duplicates, repeats, sharding, token_files, toxicity
-from adlog.llm.frames import TEXT_BYTES, read_documents, read_table
+from adlog.llm.frames import TEXT_BYTES, VERSION, read_documents, read_table
 from adlog.llm.similar_vectors import find_similar_vectors
 from adlog.storage.scratch import new_folder
 
@@ -20,16 +20,27 @@ END_OF_DOCUMENT = 1
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are removed."""
-    cleaned = repeats.remove_repeats(read_documents(spark, folder).select("doc_id", "text"), min_length=400)
+    """What each document loses when all repeated strings of 400 bytes are removed.
+
+    Passages of over 50 words are often shorter, and then stay. ``has_repeated_passage`` marks every document that
+    holds 51 words or 250 bytes which also occur elsewhere, whether or not it loses them.
+    """
+    key = f"struct(bigint(doc_id) AS doc_id, {VERSION} AS version) AS document"
+    documents = read_documents(spark, folder).selectExpr("doc_id", "text", key)
+    marked = repeats.documents_with_repeats(documents, repeats.PASSAGE_BYTES, min_words=repeats.PASSAGE_WORDS)
+    cleaned = repeats.remove_repeats(documents, min_length=400)
     removed = "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)"
-    return cleaned.selectExpr(
+    digests = cleaned.selectExpr(
+        "document",
         "doc_id",
         f"length(kept_bytes) + {removed} AS n_bytes",
         f"{removed} AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
     )
+    marks = marked.selectExpr("struct(doc_id, version) AS document", "true AS mark").hint("merge")
+    joined = digests.join(marks, "document", "left")
+    return joined.selectExpr("* EXCEPT (document, mark)", "mark IS NOT NULL AS has_repeated_passage")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,11 @@ PIECE_BYTES = 1 << 18
 BUCKET_ROWS = 2_000
 ROWS_PER_BATCH = 10_000
 
+# Fifty words of four letters. It is well above a line of boilerplate.
+PASSAGE_BYTES = 250
+# Over fifty words are a passage however short they are.
+PASSAGE_WORDS = 51
+
 # The length of an anchor as a share of the window: in the first pass, and for what crowded buckets pass on.
 ANCHOR_SHARES = (0.25, 0.875)
 
@@ -87,11 +92,7 @@ def remove_repeats(
     shorter than ``min_length`` it loses nothing. Long texts are searched in overlapping pieces. Each row is a
     document, whether its ``doc_id`` is null or repeated, so two equal rows remove each other. No rows give no rows.
     """
-    if min_words is not None and min_words < 1:
-        raise ValueError("min_words must be at least 1")
-    found = _search(documents, min_length, bucket_rows, _covered_stretches)
-    if min_words:
-        found = found.drop("repeat_id").unionByName(_short_repeats(documents, min_words, min_length))
+    found = _repeated_stretches(documents, min_length, bucket_rows, min_words)
     joined, name = attach(documents, summarize(found, DOCUMENT, "collect_set(struct(start, end)) AS spans"))
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -108,6 +109,14 @@ def remove_repeats(
     return edited.withColumns(columns).drop(name)
 
 
+def documents_with_repeats(
+    documents: DataFrame, min_length: int = 400, bucket_rows: int = BUCKET_ROWS, min_words: int | None = None
+) -> DataFrame:
+    """The documents that ``remove_repeats`` would cut, each once: ``doc_id``, and the text's hash as ``version``."""
+    found = _repeated_stretches(documents, min_length, bucket_rows, min_words, one_suffices=True)
+    return found.select(DOCUMENT).distinct()
+
+
 def repeat_groups(documents: DataFrame, min_length: int = 400, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """The repeats behind ``remove_repeats``: a row ``repeat_id, doc_id, start, end`` for each occurrence.
 
@@ -141,6 +150,17 @@ def _passages(fragments: DataFrame, stages: Stages) -> DataFrame:
     return summarize(numbered, ["layout", "passage"], *measures).select("repeat_id", "size")
 
 
+def _repeated_stretches(
+    documents: DataFrame, window: int, bucket_rows: int, words: int | None, one_suffices: bool = False
+) -> DataFrame:
+    """All repeated stretches or, if ``one_suffices``, at least one of each document that has any."""
+    if words is not None and words < 1:
+        raise ValueError("min_words must be at least 1")
+    found = _search(documents, window, bucket_rows, _covered_stretches).drop("repeat_id")
+    settled = found if one_suffices else None
+    return found.unionByName(_short_repeats(documents, words, window, settled)) if words else found
+
+
 def _search(documents: DataFrame, window: int, bucket_rows: int, report: Report) -> DataFrame:
     if window < 1 or bucket_rows < 2:
         raise ValueError("min_length must be at least 1 and bucket_rows at least 2")
@@ -157,12 +177,20 @@ def _search(documents: DataFrame, window: int, bucket_rows: int, report: Report)
                 return stored(stack(passes).where("bytes IS NULL").drop("bytes"), "repeats")
 
 
-def _short_repeats(documents: DataFrame, words: int, window: int) -> DataFrame:
-    """The runs of so many words that occur twice and are too short to hold a window."""
+def _short_repeats(documents: DataFrame, words: int, window: int, settled: DataFrame | None = None) -> DataFrame:
+    """The runs of so many words that occur twice and are too short to hold a window.
+
+    Runs that occur only in ``settled`` documents are not looked at, so that groups of copies cost no shuffle.
+    """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{VERSION} AS version", f"{TEXT_BYTES} AS bytes")
     runs = texts.mapInArrow(partial(_short_runs, words=words, window=window), spark_schema(WORD_RUN))
     runs = runs.withColumn("key", F.xxhash64("bytes"))
     with Stages(documents.sparkSession) as stages:
+        if settled is not None:
+            runs, document = stages.stage(runs, "runs"), "struct(doc_id, version) AS document"
+            known = stages.stage(settled.selectExpr(document).distinct(), "settled")
+            unsettled = join_lookup(runs.selectExpr("key", document), known, ["document"], "left_anti")
+            runs = join_lookup(runs, stages.stage(unsettled.select("key").distinct(), "wanted"), ["key"], "left_semi")
         # Hashes are counted first, so that the bytes of most runs are never shuffled.
         for column in ("key", "bytes"):
             runs = stages.stage(runs, "runs")

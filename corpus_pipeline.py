@@ -15,11 +15,7 @@ from pyspark.sql import functions as F
 from adlog.llm import bpe, decontamination, near_duplicates, repeats, toxicity
 from adlog.llm.frames import read_documents, read_table, stored
 from adlog.llm.queries import toxicity_model
-
-# Fifty words of four letters. It is well above a line of boilerplate.
-PASSAGE_BYTES = 250
-# Over fifty words are a passage however short they are.
-PASSAGE_WORDS = 51
+from adlog.llm.repeats import PASSAGE_BYTES, PASSAGE_WORDS
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,6 +30,15 @@ def brute_force(texts: list[str | None], window: int) -> list[tuple[bytes, list[
     return results
 
 
+def hold_repeated_passages(texts: list[str]) -> list[bool]:
+    """Whether each text has 250 bytes or 51 words that occur twice, from counting all of them."""
+    places = [[word.span() for word in re.finditer(r"[^\W_]+", text)] for text in texts]
+    runs = [[text[start:end] for (start, _), (_, end) in zip(each, each[50:])] for text, each in zip(texts, places)]
+    counts = Counter(run for each in runs for run in each)
+    by_words = [any(counts[run] > 1 for run in each) for each in runs]
+    return [found or bool(spans) for found, (_, spans) in zip(by_words, brute_force(texts, 250))]
+
+
 def assert_as_brute_force(found, rows, window):
     expected = [(doc_id, *result) for (doc_id, _), result in zip(rows, brute_force([text for _, text in rows], window))]
     actual = [(row.doc_id, bytes(row.kept_bytes), list(map(tuple, row.removed_spans))) for row in found]
@@ -140,4 +149,22 @@ def test_the_query_on_sample_data(spark, small):
         (row.doc_id, size := len(row.text.encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for row, (kept, spans) in zip(rows, brute_force([row.text for row in rows], 400))
     ]
+    expected = [(*row, mark) for row, mark in zip(expected, hold_repeated_passages([row.text for row in rows]))]
     assert sorted(repeated_substrings(spark, small).collect()) == sorted(expected)
+
+
+def test_the_query_marks_passages_of_over_fifty_words_and_removes_only_those_of_400_bytes(spark, tmp_path):
+    def passage(stem: str, count: int) -> str:
+        return " ".join(f"{stem}{at:02d}" for at in range(count))
+
+    # The texts are made up. Their passages have 199, 203, 359 and 479 bytes.
+    passages = [passage("a", 50), passage("b", 51), passage("cde", 60), passage("fghij", 60)]
+    texts = [f"{edge}{shared}{edge}" for shared in passages for edge in "+-"]
+    copied = f"{passage('k', 51)}, {prose(80, 1)}"
+    rows = [*enumerate(texts), (2, prose(80, 2)), (8, None), (9, copied), (9, copied), (None, passage("k", 51))]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = repeated_substrings(spark, str(tmp_path)).select("doc_id", "n_removed", "has_repeated_passage")
+    expected = [(doc_id, 0, False) for doc_id in (0, 1, 2, 8)] + [(doc_id, 0, True) for doc_id in (2, 3, 4, 5, None)]
+    expected += [(6, 479, True), (7, 479, True)] + [(9, len(copied.encode()), True)] * 2
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
